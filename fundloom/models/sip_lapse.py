@@ -76,23 +76,22 @@ def _fit_log_odds(examples: DataFrame) -> Column:
     The examples are counted per combination of traits, of which there are about ten thousand at
     most. Fitting those counts in a fixed order makes the result independent of partitioning.
     """
-    cells = materialize(
-        examples.groupBy("traits", "lapsed").count().repartition(1).sortWithinPartitions("traits", "lapsed")
+    counted = examples.groupBy("traits").agg(
+        F.count("*").alias("n_examples"), F.count_if("lapsed").alias("n_lapsed")
     )
-    n_examples, n_lapsed = cells.agg(
-        F.sum("count"), F.sum(F.when(F.col("lapsed"), F.col("count")))
-    ).fillna(0).first()
+    cells = materialize(counted.repartition(1).sortWithinPartitions("traits"))
+    n_examples, n_lapsed = cells.agg(F.sum("n_examples"), F.sum("n_lapsed")).fillna(0).first()
     if n_lapsed in (0, n_examples):
         return F.lit(math.log((n_lapsed + 1) / (n_examples - n_lapsed + 1)))
 
     regression = GeneralizedLinearRegression(
-        family="binomial", weightCol="count", regParam=_PRIOR_STRENGTH / n_lapsed
+        family="binomial", weightCol="n_examples", regParam=_PRIOR_STRENGTH / n_lapsed
     )
     model = regression.fit(
         cells.select(
             array_to_vector(F.col("traits").cast("array<double>")).alias("features"),
-            F.col("lapsed").cast("double").alias("label"),
-            "count",
+            (F.col("n_lapsed") / F.col("n_examples")).alias("label"),
+            "n_examples",
         )
     )
     effects = [

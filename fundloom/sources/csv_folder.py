@@ -90,7 +90,9 @@ def load_csv_file(spark: SparkSession, folder: str, file_name: str) -> CsvFile:
 def _load(spark: SparkSession, path: str) -> tuple[DataFrame, int, tuple[str, ...]]:
     options = {
         "escape": '"',
+        # Records end at LF; the CR of a CRLF is cut off below, or skipped here on a blank line.
         "lineSep": "\n",
+        "comment": "\r",
         "columnNameOfCorruptRecord": MISSHAPEN_RECORD,
         # A file can be split over tasks only if no record spans lines.
         "multiLine": _has_multiline_records(spark.read.text(path)),

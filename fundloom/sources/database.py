@@ -1,6 +1,7 @@
 """Parquet tables under one folder, registered in the catalog so that SQL finds them by name."""
 
 from collections.abc import Iterable, Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,7 +25,7 @@ class Database:
         self.location = files.qualified(spark, location)
         self.name = name
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_quoted(self.location)}")
-        registered = spark.catalog.getDatabase(name).locationUri
+        registered = unquote(spark.catalog.getDatabase(name).locationUri)
         if files.qualified(spark, registered) != self.location:
             raise ValueError(f"Database {name} already exists at {registered}, not at {location}")
 

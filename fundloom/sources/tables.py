@@ -1,15 +1,21 @@
-"""The input tables, stored as ``<name>.parquet`` in one folder."""
+"""The input tables in one folder, each stored as ``<name>.parquet`` or else as a CSV file."""
 
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fundloom.schemas import INPUT_TABLES, ddl
+from fundloom.sources import files
+from fundloom.sources.csv_files import read_csv
+from fundloom.sources.csv_folder import find_dataset
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read an input table with its declared schema, which spares a job to discover it."""
-    return spark.read.schema(ddl(INPUT_TABLES[name])).parquet(f"{folder}/{name}.parquet")
+    path = _parquet_path(folder, name)
+    if not files.exists(spark, path):
+        return read_csv_dataset(spark, folder, name)
+    return spark.read.schema(ddl(INPUT_TABLES[name])).parquet(path)
 
 
 def read_tables(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[str, DataFrame]:
@@ -17,13 +23,25 @@ def read_tables(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[
     return {name: read_table(spark, folder, name) for name in names}
 
 
+def read_csv_dataset(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read an input table from CSV; ``02_nav_history (1).csv`` counts as ``nav_history``."""
+    return read_csv(spark, find_dataset(spark, folder, name), INPUT_TABLES[name])
+
+
 def read_as_stored(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a table with the columns and types that its files really have."""
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+    """Read a table with the columns and types that its Parquet files really have."""
+    path = _parquet_path(folder, name)
+    if not files.exists(spark, path):
+        return read_csv_dataset(spark, folder, name)
+    return spark.read.parquet(path)
 
 
 def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Store ``rows`` as ``<name>.parquet`` in place of its earlier version, and read it back."""
-    path = f"{folder}/{name}.parquet"
+    path = _parquet_path(folder, name)
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _parquet_path(folder: str, name: str) -> str:
+    return f"{folder}/{name}.parquet"

@@ -1,13 +1,20 @@
 """Builders for small test inputs, and comparisons of results."""
 
 import csv
+import json
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date, datetime, timedelta
+from decimal import Decimal
+from itertools import accumulate
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from fundloom.schemas import EXPORT_COLUMNS, INPUT_TABLES, ddl
 
@@ -37,11 +44,28 @@ def day(number: int) -> date:
     return date(2023, 12, 31) + timedelta(days=number)
 
 
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A DataFrame of the given rows, handed over through Arrow so that no Python worker starts."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pyarrow.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def evaluate(
+    spark: SparkSession, function: Callable[..., Column], schema: str, inputs: Iterable
+) -> dict:
+    """Each input, a value or a tuple of them, mapped to what the column function makes of it."""
+    inputs = list(inputs)
+    rows = frame(spark, schema, [item if isinstance(item, tuple) else (item,) for item in inputs])
+    results = rows.select(function(*map(F.col, rows.columns))).collect()
+    return {item: result for item, (result,) in zip(inputs, results)}
+
+
 def table(spark: SparkSession, name: str, rows: Iterable[dict | tuple]) -> DataFrame:
     """An input table from full tuples, or from dicts whose missing columns are null."""
     columns = INPUT_TABLES[name]
     full = [tuple(map(row.get, columns)) if isinstance(row, dict) else row for row in rows]
-    return spark.createDataFrame(full, ddl(columns))
+    return frame(spark, ddl(columns), full)
 
 
 def raw_table(spark: SparkSession, *overrides: dict) -> DataFrame:
@@ -49,6 +73,29 @@ def raw_table(spark: SparkSession, *overrides: dict) -> DataFrame:
     return table(spark, "raw_transactions", [RAW_ROW | changes for changes in overrides])
 
 
+def booked(spark: SparkSession, *overrides: dict) -> DataFrame:
+    """Typed transactions, each a valid SIP of 100 on day 1 with some fields changed."""
+    base = RAW_ROW | {"transaction_date": day(1), "amfi_code": 7, "annual_income_lakh": None}
+    rows = [base | changes for changes in overrides]
+    for row in rows:
+        row["amount_inr"] = None if row["amount_inr"] is None else Decimal(row["amount_inr"])
+    return table(spark, "investor_transactions", rows)
+
+
+def fetch(fetch_id: int, body: dict | str | None, hour: int = 0, **fields) -> dict:
+    """A made-up answer of the price service for scheme 7; a dict body maps dates to prices."""
+    if isinstance(body, dict):
+        body = json.dumps({"data": [{"date": dated, "nav": nav} for dated, nav in body.items()]})
+    return {
+        "fetch_id": fetch_id,
+        "scheme_code": 7,
+        "scheme_name": "Seven",
+        "fetched_at": datetime(2024, 2, 1, hour),
+        "http_status": 200,
+        "body": body,
+    } | fields
+
+
 def history(spark: SparkSession, series: dict, name: str = "nav_history") -> DataFrame:
     """A price table from each series' values on consecutive days; None leaves a day out."""
     rows = [
@@ -60,6 +107,11 @@ def history(spark: SparkSession, series: dict, name: str = "nav_history") -> Dat
     return table(spark, name, rows)
 
 
+def compounded(returns: Iterable[float]) -> list[float]:
+    """The prices, from 100, that have the given daily returns."""
+    return list(accumulate(returns, lambda price, change: price * (1 + change), initial=100.0))
+
+
 def write_export(path: Path, *overrides: dict) -> str:
     """Write a CSV export of ``RAW_ROW`` variants and return its path."""
     with path.open("w", newline="", encoding="utf-8") as file:
