@@ -12,6 +12,9 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
+# A text that begins and ends with a visible ASCII character.
+_UNPADDED = r"(?s)\A[!-~].*+(?<=[!-~])"
+
 
 def empty_to_null(text: Column | str) -> Column:
     """The text, or null if it has no characters."""
@@ -20,7 +23,9 @@ def empty_to_null(text: Column | str) -> Column:
 
 def strip(text: Column | str) -> Column:
     """The text without surrounding white space, or null if nothing else is left."""
-    return empty_to_null(F.btrim(text, F.lit(WHITE_SPACE)))
+    # Trimming by a set of characters is slow, and most values have nothing to trim.
+    is_unpadded = F.rlike(text, F.lit(_UNPADDED))
+    return F.call_function("if", is_unpadded, text, empty_to_null(F.btrim(text, F.lit(WHITE_SPACE))))
 
 
 def capitalise(text: Column | str) -> Column:

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +14,9 @@ from fundloom.operators import benchmarks, profiling, scorecard
 from fundloom.operators.frames import labelled_union
 from fundloom.operators.growth import rebased_growth
 from fundloom.operators.prices import FUNDS, INDICES, daily_prices
-from fundloom.schemas import INPUT_TABLES
-from fundloom.session import materialize, run_together
-from fundloom.sources.csv_files import read_csv, write_report
-from fundloom.sources.csv_folder import find_dataset
+from fundloom.session import materialize, materialize_columns, run_together
+from fundloom.sources.csv_files import write_report
+from fundloom.sources.tables import read_csv_dataset
 
 log = logging.getLogger(__name__)
 
@@ -38,9 +38,9 @@ def analyse_performance(
     """
 
     def parse(name: str) -> DataFrame:
-        return materialize(read_csv(spark, find_dataset(spark, folder, name), INPUT_TABLES[name]))
+        return materialize_columns(read_csv_dataset(spark, folder, name))
 
-    nav, master, indices, mapping = run_together(spark, [lambda n=name: parse(n) for name in INPUTS])
+    nav, master, indices, mapping = run_together(spark, [partial(parse, name) for name in INPUTS])
     funds = benchmarks.map_benchmarks(master, mapping)
     _compare_codes(master, nav, f"{output}/validation", strict)
     ranked, *_ = run_together(

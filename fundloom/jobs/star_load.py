@@ -18,7 +18,7 @@ from fundloom.operators.cleaning import clean_transactions
 from fundloom.operators.flows import valid_transactions
 from fundloom.operators.reconciliation import control_totals, star_summary
 from fundloom.schemas import CLEAN_COLUMNS
-from fundloom.session import materialize, run_together
+from fundloom.session import materialize, materialize_columns, run_together
 from fundloom.sources.csv_files import read_csv
 from fundloom.sources.database import Database
 from fundloom.star_schema import DIMENSIONS, REJECTED, STAR_TABLES, WAREHOUSE_TABLES
@@ -42,7 +42,8 @@ def load_transactions(warehouse: Database, clean_path: str) -> DataFrame:
     """
     spark = warehouse.spark
     warehouse.create_tables(WAREHOUSE_TABLES)
-    judged = materialize(star.judge_transactions(read_csv(spark, clean_path, CLEAN_COLUMNS)))
+    clean = read_csv(spark, clean_path, CLEAN_COLUMNS)
+    judged = materialize_columns(star.judge_transactions(clean))
     accepted = [constraints.accepted(judged)]
     dim_fund, dim_date, facts = run_together(
         spark,
@@ -70,8 +71,8 @@ def load_all_tables(
     judged, fact_nav, fact_performance = run_together(
         spark,
         [
-            lambda: materialize(star.judge_transactions(clean)),
-            lambda: materialize(star.build_fact_nav(inputs["nav_history"])),
+            lambda: materialize_columns(star.judge_transactions(clean)),
+            lambda: materialize_columns(star.build_fact_nav(inputs["nav_history"])),
             lambda: star.build_fact_performance(inputs["scheme_performance"]),
         ],
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fundloom.conventions import LUMPSUM, SIP
 from fundloom.operators.constraints import broken_rules
-from fundloom.operators.frames import lookup
+from fundloom.operators.frames import skewed_lookup
 
 REVIEW_SCORE = 3.0
 
@@ -31,14 +31,15 @@ def score_transactions(
         "investor_id", "amfi_code", "transaction_date", "transaction_type", "amount_inr"
     )
     sized = rows.withColumn("size", F.log("amount_inr"))
-    profiled = sized
-    for name, owner in (("fund", "amfi_code"), ("investor", "investor_id")):
-        keys = [owner, "transaction_type"]
-        profiled = lookup(profiled, sized.groupBy(*keys).agg(_profile().alias(name)), keys)
-    terms = master.select("amfi_code", F.struct("launch_date", "min_sip_amount", "min_lumpsum_amount").alias("terms"))
+    by_investor, by_fund = ["investor_id", "transaction_type"], ["amfi_code", "transaction_type"]
+    terms = F.struct("launch_date", "min_sip_amount", "min_lumpsum_amount").alias("terms")
+    investors = sized.groupBy(*by_investor).agg(_profile().alias("investor"))
+    funds = sized.groupBy(*by_fund).agg(_profile().alias("fund"))
+    funds = funds.join(master.select("amfi_code", terms), "amfi_code", "left")
     agreement = F.greatest(F.col("investor_z") * F.col("fund_z"), F.lit(0.0))
     return (
-        profiled.join(terms, "amfi_code", "left")
+        sized.transform(skewed_lookup, investors, by_investor, "investor.n")
+        .transform(skewed_lookup, funds, by_fund, "fund.n")
         .withColumns({"investor_z": _investor_z(), "fund_z": _z("fund.mean", "fund.variance")})
         .withColumn("anomaly_score", F.sqrt(agreement))
         .withColumn("reasons", _reasons(review_score))

@@ -2,6 +2,7 @@
 
 import math
 from datetime import date
+from functools import reduce
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -48,24 +49,34 @@ def lapse_scores(payments: DataFrame, month: date) -> DataFrame:
     )
 
 
+def _investor_traits() -> list[Column]:
+    return [F.col(name) == value for name, values in ATTRIBUTE_VALUES.items() for value in values]
+
+
+def _account_traits() -> list[Column]:
+    tenures = [F.col("tenure") >= step for step in TENURE_STEPS]
+    return [*tenures, F.col("since_previous") > 1, F.col("n_payments") > 1]
+
+
+def _append_bits(bits: Column, traits: list[Column]) -> Column:
+    return reduce(lambda high, trait: high * 2 + F.when(trait, 1).otherwise(0), traits, bits)
+
+
 def _account_history(payments: DataFrame) -> DataFrame:
-    """Each account's paying months, with its yes-or-no ``traits`` then and if it ``lapsed`` next."""
+    """Each account's paying months, with its ``traits`` then as bits, and if it ``lapsed`` next."""
     in_order = in_month_order()
-    attributes = [F.max(name).alias(name) for name in ATTRIBUTE_VALUES]
-    months = paying_months(payments, *attributes).withColumns(
+    investor_bits = F.max(_append_bits(F.lit(0), _investor_traits())).alias("investor_bits")
+    months = paying_months(payments, investor_bits).withColumns(
         {
             "tenure": months_apart("month", F.min("month").over(in_order)),
             "since_previous": months_apart("month", F.lag("month").over(in_order)),
             "until_next": months_apart(F.lead("month").over(in_order), "month"),
         }
     )
-    traits = [F.col(name) == value for name, values in ATTRIBUTE_VALUES.items() for value in values]
-    traits += [F.col("tenure") >= step for step in TENURE_STEPS]
-    traits += [F.col("since_previous") > 1, F.col("n_payments") > 1]
     return months.select(
         *ACCOUNT,
         "month",
-        F.array(*[trait.eqNullSafe(True) for trait in traits]).alias("traits"),
+        _append_bits(F.col("investor_bits"), _account_traits()).alias("traits"),
         F.coalesce(F.col("until_next") > LAPSE_MONTHS, F.lit(True)).alias("lapsed"),
     )
 
@@ -84,20 +95,17 @@ def _fit_log_odds(examples: DataFrame) -> Column:
     if n_lapsed in (0, n_examples):
         return F.lit(math.log((n_lapsed + 1) / (n_examples - n_lapsed + 1)))
 
-    regression = GeneralizedLinearRegression(
-        family="binomial", weightCol="n_examples", regParam=_PRIOR_STRENGTH / n_lapsed
+    n_traits = len(_investor_traits()) + len(_account_traits())
+    traits = [F.getbit("traits", F.lit(place)).cast("double") for place in range(n_traits)]
+    rates = cells.select(
+        array_to_vector(F.array(*traits)).alias("features"),
+        (F.col("n_lapsed") / F.col("n_examples")).alias("label"),
+        "n_examples",
     )
-    model = regression.fit(
-        cells.select(
-            array_to_vector(F.col("traits").cast("array<double>")).alias("features"),
-            (F.col("n_lapsed") / F.col("n_examples")).alias("label"),
-            "n_examples",
-        )
-    )
-    effects = [
-        F.when(F.col("traits")[place], float(effect)).otherwise(0.0)
-        for place, effect in enumerate(model.coefficients)
-    ]
+    model = GeneralizedLinearRegression(
+        family="binomial", weightCol="n_examples", regParam=_PRIOR_STRENGTH / n_lapsed
+    ).fit(rates)
+    effects = [trait * float(effect) for trait, effect in zip(traits, model.coefficients)]
     return sum(effects, F.lit(model.intercept))
 
 

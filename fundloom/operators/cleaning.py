@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fundloom.conventions import CUT_OFF, KYC_STATUSES, TRANSACTION_TYPES
 from fundloom.functions.parsing import parse_decimal, parse_moment, parse_whole_number
 from fundloom.functions.text import capitalise, standardise_enum, strip
-from fundloom.operators.frames import select_once
+from fundloom.operators.frames import with_columns_once
 from fundloom.schemas import CLEAN_COLUMNS, EXPORT_COLUMNS, TRANSACTION_COLUMNS
 
 # A row delivered more than this many days after its date is late.
@@ -43,21 +43,19 @@ def standardise(raw: DataFrame, cut_off: date = CUT_OFF) -> DataFrame:
     cut-off day, and is set before the time of day is dropped. Other columns pass through.
     """
     stripped = raw.withColumns({name: strip(name) for name in EXPORT_COLUMNS})
-    parsed = stripped.withColumns(
-        {
-            "transaction_date": parse_moment(F.col("transaction_date")),
-            "amfi_code": parse_whole_number(F.col("amfi_code")),
-            "transaction_type": standardise_enum("transaction_type", TRANSACTION_TYPES),
-            "amount_inr": _parse_money("amount_inr"),
-            "annual_income_lakh": _parse_money("annual_income_lakh"),
-            "kyc_status": capitalise("kyc_status"),
-        }
-    )
+    deciding = {
+        "transaction_date": parse_moment(F.col("transaction_date")),
+        "amfi_code": parse_whole_number(F.col("amfi_code")),
+        "amount_inr": _parse_money("amount_inr"),
+    }
     moment, amount = F.col("transaction_date"), F.col("amount_inr")
-    return select_once(parsed, *parsed.columns).withColumns(
+    return with_columns_once(stripped, deciding).withColumns(
         {
             "transaction_date": moment.cast("date"),
+            "transaction_type": standardise_enum("transaction_type", TRANSACTION_TYPES),
             "amount_inr": F.when(amount > 0, amount),
+            "annual_income_lakh": _parse_money("annual_income_lakh"),
+            "kyc_status": capitalise("kyc_status"),
             "date_anomaly_flag": moment > F.lit(cut_off).cast("timestamp_ntz"),
         }
     )

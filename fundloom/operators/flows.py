@@ -3,7 +3,6 @@
 Apart from ``valid_transactions`` itself, every operator takes the rows that it returns.
 """
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,6 +11,7 @@ from pyspark.sql import functions as F
 from fundloom.conventions import CUT_OFF, REDEMPTION, TRANSACTION_TYPES
 from fundloom.functions.dates import month_start, months_from, year_month
 from fundloom.functions.numeric import MONEY_TOTAL, money_sum, money_sum_or_zero
+from fundloom.operators.cube import cube_with_distinct
 
 DASHBOARD_FILTERS = ("year", "state", "category", "transaction_type")
 TICKET_PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -131,31 +131,20 @@ def folio_counts(valid: DataFrame, master: DataFrame) -> DataFrame:
     )
 
 
-def dashboard_totals(
-    valid: DataFrame, master: DataFrame, filters: Sequence[str] = DASHBOARD_FILTERS
-) -> DataFrame:
-    """Count, value and exact distinct investors for every combination of the ``filters``.
+def dashboard_totals(valid: DataFrame, master: DataFrame) -> DataFrame:
+    """Count, value and exact distinct investors for every combination of ``DASHBOARD_FILTERS``.
 
     ``grouped_by`` names the filters that a row is split by, which tells a real null from a filter
-    that is not in use. Rows are first reduced to one per investor and finest cell, so that the
-    cube multiplies those and not the transactions.
+    that is not in use.
     """
     described = with_fund_attribute(valid, master, "category").withColumn(
         "year", F.year("transaction_date")
     )
-    per_investor = described.groupBy("investor_id", *filters).agg(
-        F.count("*").alias("txn_count"), F.sum("amount_inr").alias("amount_inr")
-    )
-    in_use = F.concat_ws(",", *[F.when(F.grouping(name) == 0, name) for name in filters])
+    sums = {"txn_count": F.lit(1), "total_amount": F.col("amount_inr")}
     return (
-        per_investor.cube(*filters)
-        .agg(
-            F.when(in_use == "", "all").otherwise(in_use).alias("grouped_by"),
-            F.sum("txn_count").alias("txn_count"),
-            money_sum("amount_inr").alias("total_amount"),
-            F.count_distinct("investor_id").alias("n_investors"),
-        )
-        .select("grouped_by", *filters, "txn_count", "total_amount", "n_investors")
+        cube_with_distinct(described, DASHBOARD_FILTERS, sums, member="investor_id", home="state")
+        .withColumn("total_amount", F.col("total_amount").cast(MONEY_TOTAL))
+        .withColumnRenamed("n_distinct", "n_investors")
     )
 
 

@@ -6,6 +6,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A key counts as hot if it is among this many most used ones and has at least this many rows.
+MAX_HOT_KEYS = 1_000
+MIN_HOT_ROWS = 1_000
+
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name; a column that a part lacks is null there."""
@@ -37,10 +41,31 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     return joined.drop(*table_keys.values())
 
 
-def select_once(rows: DataFrame, *columns: Column | str) -> DataFrame:
-    """Like ``select``, for costly expressions that later filters refer to.
+def skewed_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], usage: str) -> DataFrame:
+    """``lookup`` for a table whose column ``usage`` says how many of the rows have each key.
+
+    Adaptive execution judges skew by compressed size, and so overlooks masses of identical rows.
+    Here the hot keys are answered from a broadcast of at most ``MAX_HOT_KEYS`` entries, and their
+    rows are salted to pass evenly through the join that serves all other keys.
+    """
+    entry = F.struct(*[name for name in table.columns if name not in keys])
+    hot = table.where(F.col(usage) >= MIN_HOT_ROWS).orderBy(F.desc(usage)).limit(MAX_HOT_KEYS)
+    route = F.when(F.col("_hot").isNull(), F.hash(*keys)).otherwise(F.spark_partition_id())
+    routed = lookup(rows, F.broadcast(hot.select(*keys, entry.alias("_hot"))), keys)
+    entries = table.select(*keys, F.hash(*keys).alias("_route"), entry.alias("_entry"))
+    return (
+        lookup(routed.withColumn("_route", route), entries, [*keys, "_route"])
+        .withColumn("_entry", F.coalesce("_hot", "_entry"))
+        .select(*rows.columns, "_entry.*")
+    )
+
+
+def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Like ``withColumns``, for costly expressions that later filters refer to.
 
     Spark pushes a filter through a projection by copying the expressions into it, so a parsed
     column would be parsed again for each test of it. Filters are not pushed through a generator.
     """
-    return rows.select(F.inline(F.array(F.struct(*columns))))
+    kept = [name for name in rows.columns if name not in columns]
+    computed = F.struct(*[column.alias(name) for name, column in columns.items()])
+    return rows.select(*kept, F.inline(F.array(computed)))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundloom.functions.numeric import comparable, magnitude_band
-from fundloom.operators.frames import lookup
+from fundloom.operators.frames import lookup, skewed_lookup
 from fundloom.session import materialize
 
 # monotonically_increasing_id keeps the partition number above this many bits of row number.
@@ -65,9 +65,9 @@ def competition_rank(
     """
     keyed = rows.withColumn("_key", -value)
     ranks = _tie_groups(keyed, within).select(
-        *within, "_key", (F.col("weight_before") + 1).alias(name)
+        *within, "_key", "_ties", (F.col("weight_before") + 1).alias(name)
     )
-    return lookup(keyed, ranks, [*within, "_key"]).drop("_key")
+    return skewed_lookup(keyed, ranks, [*within, "_key"], "_ties").drop("_key", "_ties")
 
 
 def rank_by_metric(

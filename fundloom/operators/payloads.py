@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fundloom.functions.numeric import is_finite_positive
 from fundloom.functions.parsing import matches, parse_day_first_date
 from fundloom.functions.text import empty_to_null
-from fundloom.operators.frames import select_once
+from fundloom.operators.frames import with_columns_once
 
 FAILED, MALFORMED, EMPTY, USABLE = OUTCOMES = ("failed", "malformed", "empty", "usable")
 
@@ -57,15 +57,10 @@ def parse_fetches(payloads: DataFrame) -> DataFrame:
         .otherwise(EMPTY)
     )
     one_by_one = F.transform(_read_body("string")["data"], lambda text: F.from_json(text, _ELEMENT))
-    return select_once(
-        payloads.withColumn("answer", F.when(answered, _read_body(_ELEMENT))),
-        "fetch_id",
-        "scheme_code",
-        "scheme_name",
-        "fetched_at",
-        outcome.alias("outcome"),
-        F.when(answered & answer.isNull(), one_by_one).otherwise(data).alias("data"),
-    )
+    elements = F.when(answered & answer.isNull(), one_by_one).otherwise(data)
+    read = payloads.withColumn("answer", F.when(answered, _read_body(_ELEMENT)))
+    parsed = with_columns_once(read, {"outcome": outcome, "data": elements})
+    return parsed.drop("http_status", "body", "answer")
 
 
 def _of_latest_fetch(value: Column | str) -> Column:
@@ -103,15 +98,13 @@ def typed_elements(fetches: DataFrame) -> DataFrame:
 
     A fetch without elements keeps one row, with a null ``position``, so that it can be reported.
     """
-    fetch = ["fetch_id", "scheme_code", "fetched_at", "outcome"]
     price_text = F.col("element.nav")
-    typed = select_once(
-        fetches.select(*fetch, F.posexplode_outer("data").alias("position", "element")),
-        *fetch,
-        "position",
-        parse_day_first_date(F.col("element.date")).alias("date"),
-        F.when(matches(price_text, _QUOTED_PRICE), price_text.try_cast("double")).alias("nav"),
-    )
+    values = {
+        "date": parse_day_first_date(F.col("element.date")),
+        "nav": F.when(matches(price_text, _QUOTED_PRICE), price_text.try_cast("double")),
+    }
+    elements = fetches.select("*", F.posexplode_outer("data").alias("position", "element"))
+    typed = with_columns_once(elements, values).drop("data", "element", "scheme_name")
     is_quote = F.col("date").isNotNull() & is_finite_positive(F.col("nav"))
     return typed.withColumn("is_quote", is_quote.eqNullSafe(True))
 

@@ -16,7 +16,7 @@ from fundloom.functions.dates import is_weekend, weekdays_between
 from fundloom.functions.numeric import is_finite_positive
 from fundloom.operators.frames import lookup
 from fundloom.operators.percentiles import exact_percentiles
-from fundloom.session import materialize
+from fundloom.session import materialize_columns
 
 RETURN_PERCENTILES = (1, 5, 50, 95, 99)
 
@@ -91,7 +91,7 @@ def extreme_returns(returns: DataFrame, limit: float = EXTREME_RETURN) -> DataFr
 
 def return_distribution(returns: DataFrame, limit: float = EXTREME_RETURN) -> DataFrame:
     """One row with the moments, exact percentiles and number of extremes of all returns."""
-    pooled = materialize(returns.select("daily_return"))
+    pooled = materialize_columns(returns.select("daily_return"))
     fractions = {f"p{percent:02d}": percent / 100 for percent in RETURN_PERCENTILES}
     percentiles = exact_percentiles(pooled, "daily_return", fractions).select(F.struct("*"))
     return (

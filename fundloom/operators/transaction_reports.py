@@ -183,23 +183,25 @@ def top_cities_by_investors(transactions: DataFrame, count: int = 5) -> DataFram
 def approx_distinct_investors(transactions: DataFrame) -> DataFrame:
     """Estimated distinct investors per city, per fund and overall, from one scan.
 
-    Only fixed-size sketches are shuffled, never the investor ids.
+    Only sketches of bounded size are shuffled, never the investor ids. The overall sketch is the
+    union of the cities', the rows without a city included.
     """
-    members = F.create_map(
-        F.lit("city"),
-        F.col("city"),
-        F.lit("fund"),
-        F.col("amfi_code").cast("string"),
-        F.lit("all"),
-        F.lit("all"),
+    level, member, everyone = F.col("level"), F.col("member"), F.lit("all")
+    members = F.create_map(F.lit("city"), "city", F.lit("fund"), F.col("amfi_code").cast("string"))
+    sketches = (
+        transactions.where(F.col("investor_id").isNotNull())
+        .select(F.xxhash64("investor_id").alias("id"), F.explode(members).alias("level", "member"))
+        .groupBy(level, member)
+        .agg(F.count("*").alias("n"), F.hll_sketch_agg("id", SKETCH_PRECISION).alias("sketch"))
     )
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("investor", SKETCH_PRECISION))
+    counts_towards = F.when(level == "city", F.create_map(level, member, everyone, everyone))
+    counts_towards = counts_towards.otherwise(F.create_map(level, member))
     return (
-        transactions.where(F.col("investor_id").isNotNull())
-        .select(
-            F.xxhash64("investor_id").alias("investor"), F.explode(members).alias("level", "member")
+        sketches.select("n", "sketch", F.explode(counts_towards).alias("level", "member"))
+        .where(member.isNotNull())
+        .groupBy(level, member)
+        .agg(
+            F.sum("n").alias("txn_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n_investors"),
         )
-        .where(F.col("member").isNotNull())
-        .groupBy("level", "member")
-        .agg(F.count("*").alias("txn_count"), estimate.alias("n_investors"))
     )

@@ -6,6 +6,7 @@ rest of the file. Such files are found here and reported as failed, without affe
 
 import re
 from dataclasses import dataclass
+from enum import IntFlag, auto
 from functools import partial
 
 from py4j.protocol import Py4JJavaError
@@ -25,14 +26,15 @@ _REST_OF_QUOTED_FIELD = r'(?:[^"]++|"")*+"[^,]*+'
 _FIELD = rf'(?:"{_REST_OF_QUOTED_FIELD}|(?!")[^,]*+)'
 _FURTHER_FIELDS = rf"(?:,{_FIELD})*+"
 
-# Each inferred type with the kinds of cell that it can hold, narrowest first.
-_KINDS_OF_TYPE = {
-    "bigint": {"bigint"},
-    "double": {"bigint", "double"},
-    "boolean": {"boolean"},
-    "date": {"date"},
-    "timestamp_ntz": {"date", "timestamp_ntz"},
-}
+
+class _Fits(IntFlag):
+    """The types that a cell can be read as, narrowest first. Any cell fits a string."""
+
+    BIGINT = auto()
+    DOUBLE = auto()
+    BOOLEAN = auto()
+    DATE = auto()
+    TIMESTAMP_NTZ = auto()
 
 
 @dataclass(frozen=True)
@@ -112,12 +114,11 @@ def _load(spark: SparkSession, path: str) -> tuple[DataFrame, int, tuple[str, ..
         .withColumn(fields[-1], empty_to_null(F.rtrim(fields[-1], F.lit("\r"))))
     )
     is_overlong = F.col(MISSHAPEN_RECORD).rlike(rf"\A(?:{_FIELD},){{{len(fields)}}}")
-    n_rows, n_overlong, *kinds = records.agg(
-        F.count("*"), F.count_if(is_overlong), *[F.collect_set(_kind(name)) for name in fields]
-    ).first()
+    common_types = [F.bit_and(_types_fitting(name)) for name in fields]
+    n_rows, n_overlong, *fits = records.agg(F.count("*"), F.count_if(is_overlong), *common_types).first()
     if n_overlong:
         raise _BrokenFile(f"{n_overlong} record(s) have more fields than the header")
-    typed = [F.col(name).try_cast(_narrowest_type(set(seen))) for name, seen in zip(fields, kinds)]
+    typed = [F.col(name).try_cast(_narrowest_type(bits)) for name, bits in zip(fields, fits)]
     return records.select(typed).toDF(*_distinct_names(header)), n_rows, header
 
 
@@ -145,23 +146,27 @@ def _has_multiline_records(lines: DataFrame) -> bool:
     return True
 
 
-def _kind(field: str) -> Column:
-    """The narrowest type that holds one cell; null for an empty cell."""
+def _types_fitting(field: str) -> Column:
+    """The ``_Fits`` bits of one cell; null for an empty cell, which fits every type."""
     cell = F.trim(field)
-    whole = matches(cell, r"[+-]?[0-9]+") & cell.try_cast("bigint").isNotNull()
-    moment_kind = F.when(matches(cell, ISO_DATE), "date").otherwise("timestamp_ntz")
+    is_whole = matches(cell, r"[+-]?[0-9]++") & cell.try_cast("bigint").isNotNull()
+    of_word = (
+        F.when(matches(cell, "(?i:true|false)"), int(_Fits.BOOLEAN))
+        .when(cell.isin("NaN", "nan", "Infinity", "inf"), int(_Fits.DOUBLE))
+        .otherwise(0)
+    )
+    of_moment = F.when(matches(cell, ISO_DATE), int(_Fits.DATE)).otherwise(0)
     return (
-        F.when(whole, "bigint")
-        .when(matches(cell, rf"{NUMBER}|(?i:nan|[+-]?inf(inity)?)"), "double")
-        .when(matches(cell, "(?i:true|false)"), "boolean")
-        .when(parse_moment(cell).isNotNull(), moment_kind)
-        .when(cell.isNotNull(), "string")
+        F.when(cell >= "A", of_word)
+        .when(is_whole, int(_Fits.BIGINT | _Fits.DOUBLE))
+        .when(matches(cell, f"{NUMBER}|-Infinity|-inf"), int(_Fits.DOUBLE))
+        .when(parse_moment(cell).isNotNull(), of_moment + int(_Fits.TIMESTAMP_NTZ))
+        .when(cell.isNotNull(), 0)
     )
 
 
-def _narrowest_type(kinds: set[str]) -> str:
-    fitting = (name for name, held in _KINDS_OF_TYPE.items() if kinds and kinds <= held)
-    return next(fitting, "string")
+def _narrowest_type(fitting: int | None) -> str:
+    return next((kind.name for kind in _Fits if kind & (fitting or 0)), "STRING")
 
 
 def _distinct_names(header: tuple[str, ...]) -> list[str]:

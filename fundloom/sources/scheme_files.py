@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundloom.schemas import Columns
+from fundloom.session import shuffle_partitions
 from fundloom.sources.csv_files import WRITE_OPTIONS, read_csv
 
 SCHEME_FILES = "nav_by_scheme"
@@ -20,10 +21,11 @@ def write_nav_by_scheme(rows: DataFrame, folder: str) -> None:
 
     The folder name is a copy of the code, so that every file still has all four columns.
     """
-    writer = rows.withColumn("scheme", F.col("scheme_code")).write.partitionBy("scheme")
-    writer.options(**WRITE_OPTIONS, partitionOverwriteMode="dynamic").mode("overwrite").csv(
-        f"{folder}/{SCHEME_FILES}"
-    )
+    # Opening a file costs more than filling it, so the tasks must not be merged by size.
+    n_tasks = shuffle_partitions(rows.sparkSession)
+    by_scheme = rows.withColumn("scheme", F.col("scheme_code")).repartition(n_tasks, "scheme")
+    writer = by_scheme.write.options(**WRITE_OPTIONS, partitionOverwriteMode="dynamic")
+    writer.partitionBy("scheme").mode("overwrite").csv(f"{folder}/{SCHEME_FILES}")
 
 
 def read_nav_by_scheme(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ from fundloom.schemas import INPUT_TABLES, Columns, ddl
 from fundloom.sources.csv_files import READ_OPTIONS
 from fundloom.sources.keyed_table import KeyedTable
 
-# Bounds the work of one micro-batch, and with it the rows that one hot key can bring to a task.
+# Keeps a large backlog from becoming one enormous micro-batch.
 FILES_PER_BATCH = 1_000
 
 

@@ -1,11 +1,14 @@
 """Streaming jobs over arriving transaction files."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from fundloom.functions.numeric import MONEY_TOTAL
 from fundloom.operators import cleaning, flows
-from fundloom.schemas import CLEAN_COLUMNS, ddl
+from fundloom.schemas import CLEAN_COLUMNS, EXPORT_COLUMNS, ddl
 from fundloom.streaming.base import StreamJob, UpsertJob
 
 
@@ -23,12 +26,27 @@ class CleanTransactions(StreamJob):
         return self.spark.read.schema(ddl(CLEAN_COLUMNS)).parquet(self.path)
 
     def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        marked = arrivals.withColumn("fingerprint", cleaning.fingerprint())
+        marked = _thin_out_copies(arrivals).withColumn("fingerprint", cleaning.fingerprint())
         usable = cleaning.standardise(marked, self.cut_off).where(cleaning.is_usable())
         first_seen = usable.dropDuplicates(["fingerprint"]).select(*CLEAN_COLUMNS)
         return first_seen.writeStream.format("parquet").option("path", self.path)
 
 
+def _thin_out_copies(raw: DataFrame) -> DataFrame:
+    """Drop the copies that lie close together in a file, before anything is shuffled.
+
+    Unlike its batch form, streaming ``dropDuplicates`` has no map-side step, so a mass of copies
+    of one row would otherwise all go to one task.
+    """
+
+    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return raw.select(*EXPORT_COLUMNS).mapInArrow(distinct_rows, ddl(EXPORT_COLUMNS))
+
+
 class DeliveryQuality(UpsertJob):
     """Keeps the counts of bad, future-dated and late rows for each day of arrival."""
 
