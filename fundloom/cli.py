@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundloom.conventions import CUT_OFF, HEADLINE_INDICES
 from fundloom.errors import DataError
-from fundloom.jobs import star_load
+from fundloom.jobs import star_load, warehouse_reports
 from fundloom.jobs.clean_export import clean_export
 from fundloom.jobs.export_to_reports import export_to_reports
 from fundloom.jobs.flat_load import load_flat_table
@@ -32,14 +32,17 @@ from fundloom.session import build_session
 from fundloom.sources.csv_files import read_export, write_report
 from fundloom.sources.database import AppendOnlyDatabase, Database
 from fundloom.sources.tables import read_table, read_tables, write_table
+from fundloom.star_schema import STAR_TABLES
 from fundloom.streaming.prices import FundDrawdown, LatestNav
 from fundloom.streaming.transactions import CleanTransactions, DailyFundFlows, DeliveryQuality
 
 log = logging.getLogger(__name__)
 
+_AREAS = (quality, warehouse, prices, performance, transactions, investors, holdings, models)
+
 PLANS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: plan
-    for module in (quality, warehouse, prices, performance, transactions, investors, holdings, models)
+    for module in _AREAS
     for name, plan in inspect.getmembers(module, inspect.isfunction)
     if plan.__module__ == module.__name__ and not name.startswith("_")
 }
@@ -67,10 +70,11 @@ _ARGUMENTS = {
         "default": CUT_OFF,
         "help": "later dates lie in the future (%(default)s)",
     },
+    "--date-formats": {"nargs": "+", "default": (), "help": "besides ISO, such as dd/MM/yyyy"},
     "--strict": {"action": "store_true", "help": "stop if master and prices differ in their funds"},
     "--indices": {"nargs": "+", "default": HEADLINE_INDICES, "help": "indices to compare with"},
     "--format": {"choices": ["parquet", "csv"], "default": "parquet"},
-    "--interval": {"help": "keep running at this pace, such as '5 minutes'; else catch up and stop"},
+    "--interval": {"help": "keep running at a pace such as '5 minutes'; else catch up and stop"},
 }
 
 
@@ -86,7 +90,7 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _clean(spark: SparkSession, args: argparse.Namespace) -> None:
     """Clean a raw transaction export, and write the clean file and its log."""
-    clean_export(spark, args.export, args.output, args.cut_off)
+    clean_export(spark, args.export, args.output, args.cut_off, args.date_formats)
 
 
 def _load_flat(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -111,6 +115,14 @@ def _load_batch(spark: SparkSession, args: argparse.Namespace) -> None:
     IncrementalLoader(growing, args.cut_off).load(args.batch, read_export(spark, args.export))
 
 
+def _reports(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the ten standard reports from a warehouse made by load-star or load-full."""
+    database = _warehouse(spark, args)
+    database.create_tables(STAR_TABLES)
+    warehouse_reports.write_transaction_reports(database, args.output)
+    warehouse_reports.write_fund_reports(database, args.output)
+
+
 def _export_to_reports(spark: SparkSession, args: argparse.Namespace) -> None:
     """Clean, load and report in one go, resuming after a stop."""
     export_to_reports(_warehouse(spark, args), args.export, args.output, args.cut_off)
@@ -153,11 +165,12 @@ def _run_plan(spark: SparkSession, args: argparse.Namespace) -> None:
 
 _COMMANDS = {
     "ingest": (_ingest, ["folder", "output"]),
-    "clean": (_clean, ["export", "output", "--cut-off"]),
+    "clean": (_clean, ["export", "output", "--cut-off", "--date-formats"]),
     "load-flat": (_load_flat, ["export", "warehouse", "--database"]),
     "load-star": (_load_star, ["clean_file", "warehouse", "--database"]),
     "load-full": (_load_full, ["tables", "warehouse", "--database", "--cut-off"]),
     "load-batch": (_load_batch, ["batch", "export", "warehouse", "--database", "--cut-off"]),
+    "reports": (_reports, ["warehouse", "output", "--database"]),
     "export-to-reports": (
         _export_to_reports,
         ["export", "warehouse", "output", "--database", "--cut-off"],

@@ -4,14 +4,15 @@ Spark's own casts are lenient: they read ``NaN`` and ``5d`` as numbers, ``2024-0
 ``7.5`` as the integer 7. Each function here checks the form of the text before it casts.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DIGITS = r"[0-9]+"
 PLAIN_NUMBER = r"[+-]?([0-9]++(\.[0-9]*)?|\.[0-9]+)"
 NUMBER = PLAIN_NUMBER + r"([eE][+-]?[0-9]+)?"
-ISO_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-ISO_MOMENT = ISO_DATE + r"([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?"
+ISO_MOMENT = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?"
 DAY_FIRST_DATE = r"[0-9]{2}-[0-9]{2}-(?!0000)[0-9]{4}"
 
 
@@ -57,9 +58,14 @@ def parse_whole_number(text: Column) -> Column:
     )
 
 
-def parse_moment(text: Column) -> Column:
-    """A real ``yyyy-MM-dd``, optionally followed by a space or ``T`` and ``HH:mm:ss``."""
-    return F.when(matches(text, ISO_MOMENT), text.try_cast("timestamp_ntz"))
+def parse_moment(text: Column, other_formats: Sequence[str] = ()) -> Column:
+    """A real ``yyyy-MM-dd``, optionally followed by a space or ``T`` and ``HH:mm:ss``.
+
+    Failing that, the datetime patterns in ``other_formats`` are tried in order.
+    """
+    iso = F.when(matches(text, ISO_MOMENT), text.try_cast("timestamp_ntz"))
+    others = [F.try_to_timestamp(text, F.lit(f)).cast("timestamp_ntz") for f in other_formats]
+    return F.coalesce(iso, *others)
 
 
 def parse_day_first_date(text: Column) -> Column:

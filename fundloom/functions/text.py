@@ -21,11 +21,11 @@ def empty_to_null(text: Column | str) -> Column:
     return F.nullif(text, F.lit(""))
 
 
-def strip(text: Column | str) -> Column:
+def strip(text: Column) -> Column:
     """The text without surrounding white space, or null if nothing else is left."""
     # Trimming by a set of characters is slow, and most values have nothing to trim.
-    is_unpadded = F.rlike(text, F.lit(_UNPADDED))
-    return F.call_function("if", is_unpadded, text, empty_to_null(F.btrim(text, F.lit(WHITE_SPACE))))
+    trimmed = empty_to_null(F.btrim(text, F.lit(WHITE_SPACE)))
+    return F.when(text.rlike(_UNPADDED), text).otherwise(trimmed)
 
 
 def capitalise(text: Column | str) -> Column:

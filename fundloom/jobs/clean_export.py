@@ -1,6 +1,7 @@
 """Turn the raw transaction export into the clean file and its log."""
 
 import logging
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,14 +40,19 @@ The types and statuses found, known or not, are counted in {value_counts}.csv.
 
 
 def clean_export(
-    spark: SparkSession, export_path: str, output: str, cut_off: date = CUT_OFF
+    spark: SparkSession,
+    export_path: str,
+    output: str,
+    cut_off: date = CUT_OFF,
+    date_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Clean the export at ``export_path`` and return the clean file as written.
 
     ``output`` receives the clean rows, ordered by fund and date, the counts of each transaction
-    type and KYC status, and a log that accounts for every row.
+    type and KYC status, and a log that accounts for every row. ``date_formats`` are accepted
+    besides ISO dates.
     """
-    assessed = materialize(cleaning.assess(read_export(spark, export_path), cut_off))
+    assessed = materialize(cleaning.assess(read_export(spark, export_path), cut_off, date_formats))
     ordered = sort_evenly(cleaning.clean_rows(assessed), "amfi_code", "transaction_date")
     clean_path, _, audit = run_together(
         spark,
@@ -56,10 +62,11 @@ def clean_export(
             lambda: cleaning.cleaning_audit(assessed).first(),
         ],
     )
+    future_range = f" ({audit.first_future} to {audit.last_future})" if audit.future_dated else ""
     report = _LOG_TEMPLATE.format(
         export_path=export_path,
         cut_off=cut_off,
-        future_range=f" ({audit.first_future} to {audit.last_future})" if audit.future_dated else "",
+        future_range=future_range,
         value_counts=VALUE_COUNTS_FILE,
         **audit.asDict(),
     )

@@ -1,103 +1,54 @@
 """The whole chain from the raw export to the transaction reports, resumable after a stop."""
 
 import logging
-from collections.abc import Callable
 from datetime import date
 from functools import partial
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from fundloom.conventions import CUT_OFF
 from fundloom.jobs.clean_export import CLEAN_FILE, clean_export
 from fundloom.jobs.star_load import load_transactions
-from fundloom.operators import transaction_reports as reports
-from fundloom.operators.frames import labelled_union
-from fundloom.operators.star import as_transactions
-from fundloom.session import run_together
+from fundloom.jobs.warehouse_reports import read_overview, write_transaction_reports
 from fundloom.sources import files
-from fundloom.sources.csv_files import read_csv, write_csv
 from fundloom.sources.database import Database
 from fundloom.star_schema import WAREHOUSE_TABLES
 
 log = logging.getLogger(__name__)
 
 
-class Report(NamedTuple):
-    """A report over the stored transactions and the columns that it groups by."""
-
-    build: Callable[[DataFrame], DataFrame]
-    groups: tuple[str, ...]
-
-
-REPORTS = {
-    "top_funds": Report(reports.top_funds_by_value, ("amfi_code",)),
-    "sip_years": Report(reports.sip_yoy_growth, ("yr",)),
-    "states": Report(reports.totals_by_state, ("state",)),
-    "tier_mix": Report(reports.mix_by_city_tier, ("city_tier", "transaction_type")),
-    "kyc_by_age": Report(reports.kyc_funnel_by_age, ("age_group", "kyc_status")),
-    "ticket_size": Report(reports.avg_ticket_size, ("payment_mode", "transaction_type")),
-}
-
-
 def export_to_reports(
     warehouse: Database, export_path: str, output: str, cut_off: date = CUT_OFF
 ) -> DataFrame:
-    """Clean the export, load the warehouse and write the six ``REPORTS`` from it.
+    """Clean the export, load the warehouse and write the six transaction reports from it.
 
     A stage leaves a marker in ``output`` once it has finished. Started again with the same
     arguments, the chain skips the marked stages and redoes the first unmarked one from its start.
     Returns every report's groups with their count and total, as read from the written files.
     """
-    spark = warehouse.spark
+    spark, progress = warehouse.spark, f"{output}/progress"
     clean_folder, report_folder = f"{output}/clean", f"{output}/reports"
     stages = {
         "clean": partial(clean_export, spark, export_path, clean_folder, cut_off),
         "load": partial(load_transactions, warehouse, f"{clean_folder}/{CLEAN_FILE}.csv"),
-        "report": partial(write_reports, warehouse, report_folder),
+        "report": partial(write_transaction_reports, warehouse, report_folder),
     }
-    _claim(warehouse, output, f"{export_path} into {warehouse.location} as of {cut_off}")
+    _claim(spark, progress, f"{export_path} into {warehouse.location} as of {cut_off}")
     warehouse.create_tables(WAREHOUSE_TABLES)
     for name, run_stage in stages.items():
-        marker = f"{output}/progress/{name}.done"
+        marker = f"{progress}/{name}.done"
         if files.exists(spark, marker):
             log.info("Stage %s has already finished", name)
             continue
         log.info("Stage %s starts", name)
         run_stage()
         files.write_text(spark, marker, "")
-    return _read_overview(warehouse, report_folder)
-
+    return read_overview(warehouse, report_folder)
 
-def write_reports(warehouse: Database, folder: str) -> None:
-    """Write each of the ``REPORTS`` over the stored transactions as a CSV file."""
-    writes = [partial(write_csv, rows, folder, name) for name, rows in _build(warehouse).items()]
-    run_together(warehouse.spark, writes)
 
-
-def _build(warehouse: Database) -> dict[str, DataFrame]:
-    transactions = as_transactions(warehouse.read("fact_transactions"))
-    return {name: report.build(transactions) for name, report in REPORTS.items()}
-
-
-def _claim(warehouse: Database, output: str, run: str) -> None:
+def _claim(spark: SparkSession, progress: str, run: str) -> None:
     """Refuse to take the finished stages of a run with other arguments for one's own."""
-    spark, progress = warehouse.spark, f"{output}/progress"
     if not any(name.endswith(".done") for name in files.list_names(spark, progress)):
         files.write_text(spark, f"{progress}/run.txt", run)
     elif (earlier := files.read_text(spark, f"{progress}/run.txt")) != run:
-        raise ValueError(f"{output} holds the run of {earlier}; use a new output folder")
-
-
-def _read_overview(warehouse: Database, folder: str) -> DataFrame:
-    parts = {}
-    for name, rows in _build(warehouse).items():
-        written = read_csv(warehouse.spark, f"{folder}/{name}.csv", dict(rows.dtypes))
-        groups = [
-            F.col(column).cast("string").alias(f"group_{place}")
-            for place, column in enumerate(REPORTS[name].groups, start=1)
-        ]
-        parts[name] = written.select(*groups, "txn_count", "total_amount")
-    overview = labelled_union("report", parts)
-    return overview.select("report", "group_1", "group_2", "txn_count", "total_amount")
+        raise ValueError(f"{progress} belongs to the run of {earlier}; use a new output folder")

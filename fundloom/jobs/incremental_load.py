@@ -12,6 +12,7 @@ from fundloom.functions.dates import year_month
 from fundloom.functions.numeric import MONEY_TOTAL, money_sum
 from fundloom.jobs.star_load import reconcile
 from fundloom.operators import cleaning, constraints, star
+from fundloom.operators.frames import from_records
 from fundloom.operators.reconciliation import control_totals
 from fundloom.session import materialize, run_together
 from fundloom.sources.database import AppendOnlyDatabase
@@ -102,7 +103,7 @@ class IncrementalLoader:
                 F.max("load_id").alias("load_id"),
             )
         )
-        batches = self.warehouse.read(LOAD_LOG).select("load_id", F.col("batch").alias("last_batch"))
+        batches = self.warehouse.read(LOAD_LOG).selectExpr("load_id", "batch AS last_batch")
         return months.join(batches, "load_id").drop("load_id")
 
     def _unseen(self, raw: DataFrame) -> DataFrame:
@@ -129,6 +130,4 @@ class IncrementalLoader:
             "amount_loaded": totals["fact_transactions"].total_amount,
             "amount_rejected": totals["rejected"].total_amount,
         }
-        columns = _TABLES[LOAD_LOG].columns
-        values = [F.lit(entry[name]).cast(kind).alias(name) for name, kind in columns.items()]
-        return self.warehouse.spark.range(1, numPartitions=1).select(values)
+        return from_records(self.warehouse.spark, _TABLES[LOAD_LOG].columns, [entry])

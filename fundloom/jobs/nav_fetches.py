@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundloom.operators import payloads
@@ -41,17 +41,17 @@ def land_payloads(answers: DataFrame, output: str) -> DataFrame:
     """
     spark = answers.sparkSession
     fetches = materialize(payloads.parse_fetches(answers))
-    tally = Observation()
     skipped = fetches.where(F.col("outcome") != payloads.USABLE).drop("data")
-    run_together(
+    *_, n_skipped = run_together(
         spark,
         [
             lambda: write_nav_by_scheme(payloads.flatten_latest_answers(fetches), output),
-            lambda: write_csv(skipped.observe(tally, F.count("*").alias("n")), output, "skipped_answers"),
+            lambda: write_csv(skipped, output, "skipped_answers"),
+            lambda: dict(skipped.groupBy("outcome").count().collect()),
         ],
     )
-    if tally.get["n"]:
-        log.warning("Skipped %d failed, malformed or empty answers", tally.get["n"])
+    if n_skipped:
+        log.warning("Answers skipped: %s", n_skipped)
     return read_nav_by_scheme(spark, output)
 
 
@@ -91,10 +91,10 @@ class PriceHistory:
         self.table.replace(daily_prices(nav_history).withColumns(unfetched))
 
     def merge(self, answers: DataFrame) -> None:
-        """Insert the new days of ``answers`` and apply their corrections; only those are written."""
+        """Insert the new days of ``answers`` and apply their corrections, writing only those."""
         offered = payloads.winning_quotes(extract_quotes(answers, self.skipped))
         precedence = F.struct(*payloads.PRECEDENCE)
-        stored = self.table.read().select("amfi_code", "date", "start_nav", precedence.alias("held"))
+        stored = self.table.read().select(*self.table.keys, "start_nav", precedence.alias("held"))
         self.table.upsert(
             offered.withColumnRenamed("scheme_code", "amfi_code")
             .join(stored, ["amfi_code", "date"], "left")

@@ -54,7 +54,9 @@ def analyse_performance(
     return ranked
 
 
-def write_alpha_beta(nav: DataFrame, funds: DataFrame, indices: DataFrame, output: str) -> DataFrame:
+def write_alpha_beta(
+    nav: DataFrame, funds: DataFrame, indices: DataFrame, output: str
+) -> DataFrame:
     """Write ``alpha_beta.csv`` in rank order, and return its rows unrounded."""
     fits = benchmarks.alpha_beta(daily_prices(nav), funds, indices)
     return _write_in_rank_order(fits, "alpha_rank", output, "alpha_beta")

@@ -77,6 +77,7 @@ def load_all_tables(
         ],
     )
     accepted = constraints.accepted(judged)
+    valid = valid_transactions(star.as_transactions(accepted), cut_off)
     keyed = [accepted, fact_nav, fact_performance]
     funds = star.enrich_dim_fund(star.build_dim_fund(keyed), inputs["fund_master"])
     dates = star.mark_holidays(star.build_dim_date(keyed), inputs["market_holidays"])
@@ -86,7 +87,7 @@ def load_all_tables(
             lambda: materialize(funds),
             lambda: materialize(dates),
             lambda: star.build_fact_transactions(judged),
-            lambda: star.build_fact_aum(valid_transactions(star.as_transactions(accepted), cut_off)),
+            lambda: star.build_fact_aum(valid),
         ],
     )
     tables = {

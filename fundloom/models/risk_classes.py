@@ -10,9 +10,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundloom.conventions import EXTREME_RETURN
+from fundloom.conventions import EXTREME_RETURN, MIN_OBSERVATIONS
 from fundloom.functions.statistics import annualised_deviation, annualised_mean
-from fundloom.operators.benchmarks import MIN_OBSERVATIONS
 from fundloom.session import materialize
 
 SEED = 17
@@ -95,7 +94,8 @@ def predict_risk_category(returns: DataFrame, master: DataFrame) -> DataFrame:
 def _price_features(returns: DataFrame) -> DataFrame:
     """How much each fund with enough history moves, with extreme returns counted as no move."""
     move = F.when(F.abs("daily_return") <= EXTREME_RETURN, F.col("daily_return")).otherwise(0.0)
-    features = F.array(annualised_deviation(move), F.avg(F.abs(move)), F.avg(F.least(move, F.lit(0))))
+    loss = F.least(move, F.lit(0))
+    features = F.array(annualised_deviation(move), F.avg(F.abs(move)), F.avg(loss))
     return (
         returns.groupBy("amfi_code")
         .agg(F.count("*").alias("n_returns"), array_to_vector(features).alias("features"))

@@ -27,7 +27,7 @@ class ForecastError(NamedTuple):
 def inflow_forecast(
     payments: DataFrame, master: DataFrame, last_month: date, horizon: int = 3
 ) -> DataFrame:
-    """The ``forecast``, naive ``baseline`` and ``actual`` inflow of the months after ``last_month``.
+    """The ``forecast``, naive ``baseline`` and ``actual`` inflow after ``last_month``, by month.
 
     Only payments up to the end of ``last_month`` are learned from, and a sub-category needs one
     to appear. Its history is gathered as one total per month.

@@ -9,8 +9,9 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fundloom.conventions import MIN_OBSERVATIONS
 from fundloom.models import simplex
-from fundloom.operators.benchmarks import MIN_OBSERVATIONS, index_returns
+from fundloom.operators.benchmarks import index_returns
 from fundloom.session import materialize
 
 # The work per price grows with the square of the indices, and a wider blend says little anyway.
@@ -42,7 +43,7 @@ def style_weights(
     )
     by_index = F.map_from_arrays(F.lit(names).cast("array<string>"), "fit.weights")
     return moments.withColumn("fit", _blend_fitter(len(names))("gram")).select(
-        "amfi_code", F.explode_outer(by_index).alias("index_name", "weight"), "n_obs", "fit.rms_error"
+        "amfi_code", F.explode(by_index).alias("index_name", "weight"), "n_obs", "fit.rms_error"
     )
 
 

@@ -4,9 +4,10 @@ Joins to the master and to the index returns carry no hints. Spark broadcasts th
 small, which keeps the fund returns in the partitioning that their window already made.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundloom.conventions import MIN_OBSERVATIONS
 from fundloom.functions import statistics
 from fundloom.functions.numeric import comparable
 from fundloom.operators.growth import in_last_years
@@ -15,9 +16,6 @@ from fundloom.operators.prices import INDICES, daily_returns, with_returns
 
 P_VALUE_PLACES = 4
 
-# The fewest daily returns on which a fund's behaviour is judged.
-MIN_OBSERVATIONS = 60
-
 
 def map_benchmarks(master: DataFrame, mapping: DataFrame) -> DataFrame:
     """Add the ``index_name`` and ``is_proxy`` of the exact benchmark text; null if unmapped."""
@@ -113,6 +111,21 @@ def tracking_error(
     return funds.join(errors, "amfi_code", "left").fillna({"n_obs": 0})
 
 
+def capture_ratios(returns: DataFrame, funds: DataFrame, index_history: DataFrame) -> DataFrame:
+    """How much of its index's rises, and of its falls, each fund shared.
+
+    A ratio is the fund's mean return over the index's, on the days when the index moved that way.
+    """
+    fund, index = F.col("daily_return"), F.col("index_return")
+
+    def capture(direction: str, days: Column) -> list[Column]:
+        ratio = F.avg(F.when(days, fund)) / F.avg(F.when(days, index))
+        return [F.count_if(days).alias(f"n_{direction}_days"), ratio.alias(f"{direction}_capture")]
+
+    aligned = align_with_benchmark(returns, funds, index_history).where(index.isNotNull())
+    return aligned.groupBy("amfi_code").agg(*capture("up", index > 0), *capture("down", index < 0))
+
+
 def best_fit_benchmark(
     returns: DataFrame,
     funds: DataFrame,

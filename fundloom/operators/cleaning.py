@@ -5,6 +5,7 @@ stay. A row is then dropped for the first of its amount, date and fund code that
 Unknown types, unknown KYC statuses and future dates are reported, never dropped.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -32,19 +33,22 @@ def fingerprint() -> Column:
 
 def earliest_date(raw: DataFrame) -> Column:
     """The earliest usable transaction date among raw rows, as a scalar subquery."""
-    texts = raw.select(strip("transaction_date").alias("text"))
+    texts = raw.select(strip(F.col("transaction_date")).alias("text"))
     return texts.agg(F.min(parse_moment(F.col("text"))).cast("date")).scalar()
 
 
-def standardise(raw: DataFrame, cut_off: date = CUT_OFF) -> DataFrame:
+def standardise(
+    raw: DataFrame, cut_off: date = CUT_OFF, date_formats: Sequence[str] = ()
+) -> DataFrame:
     """Strip, type and respell the 13 fields and add ``date_anomaly_flag``, keeping every row.
 
-    An unusable amount, date or code becomes null. The flag marks moments after the start of the
-    cut-off day, and is set before the time of day is dropped. Other columns pass through.
+    An unusable amount, date or code becomes null. Dates are ISO, or in one of ``date_formats``; a
+    format is never guessed. The flag marks moments after the start of the cut-off day, and is set
+    before the time of day is dropped. Other columns pass through.
     """
-    stripped = raw.withColumns({name: strip(name) for name in EXPORT_COLUMNS})
+    stripped = raw.withColumns({name: strip(F.col(name)) for name in EXPORT_COLUMNS})
     deciding = {
-        "transaction_date": parse_moment(F.col("transaction_date")),
+        "transaction_date": parse_moment(F.col("transaction_date"), date_formats),
         "amfi_code": parse_whole_number(F.col("amfi_code")),
         "amount_inr": _parse_money("amount_inr"),
     }
@@ -78,9 +82,9 @@ def is_usable() -> Column:
     return _has_amount_and_date() & F.col("amfi_code").isNotNull()
 
 
-def assess(raw: DataFrame, cut_off: date = CUT_OFF) -> DataFrame:
+def assess(raw: DataFrame, cut_off: date = CUT_OFF, date_formats: Sequence[str] = ()) -> DataFrame:
     """The distinct raw rows, standardised: the one input of the clean rows and of their audit."""
-    return standardise(collapse_copies(raw), cut_off)
+    return standardise(collapse_copies(raw), cut_off, date_formats)
 
 
 def clean_rows(assessed: DataFrame) -> DataFrame:
@@ -98,7 +102,7 @@ def _is_one_of(column: str, allowed: tuple[str, ...]) -> Column:
 
 
 def cleaning_audit(assessed: DataFrame) -> DataFrame:
-    """One row that accounts for every raw row. Each figure covers the survivors of earlier drops."""
+    """One row that accounts for every raw row; a figure covers the survivors of earlier drops."""
     dated = _has_amount_and_date()
     future_date = F.when(dated & F.col("date_anomaly_flag"), F.col("transaction_date"))
     loaded = F.coalesce(F.sum("copies"), F.lit(0))
@@ -131,9 +135,9 @@ def enum_value_counts(assessed: DataFrame) -> DataFrame:
             _is_one_of(column, allowed).alias("is_known"),
         )
 
-    entries = F.array(entry("transaction_type", TRANSACTION_TYPES), entry("kyc_status", KYC_STATUSES))
+    entries = [entry("transaction_type", TRANSACTION_TYPES), entry("kyc_status", KYC_STATUSES)]
     return (
-        assessed.select("amount_inr", "transaction_date", F.inline(entries))
+        assessed.select("amount_inr", "transaction_date", F.inline(F.array(*entries)))
         .where((F.col("column_name") == "transaction_type") | _has_amount_and_date())
         .groupBy("column_name", "value")
         .agg(F.count("*").alias("n_rows"), F.bool_and("is_known").alias("is_known"))

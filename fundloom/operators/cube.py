@@ -53,12 +53,12 @@ def cube_with_distinct(
 def _with_bits(member_cells: DataFrame, member: str, home: str) -> DataFrame:
     """Give each member a ``_shard``, a ``_word`` in that shard, and ``_bits`` with its own bit."""
     n_shards = _SHARDS_PER_TASK * shuffle_partitions(member_cells.sparkSession)
-    number = F.col("_number")
+    home_by_home = Window.partitionBy("_shard").orderBy("_home", member)
     return (
         member_cells.withColumn("_shard", F.pmod(F.xxhash64(member), n_shards))
         .repartition("_shard")
         .withColumn("_home", F.min(home).over(Window.partitionBy("_shard", member)))
-        .withColumn("_number", F.dense_rank().over(Window.partitionBy("_shard").orderBy("_home", member)))
-        .withColumn("_word", F.floor(number / _WORD_BITS))
-        .withColumn("_bits", F.call_function("shiftleft", F.lit(1).cast("bigint"), number % _WORD_BITS))
+        .withColumn("_number", F.dense_rank().over(home_by_home))
+        .withColumn("_word", F.expr(f"_number div {_WORD_BITS}"))
+        .withColumn("_bits", F.expr(f"shiftleft(1L, _number % {_WORD_BITS})"))
     )

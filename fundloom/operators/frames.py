@@ -3,14 +3,23 @@
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundloom.schemas import Columns, ddl
+
 # A key counts as hot if it is among this many most used ones and has at least this many rows.
 MAX_HOT_KEYS = 1_000
 MIN_HOT_ROWS = 1_000
 
 
+def from_records(spark: SparkSession, columns: Columns, records: Sequence[Mapping]) -> DataFrame:
+    """A DataFrame of a few records at hand; what a record lacks is null."""
+    table = pa.table({name: [record.get(name) for record in records] for name in columns})
+    return spark.createDataFrame(table, ddl(columns))
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name; a column that a part lacks is null there."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), parts)

@@ -124,7 +124,8 @@ def sort_evenly(rows: DataFrame, *order: Column | str) -> DataFrame:
     Ties are broken by the input partition. Unlike a hash that also separates identical rows, and
     unlike a random number it sends a row the same way when a lost task is run again.
     """
-    return rows.withColumn("_origin", F.spark_partition_id()).sort(*order, "_origin").drop("_origin")
+    marked = rows.withColumn("_origin", F.spark_partition_id())
+    return marked.sort(*order, "_origin").drop("_origin")
 
 
 def assign_surrogate_key(

@@ -23,10 +23,12 @@ def exact_percentiles(rows: DataFrame, column: str, fractions: Mapping[str, floa
         magnitude_band(value, 2**30).alias("fine"),
         value.alias("value"),
     )
-    targets = _cell_of_each_target(_with_targets(cells.groupBy("coarse").count(), fractions), "coarse")
+    counts = _with_targets(cells.groupBy("coarse").count(), fractions)
+    targets = _cell_of_each_target(counts, "coarse")
     for outer, inner in (("coarse", "fine"), ("fine", "value")):
         candidates = cells.join(F.broadcast(targets), outer)
-        targets = _cell_of_each_target(candidates.groupBy("target", "position", inner).count(), inner)
+        counts = candidates.groupBy("target", "position", inner).count()
+        targets = _cell_of_each_target(counts, inner)
 
     def interpolated(name: str):
         mine = F.col("target.name") == name

@@ -89,6 +89,26 @@ def extreme_returns(returns: DataFrame, limit: float = EXTREME_RETURN) -> DataFr
     )
 
 
+def misplaced_decimals(prices: DataFrame, limit: float = EXTREME_RETURN) -> DataFrame:
+    """Single prices that are off by a power of ten, each with its ``corrected_nav``.
+
+    A price qualifies if, once shifted, the moves into and out of it are both within ``limit``. A
+    split of units does not qualify, because there the price stays at its new level.
+    """
+    corrected = F.col("corrected_nav")
+    is_plausible = (F.abs(corrected / F.col("previous_nav") - 1) <= limit) & (
+        F.abs(F.col("next_nav") / corrected - 1) <= limit
+    )
+    return (
+        with_returns(prices)
+        .withColumn("next_nav", F.lead("nav").over(FUNDS.in_date_order()))
+        .withColumn("places_off", F.rint(F.log10("nav") - F.log10("previous_nav")).cast("int"))
+        .withColumn("corrected_nav", F.col("nav") / F.pow(10, "places_off"))
+        .where((F.col("places_off") != 0) & is_plausible)
+        .select("amfi_code", "date", "previous_nav", "nav", "next_nav", "corrected_nav")
+    )
+
+
 def return_distribution(returns: DataFrame, limit: float = EXTREME_RETURN) -> DataFrame:
     """One row with the moments, exact percentiles and number of extremes of all returns."""
     pooled = materialize_columns(returns.select("daily_return"))

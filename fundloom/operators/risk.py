@@ -1,4 +1,4 @@
-"""Risk measures of single funds: risk-adjusted return, rolling volatility and drawdowns.
+"""Risk measures of single funds: risk-adjusted return, tail losses, volatility and drawdowns.
 
 Every operator takes one row per fund and date, and does all its work in one partitioning by fund.
 """
@@ -8,7 +8,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from fundloom.conventions import RISK_FREE_RATE, TRADING_DAYS
+from fundloom.conventions import MIN_OBSERVATIONS, RISK_FREE_RATE, TRADING_DAYS
 from fundloom.functions.statistics import sharpe_ratio, sortino_ratio
 from fundloom.operators.ordering import rank_by_metric
 from fundloom.operators.prices import FUNDS, with_returns
@@ -34,6 +34,28 @@ def risk_ratio_ranking(
     return rank_by_metric(ratios, "sharpe_ratio", "sharpe_rank")
 
 
+def value_at_risk(
+    returns: DataFrame, tail_percent: int = 5, min_observations: int = MIN_OBSERVATIONS
+) -> DataFrame:
+    """Each fund's one-day historical value at risk and expected shortfall, as positive losses.
+
+    The tail is the fund's worst ``tail_percent`` of returns, rounded up. The value at risk is the
+    mildest loss in it, and the expected shortfall its mean loss.
+    """
+    fund = Window.partitionBy("amfi_code")
+    is_in_tail = (F.col("place") - 1) * 100 < F.col("n_returns") * tail_percent
+    return (
+        returns.withColumn("n_returns", F.count("*").over(fund))
+        .withColumn("place", F.row_number().over(fund.orderBy("daily_return")))
+        .where(is_in_tail & (F.col("n_returns") >= min_observations))
+        .groupBy("amfi_code", "n_returns")
+        .agg(
+            (0 - F.max("daily_return")).alias("value_at_risk"),
+            (0 - F.avg("daily_return")).alias("expected_shortfall"),
+        )
+    )
+
+
 def rolling_risk(
     returns: DataFrame, length: int = TRADING_DAYS, risk_free_rate: float = RISK_FREE_RATE
 ) -> DataFrame:

@@ -63,12 +63,13 @@ def fund_metrics(nav_history: DataFrame, funds: DataFrame, index_history: DataFr
     The last three share one window and one aggregation over the prices.
     """
     days = with_drawdown(with_returns(daily_prices(nav_history)))
+    fund, index = F.col("daily_return"), F.col("index_return")
     whole_history = (
         align_with_benchmark(days, funds, index_history)
         .groupBy("amfi_code")
         .agg(
-            sharpe_ratio(F.col("daily_return")).alias("sharpe_ratio"),
-            annualised_alpha(F.col("daily_return"), F.col("index_return")).alias("alpha_annualized"),
+            sharpe_ratio(fund).alias("sharpe_ratio"),
+            annualised_alpha(fund, index).alias("alpha_annualized"),
             F.min("drawdown").alias("max_drawdown"),
         )
     )

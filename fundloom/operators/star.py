@@ -125,7 +125,7 @@ def performance_figures(sheets: DataFrame) -> DataFrame:
     """
 
     def figure(source: str, bounds: tuple[float, float]) -> Column:
-        return within(parse_double(strip(source)), bounds)
+        return within(parse_double(strip(F.col(source))), bounds)
 
     figures = {name: figure(*definition) for name, definition in PERFORMANCE_FIGURES.items()}
     n_texts = sum(F.count(source) for source, _ in PERFORMANCE_FIGURES.values())

@@ -1,4 +1,4 @@
-"""Reference SQL for the plans on what funds and houses hold."""
+"""The plans on what funds and houses hold, stated in plain DuckDB SQL."""
 
 from fundloom.plans.shared_sql import percent
 

@@ -1,4 +1,4 @@
-"""Reference SQL for the plans on investors' flows and holdings."""
+"""The plans on investors' flows and holdings, stated in plain DuckDB SQL."""
 
 from fundloom.plans.shared_sql import PRICES, VALID, percent
 
@@ -76,6 +76,20 @@ SELECT strftime(book.month_start, '%Y-%m') AS year_month, book.* EXCLUDE (month_
 FROM book LEFT JOIN book earlier ON earlier.month_start = book.month_start - INTERVAL 1 YEAR
 """
 
+SIP_COHORT_RETENTION = f"""
+WITH {_SIP_MONTHS},
+starts AS (
+    SELECT investor_id, amfi_code, month_start AS cohort,
+           count(*) OVER (PARTITION BY month_start) AS cohort_size
+    FROM sip_months WHERE previous_month IS NULL
+)
+SELECT strftime(cohort, '%Y-%m') AS first_month,
+       date_diff('month', cohort, month_start)::INT AS months_later, count(*) AS active_accounts,
+       {percent("count(*)", "cohort_size")} AS retention_pct
+FROM sip_months JOIN starts USING (investor_id, amfi_code)
+GROUP BY cohort, cohort_size, month_start
+"""
+
 SIP_STREAKS = f"""
 WITH {_SIP_MONTHS},
 numbered AS (

@@ -43,6 +43,11 @@ def sharpe_sortino_ranking(spark: SparkSession, folder: str) -> DataFrame:
     return risk.risk_ratio_ranking(_prices(spark, folder), read_table(spark, folder, "fund_master"))
 
 
+def value_at_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily loss that each fund reaches one day in twenty, and its mean loss on such days."""
+    return risk.value_at_risk(daily_returns(read_table(spark, folder, "nav_history")))
+
+
 def rolling_risk(spark: SparkSession, folder: str) -> DataFrame:
     """Every fund's volatility and Sharpe ratio over a sliding year."""
     return risk.rolling_risk(daily_returns(read_table(spark, folder, "nav_history")))
@@ -103,6 +108,12 @@ def tracking_error_all_funds(spark: SparkSession, folder: str) -> DataFrame:
     return errors.select("amfi_code", "n_obs", "excess_return_3y", "tracking_error_3y")
 
 
+def capture_ratios(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of its benchmark's rises and of its falls each fund shared."""
+    nav, funds, indices = _market(spark, folder)
+    return benchmarks.capture_ratios(daily_returns(nav), funds, indices)
+
+
 def best_fit_benchmark(spark: SparkSession, folder: str) -> DataFrame:
     """The index that each fund really follows, beside the one assigned to it."""
     nav, funds, indices = _market(spark, folder)

@@ -1,4 +1,4 @@
-"""Reference SQL for the performance plans."""
+"""The performance plans, stated in plain DuckDB SQL."""
 
 from fundloom.plans.shared_sql import INDICES, PRICES, metric_rank
 
@@ -131,6 +131,17 @@ SELECT amfi_code, sharpe_ratio, sortino_ratio, scheme_name, category,
 FROM priced_funds LEFT JOIN ratios USING (amfi_code)
 """
 
+VALUE_AT_RISK = f"""
+WITH {PRICES}
+SELECT amfi_code, n_returns, 0 - list_max(tail) AS value_at_risk,
+       0 - list_avg(tail) AS expected_shortfall
+FROM (
+    SELECT amfi_code, count(*) AS n_returns,
+           list_slice(list(daily_return ORDER BY daily_return), 1, (count(*) + 19) // 20) AS tail
+    FROM returns GROUP BY amfi_code HAVING count(*) >= 60
+)
+"""
+
 ROLLING_RISK = f"""
 WITH {PRICES},
 moments AS (
@@ -253,6 +264,15 @@ SELECT amfi_code, coalesce(n_obs, 0) AS n_obs, excess_return_3y, tracking_error_
 FROM fund_master LEFT JOIN tracking USING (amfi_code)
 """
 
+CAPTURE_RATIOS = f"""
+WITH {PRICES}, {INDICES}, {_ALIGNED}
+SELECT amfi_code, count(*) FILTER (x > 0) AS n_up_days,
+       sum(y) FILTER (x > 0) / sum(x) FILTER (x > 0) AS up_capture,
+       count(*) FILTER (x < 0) AS n_down_days,
+       sum(y) FILTER (x < 0) / sum(x) FILTER (x < 0) AS down_capture
+FROM aligned GROUP BY amfi_code
+"""
+
 BEST_FIT_BENCHMARK = f"""
 WITH {PRICES}, {INDICES},
 candidates AS (

@@ -89,6 +89,11 @@ def extreme_returns(spark: SparkSession, folder: str) -> DataFrame:
     return prices.extreme_returns(_fund_returns(spark, folder))
 
 
+def misplaced_decimals(spark: SparkSession, folder: str) -> DataFrame:
+    """Single prices whose decimal point has slipped, with the price that was meant."""
+    return prices.misplaced_decimals(prices.daily_prices(read_table(spark, folder, "nav_history")))
+
+
 def nav_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """The runs of trading days on which a fund has no usable price."""
     priced = prices.daily_prices(read_table(spark, folder, "nav_history"))

@@ -1,4 +1,4 @@
-"""Reference SQL for the price-history plans."""
+"""The price-history plans, stated in plain DuckDB SQL."""
 
 from fundloom.conventions import MARKET_INDICES
 from fundloom.plans.shared_sql import FETCHES, INDICES, PRICES
@@ -80,6 +80,17 @@ WITH {PRICES}
 SELECT * FROM returns WHERE abs(daily_return) > 0.15
 """
 
+MISPLACED_DECIMALS = f"""
+WITH {PRICES},
+neighbours AS (
+    SELECT amfi_code, date, lag(nav) OVER w AS previous_nav, nav, lead(nav) OVER w AS next_nav
+    FROM prices WINDOW w AS (PARTITION BY amfi_code ORDER BY date)
+)
+SELECT * FROM (SELECT *, nav / pow(10, unnest(range(-20, 21))) AS corrected_nav FROM neighbours)
+WHERE corrected_nav <> nav
+  AND abs(corrected_nav / previous_nav - 1) <= 0.15 AND abs(next_nav / corrected_nav - 1) <= 0.15
+"""
+
 NAV_GAPS = f"""
 WITH {PRICES},
 days_between AS (

@@ -1,4 +1,4 @@
-"""Reference SQL for the data-quality plans."""
+"""The data-quality plans, stated in plain DuckDB SQL."""
 
 from fundloom.plans.shared_sql import CLEANING, FETCHES, KNOWN_KYC, KNOWN_TYPE
 

@@ -1,4 +1,4 @@
-"""Common table expressions and formulas that the plans' reference SQL is built from."""
+"""Common table expressions and formulas that the plans' DuckDB SQL is built from."""
 
 NUMBER = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
 MOMENT = r"[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?"
@@ -14,7 +14,8 @@ def stripped(text: str) -> str:
 
 def parsed(text: str, pattern: str, data_type: str) -> str:
     """The text cast to a type if it has the pattern's form, else null."""
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN TRY_CAST({text} AS {data_type}) END"
+    has_form = f"regexp_full_match({text}, '{pattern}')"
+    return f"CASE WHEN {has_form} THEN TRY_CAST({text} AS {data_type}) END"
 
 
 def ratio(numerator: str, denominator: str) -> str:

@@ -1,4 +1,4 @@
-"""Reference SQL for the reports over the flat transaction table."""
+"""The reports over the flat transaction table, stated in plain DuckDB SQL."""
 
 from fundloom.plans.shared_sql import percent, ratio
 

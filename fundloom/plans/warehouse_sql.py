@@ -1,4 +1,4 @@
-"""Reference SQL for the warehouse plans."""
+"""The warehouse plans, stated in plain DuckDB SQL."""
 
 from fundloom.plans.shared_sql import CLEANING, NUMBER, PRICES, VALID, parsed, stripped
 
@@ -10,7 +10,8 @@ def _figure(text: str, low: float, high: float) -> str:
 
 _FILLED_PRICES = """
 life_days AS (
-    SELECT amfi_code, unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date_key
+    SELECT amfi_code,
+           unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date_key
     FROM prices GROUP BY amfi_code
 ),
 filled AS (

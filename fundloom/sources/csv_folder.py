@@ -6,7 +6,6 @@ rest of the file. Such files are found here and reported as failed, without affe
 
 import re
 from dataclasses import dataclass
-from enum import IntFlag, auto
 from functools import partial
 
 from py4j.protocol import Py4JJavaError
@@ -14,7 +13,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundloom.functions.parsing import ISO_DATE, NUMBER, matches, parse_moment
+from fundloom.functions.parsing import matches
 from fundloom.functions.text import empty_to_null
 from fundloom.operators.frames import lookup
 from fundloom.schemas import MISSHAPEN_RECORD, ddl
@@ -26,15 +25,14 @@ _REST_OF_QUOTED_FIELD = r'(?:[^"]++|"")*+"[^,]*+'
 _FIELD = rf'(?:"{_REST_OF_QUOTED_FIELD}|(?!")[^,]*+)'
 _FURTHER_FIELDS = rf"(?:,{_FIELD})*+"
 
-
-class _Fits(IntFlag):
-    """The types that a cell can be read as, narrowest first. Any cell fits a string."""
-
-    BIGINT = auto()
-    DOUBLE = auto()
-    BOOLEAN = auto()
-    DATE = auto()
-    TIMESTAMP_NTZ = auto()
+# Only full ISO dates and moments count as such; a month like 2024-03 stays text.
+_INFERENCE = {
+    "header": True,
+    "inferSchema": True,
+    "ignoreTrailingWhiteSpace": True,
+    "preferDate": False,
+    "timestampFormat": "yyyy-MM-dd[ HH:mm:ss]",
+}
 
 
 @dataclass(frozen=True)
@@ -90,7 +88,7 @@ def load_csv_file(spark: SparkSession, folder: str, file_name: str) -> CsvFile:
 
 
 def _load(spark: SparkSession, path: str) -> tuple[DataFrame, int, tuple[str, ...]]:
-    options = {
+    dialect = {
         "escape": '"',
         # Records end at LF; the CR of a CRLF is cut off below, or skipped here on a blank line.
         "lineSep": "\n",
@@ -99,27 +97,45 @@ def _load(spark: SparkSession, path: str) -> tuple[DataFrame, int, tuple[str, ..
         # A file can be split over tasks only if no record spans lines.
         "multiLine": _has_multiline_records(spark.read.text(path)),
     }
-    first_record = spark.read.options(**options).csv(path).first()
+    first_record = spark.read.options(**dialect).csv(path).first()
     if first_record is None:
         raise _BrokenFile("there is no header")
     header = tuple((name or "").removesuffix("\r") for name in first_record)
 
     fields = [f"field_{place}" for place in range(len(header))]
-    schema = ddl(dict.fromkeys([*fields, MISSHAPEN_RECORD], "string"))
+    texts = ddl(dict.fromkeys([*fields, MISSHAPEN_RECORD], "string"))
     line = F.col(MISSHAPEN_RECORD if len(fields) > 1 else fields[0])
     records = (
-        spark.read.options(**options, header=True)
-        .csv(path, schema=schema)
+        spark.read.options(**dialect)
+        .csv(path, schema=texts, header=True)
         .where(line.isNull() | ~matches(line, r"\s*"))
         .withColumn(fields[-1], empty_to_null(F.rtrim(fields[-1], F.lit("\r"))))
     )
+    n_rows, widths = _measure(records, fields)
+    inferred = spark.read.options(**dialect, **_INFERENCE).csv(path).dtypes
+    typed = [
+        F.col(field).try_cast(_narrowed(data_type, width)).alias(name)
+        for field, width, (name, data_type) in zip(fields, widths, inferred)
+    ]
+    return records.select(typed), n_rows, header
+
+
+def _measure(records: DataFrame, fields: list[str]) -> tuple[int, list[int | None]]:
+    """The number of records and each field's greatest length. Raises for an overlong record."""
     is_overlong = F.col(MISSHAPEN_RECORD).rlike(rf"\A(?:{_FIELD},){{{len(fields)}}}")
-    common_types = [F.bit_and(_types_fitting(name)) for name in fields]
-    n_rows, n_overlong, *fits = records.agg(F.count("*"), F.count_if(is_overlong), *common_types).first()
+    longest = [F.max(F.octet_length(field)) for field in fields]
+    measured = records.agg(F.count("*"), F.count_if(is_overlong), *longest)
+    n_rows, n_overlong, *widths = measured.first()
     if n_overlong:
         raise _BrokenFile(f"{n_overlong} record(s) have more fields than the header")
-    typed = [F.col(name).try_cast(_narrowest_type(bits)) for name, bits in zip(fields, fits)]
-    return records.select(typed).toDF(*_distinct_names(header)), n_rows, header
+    return n_rows, widths
+
+
+def _narrowed(data_type: str, width: int | None) -> str:
+    """Moments have no time zone, and are dates if none of them has a time of day."""
+    if data_type != "timestamp":
+        return data_type
+    return "date" if width == len("yyyy-MM-dd") else "timestamp_ntz"
 
 
 def _has_multiline_records(lines: DataFrame) -> bool:
@@ -139,40 +155,9 @@ def _has_multiline_records(lines: DataFrame) -> bool:
     opening = quoted_lines.where("opens")
     if opening.isEmpty():
         return False
-    settled = quoted_lines.where("opens = stays_open").groupBy("file").agg(F.max("place").alias("at"))
-    final_openings = lookup(opening, settled, ["file"]).where("at IS NULL OR place >= at")
+    settling = quoted_lines.where("opens = stays_open")
+    last_settled = settling.groupBy("file").agg(F.max("place").alias("since"))
+    final_openings = lookup(opening, last_settled, ["file"]).where("place >= nvl(since, place)")
     if not final_openings.groupBy("file").count().where("count % 2 = 1").isEmpty():
         raise _BrokenFile("a quote stays open")
     return True
-
-
-def _types_fitting(field: str) -> Column:
-    """The ``_Fits`` bits of one cell; null for an empty cell, which fits every type."""
-    cell = F.trim(field)
-    is_whole = matches(cell, r"[+-]?[0-9]++") & cell.try_cast("bigint").isNotNull()
-    of_word = (
-        F.when(matches(cell, "(?i:true|false)"), int(_Fits.BOOLEAN))
-        .when(cell.isin("NaN", "nan", "Infinity", "inf"), int(_Fits.DOUBLE))
-        .otherwise(0)
-    )
-    of_moment = F.when(matches(cell, ISO_DATE), int(_Fits.DATE)).otherwise(0)
-    return (
-        F.when(cell >= "A", of_word)
-        .when(is_whole, int(_Fits.BIGINT | _Fits.DOUBLE))
-        .when(matches(cell, f"{NUMBER}|-Infinity|-inf"), int(_Fits.DOUBLE))
-        .when(parse_moment(cell).isNotNull(), of_moment + int(_Fits.TIMESTAMP_NTZ))
-        .when(cell.isNotNull(), 0)
-    )
-
-
-def _narrowest_type(fitting: int | None) -> str:
-    return next((kind.name for kind in _Fits if kind & (fitting or 0)), "STRING")
-
-
-def _distinct_names(header: tuple[str, ...]) -> list[str]:
-    """The header's names, with the column's place added to any that is empty or repeated."""
-    folded = [name.lower() for name in header]
-    return [
-        name if name and folded.count(name.lower()) == 1 else f"{name}_{place}"
-        for place, name in enumerate(header, start=1)
-    ]

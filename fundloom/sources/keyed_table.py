@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fundloom.operators.frames import from_records
 from fundloom.schemas import Columns, ddl
 from fundloom.sources import files
 
@@ -36,8 +37,7 @@ class KeyedTable:
         """The newest row of every key."""
         folders = self._live_folders()
         if not folders:
-            nulls = [F.lit(None).cast(kind).alias(name) for name, kind in self.columns.items()]
-            return self.spark.range(1).select(nulls).limit(0)
+            return from_records(self.spark, self.columns, [])
         rows = self._read_folders(folders[:1])
         if len(folders) > 1:
             changes = self._read_folders(folders[1:])

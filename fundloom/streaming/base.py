@@ -41,7 +41,7 @@ class StreamJob(ABC):
         return reader.load(inbox, file_format, maxFilesPerTrigger=files_per_batch, **options)
 
     def start(self, arrivals: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Start processing: every ``interval`` for good, or else until all files at hand are read."""
+        """Start processing: every ``interval`` for good, or else just the files at hand."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self._writer(arrivals).trigger(**trigger)
         return writer.start(checkpointLocation=f"{self.output}/checkpoints/{self.name}")

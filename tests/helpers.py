@@ -48,7 +48,8 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
     """A DataFrame of the given rows, handed over through Arrow so that no Python worker starts."""
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pyarrow.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    arrow_table = pyarrow.Table.from_pylist(records, to_arrow_schema(struct))
+    return spark.createDataFrame(arrow_table, struct)
 
 
 def evaluate(
@@ -154,13 +155,13 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def sql_rows(sql: str, folder: str) -> list[tuple]:
-    """The rows of a reference query over the folder's tables."""
+    """The rows of a DuckDB query over the folder's tables."""
     connection = connect(folder)
     return connection.sql(sql).fetchall()
 
 
 def assert_matches_sql(result: DataFrame, sql: str, folder: str, tolerance: float = 1e-9):
-    """Compare column names, types and rows with those of a reference query."""
+    """Compare column names, types and rows with those of a DuckDB query."""
     described = sql_rows(f"DESCRIBE {sql}", folder)
     assert result.dtypes == [(name, _spark_type(kind)) for name, kind, *_ in described]
     assert_rows(rows_of(result), sql_rows(sql, folder), tolerance)

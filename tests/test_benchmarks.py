@@ -24,7 +24,8 @@ def indices(spark):
 
 def funds_on(spark, *index_names):
     rows = [(code, None, None, name) for code, name in enumerate(index_names, start=1)]
-    return frame(spark, "amfi_code long, scheme_name string, benchmark string, index_name string", rows)
+    schema = "amfi_code long, scheme_name string, benchmark string, index_name string"
+    return frame(spark, schema, rows)
 
 
 def test_regression_recovers_known_coefficients_and_is_null_where_undefined(spark, indices):

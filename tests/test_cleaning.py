@@ -26,7 +26,8 @@ EVERY_FAULT = [
 
 
 def test_copies_go_before_texts_are_normalised(spark):
-    raw = raw_table(spark, {"city": None}, {"city": None}, {"city": None, "transaction_type": "sip"})
+    row = {"city": None}
+    raw = raw_table(spark, row, row, row | {"transaction_type": "sip"})
     assert rows_of(cleaning.clean_transactions(raw), "transaction_type") == [("SIP",), ("SIP",)]
 
 
@@ -42,6 +43,14 @@ def test_only_moments_after_the_start_of_the_cut_off_day_are_flagged(spark):
     ]
 
 
+def test_other_date_formats_are_read_only_when_named(spark):
+    texts = ["02/01/2024", "31/02/2024", "2/1/2024", "02/01/2024 or so", "2024-01-03"]
+    raw = raw_table(spark, *[{"transaction_date": text} for text in texts])
+    named = cleaning.clean_rows(cleaning.assess(raw, date_formats=["dd/MM/yyyy"]))
+    assert rows_of(named, "transaction_date") == [(date(2024, 1, 2),), (date(2024, 1, 3),)]
+    assert cleaning.clean_transactions(raw).count() == 1
+
+
 def test_a_bad_income_or_blank_text_becomes_null_without_dropping_the_row(spark):
     raw = raw_table(spark, {"annual_income_lakh": "100000000000", "state": "\xa0", "city": " X\t"})
     clean = cleaning.clean_transactions(raw)
@@ -91,12 +100,13 @@ def test_the_job_writes_an_ordered_file_and_a_log(spark, tmp_path):
         ("10", "2024-01-01", "false"),
     ]
     log = (tmp_path / "out/cleaning_log.md").read_text()
-    for line in ("| Loaded | 5 |", "| Unusable amount | 1 |", "2024-03-01) | 1 |", "| Written | 3 |"):
+    for line in ("Loaded | 5 |", "Unusable amount | 1 |", "2024-03-01) | 1 |", "Written | 3 |"):
         assert line in log
 
 
 def test_awkward_texts_survive_the_way_through_both_csv_files(spark, tmp_path):
-    texts = ["a,b", 'say "hi"', '"', "a\nb", "a\r\nb", "a\rb", "a\\", '\\"', "#1", "ज़ोर", "x" * 5000]
+    texts = ["a,b", 'say "hi"', '"', "a\nb", "a\r\nb", "a\rb", "a\\", '\\"']
+    texts += ["#1", "ज़ोर", "x" * 5000]
     rows = [{"investor_id": text, "city": text, "kyc_status": text} for text in texts]
     clean = clean_export(spark, write_export(tmp_path / "export.csv", *rows), str(tmp_path))
     expected = [(text, text, text.capitalize()) for text in texts]

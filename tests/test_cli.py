@@ -16,9 +16,17 @@ def test_clean_takes_input_output_and_cut_off(spark, tmp_path):
     assert read_parts(tmp_path / "transactions_clean.csv")[0]["date_anomaly_flag"] == "true"
 
 
+def test_all_ten_reports_have_rows_after_a_full_load(spark, tables, tmp_path):
+    warehouse, output = str(tmp_path / "warehouse"), tmp_path / "reports"
+    cli.main(["load-full", tables, warehouse, "--database", "loading"])
+    cli.main(["reports", warehouse, str(output), "--database", "reporting"])
+    assert [bool(read_parts(report)) for report in output.iterdir()] == [True] * 10
+
+
 def test_a_plan_runs_over_csv_tables_too(spark, tmp_path):
     (tmp_path / "02_nav_history.csv").write_text(PRICES)
-    cli.main(["run", "drawdown_series", str(tmp_path), "--output", str(tmp_path), "--format", "csv"])
+    folder = str(tmp_path)
+    cli.main(["run", "drawdown_series", folder, "--output", folder, "--format", "csv"])
     written = read_parts(tmp_path / "drawdown_series.csv")
     assert [float(row["drawdown"]) for row in written] == [0, -0.3333]
 

@@ -43,7 +43,7 @@ def test_capitalise_raises_the_first_letter_only(spark):
 
 def test_standardise_enum_keeps_unknown_values(spark):
     expected = {"sip": "SIP", "lUMPSUM": "Lumpsum", "SIP": "SIP", "sWitch": "sWitch", None: None}
-    assert_maps_texts(spark, lambda value: text.standardise_enum(value, TRANSACTION_TYPES), expected)
+    assert_maps_texts(spark, lambda kind: text.standardise_enum(kind, TRANSACTION_TYPES), expected)
 
 
 def test_parse_decimal_rounds_half_away_from_zero_and_rejects_lookalikes(spark):
@@ -142,7 +142,8 @@ def test_slope_p_value_matches_the_tabulated_critical_values(spark):
 
 
 def test_slope_p_value_at_the_edges(spark):
-    expected = {(0.0, 50): 1.0, (1 + 1e-15, 51): 0.0, (0.5, 2): None, (0.5, 0): None, (None, 9): None}
+    undefined = dict.fromkeys([(0.5, 2), (0.5, 0), (None, 9)])
+    expected = {(0.0, 50): 1.0, (1 + 1e-15, 51): 0.0} | undefined
     assert evaluate(spark, statistics.slope_p_value, "r2 double, n bigint", expected) == expected
 
 

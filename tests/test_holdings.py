@@ -16,7 +16,8 @@ def weights_of(spark, portfolios: dict):
         for (house, code), held in portfolios.items()
         for stock, weight in held.items()
     ]
-    return frame(spark, "amfi_code long, stock_symbol string, weight double, fund_house string", rows)
+    schema = "amfi_code long, stock_symbol string, weight double, fund_house string"
+    return frame(spark, schema, rows)
 
 
 def test_exposure_counts_copies_once_and_adds_lots_up(spark):

@@ -79,6 +79,11 @@ def test_each_column_gets_the_narrowest_type_that_holds_all_its_cells(spark, tmp
     ]
 
 
+def test_months_and_times_of_day_stay_text(spark, tmp_path):
+    (tmp_path / "t.csv").write_text("month,time\n2024-03,10:00:00\n")
+    assert rows_of(load_csv_file(spark, str(tmp_path), "t.csv").rows) == [("2024-03", "10:00:00")]
+
+
 @pytest.mark.parametrize(
     ("file_name", "dataset"),
     [("03_aum (12).csv", "aum"), ("1_2_a.csv", "2_a"), ("2024.csv", "2024"), ("a(1).csv", "a(1)")],
@@ -116,7 +121,7 @@ def test_the_job_reports_files_master_values_and_missing_codes(spark, tmp_path,
         {"column_name": "category", "value": "Debt", "n_funds": "2"}
     ]
     assert "Skipped broken.csv" in caplog.text
-    assert "3 x 2 (amfi_code bigint, category string)" in caplog.text
+    assert "3 x 2 (amfi_code int, category string)" in caplog.text
 
 
 def test_a_missing_folder_gives_no_rows(spark, tmp_path):

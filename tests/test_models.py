@@ -47,7 +47,8 @@ def test_the_solver_is_optimal_for_correlated_repeated_and_spiked_indices(seed):
     indices = market + generator.normal(0, 10.0 ** generator.uniform(-6, -2, 6), (200, 6))
     indices[:, 5] = indices[:, 4]
     indices[7, seed % 4] = 99
-    fund = market * generator.uniform(0, 1.5) + generator.normal(0, 10.0 ** -(2 + seed % 4), (200, 1))
+    noise = generator.normal(0, 10.0 ** -(2 + seed % 4), (200, 1))
+    fund = market * generator.uniform(0, 1.5) + noise
     gram = (fund - indices).T @ (fund - indices) / 200
 
     weights = min_norm_weights(gram)
@@ -90,14 +91,16 @@ def test_clusters_find_five_separate_groups_in_order_of_volatility(spark):
 def test_every_distinct_point_gets_a_cluster_while_there_are_few(spark, n_points):
     sizes = [0.0, 1e-7, 2e-7, 0.05, 0.1][:n_points]
     series = {code: [size, -size] * 30 for code, size in enumerate(sizes + sizes[:1] * 20)}
-    clusters = risk_classes.risk_clusters(returns_of(spark, series)).where(F.col("amfi_code") < n_points)
+    clusters = risk_classes.risk_clusters(returns_of(spark, series))
+    clusters = clusters.where(F.col("amfi_code") < n_points)
     assert rows_of(clusters, "amfi_code", "cluster") == [(n, n + 1) for n in range(n_points)]
 
 
 def test_risk_categories_are_learned_from_the_train_labels_alone(spark):
     generator = np.random.default_rng(10)
     names = ["Minimal", "Medium", "Severe"]
-    returns = returns_of(spark, {n: generator.normal(0, 0.001 * 4 ** (n % 3), 80) for n in range(91)})
+    series = {n: generator.normal(0, 0.001 * 4 ** (n % 3), 80) for n in range(91)}
+    returns = returns_of(spark, series)
 
     def predict(label):
         funds = [{"amfi_code": n, "risk_category": label(n)} for n in range(90)]
@@ -115,7 +118,8 @@ def test_risk_categories_are_learned_from_the_train_labels_alone(spark):
 
 @pytest.mark.parametrize("label", [None, "Medium"])
 def test_risk_categories_with_one_train_label_or_none(spark, label):
-    master = table(spark, "fund_master", [{"amfi_code": 1, "risk_category": label}, {"amfi_code": 2}])
+    funds = [{"amfi_code": 1, "risk_category": label}, {"amfi_code": 2}]
+    master = table(spark, "fund_master", funds)
     returns = returns_of(spark, {1: [0.9] * 60, 2: [0.01] * 60})
     predictions = risk_classes.predict_risk_category(returns, master)
     assert rows_of(predictions, "predicted_category") == [(label,), (label,)]
@@ -128,8 +132,9 @@ def sip_accounts(spark):
     rows = []
     for number in range(4000):
         mode, hazard = generator.choice([("Mandate", 0.02), ("Cheque", 0.25), (None, 0.1)])
+        account = {"investor_id": str(number), "payment_mode": mode}
         for paid in range(generator.randint(-12, 0), 4):
-            rows.append({"investor_id": str(number), "payment_mode": mode, "transaction_date": month(paid)})
+            rows.append(account | {"transaction_date": month(paid)})
             if generator.random() < hazard:
                 break
     return sip_payments(booked(spark, *rows))
@@ -167,10 +172,12 @@ def test_the_forecast_follows_a_trend_without_seeing_the_future(spark):
     too_new = [{"transaction_date": month(1), "amfi_code": 9}]
     payments = sip_payments(booked(spark, *rising, *ended, *too_new, {"amfi_code": 10}))
     names = {7: "rising", 8: "ended", 9: "too new", 10: None}
-    master = table(spark, "fund_master", [{"amfi_code": c, "sub_category": n} for c, n in names.items()])
+    funds = [{"amfi_code": code, "sub_category": name} for code, name in names.items()]
+    master = table(spark, "fund_master", funds)
 
     forecasts = sip_forecast.inflow_forecast(payments, master, LAST_MONTH)
-    blind = sip_forecast.inflow_forecast(payments.where(F.col("month") <= LAST_MONTH), master, LAST_MONTH)
+    known = payments.where(F.col("month") <= LAST_MONTH)
+    blind = sip_forecast.inflow_forecast(known, master, LAST_MONTH)
 
     rows = rows_of(forecasts, "sub_category", "year_month", "actual", "forecast")
     assert [row[2] for row in rows] == [0, 0, 0, 1020, 1040, 1060]
@@ -193,7 +200,8 @@ def test_only_amounts_unusual_for_both_investor_and_fund_need_review(spark):
         {"investor_id": "small3", "amount_inr": 1000, "transaction_date": day(-5)},
         {"investor_id": "stranger", "amfi_code": 404},
     ]
-    master = table(spark, "fund_master", [{"amfi_code": 7, "launch_date": day(1), "min_sip_amount": 500}])
+    fund = {"amfi_code": 7, "launch_date": day(1), "min_sip_amount": 500}
+    master = table(spark, "fund_master", [fund])
 
     scored = anomalies.score_transactions(booked(spark, *ordinary, *wealthy, *planted), master)
 

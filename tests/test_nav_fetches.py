@@ -43,7 +43,8 @@ def test_outcome_of_a_body(spark, outcome):
 
 def test_a_good_body_does_not_rescue_a_failed_call(spark):
     body = {"01-01-2024": "1"}
-    given = answers(spark, fetch(1, body), fetch(3, body, http_status=500), fetch(2, body, http_status=None))
+    statuses = {1: 200, 3: 500, 2: None}
+    given = answers(spark, *[fetch(n, body, http_status=status) for n, status in statuses.items()])
     outcomes = payloads.fetch_outcomes(payloads.parse_fetches(given))
     assert rows_of(outcomes, "n_failed", "n_usable", "last_outcome") == [(2, 1, "failed")]
 

@@ -11,7 +11,7 @@ from fundloom.plans import investors_sql, prices_sql, transactions_sql, warehous
 from tests.helpers import assert_matches_sql, rows_of, sql_rows
 
 
-def reference_sql(name: str) -> str | None:
+def plain_sql(name: str) -> str | None:
     module = f"{PLANS[name].__module__}_sql"
     if importlib.util.find_spec(module) is None:
         return None
@@ -24,9 +24,9 @@ def assert_near_rank(value, ascending: list, fraction: float, slack: float):
     assert ascending[0] <= value <= ascending[-1]
 
 
-@pytest.mark.parametrize("name", [name for name in PLANS if reference_sql(name)])
-def test_plan_matches_its_reference_sql(spark, tables, name):
-    assert_matches_sql(PLANS[name](spark, tables), reference_sql(name), tables)
+@pytest.mark.parametrize("name", [name for name in PLANS if plain_sql(name)])
+def test_plan_matches_its_plain_sql(spark, tables, name):
+    assert_matches_sql(PLANS[name](spark, tables), plain_sql(name), tables)
 
 
 def test_transaction_facts_are_numbered_by_fund_and_date(spark, tables):
@@ -52,7 +52,8 @@ def test_estimated_investor_counts_are_within_five_percent(spark, tables):
 
 
 def test_estimated_return_percentiles_are_close_in_rank(spark, tables):
-    returns = sorted(row[-1] for row in sql_rows(prices_sql.DAILY_RETURNS, tables) if row[0] == "fund")
+    all_series = sql_rows(prices_sql.DAILY_RETURNS, tables)
+    returns = sorted(value for kind, *_, value in all_series if kind == "fund")
     estimates = rows_of(PLANS["approx_return_percentiles"](spark, tables))
     assert [row[:2] for row in estimates] == [(p, len(returns)) for p in (1, 5, 50, 95, 99)]
     for percentile, _, value in estimates:

@@ -44,6 +44,13 @@ def test_calendar_returns_pad_or_leave_out_missing_days(spark):
     )
 
 
+def test_a_slipped_decimal_point_is_told_from_a_split_and_from_a_crash(spark):
+    slipping, split, crash = [10, 1010, 10.2, 10.3, 1.04, 10.5], [100, 10, 10.1], [10, 5, 10]
+    nav = history(spark, {1: slipping, 2: split, 3: crash})
+    found = prices.misplaced_decimals(nav)
+    assert_rows(rows_of(found, "date", "corrected_nav"), [(day(2), 10.1), (day(5), 10.4)])
+
+
 def test_the_distribution_of_no_returns_has_counts_of_zero(spark):
     distribution = prices.return_distribution(prices.daily_returns(history(spark, {1: [100]})))
     assert rows_of(distribution) == [(0, *[None] * 9, 0)]
@@ -60,7 +67,8 @@ def test_gaps_count_neither_weekends_nor_holidays(spark):
 
 def test_a_house_panel_has_a_place_for_every_priced_member(spark):
     houses = {1: "A", 2: "A", 3: "A", 4: None}
-    funds = table(spark, "fund_master", [{"amfi_code": c, "fund_house": h} for c, h in houses.items()])
+    members = [{"amfi_code": code, "fund_house": house} for code, house in houses.items()]
+    funds = table(spark, "fund_master", members)
     nav = history(spark, {2: [20, None, 22], 1: [None, 11, 12], 4: [1], 5: [1]})
     assert rows_of(prices.panel_by_house(nav, funds)) == [
         ("A", day(1), [1, 2], [None, 20.0]),
@@ -92,8 +100,15 @@ def test_ratios_need_volatility_and_two_different_losses(spark):
     assert ratios[0][1:3] == pytest.approx(
         (excess / returns.std(ddof=1), excess / returns[returns < 0].std(ddof=1))
     )
-    defined = [(sharpe is not None, sortino is not None, rank) for _, sharpe, sortino, *_, rank in ratios]
-    assert defined == [(True, True, 2), (False, False, None), (True, False, 1), (False, False, None)]
+    assert [row[1:3].count(None) for row in ratios] == [0, 2, 1, 2]
+    assert [rank for *_, rank in ratios] == [2, None, 1, None]
+
+
+def test_the_tail_of_losses_is_rounded_up(spark):
+    losses = [-0.04, -0.03, -0.02, -0.01]
+    nav = history(spark, {n: compounded(losses + [0.001] * (n - 4)) for n in (59, 60, 61)})
+    tails = risk.value_at_risk(prices.daily_returns(nav))
+    assert_rows(rows_of(tails), [(60, 60, 0.02, 0.03), (61, 61, 0.01, 0.025)])
 
 
 def test_rolling_risk_agrees_with_recomputing_each_window(spark):

@@ -85,7 +85,8 @@ def test_the_bitmap_cube_agrees_with_the_built_in_one(hot_transactions):
 
 
 @pytest.mark.parametrize(
-    "name", ["rolling_risk", "drawdown_series", "drawdown_episodes", "extreme_returns", "sip_streaks"]
+    "name",
+    ["rolling_risk", "drawdown_series", "drawdown_episodes", "extreme_returns", "sip_streaks"],
 )
 def test_series_are_reduced_once_and_then_stay_in_one_partitioning(spark, tables, name):
     plan = physical_plan(PLANS[name](spark, tables))

@@ -44,7 +44,8 @@ def test_each_distinct_raw_row_is_appended_once(spark, tmp_path):
 
 
 def test_delivery_counts_include_copies_and_every_failed_test(spark, tmp_path):
-    first = raw_table(spark, {}, {}, {"amount_inr": None, "transaction_date": "?", "amfi_code": "?"})
+    hopeless = {"amount_inr": None, "transaction_date": "?", "amfi_code": "?"}
+    first = raw_table(spark, {}, {}, hopeless)
     dates = ["2024-01-16 23:00:00", "2024-01-17", "2024-01-09", "2024-01-08"]
     second = raw_table(spark, *[{"transaction_date": dated} for dated in dates])
     counts = run_with_a_crash(DeliveryQuality, tmp_path, first, second)
@@ -52,7 +53,7 @@ def test_delivery_counts_include_copies_and_every_failed_test(spark, tmp_path):
 
 
 def test_a_late_row_updates_its_own_day(spark, tmp_path):
-    first = booked(spark, {}, {"transaction_date": day(700)}, {"transaction_date": date(2099, 1, 1)})
+    first = booked(spark, *[{"transaction_date": d} for d in (day(1), day(700), date(2099, 1, 1))])
     second = booked(spark, {"transaction_type": "Redemption", "amount_inr": 130})
     assert rows_of(run_with_a_crash(DailyFundFlows, tmp_path, first, second)) == [
         (7, day(1), 2, 100, 130, -30),

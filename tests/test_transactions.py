@@ -51,12 +51,14 @@ def test_thresholds_are_strict(spark):
 
 def test_tied_cities_are_listed_by_name_with_null_last(spark):
     cities = [{"city": name} for name in (None, "b", "b", "B")]
-    top = reports.top_cities_by_investors(booked(spark, *cities, {"city": "A", "investor_id": None}))
+    anonymous = {"city": "A", "investor_id": None}
+    top = reports.top_cities_by_investors(booked(spark, *cities, anonymous))
     assert [tuple(row) for row in top.collect()] == [("B", 1), ("b", 1), (None, 1), ("A", 0)]
 
 
 def test_valid_rows_need_every_key_field(spark):
-    faults = [{name: None} for name in ("investor_id", "amfi_code", "transaction_date", "amount_inr")]
+    key_fields = ("investor_id", "amfi_code", "transaction_date", "amount_inr")
+    faults = [{name: None} for name in key_fields]
     faults += [{"amount_inr": 0}, {"transaction_type": "sip"}, {"transaction_date": day(3)}]
     given = booked(spark, {"transaction_date": day(2)}, *faults)
     assert flows.valid_transactions(given, cut_off=day(2)).count() == 1
@@ -88,7 +90,8 @@ def test_positions_are_unknown_if_partly_unpriced_and_zero_if_sold_out(spark):
         spark,
         *[{"investor_id": "early", "transaction_date": day(n)} for n in (1, 2)],
         {"investor_id": "holder", "transaction_date": day(2), "amount_inr": 30},
-        *[{"investor_id": "out", "transaction_date": day(2), "amount_inr": a} for a in ("0.1", "0.2")],
+        {"investor_id": "out", "transaction_date": day(2), "amount_inr": "0.1"},
+        {"investor_id": "out", "transaction_date": day(2), "amount_inr": "0.2"},
         {"investor_id": "out", "transaction_date": day(2), "amount_inr": "0.3"} | SALE,
     )
     priced = positions.priced_transactions(valid, history(spark, {7: [None, 3, 6]}))
@@ -109,7 +112,8 @@ def test_the_return_on_a_single_purchase_is_its_compound_growth(spark):
 def test_every_investors_rate_is_a_root_of_their_cash_flows(spark, tables):
     last_nav = {row[0]: row[2] for row in sorted(sql_rows(performance_sql.DRAWDOWN_SERIES, tables))}
     cash, units_held = defaultdict(list), defaultdict(lambda: defaultdict(float))
-    for investor, code, dated, *_, nav, units in sql_rows(investors_sql.PRICED_TRANSACTIONS, tables):
+    priced = sql_rows(investors_sql.PRICED_TRANSACTIONS, tables)
+    for investor, code, dated, *_, nav, units in priced:
         if nav is not None:
             cash[investor].append((-units * nav, (CUT_OFF - dated).days / 365.25))
             units_held[investor][code] += units

@@ -205,6 +205,6 @@ def test_the_chain_stops_at_a_failed_stage_and_resumes_there(spark, tmp_path, mo
         ("top_funds", "9", None, 1, Decimal(100)),
     ]
     years = read_parts(output / "reports/sip_years.csv")
-    assert [(row["yr"], row["yoy_growth_pct"]) for row in years] == [("2024", ""), ("2025", "50.00")]
+    assert {row["yr"]: row["yoy_growth_pct"] for row in years} == {"2024": "", "2025": "50.00"}
     with pytest.raises(ValueError, match="new output folder"):
         chain.export_to_reports(warehouse, export, str(output), cut_off=day(1))
