@@ -89,15 +89,18 @@ def alpha_beta(prices: DataFrame, funds: DataFrame, index_history: DataFrame) ->
 
 
 def tracking_error(
-    nav_history: DataFrame, funds: DataFrame, index_history: DataFrame, years: int = 3
+    returns: DataFrame,
+    funds: DataFrame,
+    index_history: DataFrame,
+    calendar: DataFrame,
+    years: int = 3,
 ) -> DataFrame:
     """Add to ``funds`` how their returns differed from their index's over the trailing years.
 
-    The new columns are ``n_obs``, ``excess_return_<n>y`` and ``tracking_error_<n>y``. Returns are
-    taken before the horizon is cut, so the return into its first date counts.
+    The new columns are ``n_obs``, ``excess_return_<n>y`` and ``tracking_error_<n>y``. The horizon
+    ends with the ``calendar``, and the return into its first date counts.
     """
-    returns = daily_returns(nav_history.join(funds, "amfi_code", "left_semi"))
-    recent = returns.where(in_last_years(nav_history, years))
+    recent = returns.where(in_last_years(calendar, years))
     difference = F.col("daily_return") - F.col("index_return")
     errors = (
         align_with_benchmark(recent, funds, index_history)

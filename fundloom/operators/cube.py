@@ -1,6 +1,6 @@
 """A data cube with an exact distinct count."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,13 +13,9 @@ _SHARDS_PER_TASK = 8
 
 
 def cube_with_distinct(
-    rows: DataFrame,
-    dimensions: Sequence[str],
-    sums: Mapping[str, Column],
-    member: str,
-    home: str,
+    rows: DataFrame, dimensions: Sequence[str], sums: Sequence[str], member: str, home: str
 ) -> DataFrame:
-    """The named ``sums`` and ``n_distinct`` values of ``member``, for each subset of dimensions.
+    """The ``sums`` and the ``n_distinct`` values of ``member`` for each subset of dimensions.
 
     ``grouped_by`` lists a row's subset, or is ``all`` for the empty one; the other dimensions are
     null. With ``cube`` and ``count_distinct`` Spark would shuffle each member once per group that
@@ -37,7 +33,7 @@ def cube_with_distinct(
         return F.struct(F.lit(",".join(subset) or "all").alias("grouped_by"), *kept)
 
     subsets = [s for size in range(len(dimensions) + 1) for s in combinations(dimensions, size)]
-    member_cells = rows.withColumns(dict(sums)).groupBy(member, *dimensions).agg(*totals)
+    member_cells = rows.groupBy(member, *dimensions).agg(*totals)
     return (
         _with_bits(member_cells, member, home)
         .groupBy(*word, *dimensions)

@@ -137,10 +137,12 @@ def dashboard_totals(valid: DataFrame, master: DataFrame) -> DataFrame:
     ``grouped_by`` names the filters that a row is split by, which tells a real null from a filter
     that is not in use.
     """
-    described = with_fund_attribute(valid, master, "category").withColumn(
-        "year", F.year("transaction_date")
+    year = F.year("transaction_date").alias("year")
+    per_account = valid.groupBy("investor_id", "amfi_code", year, "state", "transaction_type").agg(
+        F.count("*").alias("txn_count"), F.sum("amount_inr").alias("total_amount")
     )
-    sums = {"txn_count": F.lit(1), "total_amount": F.col("amount_inr")}
+    described = with_fund_attribute(per_account, master, "category")
+    sums = ["txn_count", "total_amount"]
     return (
         cube_with_distinct(described, DASHBOARD_FILTERS, sums, member="investor_id", home="state")
         .withColumn("total_amount", F.col("total_amount").cast(MONEY_TOTAL))

@@ -90,12 +90,10 @@ def cagr_table(
     )
 
 
-def in_last_years(nav_history: DataFrame, years: int) -> Column:
+def in_last_years(calendar: DataFrame, years: int) -> Column:
     """Whether ``date`` lies in the trailing horizon of the price calendar, both ends included."""
-    calendar = price_calendar(nav_history).withColumn(
-        "last", F.max("date").over(Window.partitionBy())
-    )
-    horizon = calendar.where(F.col("date") >= years_before("last", years))
+    with_last = calendar.withColumn("last", F.max("date").over(Window.partitionBy()))
+    horizon = with_last.where(F.col("date") >= years_before("last", years))
     return F.col("date").between(
         horizon.agg(F.min("date")).scalar(), horizon.agg(F.max("date")).scalar()
     )
@@ -109,7 +107,7 @@ def rebased_growth(
     years: int = 3,
 ) -> DataFrame:
     """What 100 grew to in the chosen ``funds`` and ``indices`` over the trailing years."""
-    in_horizon = in_last_years(nav_history, years)
+    in_horizon = in_last_years(price_calendar(nav_history), years)
 
     def rebase(history: DataFrame, series: Series) -> DataFrame:
         growth = 100 * F.col(series.value) / F.first(series.value).over(series.up_to_date())

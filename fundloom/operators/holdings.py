@@ -19,8 +19,8 @@ OVERLAP_PLACES = 6
 def latest_portfolios(holdings: DataFrame) -> DataFrame:
     """The distinct rows with a finite positive weight on each fund's latest disclosure date."""
     latest = holdings.groupBy("amfi_code").agg(F.max("portfolio_date").alias("portfolio_date"))
-    weighted = holdings.where(is_finite_positive(F.col("weight_pct")))
-    return weighted.join(latest, ["amfi_code", "portfolio_date"]).distinct()
+    lots = holdings.where(is_finite_positive(F.col("weight_pct"))).distinct()
+    return lots.join(latest, ["amfi_code", "portfolio_date"])
 
 
 def sector_exposure(portfolios: DataFrame) -> DataFrame:

@@ -2,12 +2,12 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundloom.functions.numeric import money_sum_or_zero
-from fundloom.operators.frames import labelled_union, per_table
-from fundloom.star_schema import STAR_TABLES, Table
+from fundloom.operators.frames import from_records, labelled_union, per_table, union_all
+from fundloom.star_schema import DIMENSION_OF_KEY, STAR_TABLES, Table
 
 
 def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -25,25 +25,57 @@ def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
 def star_summary(star: Mapping[str, DataFrame]) -> DataFrame:
     """Each star table's rows, funds, date range, flagged rows and rows without a dimension.
 
-    A figure that does not apply to a table is null.
+    A figure that does not apply to a table is null. The date dimension is bounded by the calendar
+    and broadcast; the fund dimension is joined only once the rows are counted per fund.
     """
+    keys = {name: _keys_and_flag(star[name], table) for name, table in STAR_TABLES.items()}
+    dates = star["dim_date"].select("date_key", F.lit(True).alias("has_date"))
+    funds = star["dim_fund"].select("amfi_code", F.lit(True).alias("has_fund"))
+    lacks_fund = F.isnotnull("amfi_code") & F.isnull("has_fund")
+    per_fund = (
+        labelled_union("table_name", keys)
+        .join(F.broadcast(dates), "date_key", "left")
+        .groupBy("table_name", "amfi_code")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.min("date_key").alias("first_date"),
+            F.max("date_key").alias("last_date"),
+            F.sum("flag").alias("n_flagged"),
+            (F.count("date_key") - F.count("has_date")).alias("n_orphans"),
+        )
+        .join(funds, "amfi_code", "left")
+        .withColumn("n_funds", F.when(F.isnotnull("amfi_code"), 1))
+        .withColumn("n_orphans", F.when(lacks_fund, F.col("n_rows")).otherwise(F.col("n_orphans")))
+    )
+    return (
+        union_all([per_fund, _summary_of_empty_star(per_fund.sparkSession)])
+        .groupBy("table_name")
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.sum("n_funds").alias("n_funds"),
+            F.min("first_date").alias("first_date"),
+            F.max("last_date").alias("last_date"),
+            F.sum("n_flagged").alias("n_flagged"),
+            F.sum("n_orphans").alias("n_orphans"),
+        )
+    )
 
-    def summarise(rows: DataFrame, table: Table) -> DataFrame:
-        is_orphan = F.lit(False)
-        for key, dimension in table.references.items():
-            known = star[dimension].select(F.col(key).alias(dimension))
-            rows = rows.join(known, F.col(key) == F.col(dimension), "left")
-            is_orphan |= F.col(dimension).isNull()
-        figures = [F.count("*").alias("n_rows"), F.count_if(is_orphan).alias("n_orphans")]
-        if "amfi_code" in table.columns:
-            figures.append(F.count_distinct("amfi_code").alias("n_funds"))
-        if "date_key" in table.columns:
-            figures += [F.min("date_key").alias("first_date"), F.max("date_key").alias("last_date")]
-        if table.flag:
-            figures.append(F.count_if(F.col(table.flag) == 1).alias("n_flagged"))
-        return rows.agg(*figures)
 
-    summaries = {name: summarise(star[name], table) for name, table in STAR_TABLES.items()}
-    return labelled_union("table_name", summaries).select(
-        "table_name", "n_rows", "n_funds", "first_date", "last_date", "n_flagged", "n_orphans"
-    )
+def _keys_and_flag(rows: DataFrame, table: Table) -> DataFrame:
+    flag = [F.col(table.flag).alias("flag")] if table.flag else []
+    return rows.select(*[key for key in DIMENSION_OF_KEY if key in table.columns], *flag)
+
+
+def _summary_of_empty_star(spark: SparkSession) -> DataFrame:
+    counts = dict.fromkeys(["n_rows", "n_funds", "n_flagged", "n_orphans"], "bigint")
+    zeros = [
+        {
+            "table_name": name,
+            "n_rows": 0,
+            "n_funds": 0 if "amfi_code" in table.columns else None,
+            "n_flagged": 0 if table.flag else None,
+            "n_orphans": 0,
+        }
+        for name, table in STAR_TABLES.items()
+    ]
+    return from_records(spark, {"table_name": "string", **counts}, zeros)

@@ -15,7 +15,7 @@ from fundloom.operators.benchmarks import align_with_benchmark, tracking_error
 from fundloom.operators.frames import labelled_union, lookup
 from fundloom.operators.growth import cagr
 from fundloom.operators.ordering import leaderboard, percentile_scores, rank_by_metric
-from fundloom.operators.prices import daily_prices, with_returns
+from fundloom.operators.prices import daily_prices, daily_returns, price_calendar, with_returns
 from fundloom.operators.risk import with_drawdown
 from fundloom.session import materialize
 
@@ -139,6 +139,6 @@ def top_tracking_error(
     nav_history: DataFrame, best_funds: DataFrame, index_history: DataFrame
 ) -> DataFrame:
     """The three-year tracking error of ``top_funds`` against their own benchmarks."""
-    return tracking_error(nav_history, best_funds, index_history, years=3).select(
-        "amfi_code", "scheme_name", "benchmark", "tracking_error_3y"
-    )
+    returns = daily_returns(nav_history.join(best_funds, "amfi_code", "left_semi"))
+    errors = tracking_error(returns, best_funds, index_history, price_calendar(nav_history))
+    return errors.select("amfi_code", "scheme_name", "benchmark", "tracking_error_3y")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fundloom.conventions import HEADLINE_INDICES
 from fundloom.jobs.performance_analysis import write_alpha_beta, write_tracking_error
 from fundloom.operators import benchmarks, growth, risk, scorecard
-from fundloom.operators.prices import daily_prices, daily_returns
+from fundloom.operators.prices import daily_prices, daily_returns, price_calendar
 from fundloom.session import scratch_folder
 from fundloom.sources.tables import read_table
 
@@ -104,7 +104,8 @@ def tracking_error_top5(spark: SparkSession, folder: str, output: str | None = N
 
 def tracking_error_all_funds(spark: SparkSession, folder: str) -> DataFrame:
     """Three-year tracking error and excess return of every fund against its own benchmark."""
-    errors = benchmarks.tracking_error(*_market(spark, folder), years=3)
+    nav, funds, indices = _market(spark, folder)
+    errors = benchmarks.tracking_error(daily_returns(nav), funds, indices, price_calendar(nav))
     return errors.select("amfi_code", "n_obs", "excess_return_3y", "tracking_error_3y")
 
 

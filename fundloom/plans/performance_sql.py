@@ -83,7 +83,7 @@ def _scored(peers: str = "true") -> str:
     """Everything up to ``scored``: all funds scored among those with the same ``peers``."""
 
     def score(metric: str) -> str:
-        value = f"round(nullif({metric}, 'NaN'::DOUBLE), 9)"
+        value = f"round(if(isnan({metric}), NULL, {metric}), 9)"
         order = f"PARTITION BY {peers} ORDER BY {value} NULLS LAST"
         mean_rank = f"(rank() OVER ({order}) + count(*) OVER ({order})) / 2"
         size = f"count({value}) OVER (PARTITION BY {peers})"

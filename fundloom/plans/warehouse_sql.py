@@ -63,7 +63,8 @@ WHERE date_key IS NOT NULL
 
 BUILD_DIM_FUND = """
 SELECT amfi_code, scheme_name, fund_house, category, sub_category,
-       CASE WHEN expense_ratio_pct BETWEEN 0.1 AND 2.5 THEN expense_ratio_pct END AS expense_ratio,
+       CASE WHEN isfinite(expense_ratio_pct) AND expense_ratio_pct BETWEEN 0.1 AND 2.5
+            THEN expense_ratio_pct END AS expense_ratio,
        launch_date AS inception_date
 FROM (SELECT amfi_code FROM investor_transactions UNION SELECT amfi_code FROM nav_history)
 LEFT JOIN fund_master USING (amfi_code)

@@ -4,15 +4,16 @@ A written "file" is a folder ``<name>.csv`` of parts, each with the header. Sort
 sorted when the parts are taken in name order, so nothing has to pass through a single task.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from fundloom.schemas import EXPORT_COLUMNS, MISSHAPEN_RECORD, Columns, ddl
+from fundloom.schemas import EXPORT_COLUMNS, INPUT_TABLES, MISSHAPEN_RECORD, Columns, ddl
 
 REPORT_PLACES = 4
 
 # Quotes are doubled inside quoted fields, which may span lines, and padding is kept.
-READ_OPTIONS = {"header": True, "escape": '"', "multiLine": True}
+READ_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "enforceSchema": False}
 WRITE_OPTIONS = {
     "header": True,
     "escape": '"',
@@ -26,7 +27,7 @@ def read_csv(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
 
     A header that names other columns is an error, since fields are assigned by position.
     """
-    return spark.read.options(**READ_OPTIONS, enforceSchema=False).csv(path, schema=ddl(columns))
+    return spark.read.options(**READ_OPTIONS).csv(path, schema=ddl(columns))
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
@@ -35,9 +36,20 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
     One more column, ``misshapen_record``, holds the text of any record that has too few or too
     many fields, and is null otherwise.
     """
-    return spark.read.options(
-        **READ_OPTIONS, enforceSchema=False, columnNameOfCorruptRecord=MISSHAPEN_RECORD
-    ).csv(path, schema=ddl({**EXPORT_COLUMNS, MISSHAPEN_RECORD: "string"}))
+    reader = spark.read.options(**READ_OPTIONS, columnNameOfCorruptRecord=MISSHAPEN_RECORD)
+    return reader.csv(path, schema=ddl({**EXPORT_COLUMNS, MISSHAPEN_RECORD: "string"}))
+
+
+def read_input(reader: DataFrameReader | DataStreamReader, path: str, table: str) -> DataFrame:
+    """Read an input table from CSV, as a batch or as a stream.
+
+    Exports have no ``received_at`` field, so raw transactions get their file's modification time.
+    """
+    reader = reader.options(**READ_OPTIONS)
+    if table != "raw_transactions":
+        return reader.csv(path, schema=ddl(INPUT_TABLES[table]))
+    arrival = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+    return reader.csv(path, schema=ddl(EXPORT_COLUMNS)).withColumn("received_at", arrival)
 
 
 def write_csv(rows: DataFrame, folder: str, name: str) -> str:

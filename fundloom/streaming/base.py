@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fundloom.conventions import CUT_OFF
 from fundloom.schemas import INPUT_TABLES, Columns, ddl
-from fundloom.sources.csv_files import READ_OPTIONS
+from fundloom.sources.csv_files import read_input
 from fundloom.sources.keyed_table import KeyedTable
 
 # Keeps a large backlog from becoming one enormous micro-batch.
@@ -36,9 +36,10 @@ class StreamJob(ABC):
         self, inbox: str, file_format: str = "parquet", files_per_batch: int = FILES_PER_BATCH
     ) -> DataFrame:
         """The stream of the files that arrive in ``inbox``, with the source's declared schema."""
-        options = READ_OPTIONS if file_format == "csv" else {}
-        reader = self.spark.readStream.schema(ddl(INPUT_TABLES[self.source]))
-        return reader.load(inbox, file_format, maxFilesPerTrigger=files_per_batch, **options)
+        reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        if file_format == "csv":
+            return read_input(reader, inbox, self.source)
+        return reader.load(inbox, file_format, ddl(INPUT_TABLES[self.source]))
 
     def start(self, arrivals: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start processing: every ``interval`` for good, or else just the files at hand."""

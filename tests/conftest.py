@@ -21,6 +21,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+            # Hundreds of tiny queries spend their time on planning and compiling, not on rows.
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "5000",
             # Small inputs should take the same road as large ones: generated code, several tasks.
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
             "spark.sql.optimizer.excludedRules": (

@@ -4,7 +4,7 @@ import re
 from datetime import date
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundloom.cli import PLANS
@@ -65,6 +65,13 @@ def test_a_hot_key_is_spread_over_several_tasks(hot_transactions, operator):
     assert largest_task_share(operator(hot_transactions)) < 0.2
 
 
+def test_hot_and_ordinary_keys_get_the_ranks_of_a_plain_window(hot_transactions):
+    rows = hot_transactions.withColumn("state", F.nullif("state", F.lit("0")))
+    rank = F.rank().over(Window.partitionBy("state").orderBy(F.desc("amount_inr")))
+    expected = rows.select("investor_id", "state", "amount_inr", rank)
+    assert rows_of(reports.rank_within_state(rows)) == rows_of(expected)
+
+
 def test_one_large_house_is_compared_in_many_tasks(spark, configure):
     configure(AS_IF_LARGE)
     weights = spark.range(300).selectExpr(
@@ -78,8 +85,9 @@ def test_the_bitmap_cube_agrees_with_the_built_in_one(hot_transactions):
         F.substring("investor_id", 1, 3).alias("member"),
         F.nullif("state", F.lit("3")).alias("state"),
         (F.col("amfi_code") % 5).alias("kind"),
+        F.lit(1).alias("n"),
     )
-    packed = cube_with_distinct(rows, ["state", "kind"], {"n": F.lit(1)}, "member", home="state")
+    packed = cube_with_distinct(rows, ["state", "kind"], ["n"], "member", home="state")
     built_in = rows.cube("state", "kind").agg(F.count("*"), F.count_distinct("member"))
     assert rows_of(packed.drop("grouped_by")) == rows_of(built_in)
 

@@ -1,6 +1,7 @@
 """Each stream is stopped after a delivery, made to replay its last batch, and given another."""
 
-from datetime import date, datetime
+import os
+from datetime import date, datetime, timezone
 from pathlib import Path
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,17 @@ from fundloom.jobs.nav_fetches import skipped_answers
 from fundloom.streaming.base import StreamJob
 from fundloom.streaming.prices import FundDrawdown, LatestNav
 from fundloom.streaming.transactions import CleanTransactions, DailyFundFlows, DeliveryQuality
-from tests.helpers import assert_rows, booked, day, fetch, history, raw_table, rows_of, table
+from tests.helpers import (
+    assert_rows,
+    booked,
+    day,
+    fetch,
+    history,
+    raw_table,
+    rows_of,
+    table,
+    write_export,
+)
 
 
 def run_with_a_crash(job_type: type[StreamJob], folder: Path, first: DataFrame, second: DataFrame):
@@ -52,6 +63,16 @@ def test_delivery_counts_include_copies_and_every_failed_test(spark, tmp_path):
     assert rows_of(counts) == [(day(16), 7, 1, 1, 1, 1, 1)]
 
 
+def test_a_csv_export_counts_for_the_day_its_file_arrived(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    arrived = datetime(2024, 1, 30, 12, tzinfo=timezone.utc).timestamp()
+    os.utime(write_export(inbox / "export.csv", {}), (arrived, arrived))
+    job = DeliveryQuality(spark, str(tmp_path))
+    counts = job.catch_up(job.arrivals(str(inbox), "csv"))
+    assert rows_of(counts, "received_date", "n_late") == [(day(30), 1)]
+
+
 def test_a_late_row_updates_its_own_day(spark, tmp_path):
     first = booked(spark, *[{"transaction_date": d} for d in (day(1), day(700), date(2099, 1, 1))])
     second = booked(spark, {"transaction_type": "Redemption", "amount_inr": 130})
