@@ -30,7 +30,7 @@ from fundloom.plans import (
 )
 from fundloom.session import build_session
 from fundloom.sources.csv_files import read_export, write_report
-from fundloom.sources.database import AppendOnlyDatabase, Database
+from fundloom.sources.database import AppendOnlyDatabase, Database, is_append_only
 from fundloom.sources.tables import read_table, read_tables, write_table
 from fundloom.star_schema import STAR_TABLES
 from fundloom.streaming.prices import FundDrawdown, LatestNav
@@ -82,6 +82,10 @@ def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Database:
     return Database(spark, args.warehouse, args.database)
 
 
+def _growing_warehouse(spark: SparkSession, args: argparse.Namespace) -> AppendOnlyDatabase:
+    return AppendOnlyDatabase(spark, args.warehouse, args.database)
+
+
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load and profile every CSV file of a folder, and check the fund codes."""
     inventory = ingest_folder(spark, args.folder, args.output)
@@ -111,16 +115,19 @@ def _load_full(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _load_batch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add one delivery of raw transactions to a growing warehouse, each row exactly once."""
-    growing = AppendOnlyDatabase(spark, args.warehouse, args.database)
-    IncrementalLoader(growing, args.cut_off).load(args.batch, read_export(spark, args.export))
+    loader = IncrementalLoader(_growing_warehouse(spark, args), args.cut_off)
+    loader.load(args.batch, read_export(spark, args.export))
 
 
 def _reports(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Write the ten standard reports from a warehouse made by load-star or load-full."""
-    database = _warehouse(spark, args)
-    database.create_tables(STAR_TABLES)
+    """Write the standard reports from a warehouse; a growing one has only those on transactions."""
+    if is_append_only(spark, args.warehouse):
+        database = IncrementalLoader(_growing_warehouse(spark, args)).warehouse
+    else:
+        database = _warehouse(spark, args)
+        database.create_tables(STAR_TABLES)
+        warehouse_reports.write_fund_reports(database, args.output)
     warehouse_reports.write_transaction_reports(database, args.output)
-    warehouse_reports.write_fund_reports(database, args.output)
 
 
 def _export_to_reports(spark: SparkSession, args: argparse.Namespace) -> None:

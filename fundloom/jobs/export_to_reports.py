@@ -5,6 +5,7 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fundloom.conventions import CUT_OFF
 from fundloom.jobs.clean_export import CLEAN_FILE, clean_export
@@ -12,43 +13,48 @@ from fundloom.jobs.star_load import load_transactions
 from fundloom.jobs.warehouse_reports import read_overview, write_transaction_reports
 from fundloom.sources import files
 from fundloom.sources.database import Database
-from fundloom.star_schema import WAREHOUSE_TABLES
+from fundloom.star_schema import STAR_TABLES
 
 log = logging.getLogger(__name__)
 
+PROGRESS_FILE = "progress.txt"
+
 
 def export_to_reports(
     warehouse: Database, export_path: str, output: str, cut_off: date = CUT_OFF
 ) -> DataFrame:
     """Clean the export, load the warehouse and write the six transaction reports from it.
 
-    A stage leaves a marker in ``output`` once it has finished. Started again with the same
-    arguments, the chain skips the marked stages and redoes the first unmarked one from its start.
-    Returns every report's groups with their count and total, as read from the written files.
+    A stage is noted in ``progress.txt`` once it has finished. Started again, the chain skips the
+    noted stages and redoes the next one from its start; if the export or an argument has changed,
+    it redoes them all. Returns every report's groups with their count and total, as written.
     """
-    spark, progress = warehouse.spark, f"{output}/progress"
+    spark, progress = warehouse.spark, f"{output}/{PROGRESS_FILE}"
     clean_folder, report_folder = f"{output}/clean", f"{output}/reports"
     stages = {
         "clean": partial(clean_export, spark, export_path, clean_folder, cut_off),
         "load": partial(load_transactions, warehouse, f"{clean_folder}/{CLEAN_FILE}.csv"),
         "report": partial(write_transaction_reports, warehouse, report_folder),
     }
-    _claim(spark, progress, f"{export_path} into {warehouse.location} as of {cut_off}")
-    warehouse.create_tables(WAREHOUSE_TABLES)
+    run = f"export {_digest(spark, export_path)} into {warehouse.location} as of {cut_off}"
+    notes = files.read_text(spark, progress).splitlines() if files.exists(spark, progress) else []
+    if notes[:1] != [run]:
+        notes = [run]
+        files.write_text(spark, progress, run)
+
+    warehouse.create_tables(STAR_TABLES)
     for name, run_stage in stages.items():
-        marker = f"{progress}/{name}.done"
-        if files.exists(spark, marker):
+        if name in notes:
             log.info("Stage %s has already finished", name)
             continue
         log.info("Stage %s starts", name)
         run_stage()
-        files.write_text(spark, marker, "")
+        notes.append(name)
+        files.write_text(spark, progress, "\n".join(notes))
     return read_overview(warehouse, report_folder)
 
 
-def _claim(spark: SparkSession, progress: str, run: str) -> None:
-    """Refuse to take the finished stages of a run with other arguments for one's own."""
-    if not any(name.endswith(".done") for name in files.list_names(spark, progress)):
-        files.write_text(spark, f"{progress}/run.txt", run)
-    elif (earlier := files.read_text(spark, f"{progress}/run.txt")) != run:
-        raise ValueError(f"{progress} belongs to the run of {earlier}; use a new output folder")
+def _digest(spark: SparkSession, path: str) -> int | None:
+    """A number that changes when any file under ``path`` does; the contents are not read."""
+    listing = spark.read.format("binaryFile").load(path)
+    return listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]

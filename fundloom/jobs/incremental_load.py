@@ -15,13 +15,12 @@ from fundloom.operators import cleaning, constraints, star
 from fundloom.operators.frames import from_records
 from fundloom.operators.reconciliation import control_totals
 from fundloom.session import materialize, run_together
-from fundloom.sources.database import AppendOnlyDatabase
+from fundloom.sources.database import LOAD_LOG, AppendOnlyDatabase
 from fundloom.star_schema import REJECTED, WAREHOUSE_TABLES, Table
 
 log = logging.getLogger(__name__)
 
 SEEN_ROWS = "seen_rows"
-LOAD_LOG = AppendOnlyDatabase.LOG
 
 _TABLES = {
     **{name: WAREHOUSE_TABLES[name] for name in ("dim_fund", "dim_date", "fact_transactions")},

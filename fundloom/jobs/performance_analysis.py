@@ -13,7 +13,7 @@ from fundloom.jobs.ingest import log_coverage
 from fundloom.operators import benchmarks, profiling, scorecard
 from fundloom.operators.frames import labelled_union
 from fundloom.operators.growth import rebased_growth
-from fundloom.operators.prices import FUNDS, INDICES, daily_prices
+from fundloom.operators.prices import FUNDS, INDICES
 from fundloom.session import materialize, materialize_columns, run_together
 from fundloom.sources.csv_files import write_report
 from fundloom.sources.tables import read_csv_dataset
@@ -43,23 +43,19 @@ def analyse_performance(
     nav, master, indices, mapping = run_together(spark, [partial(parse, name) for name in INPUTS])
     funds = benchmarks.map_benchmarks(master, mapping)
     _compare_codes(master, nav, f"{output}/validation", strict)
-    ranked, *_ = run_together(
+    ranked, _ = run_together(
         spark,
         [
             lambda: _score(nav, funds, indices, headline_indices, output),
-            lambda: write_alpha_beta(nav, funds, indices, output),
             lambda: _validate(nav, master, funds, indices, f"{output}/validation"),
         ],
     )
     return ranked
 
 
-def write_alpha_beta(
-    nav: DataFrame, funds: DataFrame, indices: DataFrame, output: str
-) -> DataFrame:
+def write_alpha_beta(report: DataFrame, output: str) -> DataFrame:
     """Write ``alpha_beta.csv`` in rank order, and return its rows unrounded."""
-    fits = benchmarks.alpha_beta(daily_prices(nav), funds, indices)
-    return _write_in_rank_order(fits, "alpha_rank", output, "alpha_beta")
+    return _write_in_rank_order(report, "alpha_rank", output, "alpha_beta")
 
 
 def write_tracking_error(
@@ -80,7 +76,8 @@ def _write_in_rank_order(rows: DataFrame, rank: str, output: str, name: str) ->
 def _score(
     nav: DataFrame, funds: DataFrame, indices: DataFrame, headline: Sequence[str], output: str
 ) -> DataFrame:
-    scored = materialize(scorecard.score_funds(scorecard.fund_metrics(nav, funds, indices)))
+    metrics = scorecard.fund_metrics(nav, funds, indices)
+    scored = materialize(scorecard.score_funds(metrics))
     best = scorecard.top_funds(scored)
     growth = rebased_growth(nav, indices, best, headline).orderBy("kind", "series", "date")
     ranked, *_ = run_together(
@@ -89,6 +86,7 @@ def _score(
             lambda: _write_in_rank_order(
                 scorecard.fund_scorecard(scored), "overall_rank", output, "fund_scorecard"
             ),
+            lambda: write_alpha_beta(benchmarks.regression_report(metrics), output),
             lambda: write_tracking_error(nav, best, indices, output),
             lambda: write_report(growth, output, "growth_top5"),
         ],

@@ -60,21 +60,28 @@ def index_returns(index_history: DataFrame) -> DataFrame:
     )
 
 
-def alpha_beta(prices: DataFrame, funds: DataFrame, index_history: DataFrame) -> DataFrame:
-    """Least squares of each priced fund's raw returns on its benchmark's, ranked by alpha."""
+def regression() -> list[Column]:
+    """Aggregates over aligned days: least squares of the fund's raw returns on the index's."""
     fund, index = F.col("daily_return"), F.col("index_return")
-    fits = (
-        align_with_benchmark(with_returns(prices), funds, index_history)
-        .groupBy("amfi_code")
-        .agg(
-            statistics.annualised_alpha(fund, index).alias("alpha_annualized"),
-            statistics.beta(fund, index).alias("beta"),
-            F.pow(statistics.correlation(fund, index), 2).alias("r_squared"),
-            F.regr_count(fund, index).alias("n_obs"),
-        )
-    )
+    return [
+        statistics.annualised_alpha(fund, index).alias("alpha_annualized"),
+        statistics.beta(fund, index).alias("beta"),
+        F.pow(statistics.correlation(fund, index), 2).alias("r_squared"),
+        F.regr_count(fund, index).alias("n_obs"),
+    ]
+
+
+def alpha_beta(prices: DataFrame, funds: DataFrame, index_history: DataFrame) -> DataFrame:
+    """Each priced fund's regression on its own benchmark, ranked by alpha."""
+    aligned = align_with_benchmark(with_returns(prices), funds, index_history)
+    fits = aligned.groupBy("amfi_code").agg(*regression())
+    return regression_report(funds.join(fits, "amfi_code"))
+
+
+def regression_report(fitted_funds: DataFrame) -> DataFrame:
+    """The funds that have ``regression`` results, with the slope's p-value and the alpha's rank."""
     p_value = statistics.slope_p_value(F.col("r_squared"), F.col("n_obs"))
-    report = fits.join(funds, "amfi_code").select(
+    report = fitted_funds.where(F.col("n_obs").isNotNull()).select(
         "amfi_code",
         "scheme_name",
         "benchmark",

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fundloom.functions.numeric import comparable, magnitude_band
 from fundloom.operators.frames import lookup, skewed_lookup
-from fundloom.session import materialize
+from fundloom.session import materialize, shuffle_partitions
 
 # monotonically_increasing_id keeps the partition number above this many bits of row number.
 _ROW_BITS = 33
@@ -124,8 +124,13 @@ def sort_evenly(rows: DataFrame, *order: Column | str) -> DataFrame:
     Ties are broken by the input partition. Unlike a hash that also separates identical rows, and
     unlike a random number it sends a row the same way when a lost task is run again.
     """
-    marked = rows.withColumn("_origin", F.spark_partition_id())
-    return marked.sort(*order, "_origin").drop("_origin")
+    return (
+        rows.withColumn("_origin", F.spark_partition_id())
+        # With a fixed number of ranges, well-compressed copies are not merged back together.
+        .repartitionByRange(shuffle_partitions(rows.sparkSession), *order, "_origin")
+        .drop("_origin")
+        .sortWithinPartitions(*order)
+    )
 
 
 def assign_surrogate_key(

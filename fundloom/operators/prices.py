@@ -245,7 +245,7 @@ def panel_by_house(prices: DataFrame, master: DataFrame) -> DataFrame:
         .groupBy("fund_house")
         .agg(F.sort_array(F.collect_list("amfi_code")).alias("amfi_codes"))
     )
-    days = housed.groupBy("fund_house", "date").agg(
+    days = housed.groupBy("date", "fund_house").agg(
         F.collect_list(F.struct("amfi_code", "nav")).alias("priced")
     )
     unpriced = F.transform(

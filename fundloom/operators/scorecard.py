@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundloom.functions.numeric import comparable
-from fundloom.functions.statistics import annualised_alpha, sharpe_ratio
-from fundloom.operators.benchmarks import align_with_benchmark, tracking_error
+from fundloom.functions.statistics import sharpe_ratio
+from fundloom.operators.benchmarks import align_with_benchmark, regression, tracking_error
 from fundloom.operators.frames import labelled_union, lookup
 from fundloom.operators.growth import cagr
 from fundloom.operators.ordering import leaderboard, percentile_scores, rank_by_metric
@@ -58,23 +58,23 @@ BOARDS = {
 
 
 def fund_metrics(nav_history: DataFrame, funds: DataFrame, index_history: DataFrame) -> DataFrame:
-    """Add three-year growth, Sharpe ratio, alpha and deepest drawdown to ``funds``.
+    """Add three-year growth, Sharpe ratio, regression and deepest drawdown to ``funds``.
 
-    The last three share one window and one aggregation over the prices.
+    The last three share one window and one aggregation over the prices. The result is stored,
+    since scoring reads it several times.
     """
     days = with_drawdown(with_returns(daily_prices(nav_history)))
-    fund, index = F.col("daily_return"), F.col("index_return")
     whole_history = (
         align_with_benchmark(days, funds, index_history)
         .groupBy("amfi_code")
         .agg(
-            sharpe_ratio(fund).alias("sharpe_ratio"),
-            annualised_alpha(fund, index).alias("alpha_annualized"),
+            sharpe_ratio(F.col("daily_return")).alias("sharpe_ratio"),
             F.min("drawdown").alias("max_drawdown"),
+            *regression(),
         )
     )
     with_growth = funds.join(cagr(nav_history, [3]), "amfi_code", "left")
-    return with_growth.join(whole_history, "amfi_code", "left")
+    return materialize(with_growth.join(whole_history, "amfi_code", "left"))
 
 
 def score_funds(
@@ -89,7 +89,7 @@ def score_funds(
         for part in components
     }
     blend = sum(part.weight * F.col(part.score) for part in components)
-    scored = percentile_scores(materialize(metrics), "amfi_code", values, within)
+    scored = percentile_scores(metrics, "amfi_code", values, within)
     return scored.withColumn("fund_scorecard", blend)
 
 
@@ -129,10 +129,10 @@ def fund_leaderboards(scored: DataFrame) -> DataFrame:
 
 
 def top_funds(scored: DataFrame, count: int = 5) -> DataFrame:
-    """The ``count`` best-scored funds, ties by lower code, marked as small enough to broadcast."""
+    """The ``count`` best-scored funds with their benchmarks, ties by lower code."""
     score = comparable(F.col("fund_scorecard"))
     best = scored.where(score.isNotNull()).orderBy(score.desc(), "amfi_code").limit(count)
-    return F.broadcast(materialize(best))
+    return materialize(best.select("amfi_code", "scheme_name", "benchmark", "index_name"))
 
 
 def top_tracking_error(

@@ -191,7 +191,7 @@ def approx_distinct_investors(transactions: DataFrame) -> DataFrame:
     sketches = (
         transactions.where(F.col("investor_id").isNotNull())
         .select(F.xxhash64("investor_id").alias("id"), F.explode(members).alias("level", "member"))
-        .groupBy(level, member)
+        .groupBy(member, level)
         .agg(F.count("*").alias("n"), F.hll_sketch_agg("id", SKETCH_PRECISION).alias("sketch"))
     )
     counts_towards = F.when(level == "city", F.create_map(level, member, everyone, everyone))

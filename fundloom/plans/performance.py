@@ -70,7 +70,9 @@ def drawdown_episodes(spark: SparkSession, folder: str) -> DataFrame:
 
 def alpha_beta(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Each fund's regression on its own benchmark, also written as a CSV report."""
-    return write_alpha_beta(*_market(spark, folder), output or scratch_folder(spark, "reports"))
+    nav, funds, indices = _market(spark, folder)
+    report = benchmarks.alpha_beta(daily_prices(nav), funds, indices)
+    return write_alpha_beta(report, output or scratch_folder(spark, "reports"))
 
 
 def fund_scorecard(spark: SparkSession, folder: str) -> DataFrame:

@@ -33,9 +33,16 @@ _folder_lock = threading.Lock()
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get a session with the library's settings, overridden by ``settings``."""
+    """Get a session with the library's settings, overridden by ``settings``.
+
+    Its checkpoints go to a new subfolder of the shared folder, which is removed at exit.
+    """
     config = {**SESSION_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName("fundloom").config(map=config).getOrCreate()
+    spark = SparkSession.builder.appName("fundloom").config(map=config).getOrCreate()
+    checkpoints = scratch_folder(spark, "checkpoints")
+    spark.sparkContext.setCheckpointDir(checkpoints)
+    files.discard_at_exit(spark, checkpoints)
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -4,21 +4,37 @@ A written "file" is a folder ``<name>.csv`` of parts, each with the header. Sort
 sorted when the parts are taken in name order, so nothing has to pass through a single task.
 """
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+import logging
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from fundloom.schemas import EXPORT_COLUMNS, INPUT_TABLES, MISSHAPEN_RECORD, Columns, ddl
+from fundloom.sources.csv_quotes import has_quoted_line_break
+
+log = logging.getLogger(__name__)
 
 REPORT_PLACES = 4
 
+# A file up to this size is a normal load for one task, and written parts stay about as small.
+SPLIT_ABOVE_BYTES = 256 * 2**20
+ROWS_PER_PART = 1_000_000
+
 # Quotes are doubled inside quoted fields, which may span lines, and padding is kept.
-READ_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "enforceSchema": False}
+READ_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "multiLine": True,
+    "enforceSchema": False,
+    "columnNameOfCorruptRecord": MISSHAPEN_RECORD,
+}
 WRITE_OPTIONS = {
     "header": True,
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    "maxRecordsPerFile": ROWS_PER_PART,
 }
 
 
@@ -27,7 +43,19 @@ def read_csv(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
 
     A header that names other columns is an error, since fields are assigned by position.
     """
-    return spark.read.options(**READ_OPTIONS).csv(path, schema=ddl(columns))
+    reader = spark.read.options(**READ_OPTIONS)
+    return reader.csv(path, schema=ddl(columns), multiLine=not _should_split(spark, path))
+
+
+def _should_split(spark: SparkSession, path: str) -> bool:
+    """Whether some file is too large for one task, and no quoted line break forbids splitting."""
+    lines = spark.read.text(path)
+    if lines.where(F.col("_metadata.file_size") > SPLIT_ABOVE_BYTES).isEmpty():
+        return False
+    if has_quoted_line_break(lines):
+        log.warning("%s has quoted line breaks, so each of its files is read by one task", path)
+        return False
+    return True
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
@@ -36,20 +64,18 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
     One more column, ``misshapen_record``, holds the text of any record that has too few or too
     many fields, and is null otherwise.
     """
-    reader = spark.read.options(**READ_OPTIONS, columnNameOfCorruptRecord=MISSHAPEN_RECORD)
-    return reader.csv(path, schema=ddl({**EXPORT_COLUMNS, MISSHAPEN_RECORD: "string"}))
+    return read_csv(spark, path, {**EXPORT_COLUMNS, MISSHAPEN_RECORD: "string"})
 
 
-def read_input(reader: DataFrameReader | DataStreamReader, path: str, table: str) -> DataFrame:
-    """Read an input table from CSV, as a batch or as a stream.
+def read_input(table: str, read: Callable[[Columns], DataFrame]) -> DataFrame:
+    """Read an input table by way of ``read``, which reads CSV with the columns it is given.
 
     Exports have no ``received_at`` field, so raw transactions get their file's modification time.
     """
-    reader = reader.options(**READ_OPTIONS)
     if table != "raw_transactions":
-        return reader.csv(path, schema=ddl(INPUT_TABLES[table]))
+        return read(INPUT_TABLES[table])
     arrival = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
-    return reader.csv(path, schema=ddl(EXPORT_COLUMNS)).withColumn("received_at", arrival)
+    return read(EXPORT_COLUMNS).withColumn("received_at", arrival)
 
 
 def write_csv(rows: DataFrame, folder: str, name: str) -> str:

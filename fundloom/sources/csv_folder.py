@@ -10,20 +10,14 @@ from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundloom.functions.parsing import matches
 from fundloom.functions.text import empty_to_null
-from fundloom.operators.frames import lookup
 from fundloom.schemas import MISSHAPEN_RECORD, ddl
 from fundloom.session import run_together
-from fundloom.sources import files
-
-# A quote opens a quoted field only at the field's start; inside one, a doubled quote is text.
-_REST_OF_QUOTED_FIELD = r'(?:[^"]++|"")*+"[^,]*+'
-_FIELD = rf'(?:"{_REST_OF_QUOTED_FIELD}|(?!")[^,]*+)'
-_FURTHER_FIELDS = rf"(?:,{_FIELD})*+"
+from fundloom.sources import csv_quotes, files
 
 # Only full ISO dates and moments count as such; a month like 2024-03 stays text.
 _INFERENCE = {
@@ -81,6 +75,8 @@ def load_csv_folder(spark: SparkSession, folder: str) -> list[CsvFile]:
 
 def load_csv_file(spark: SparkSession, folder: str, file_name: str) -> CsvFile:
     """Load one file. It fails without a header, with an open quote or with an overlong record."""
+    if file_name.startswith(("_", ".")):
+        return CsvFile(file_name, error="Spark reads no file whose name begins with _ or a dot")
     try:
         return CsvFile(file_name, *_load(spark, files.literal(f"{folder}/{file_name}")))
     except (_BrokenFile, PySparkException, Py4JJavaError) as error:
@@ -88,14 +84,17 @@ def load_csv_file(spark: SparkSession, folder: str, file_name: str) -> CsvFile:
 
 
 def _load(spark: SparkSession, path: str) -> tuple[DataFrame, int, tuple[str, ...]]:
+    lines = spark.read.text(path)
+    spans_lines = csv_quotes.has_quoted_line_break(lines)
+    if spans_lines and csv_quotes.ends_inside_quotes(lines):
+        raise _BrokenFile("a quote stays open")
     dialect = {
         "escape": '"',
         # Records end at LF; the CR of a CRLF is cut off below, or skipped here on a blank line.
         "lineSep": "\n",
         "comment": "\r",
         "columnNameOfCorruptRecord": MISSHAPEN_RECORD,
-        # A file can be split over tasks only if no record spans lines.
-        "multiLine": _has_multiline_records(spark.read.text(path)),
+        "multiLine": spans_lines,
     }
     first_record = spark.read.options(**dialect).csv(path).first()
     if first_record is None:
@@ -122,7 +121,7 @@ def _load(spark: SparkSession, path: str) -> tuple[DataFrame, int, tuple[str, ..
 
 def _measure(records: DataFrame, fields: list[str]) -> tuple[int, list[int | None]]:
     """The number of records and each field's greatest length. Raises for an overlong record."""
-    is_overlong = F.col(MISSHAPEN_RECORD).rlike(rf"\A(?:{_FIELD},){{{len(fields)}}}")
+    is_overlong = csv_quotes.has_more_fields(F.col(MISSHAPEN_RECORD), len(fields))
     longest = [F.max(F.octet_length(field)) for field in fields]
     measured = records.agg(F.count("*"), F.count_if(is_overlong), *longest)
     n_rows, n_overlong, *widths = measured.first()
@@ -136,28 +135,3 @@ def _narrowed(data_type: str, width: int | None) -> str:
     if data_type != "timestamp":
         return data_type
     return "date" if width == len("yyyy-MM-dd") else "timestamp_ntz"
-
-
-def _has_multiline_records(lines: DataFrame) -> bool:
-    """Whether any quoted field spans lines. Raises if one is still open at the end of a file.
-
-    Each line is judged on its own, for both ways it can begin: outside or inside a quoted field.
-    Either it ends the same way in both, which settles the state, or it keeps or flips the state.
-    A file's final state is that of its last settling line, flipped by the lines after it.
-    """
-    text = F.col("value")
-    quoted_lines = lines.where(text.contains('"')).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
-        (~matches(text, _FIELD + _FURTHER_FIELDS)).alias("opens"),
-        (~matches(text, _REST_OF_QUOTED_FIELD + _FURTHER_FIELDS)).alias("stays_open"),
-    )
-    opening = quoted_lines.where("opens")
-    if opening.isEmpty():
-        return False
-    settling = quoted_lines.where("opens = stays_open")
-    last_settled = settling.groupBy("file").agg(F.max("place").alias("since"))
-    final_openings = lookup(opening, last_settled, ["file"]).where("place >= nvl(since, place)")
-    if not final_openings.groupBy("file").count().where("count % 2 = 1").isEmpty():
-        raise _BrokenFile("a quote stays open")
-    return True

@@ -10,6 +10,8 @@ from fundloom.session import scratch_folder
 from fundloom.sources import files
 from fundloom.star_schema import Table
 
+LOAD_LOG = "load_log"
+
 
 class Database:
     """A catalog database whose tables are replaced as a whole.
@@ -24,6 +26,8 @@ class Database:
         self.spark = spark
         self.location = files.qualified(spark, location)
         self.name = name
+        if not self._fits(files.list_names(spark, self.location)):
+            raise ValueError(f"Full and incremental loads cannot share the folder {location}")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_quoted(self.location)}")
         registered = unquote(spark.catalog.getDatabase(name).locationUri)
         if files.qualified(spark, registered) != self.location:
@@ -57,6 +61,9 @@ class Database:
         in_table_order = rows.select(*self.read(table).columns)
         in_table_order.write.insertInto(f"{self.name}.{table}", overwrite=True)
 
+    def _fits(self, stored_tables: list[str]) -> bool:
+        return LOAD_LOG not in stored_tables
+
     def _path(self, table: str) -> str:
         return f"{self.location}/{table}"
 
@@ -74,11 +81,10 @@ class AppendOnlyDatabase(Database):
     writer at a time is assumed.
     """
 
-    LOG = "load_log"
-
     def __init__(self, spark: SparkSession, location: str, name: str):
         super().__init__(spark, location, name)
         self._tables: dict[str, Table] = {}
+        files.make_folder(spark, self._path(LOAD_LOG))
 
     def create_tables(self, tables: Mapping[str, Table]) -> None:
         """Create the missing tables and make sure that every committed load is registered."""
@@ -98,11 +104,14 @@ class AppendOnlyDatabase(Database):
 
     def commit(self, load_id: int, log_entry: DataFrame) -> None:
         """Record a load whose parts are all staged, and show it to readers."""
-        self.stage(load_id, self.LOG, log_entry)
+        self.stage(load_id, LOAD_LOG, log_entry)
         self._register([load_id])
 
+    def _fits(self, stored_tables: list[str]) -> bool:
+        return not stored_tables or LOAD_LOG in stored_tables
+
     def _committed_loads(self) -> list[int]:
-        partitions = files.list_complete(self.spark, self._path(self.LOG))
+        partitions = files.list_complete(self.spark, self._path(LOAD_LOG))
         return [int(partition.removeprefix("load_id=")) for partition in partitions]
 
     def _register(self, load_ids: list[int]) -> None:
@@ -116,5 +125,10 @@ class AppendOnlyDatabase(Database):
         return f"{super()._layout(table)} PARTITIONED BY (load_id int)"
 
 
+def is_append_only(spark: SparkSession, location: str) -> bool:
+    """Whether the folder holds an ``AppendOnlyDatabase``."""
+    return files.exists(spark, f"{location}/{LOAD_LOG}")
+
+
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundloom.schemas import Columns
+from fundloom.schemas import Columns, ddl
 from fundloom.session import shuffle_partitions
-from fundloom.sources.csv_files import WRITE_OPTIONS, read_csv
+from fundloom.sources.csv_files import READ_OPTIONS, WRITE_OPTIONS
 
 SCHEME_FILES = "nav_by_scheme"
 SCHEME_FILE_COLUMNS: Columns = {
@@ -30,4 +30,5 @@ def write_nav_by_scheme(rows: DataFrame, folder: str) -> None:
 
 def read_nav_by_scheme(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of all schemes' files."""
-    return read_csv(spark, f"{folder}/{SCHEME_FILES}", SCHEME_FILE_COLUMNS).drop("scheme")
+    reader = spark.read.options(**READ_OPTIONS).schema(ddl(SCHEME_FILE_COLUMNS))
+    return reader.csv(f"{folder}/{SCHEME_FILES}").drop("scheme")

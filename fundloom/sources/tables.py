@@ -1,12 +1,13 @@
 """The input tables in one folder, each stored as ``<name>.parquet`` or else as a CSV file."""
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fundloom.schemas import INPUT_TABLES, ddl
 from fundloom.sources import files
-from fundloom.sources.csv_files import read_input
+from fundloom.sources.csv_files import read_csv, read_input
 from fundloom.sources.csv_folder import find_dataset
 
 
@@ -25,7 +26,7 @@ def read_tables(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[
 
 def read_csv_dataset(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read an input table from CSV; ``02_nav_history (1).csv`` counts as ``nav_history``."""
-    return read_input(spark.read, find_dataset(spark, folder, name), name)
+    return read_input(name, partial(read_csv, spark, find_dataset(spark, folder, name)))
 
 
 def read_as_stored(spark: SparkSession, folder: str, name: str) -> DataFrame:

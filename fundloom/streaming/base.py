@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fundloom.conventions import CUT_OFF
 from fundloom.schemas import INPUT_TABLES, Columns, ddl
-from fundloom.sources.csv_files import read_input
+from fundloom.sources.csv_files import READ_OPTIONS, read_input
 from fundloom.sources.keyed_table import KeyedTable
 
 # Keeps a large backlog from becoming one enormous micro-batch.
@@ -38,7 +38,8 @@ class StreamJob(ABC):
         """The stream of the files that arrive in ``inbox``, with the source's declared schema."""
         reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
         if file_format == "csv":
-            return read_input(reader, inbox, self.source)
+            reader = reader.options(**READ_OPTIONS)
+            return read_input(self.source, lambda columns: reader.csv(inbox, ddl(columns)))
         return reader.load(inbox, file_format, ddl(INPUT_TABLES[self.source]))
 
     def start(self, arrivals: DataFrame, interval: str | None = None) -> StreamingQuery:

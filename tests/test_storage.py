@@ -6,7 +6,8 @@ from unittest.mock import Mock
 import pytest
 
 from fundloom.session import materialize, run_together, scratch_folder, shared_folder
-from fundloom.sources.database import Database
+from fundloom.sources import csv_files
+from fundloom.sources.database import AppendOnlyDatabase, Database
 from fundloom.sources.keyed_table import KeyedTable
 from fundloom.star_schema import Table
 from tests.helpers import frame, rows_of
@@ -78,3 +79,24 @@ def test_a_database_name_cannot_be_pointed_at_a_second_folder(spark, tmp_path):
     Database(spark, str(tmp_path / "one"), "taken")
     with pytest.raises(ValueError, match="already exists"):
         Database(spark, str(tmp_path / "two"), "taken")
+
+
+def test_full_and_incremental_loads_cannot_share_a_folder(spark, tmp_path):
+    full, growing = str(tmp_path / "full"), str(tmp_path / "growing")
+    Database(spark, full, "full_kind").create_tables({"t": Table(COLUMNS)})
+    AppendOnlyDatabase(spark, growing, "growing_kind")
+    for kind, folder in ((AppendOnlyDatabase, full), (Database, growing)):
+        with pytest.raises(ValueError, match="cannot share"):
+            kind(spark, folder, "other_kind")
+
+
+@pytest.mark.parametrize(("text", "is_split"), [("a,b", True), ("a\nb", False)])
+def test_a_large_csv_file_is_split_unless_a_record_spans_lines(
+    spark, tmp_path, configure, monkeypatch, text, is_split
+):
+    monkeypatch.setattr(csv_files, "SPLIT_ABOVE_BYTES", 100)
+    configure({"spark.sql.files.maxPartitionBytes": "100"})
+    (tmp_path / "t.csv").write_text("key,value\n" + f'1,"{text}"\n' * 50)
+    rows = csv_files.read_csv(spark, str(tmp_path / "t.csv"), COLUMNS)
+    assert rows_of(rows) == [(1, text)] * 50
+    assert (rows.rdd.getNumPartitions() > 1) == is_split

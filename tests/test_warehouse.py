@@ -9,13 +9,13 @@ import pytest
 from fundloom.errors import ConstraintError, ReconciliationError
 from fundloom.jobs import export_to_reports as chain
 from fundloom.jobs import star_load
-from fundloom.jobs.incremental_load import LOAD_LOG, IncrementalLoader
+from fundloom.jobs.incremental_load import IncrementalLoader
 from fundloom.operators import constraints, star
 from fundloom.operators.cleaning import clean_transactions
 from fundloom.operators.reconciliation import star_summary
 from fundloom.schemas import ddl
 from fundloom.sources.csv_files import write_csv
-from fundloom.sources.database import AppendOnlyDatabase, Database
+from fundloom.sources.database import LOAD_LOG, AppendOnlyDatabase, Database
 from fundloom.star_schema import REJECTED, STAR_TABLES
 from tests.helpers import (
     booked,
@@ -206,5 +206,7 @@ def test_the_chain_stops_at_a_failed_stage_and_resumes_there(spark, tmp_path, mo
     ]
     years = read_parts(output / "reports/sip_years.csv")
     assert {row["yr"]: row["yoy_growth_pct"] for row in years} == {"2024": "", "2025": "50.00"}
-    with pytest.raises(ValueError, match="new output folder"):
-        chain.export_to_reports(warehouse, export, str(output), cut_off=day(1))
+
+    write_export(tmp_path / "export.csv", next_year)
+    with pytest.raises(AssertionError, match="cleaned again"):
+        chain.export_to_reports(warehouse, export, str(output))
