@@ -60,7 +60,7 @@ _ARGUMENTS = {
     "inbox": {"help": "folder in which new files arrive"},
     "warehouse": {"help": "folder that holds the warehouse's tables"},
     "output": {"help": "folder for the results"},
-    "batch": {"help": "name of this delivery; a name that is already loaded is skipped"},
+    "batch": {"help": "name of this delivery in the load log"},
     "stream": {"choices": sorted(STREAMS)},
     "plan": {"choices": sorted(PLANS), "metavar": "plan", "help": "see the plans command"},
     "--output": {"help": "folder to write to; without it the first rows are shown"},

@@ -12,7 +12,6 @@ PAYMENT_MODES = ("UPI", "Net Banking", "Cheque", "Mandate")
 CITY_TIERS = ("T30", "B30")
 AGE_GROUPS = ("18-25", "26-35", "36-45", "46-55", "56+")
 
-LAKH = 100_000
 CRORE = 10_000_000
 
 # Annualising: daily figures scale by trading days, elapsed time by calendar days.

@@ -12,11 +12,10 @@ from fundloom.functions.dates import year_month
 from fundloom.functions.numeric import MONEY_TOTAL, money_sum
 from fundloom.jobs.star_load import reconcile
 from fundloom.operators import cleaning, constraints, star
-from fundloom.operators.frames import from_records
 from fundloom.operators.reconciliation import control_totals
 from fundloom.session import materialize, run_together
 from fundloom.sources.database import LOAD_LOG, AppendOnlyDatabase
-from fundloom.star_schema import REJECTED, WAREHOUSE_TABLES, Table
+from fundloom.star_schema import DIMENSION_OF_KEY, REJECTED, WAREHOUSE_TABLES, Table
 
 log = logging.getLogger(__name__)
 
@@ -29,6 +28,7 @@ _TABLES = {
     LOAD_LOG: Table(
         {
             "batch": "string",
+            "n_received": "bigint",
             "n_new_rows": "bigint",
             "n_loaded": "bigint",
             "n_rejected": "bigint",
@@ -52,34 +52,32 @@ class IncrementalLoader:
         warehouse.create_tables(_TABLES)
 
     def load(self, batch: str, raw: DataFrame) -> bool:
-        """Load one delivery. Returns False, and does nothing, if ``batch`` is already loaded."""
-        warehouse = self.warehouse
-        is_loaded, n_facts = (
-            warehouse.read(LOAD_LOG).agg(F.bool_or(F.col("batch") == batch), F.sum("n_loaded"))
-        ).first()
+        """Load one delivery. Returns False, and does nothing, if the log already has it.
+
+        A batch is known by its name and size, so one that has grown since is loaded again, which
+        adds just its new rows.
+        """
+        n_received, earliest = raw.agg(F.count("*"), cleaning.earliest_date()).first()
+        is_this_batch = (F.col("batch") == batch) & (F.col("n_received") == n_received)
+        logged = self.warehouse.read(LOAD_LOG).agg(F.bool_or(is_this_batch), F.sum("n_loaded"))
+        is_loaded, n_facts = logged.first()
         if is_loaded:
             log.info("Batch %s is already loaded", batch)
             return False
 
-        load_id = warehouse.next_load_id()
-        fresh = materialize(self._unseen(raw))
-        judged = star.judge_transactions(fresh)
-        accepted = [constraints.accepted(judged)]
-        stage = partial(warehouse.stage, load_id)
-        facts, set_aside, *_ = run_together(
-            warehouse.spark,
-            [
-                lambda: stage(
-                    "fact_transactions", star.build_fact_transactions(judged, (n_facts or 0) + 1)
-                ),
-                lambda: stage(REJECTED, constraints.rejected(judged)),
-                lambda: stage(SEEN_ROWS, fresh),
-                lambda: self._stage_new(load_id, "dim_fund", star.build_dim_fund(accepted)),
-                lambda: self._stage_new(load_id, "dim_date", star.build_dim_date(accepted)),
-            ],
-        )
-        staged = {"source": fresh, "fact_transactions": facts, "rejected": set_aside}
-        warehouse.commit(load_id, self._reconciled_log_entry(batch, staged))
+        load_id = self.warehouse.next_load_id()
+        fresh = materialize(self._unseen(raw, earliest))
+        totals = reconcile(self._stage(load_id, fresh, first_id=(n_facts or 0) + 1))
+        entry = {
+            "batch": batch,
+            "n_received": n_received,
+            "n_new_rows": totals["source"].n_rows,
+            "n_loaded": totals["fact_transactions"].n_rows,
+            "n_rejected": totals["rejected"].n_rows,
+            "amount_loaded": totals["fact_transactions"].total_amount,
+            "amount_rejected": totals["rejected"].total_amount,
+        }
+        self.warehouse.commit(load_id, entry)
         return True
 
     def load_by_year(self, raw: DataFrame) -> None:
@@ -105,28 +103,32 @@ class IncrementalLoader:
         batches = self.warehouse.read(LOAD_LOG).selectExpr("load_id", "batch AS last_batch")
         return months.join(batches, "load_id").drop("load_id")
 
-    def _unseen(self, raw: DataFrame) -> DataFrame:
+    def _unseen(self, raw: DataFrame, earliest: date | None) -> DataFrame:
         """The usable rows of a delivery that no earlier one has brought."""
         distinct = cleaning.collapse_copies(raw).withColumn("fingerprint", cleaning.fingerprint())
         usable = cleaning.standardise(distinct, self.cut_off).where(cleaning.is_usable())
         # A copy has the date of its original, so history older than the delivery is not read.
-        earliest = cleaning.earliest_date(raw)
         seen = self.warehouse.read(SEEN_ROWS).where(F.col("transaction_date") >= earliest)
         return usable.join(seen, "fingerprint", "left_anti")
 
-    def _stage_new(self, load_id: int, dimension: str, members: DataFrame) -> DataFrame:
-        (key,) = WAREHOUSE_TABLES[dimension].unique
-        new = members.join(self.warehouse.read(dimension), list(key), "left_anti")
-        return self.warehouse.stage(load_id, dimension, new)
+    def _stage(self, load_id: int, fresh: DataFrame, first_id: int) -> DataFrame:
+        """Write every table's part of a load, and return the control totals of what was written."""
+        judged = star.judge_transactions(fresh)
+        accepted = [constraints.accepted(judged)]
+        stage = partial(self.warehouse.stage, load_id)
 
-    def _reconciled_log_entry(self, batch: str, staged: dict[str, DataFrame]) -> DataFrame:
-        totals = reconcile(control_totals(staged))
-        entry = {
-            "batch": batch,
-            "n_new_rows": totals["source"].n_rows,
-            "n_loaded": totals["fact_transactions"].n_rows,
-            "n_rejected": totals["rejected"].n_rows,
-            "amount_loaded": totals["fact_transactions"].total_amount,
-            "amount_rejected": totals["rejected"].total_amount,
-        }
-        return from_records(self.warehouse.spark, _TABLES[LOAD_LOG].columns, [entry])
+        def stage_new_members(key: str, members: DataFrame) -> None:
+            dimension = DIMENSION_OF_KEY[key]
+            stage(dimension, members.join(self.warehouse.read(dimension), key, "left_anti"))
+
+        facts, set_aside, *_ = run_together(
+            self.warehouse.spark,
+            [
+                lambda: stage("fact_transactions", star.build_fact_transactions(judged, first_id)),
+                lambda: stage(REJECTED, constraints.rejected(judged)),
+                lambda: stage(SEEN_ROWS, fresh),
+                lambda: stage_new_members("amfi_code", star.build_dim_fund(accepted)),
+                lambda: stage_new_members("date_key", star.build_dim_date(accepted)),
+            ],
+        )
+        return control_totals({"source": fresh, "fact_transactions": facts, "rejected": set_aside})

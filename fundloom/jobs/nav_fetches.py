@@ -92,11 +92,14 @@ class PriceHistory:
 
     def merge(self, answers: DataFrame) -> None:
         """Insert the new days of ``answers`` and apply their corrections, writing only those."""
-        offered = payloads.winning_quotes(extract_quotes(answers, self.skipped))
+        quotes = extract_quotes(answers, self.skipped)
+        # Most answers cover the last few days, and then older prices are not shuffled.
+        recent = self.table.read().where(F.col("date") >= quotes.agg(F.min("date")).scalar())
         precedence = F.struct(*payloads.PRECEDENCE)
-        stored = self.table.read().select(*self.table.keys, "start_nav", precedence.alias("held"))
+        stored = recent.select("amfi_code", "date", "start_nav", precedence.alias("held"))
         self.table.upsert(
-            offered.withColumnRenamed("scheme_code", "amfi_code")
+            payloads.winning_quotes(quotes)
+            .withColumnRenamed("scheme_code", "amfi_code")
             .join(stored, ["amfi_code", "date"], "left")
             .where(F.col("held.fetch_id").isNull() | (precedence > F.col("held")))
         )

@@ -31,10 +31,9 @@ def fingerprint() -> Column:
     return F.unhex(F.sha2(F.to_json(F.array(*EXPORT_COLUMNS)), 256))
 
 
-def earliest_date(raw: DataFrame) -> Column:
-    """The earliest usable transaction date among raw rows, as a scalar subquery."""
-    texts = raw.select(strip(F.col("transaction_date")).alias("text"))
-    return texts.agg(F.min(parse_moment(F.col("text"))).cast("date")).scalar()
+def earliest_date() -> Column:
+    """Aggregate over raw rows: the earliest usable transaction date."""
+    return F.min(parse_moment(strip(F.col("transaction_date")))).cast("date")
 
 
 def standardise(

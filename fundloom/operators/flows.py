@@ -52,14 +52,13 @@ def with_fund_attribute(rows: DataFrame, master: DataFrame, attribute: str) -> D
     return rows.join(master.select("amfi_code", attribute), "amfi_code", "left")
 
 
-def cumulate_months(monthly: DataFrame, key: str, change: str) -> DataFrame:
-    """Give each key a row for every ``month`` from its first to the last month of any key.
+def cumulate_months(monthly: DataFrame, key: str, change: str, last_month: Column) -> DataFrame:
+    """Give each key a row for every ``month`` from its own first to ``last_month``.
 
     ``monthly`` has one row per key and active month. In the months filled in ``change`` is 0, and
     ``balance`` is the sum of the changes so far.
     """
     in_order = Window.partitionBy(key).orderBy("month")
-    last_month = monthly.agg(F.max("month")).scalar()
     spells = monthly.select(
         key,
         change,
@@ -80,7 +79,21 @@ def monthly_assets(valid: DataFrame) -> DataFrame:
     monthly = valid.groupBy("amfi_code", month_start("transaction_date").alias("month")).agg(
         F.sum(signed_amount()).alias("net_inflow")
     )
-    return cumulate_months(monthly, "amfi_code", "net_inflow").select(
+    return _as_assets(cumulate_months(monthly, "amfi_code", "net_inflow", _last_month(valid)))
+
+
+def latest_assets(valid: DataFrame) -> DataFrame:
+    """The last month of ``monthly_assets``, without building the months before it."""
+    balances = valid.groupBy("amfi_code").agg(F.sum(signed_amount()).alias("balance"))
+    return _as_assets(balances.withColumn("month", _last_month(valid)))
+
+
+def _last_month(valid: DataFrame) -> Column:
+    return valid.agg(month_start(F.max("transaction_date"))).scalar()
+
+
+def _as_assets(balances: DataFrame) -> DataFrame:
+    return balances.select(
         "amfi_code",
         year_month("month").alias("year_month"),
         F.greatest("balance", F.lit(0)).cast(MONEY_TOTAL).alias("aum_inr"),
@@ -123,7 +136,8 @@ def folio_counts(valid: DataFrame, master: DataFrame) -> DataFrame:
         .groupBy("category", "month")
         .agg(F.count("*").alias("new_folios"))
     )
-    return cumulate_months(monthly, "category", "new_folios").select(
+    last_month = openings.agg(F.max("month")).scalar()
+    return cumulate_months(monthly, "category", "new_folios", last_month).select(
         "category",
         year_month("month").alias("year_month"),
         "new_folios",

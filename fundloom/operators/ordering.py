@@ -118,16 +118,19 @@ def leaderboard(
     return leaders.withColumn("position", F.row_number().over(Window.orderBy(*order)))
 
 
-def sort_evenly(rows: DataFrame, *order: Column | str) -> DataFrame:
+def sort_evenly(rows: DataFrame, *order: Column | str, has_copies: bool = False) -> DataFrame:
     """Sort the table so that even a very common sort key is spread over many tasks.
 
-    Ties are broken by the input partition. Unlike a hash that also separates identical rows, and
-    unlike a random number it sends a row the same way when a lost task is run again.
+    Ties are broken by the input partition. Unlike a hash, that also separates identical rows, and
+    unlike a random number, it sends a row the same way when a lost task is run again.
+
+    Spark merges ranges that are small in bytes. Identical rows compress so well that this would
+    put them back together, so the number of ranges is fixed for a table that ``has_copies``.
     """
+    n_ranges = [shuffle_partitions(rows.sparkSession)] if has_copies else []
     return (
         rows.withColumn("_origin", F.spark_partition_id())
-        # With a fixed number of ranges, well-compressed copies are not merged back together.
-        .repartitionByRange(shuffle_partitions(rows.sparkSession), *order, "_origin")
+        .repartitionByRange(*n_ranges, *order, "_origin")
         .drop("_origin")
         .sortWithinPartitions(*order)
     )

@@ -2,12 +2,16 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundloom.functions.numeric import magnitude_band
 from fundloom.operators.ordering import sum_before
 
+# A target is one of the two sorted positions around a percentile, which lies ``weight`` of the
+# way from the lower one (``side`` 0) to the upper one (``side`` 1).
+_TARGET = ("fraction", "weight", "side")
+
 
 def exact_percentiles(rows: DataFrame, column: str, fractions: Mapping[str, float]) -> DataFrame:
     """One row with a linearly interpolated percentile under each name in ``fractions``.
@@ -23,39 +27,41 @@ def exact_percentiles(rows: DataFrame, column: str, fractions: Mapping[str, floa
         magnitude_band(value, 2**30).alias("fine"),
         value.alias("value"),
     )
-    counts = _with_targets(cells.groupBy("coarse").count(), fractions)
-    targets = _cell_of_each_target(counts, "coarse")
+    targets = _coarse_targets(cells, sorted(set(fractions.values())))
     for outer, inner in (("coarse", "fine"), ("fine", "value")):
         candidates = cells.join(F.broadcast(targets), outer)
-        counts = candidates.groupBy("target", "position", inner).count()
-        targets = _cell_of_each_target(counts, inner)
+        counts = candidates.groupBy(*_TARGET, "position", inner).count()
+        targets = _narrow(counts.withColumn("before", sum_before("count", inner, _TARGET)), inner)
 
-    def interpolated(name: str):
-        mine = F.col("target.name") == name
-        low, high = F.min(F.when(mine, F.col("value"))), F.max(F.when(mine, F.col("value")))
-        return (low + (high - low) * F.max(F.when(mine, F.col("target.weight")))).alias(name)
+    low, high = F.min("value"), F.max("value")
+    found = targets.groupBy("fraction", "weight").agg(
+        (low + (high - low) * F.col("weight")).alias("percentile")
+    )
 
-    return targets.agg(*map(interpolated, fractions))
+    def percentile(name: str) -> Column:
+        return F.max(F.when(F.col("fraction") == fractions[name], F.col("percentile"))).alias(name)
 
+    return found.agg(*map(percentile, fractions))
 
-def _with_targets(counts: DataFrame, fractions: Mapping[str, float]) -> DataFrame:
-    """Repeat the cell counts for the positions just below and just above each percentile."""
-    targets = []
-    for name, fraction in fractions.items():
-        position = (F.col("total") - 1) * fraction
-        for side, whole in (("below", F.floor(position)), ("above", F.ceil(position))):
-            target = F.struct(
-                F.lit(name).alias("name"), F.lit(side).alias("side"), (position % 1).alias("weight")
-            )
-            targets.append(F.struct(target.alias("target"), whole.alias("position")))
-    with_total = counts.withColumn("total", F.sum("count").over(Window.partitionBy()))
-    return with_total.select("*", F.inline(F.array(*targets)))
 
+def _coarse_targets(cells: DataFrame, fractions: list[float]) -> DataFrame:
+    last = F.col("total") - 1
+    exact = last * F.col("fraction")
+    counts = (
+        cells.groupBy("coarse")
+        .count()
+        .withColumn("before", sum_before("count", "coarse"))
+        .withColumn("total", F.sum("count").over(Window.partitionBy()))
+        .withColumn("fraction", F.explode(F.lit(fractions)))
+        .withColumn("side", F.explode(F.lit([0, 1])))
+        .withColumn("weight", exact - F.floor(exact))
+        .withColumn("position", F.least(F.floor(exact) + F.col("side"), last))
+    )
+    return _narrow(counts, "coarse")
 
-def _cell_of_each_target(counts: DataFrame, cell: str) -> DataFrame:
+
+def _narrow(counts: DataFrame, cell: str) -> DataFrame:
     """Keep the cell that holds each target, with the target's position inside that cell."""
-    return (
-        counts.withColumn("position", F.col("position") - sum_before("count", cell, ["target"]))
-        .where(F.col("position").between(0, F.col("count") - 1))
-        .select("target", "position", cell)
-    )
+    inside = F.col("position") - F.col("before")
+    holding = counts.where(inside.between(0, F.col("count") - 1))
+    return holding.select(*_TARGET, inside.alias("position"), cell)

@@ -106,7 +106,7 @@ def large_sips(transactions: DataFrame, above: int = 50_000) -> DataFrame:
     """The SIP transactions above an amount, largest first."""
     large = transactions.where((F.col("transaction_type") == SIP) & (F.col("amount_inr") > above))
     listed = large.select("investor_id", "transaction_date", "amount_inr", "state", "city")
-    return sort_evenly(listed, F.desc("amount_inr"))
+    return sort_evenly(listed, F.desc("amount_inr"), has_copies=True)
 
 
 def pending_kyc(transactions: DataFrame) -> DataFrame:
@@ -169,7 +169,7 @@ def running_total(transactions: DataFrame) -> DataFrame:
         "transaction_date", so_far.cast(MONEY_TOTAL).alias("running_total")
     )
     with_totals = lookup(listed, F.broadcast(by_day), ["transaction_date"])
-    return sort_evenly(with_totals, "transaction_date")
+    return sort_evenly(with_totals, "transaction_date", has_copies=True)
 
 
 def top_cities_by_investors(transactions: DataFrame, count: int = 5) -> DataFrame:

@@ -38,7 +38,11 @@ def upsert_nav_history(spark: SparkSession, folder: str, output: str | None = No
 def _report_repeated_keys(history: DataFrame, series: Series) -> None:
     keys = [series.key, "date"]
     if n_keys := unique_violations(history.dropna(subset=keys), keys).count():
-        log.warning("%d %s dates have several rows; the highest price is used", n_keys, series.kind)
+        log.warning(
+            "%d %s dates have several rows and take the highest price; duplicate_keys lists them",
+            n_keys,
+            series.kind,
+        )
 
 
 def index_panel(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ from fundloom.jobs.incremental_load import IncrementalLoader
 from fundloom.jobs.star_load import FULL_LOAD_INPUTS, load_all_tables
 from fundloom.operators import fund_reports, star
 from fundloom.operators.cleaning import clean_transactions
-from fundloom.operators.flows import monthly_assets, valid_transactions
+from fundloom.operators.flows import latest_assets, valid_transactions
 from fundloom.operators.prices import daily_prices, forward_fill
 from fundloom.session import materialize
 from fundloom.sources.database import AppendOnlyDatabase, Database
@@ -96,7 +96,7 @@ def incremental_star_load(
 def top_funds_by_aum(spark: SparkSession, folder: str) -> DataFrame:
     """The five funds with the largest derived assets in the latest month."""
     valid = valid_transactions(read_table(spark, folder, "investor_transactions"))
-    return fund_reports.top_funds_by_aum(monthly_assets(valid))
+    return fund_reports.top_funds_by_aum(latest_assets(valid))
 
 
 def monthly_avg_nav(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fundloom.operators.frames import from_records
 from fundloom.schemas import ddl
 from fundloom.session import scratch_folder
 from fundloom.sources import files
@@ -102,9 +103,10 @@ class AppendOnlyDatabase(Database):
         rows.select(*columns).write.mode("overwrite").parquet(path)
         return self.spark.read.schema(ddl(columns)).parquet(files.literal(path))
 
-    def commit(self, load_id: int, log_entry: DataFrame) -> None:
+    def commit(self, load_id: int, log_entry: Mapping[str, object]) -> None:
         """Record a load whose parts are all staged, and show it to readers."""
-        self.stage(load_id, LOAD_LOG, log_entry)
+        entry = from_records(self.spark, self._tables[LOAD_LOG].columns, [log_entry])
+        self.stage(load_id, LOAD_LOG, entry)
         self._register([load_id])
 
     def _fits(self, stored_tables: list[str]) -> bool:

@@ -21,9 +21,10 @@ def write_nav_by_scheme(rows: DataFrame, folder: str) -> None:
 
     The folder name is a copy of the code, so that every file still has all four columns.
     """
-    # Opening a file costs more than filling it, so the tasks must not be merged by size.
-    n_tasks = shuffle_partitions(rows.sparkSession)
-    by_scheme = rows.withColumn("scheme", F.col("scheme_code")).repartition(n_tasks, "scheme")
+    # Opening a file costs more than filling it, so the tasks must not be merged by size. The hash
+    # keeps Spark from reusing an earlier, merged partitioning by scheme.
+    spread = rows.repartition(shuffle_partitions(rows.sparkSession), F.xxhash64("scheme_code"))
+    by_scheme = spread.withColumn("scheme", F.col("scheme_code"))
     writer = by_scheme.write.options(**WRITE_OPTIONS, partitionOverwriteMode="dynamic")
     writer.partitionBy("scheme").mode("overwrite").csv(f"{folder}/{SCHEME_FILES}")
 

@@ -10,7 +10,7 @@ from fundloom.errors import ConstraintError, ReconciliationError
 from fundloom.jobs import export_to_reports as chain
 from fundloom.jobs import star_load
 from fundloom.jobs.incremental_load import IncrementalLoader
-from fundloom.operators import constraints, star
+from fundloom.operators import constraints, fund_reports, star
 from fundloom.operators.cleaning import clean_transactions
 from fundloom.operators.reconciliation import star_summary
 from fundloom.schemas import ddl
@@ -100,6 +100,12 @@ def test_a_deficit_in_assets_is_shown_as_zero_but_carried_on(spark):
     ]
 
 
+def test_only_the_latest_month_competes_for_the_largest_assets(spark):
+    rows = [(1, "2024-01", 900), (2, "2024-02", 5), (3, "2024-02", 7), (4, "2024-02", 5)]
+    assets = frame(spark, "amfi_code bigint, year_month string, aum_inr bigint", rows)
+    assert [row.amfi_code for row in fund_reports.top_funds_by_aum(assets).collect()] == [3, 2, 4]
+
+
 def test_every_kind_of_broken_rule_is_named(spark):
     facts = price_facts(spark, (1, 7, day(1), 0.0, 0), (1, 7, day(1), None, 0))
     assert rows_of(constraints.table_violations({"fact_nav": facts}), "rule_name") == [
@@ -184,6 +190,13 @@ def test_incremental_loads_survive_resends_repeats_and_stops(spark, tmp_path, mo
     ]
 
 
+def test_a_backfill_picks_up_rows_that_a_loaded_year_has_gained(spark):
+    loader = IncrementalLoader(AppendOnlyDatabase.scratch(spark))
+    loader.load_by_year(raw_table(spark, {"transaction_date": None}))
+    loader.load_by_year(raw_table(spark, {"transaction_date": None}, {}))
+    assert rows_of(loader.monthly_summary()) == [(7, "2024-01", 1, 100, 0, "2024")]
+
+
 def test_the_chain_stops_at_a_failed_stage_and_resumes_there(spark, tmp_path, monkeypatch):
     next_year = {"transaction_date": "2025-01-01", "amount_inr": "300"}
     export = write_export(tmp_path / "export.csv", *MIXED_ROWS, next_year)
