@@ -28,6 +28,8 @@ READ_OPTIONS = {
     "multiLine": True,
     "enforceSchema": False,
     "columnNameOfCorruptRecord": MISSHAPEN_RECORD,
+    # An empty field is always null. This impossible token keeps a quoted "" from being null too.
+    "nullValue": "\0null\0",
 }
 WRITE_OPTIONS = {
     "header": True,

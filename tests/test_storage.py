@@ -90,6 +90,12 @@ def test_full_and_incremental_loads_cannot_share_a_folder(spark, tmp_path):
             kind(spark, folder, "other_kind")
 
 
+def test_null_empty_and_blank_texts_stay_apart_in_csv(spark, tmp_path):
+    rows = [(None, None), (1, None), (2, ""), (3, " "), (4, "null")]
+    path = csv_files.write_csv(pairs(spark, *rows), str(tmp_path), "texts")
+    assert rows_of(csv_files.read_csv(spark, path, COLUMNS)) == rows
+
+
 @pytest.mark.parametrize(("text", "is_split"), [("a,b", True), ("a\nb", False)])
 def test_a_large_csv_file_is_split_unless_a_record_spans_lines(
     spark, tmp_path, configure, monkeypatch, text, is_split
