@@ -1,6 +1,6 @@
 """Connected components of a graph that is given as a table of links."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundloom.operators.frames import lookup
@@ -33,8 +33,10 @@ def _distinct_links(links: DataFrame) -> DataFrame:
 
 
 def _choose_merges(links: DataFrame, step: int) -> DataFrame:
-    def ticket(end: str):
-        return F.struct(F.xxhash64(end, F.lit(step)).alias("draw"), F.col(end).alias("node"))
+    def ticket(end: str) -> Column:
+        # The first step goes by the ids themselves, which settles stars around their lowest node.
+        draw = F.xxhash64(end, F.lit(step)) if step else F.col(end)
+        return F.struct(draw.alias("draw"), F.col(end).alias("node"))
 
     ends = links.select(
         F.explode(F.array("a", "b")).alias("node"), F.least(ticket("a"), ticket("b")).alias("best")

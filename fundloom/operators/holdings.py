@@ -1,20 +1,26 @@
 """What funds hold: sector exposure, and the overlap between funds of one house."""
 
-from pyspark.sql import Column, DataFrame, Window
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from fundloom.functions.numeric import is_finite_positive
+from fundloom.operators import overlap_tile
 from fundloom.operators.components import label_components
 from fundloom.operators.frames import lookup
 from fundloom.session import materialize
 
-# A house with more funds than this is compared in several tiles.
-FUNDS_PER_BLOCK = 256
+# A house with more funds than this is compared in several tiles, each needing about 100 MB.
+FUNDS_PER_BLOCK = 1_024
 
 # Two funds are lookalikes if they overlap by this many percent, compared at so many places.
 LOOKALIKE_OVERLAP = 40.0
 OVERLAP_PLACES = 6
 
+# The tile arithmetic travels with the UDFs, so executors need no installed copy of the library.
+cloudpickle.register_pickle_by_value(overlap_tile)
+
 
 def latest_portfolios(holdings: DataFrame) -> DataFrame:
     """The distinct rows with a finite positive weight on each fund's latest disclosure date."""
@@ -45,36 +51,15 @@ def stock_weights(portfolios: DataFrame, master: DataFrame) -> DataFrame:
 def portfolio_overlap(weights: DataFrame, funds_per_block: int = FUNDS_PER_BLOCK) -> DataFrame:
     """For two funds of one house that share stocks, the sum of the smaller weight in each.
 
-    Funds meet only through the stocks they have in common. The holdings are shuffled once, by
-    tile; all matching and summing then happens inside a tile, so no pair is ever shuffled and a
-    large house is spread over many tasks.
+    Funds meet only through the stocks they have in common. The holdings are shuffled once, into
+    tiles of two blocks of funds, and all summing happens inside a tile. No pair is ever shuffled,
+    and a large house is spread over many tasks.
     """
-    tile = ["fund_house", "low_block", "high_block"]
-    holder = F.struct("amfi_code", "weight")
-    holders = (
-        _tiled(weights, funds_per_block)
-        .repartition(*tile)
-        .groupBy(*tile, "stock_symbol")
-        .agg(
-            F.collect_list(F.when(F.col("block") == F.col("low_block"), holder)).alias("ones"),
-            F.collect_list(F.when(F.col("block") == F.col("high_block"), holder)).alias("others"),
-        )
-    )
-    one, other = F.col("one.amfi_code"), F.col("other.amfi_code")
-    return (
-        holders.withColumn("one", F.explode("ones"))
-        .withColumn("other", F.explode("others"))
-        .where((F.col("low_block") < F.col("high_block")) | (one < other))
-        .groupBy(*tile, F.least(one, other).alias("code_a"), F.greatest(one, other).alias("code_b"))
-        .agg(
-            F.count("*").alias("n_common"),
-            F.sum(F.least("one.weight", "other.weight")).alias("overlap_pct"),
-        )
-        .select("code_a", "code_b", "fund_house", "n_common", "overlap_pct")
-    )
+    schema = "code_a bigint, code_b bigint, fund_house string, n_common bigint, overlap_pct double"
+    return _tiles(weights, funds_per_block).applyInPandas(overlap_tile.overlaps, schema)
 
 
-def _tiled(weights: DataFrame, funds_per_block: int) -> DataFrame:
+def _tiles(weights: DataFrame, funds_per_block: int) -> GroupedData:
     """Deal each house's funds into blocks, and copy a holding to every tile of two blocks."""
     houses = weights.groupBy("fund_house").agg(
         F.ceil(F.count_distinct("amfi_code") / funds_per_block).alias("n_blocks")
@@ -83,37 +68,55 @@ def _tiled(weights: DataFrame, funds_per_block: int) -> DataFrame:
         lookup(weights.where(F.col("fund_house").isNotNull()), houses, ["fund_house"])
         .withColumn("block", F.pmod(F.xxhash64("amfi_code"), "n_blocks"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-        .withColumn("low_block", F.least("block", "partner"))
-        .withColumn("high_block", F.greatest("block", "partner"))
+        .select(
+            "fund_house",
+            F.least("block", "partner").alias("low_block"),
+            F.greatest("block", "partner").alias("high_block"),
+            "block",
+            "amfi_code",
+            # pandas groups text only up to a NUL character, but bytes in full.
+            F.col("stock_symbol").cast("binary").alias("stock"),
+            "weight",
+        )
+        .groupBy("fund_house", "low_block", "high_block")
     )
 
 
-def lookalike_groups(weights: DataFrame, min_overlap: float = LOOKALIKE_OVERLAP) -> DataFrame:
+def lookalike_groups(
+    weights: DataFrame,
+    min_overlap: float = LOOKALIKE_OVERLAP,
+    funds_per_block: int = FUNDS_PER_BLOCK,
+) -> DataFrame:
     """Group the funds of a house that chains of heavily overlapping portfolios connect.
 
     ``group_code`` is the lowest code of a fund's group. Funds with identical portfolios are
-    compared through one stand-in, and funds too light to reach the overlap are not compared.
+    compared through one stand-in, and funds too light to reach the overlap are not compared. A
+    tile hands back one link per fund at most, however many of its funds are alike.
     """
 
-    def reaches_overlap(weight: Column | str) -> Column:
-        return F.round(weight, OVERLAP_PLACES) >= min_overlap
+    def links_in_tile(key: tuple, tile: pd.DataFrame) -> pd.DataFrame:
+        pairs = overlap_tile.overlaps(key, tile)
+        is_heavy = pairs["overlap_pct"].round(OVERLAP_PLACES) >= min_overlap
+        return overlap_tile.spanning_links(pairs[is_heavy])
 
+    is_heavy_enough = F.round(F.sum("weight"), OVERLAP_PLACES) >= min_overlap
     stored = materialize(weights)
     portfolio = ["fund_house", "digest_1", "digest_2"]
     funds = stored.groupBy("amfi_code", "fund_house").agg(
         F.bit_xor(F.xxhash64("stock_symbol", "weight")).alias("digest_1"),
         F.bit_xor(F.xxhash64("weight", "stock_symbol")).alias("digest_2"),
-        (F.col("fund_house").isNotNull() & reaches_overlap(F.sum("weight"))).alias("can_link"),
+        (F.col("fund_house").isNotNull() & is_heavy_enough).alias("can_link"),
     )
     stand_ins = materialize(
         funds.where("can_link").groupBy(*portfolio).agg(F.min("amfi_code").alias("stand_in"))
     )
     compared = stored.join(stand_ins, F.col("amfi_code") == F.col("stand_in"), "left_semi")
-    links = portfolio_overlap(compared).where(reaches_overlap("overlap_pct"))
+    tiles = _tiles(compared, funds_per_block)
+    links = tiles.applyInPandas(links_in_tile, "code_a bigint, code_b bigint")
     nodes = lookup(funds, stand_ins, portfolio).select(
         "amfi_code", F.coalesce("stand_in", "amfi_code").alias("group")
     )
-    members = materialize(label_components(nodes, "group", links.select("code_a", "code_b")))
+    members = materialize(label_components(nodes, "group", links))
     groups = members.groupBy("group").agg(
         F.min("amfi_code").alias("group_code"), F.count("*").alias("group_size")
     )

@@ -54,10 +54,25 @@ def test_overlap_agrees_with_comparing_each_two_funds(spark, funds_per_block):
         if house is not None and house == other_house and shared:
             expected.append((a, b, house, len(shared), sum(shared)))
 
-    overlap = holdings.portfolio_overlap(weights_of(spark, portfolios), funds_per_block)
+    weights = weights_of(spark, portfolios)
+    overlap = holdings.portfolio_overlap(weights, funds_per_block=funds_per_block)
     assert_rows(rows_of(overlap), expected)
 
 
+@pytest.mark.parametrize("funds_per_block", [7, 1000], ids=["tiled", "whole_house"])
+def test_long_chains_are_followed_whatever_the_order_of_codes(spark, funds_per_block):
+    codes = random.Random(14).sample(range(1000), 60)
+    chains = {"x": codes[:45], "y": codes[45:]}
+    portfolios = {
+        ("H", code): {f"{name}{place}": 35, f"{name}{place + 1}": 35, "everywhere": 5}
+        for name, chain in chains.items()
+        for place, code in enumerate(chain)
+    }
+    groups = holdings.lookalike_groups(weights_of(spark, portfolios), 40, funds_per_block)
+    expected = [(code, min(chain), len(chain)) for chain in chains.values() for code in chain]
+    assert_rows(rows_of(groups), expected)
+
+
 def test_groups_follow_chains_and_stay_inside_a_house(spark):
     portfolios = {
         ("H", 5): {"A": 40, "B": 40},
