@@ -40,7 +40,7 @@ def score_transactions(
     return (
         sized.transform(skewed_lookup, investors, by_investor, "investor.n")
         .transform(skewed_lookup, funds, by_fund, "fund.n")
-        .withColumns({"investor_z": _investor_z(), "fund_z": _z("fund.mean", "fund.variance")})
+        .withColumns({"investor_z": _investor_z(), "fund_z": _fund_z()})
         .withColumn("anomaly_score", F.sqrt(agreement))
         .withColumn("reasons", _reasons(review_score))
         .withColumn("needs_review", F.col("reasons").isNotNull())
@@ -54,8 +54,12 @@ def _profile() -> Column:
     )
 
 
-def _z(mean: Column | str, variance: Column | str) -> Column:
-    return F.try_subtract("size", mean) / F.greatest(F.sqrt(variance), F.lit(MIN_SPREAD))
+def _z(mean: Column, variance: Column) -> Column:
+    return (F.col("size") - mean) / F.greatest(F.sqrt(variance), F.lit(MIN_SPREAD))
+
+
+def _fund_z() -> Column:
+    return _z(F.col("fund.mean"), F.col("fund.variance"))
 
 
 def _investor_z() -> Column:

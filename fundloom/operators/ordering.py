@@ -147,7 +147,7 @@ def assign_surrogate_key(
     placed = materialize(
         sort_evenly(rows, *order).withColumn("_place", F.monotonically_increasing_id())
     ).withColumn("_partition", F.shiftright("_place", _ROW_BITS))
-    shifts = (
+    shifts = materialize(
         placed.groupBy("_partition")
         .agg(F.count("*").alias("_rows"), F.min("_place").alias("_first"))
         .select("_partition", (sum_before("_rows", "_partition") - F.col("_first")).alias("_shift"))

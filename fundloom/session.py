@@ -15,6 +15,7 @@ from fundloom.sources import files
 T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 MAX_CONCURRENT_ACTIONS = 8
 
 SESSION_SETTINGS = {
@@ -35,19 +36,27 @@ _folder_lock = threading.Lock()
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get a session with the library's settings, overridden by ``settings``.
 
-    Its checkpoints go to a new subfolder of the shared folder, which is removed at exit.
+    Its checkpoints go to a new subfolder of the shared folder, which is removed at exit. Unless
+    told otherwise, a local session shuffles into one partition per core.
     """
     config = {**SESSION_SETTINGS, **(settings or {})}
     spark = SparkSession.builder.appName("fundloom").config(map=config).getOrCreate()
+    context = spark.sparkContext
+    if _is_local(spark) and spark.conf.get(PARTITIONS_SETTING, None) is None:
+        spark.conf.set(PARTITIONS_SETTING, context.defaultParallelism)
     checkpoints = scratch_folder(spark, "checkpoints")
-    spark.sparkContext.setCheckpointDir(checkpoints)
+    context.setCheckpointDir(checkpoints)
     files.discard_at_exit(spark, checkpoints)
     return spark
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(PARTITIONS_SETTING))
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -60,7 +69,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _folder_lock:
         folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
         if folder is None:
-            if not context.master.startswith("local"):
+            if not _is_local(spark):
                 raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
             folder = tempfile.mkdtemp(prefix="fundloom-")
         if context.getCheckpointDir() is None:

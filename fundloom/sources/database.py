@@ -1,6 +1,7 @@
 """Parquet tables under one folder, registered in the catalog so that SQL finds them by name."""
 
 from collections.abc import Iterable, Mapping
+from typing import Self
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,7 +36,7 @@ class Database:
             raise ValueError(f"Database {name} already exists at {registered}, not at {location}")
 
     @classmethod
-    def scratch(cls, spark: SparkSession):
+    def scratch(cls, spark: SparkSession) -> Self:
         """A new, empty database in the session's shared folder."""
         location = scratch_folder(spark, "warehouse")
         return cls(spark, location, location.rsplit("/", 1)[1])

@@ -166,6 +166,14 @@ def test_an_account_is_scored_even_without_any_history(spark):
     assert sip_lapse.area_under_roc(scores) is None
 
 
+@pytest.mark.parametrize("other_mode", ["UPI", "Cheque"], ids=["no_difference", "perfect_split"])
+def test_a_history_of_two_accounts_gives_a_moderate_score(spark, other_mode):
+    stayed = [{"transaction_date": month(n)} for n in (-3, 0)]
+    stopped = {"transaction_date": month(-3), "investor_id": "INV2", "payment_mode": other_mode}
+    scores = sip_lapse.lapse_scores(sip_payments(booked(spark, *stayed, stopped)), LAST_MONTH)
+    assert rows_of(scores, "lapse_probability") == [(pytest.approx(0.5, abs=0.3),)]
+
+
 def test_the_forecast_follows_a_trend_without_seeing_the_future(spark):
     rising = [{"transaction_date": month(n), "amount_inr": 1000 + 20 * n} for n in range(-23, 4)]
     ended = [{"transaction_date": month(n), "amfi_code": 8} for n in range(-9, -3)]
