@@ -25,6 +25,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.sql.ui.explainMode": "simple",
             # Small inputs should take the same road as large ones: generated code, several tasks.
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
             "spark.sql.optimizer.excludedRules": (
