@@ -25,6 +25,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(hadoop_path)
 
 
+def discard(spark: SparkSession, path: str) -> None:
+    """Remove a working folder that this application made and no longer reads."""
+    file_system, hadoop_path = _locate(spark, path)
+    file_system.delete(hadoop_path, True)
+
+
 def discard_at_exit(spark: SparkSession, path: str) -> None:
     """Have a working folder that this application made removed when the application ends."""
     file_system, hadoop_path = _locate(spark, path)
