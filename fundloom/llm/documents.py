@@ -36,6 +36,14 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(*row_key(), F.struct("*").alias("row"))
 
 
+def beside_texts(per_document: DataFrame) -> DataFrame:
+    """Mark a narrow table that grows with the corpus for a join with the texts.
+
+    It is hashed partition by partition, so it is never broadcast and the texts are never sorted.
+    """
+    return per_document.hint("shuffle_hash")
+
+
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Append the fields of ``struct`` as columns, in place of any columns with their names."""
     holder = f"fields_{uuid.uuid4().hex}"

@@ -22,7 +22,14 @@ from pyspark.sql import functions as F
 
 from fundloom.llm.arrays import combine, offsets_of, segment_sums
 from fundloom.llm.batches import Columns, chunked_udf, map_chunks, map_rows
-from fundloom.llm.documents import ROW_KEY, keyed_rows, row_key, salted_lookup, text_of
+from fundloom.llm.documents import (
+    ROW_KEY,
+    beside_texts,
+    keyed_rows,
+    row_key,
+    salted_lookup,
+    text_of,
+)
 from fundloom.llm.minhash import SKETCH_FIELDS, Similarity
 from fundloom.llm.staging import Workspace, stage
 from fundloom.llm.tally import stage_blocks, totals_for, with_totals
@@ -58,7 +65,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     Exactly one row of a group stays, also if rows repeat or tie on doc_id.
     """
     groups = _assign_keepers(docs, similarity, TILE_SIDE)
-    keepers = groups.where("id = keeper.id AND tag = keeper.tag")
+    keepers = beside_texts(groups.where("id = keeper.id AND tag = keeper.tag"))
     return keyed_rows(docs).join(keepers, ROW_KEY, "semi").dropDuplicates(ROW_KEY).select("row.*")
 
 
@@ -112,6 +119,7 @@ class _LinkSearch:
         self._nodes = work.stage(
             sets.select("node", "first.*", "n_shingles", "sketch")
             .join(centralities, "node")
+            .transform(beside_texts)
             .join(docs.select(*row_key(), text_of().alias("text")), ROW_KEY)
             .dropDuplicates(ROW_KEY)
         )
