@@ -11,3 +11,7 @@ class ConstraintError(DataError):
 
 class ReconciliationError(DataError):
     """What was stored does not add up to what was read."""
+
+
+class MalformedFileError(DataError):
+    """A file is not well-formed CSV, or lacks a column that is needed."""

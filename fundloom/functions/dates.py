@@ -1,5 +1,7 @@
 """Calendar arithmetic."""
 
+from calendar import monthrange
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column
@@ -29,9 +31,18 @@ def months_from(first: Column | str, last: Column | str) -> Column:
     return F.transform(steps, lambda step: F.add_months(first, step))
 
 
-def years_before(day: Column | str, years: Column | int) -> Column:
+def years_before(day: date, years: int) -> date:
     """The same day some calendar years earlier; 29 February becomes the 28th."""
-    return F.add_months(day, -12 * years)
+    if day.year <= years:
+        return date.min
+    year = day.year - years
+    return date(year, day.month, min(day.day, monthrange(year, day.month)[1]))
+
+
+def on_days(column: str, days: Iterable[date]) -> Column:
+    """Whether the date is one of ``days``, as a condition that reaches the Parquet scan."""
+    listed = ", ".join(f"DATE'{day.isoformat()}'" for day in sorted(set(days)))
+    return F.expr(f"`{column}` IN ({listed})") if listed else F.lit(False)
 
 
 def is_weekend(day: Column | str) -> Column:

@@ -51,6 +51,11 @@ def within(value: Column, bounds: tuple[float, float]) -> Column:
     return F.when(value.between(*bounds), value)
 
 
+def zero_below(value: Column, noise: float) -> Column:
+    """The value, or 0 if it is smaller in size than ``noise``."""
+    return F.when(F.abs(value) < noise, 0.0).otherwise(value)
+
+
 def comparable(metric: Column) -> Column:
     """The metric as it is compared for ranks and ties."""
     return F.round(nan_to_null(metric), COMPARISON_PLACES)

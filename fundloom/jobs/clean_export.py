@@ -10,7 +10,7 @@ from fundloom.conventions import CUT_OFF
 from fundloom.operators import cleaning
 from fundloom.operators.ordering import sort_evenly
 from fundloom.schemas import CLEAN_COLUMNS
-from fundloom.session import materialize, run_together
+from fundloom.session import materialize_columns, run_together
 from fundloom.sources import files
 from fundloom.sources.csv_files import read_csv, read_export, write_csv
 
@@ -18,6 +18,7 @@ log = logging.getLogger(__name__)
 
 CLEAN_FILE = "transactions_clean"
 VALUE_COUNTS_FILE = "value_counts"
+MISSHAPEN_FILE = "misshapen_records"
 LOG_FILE = "cleaning_log.md"
 
 _LOG_TEMPLATE = """\
@@ -25,6 +26,7 @@ _LOG_TEMPLATE = """\
 
 | Step | Rows | Treatment |
 | --- | ---: | --- |
+| Too few or too many fields | {n_misshapen} | set aside in {misshapen_file}.csv |
 | Loaded | {rows_loaded} | |
 | Exact copy of another row | {duplicates_removed} | dropped |
 | Unknown transaction type | {unknown_types} | kept |
@@ -49,17 +51,26 @@ def clean_export(
     """Clean the export at ``export_path`` and return the clean file as written.
 
     ``output`` receives the clean rows, ordered by fund and date, the counts of each transaction
-    type and KYC status, and a log that accounts for every row. ``date_formats`` are accepted
-    besides ISO dates.
+    type and KYC status, the records with the wrong number of fields, and a log that accounts for
+    every row. ``date_formats`` are accepted besides ISO dates.
     """
-    assessed = materialize(cleaning.assess(read_export(spark, export_path), cut_off, date_formats))
+    export = read_export(spark, export_path)
+    assessed, misshapen = run_together(
+        spark,
+        [
+            lambda: materialize_columns(cleaning.assess(export, cut_off, date_formats)),
+            lambda: materialize_columns(cleaning.misshapen_records(export)),
+        ],
+    )
     ordered = sort_evenly(cleaning.clean_rows(assessed), "amfi_code", "transaction_date")
-    clean_path, _, audit = run_together(
+    clean_path, _, audit, _, n_misshapen = run_together(
         spark,
         [
             lambda: write_csv(ordered, output, CLEAN_FILE),
             lambda: write_csv(cleaning.enum_value_counts(assessed), output, VALUE_COUNTS_FILE),
             lambda: cleaning.cleaning_audit(assessed).first(),
+            lambda: write_csv(misshapen, output, MISSHAPEN_FILE),
+            misshapen.count,
         ],
     )
     future_range = f" ({audit.first_future} to {audit.last_future})" if audit.future_dated else ""
@@ -68,6 +79,8 @@ def clean_export(
         cut_off=cut_off,
         future_range=future_range,
         value_counts=VALUE_COUNTS_FILE,
+        misshapen_file=MISSHAPEN_FILE,
+        n_misshapen=n_misshapen,
         **audit.asDict(),
     )
     files.write_text(spark, f"{output}/{LOG_FILE}", report)

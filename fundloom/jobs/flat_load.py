@@ -8,7 +8,7 @@ from fundloom.errors import ReconciliationError
 from fundloom.operators import flat_table
 from fundloom.operators.constraints import REJECT_REASON
 from fundloom.schemas import EXPORT_COLUMNS, TRANSACTION_COLUMNS
-from fundloom.session import materialize, run_together
+from fundloom.session import materialize_columns, run_together
 from fundloom.sources.csv_files import read_export
 from fundloom.sources.database import Database
 from fundloom.star_schema import Table
@@ -31,7 +31,8 @@ def load_flat_table(database: Database, export_path: str) -> DataFrame:
     ``investor_transactions_rejected`` instead, with the names of those fields.
     """
     database.create_tables(_TABLES)
-    fitted = materialize(flat_table.fit_to_columns(read_export(database.spark, export_path)))
+    export = read_export(database.spark, export_path)
+    fitted = materialize_columns(flat_table.fit_to_columns(export))
 
     def store(table: str, rows: DataFrame) -> int:
         database.replace(table, rows)

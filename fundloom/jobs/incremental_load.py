@@ -20,15 +20,20 @@ from fundloom.star_schema import DIMENSION_OF_KEY, REJECTED, WAREHOUSE_TABLES, T
 log = logging.getLogger(__name__)
 
 SEEN_ROWS = "seen_rows"
+MISSHAPEN = "misshapen_records"
+_DIGEST = "decimal(38,0)"
 
 _TABLES = {
     **{name: WAREHOUSE_TABLES[name] for name in ("dim_fund", "dim_date", "fact_transactions")},
     REJECTED: WAREHOUSE_TABLES[REJECTED],
     SEEN_ROWS: Table({"fingerprint": "binary", "transaction_date": "date"}),
+    MISSHAPEN: Table({"record": "string", "reject_reason": "string"}),
     LOAD_LOG: Table(
         {
             "batch": "string",
             "n_received": "bigint",
+            "digest": _DIGEST,
+            "n_misshapen": "bigint",
             "n_new_rows": "bigint",
             "n_loaded": "bigint",
             "n_rejected": "bigint",
@@ -54,11 +59,13 @@ class IncrementalLoader:
     def load(self, batch: str, raw: DataFrame) -> bool:
         """Load one delivery. Returns False, and does nothing, if the log already has it.
 
-        A batch is known by its name and size, so one that has grown since is loaded again, which
-        adds just its new rows.
+        A batch is known by its name and a digest of its rows in any order. One that has changed in
+        any way is loaded again, which adds just its new rows.
         """
-        n_received, earliest = raw.agg(F.count("*"), cleaning.earliest_date()).first()
-        is_this_batch = (F.col("batch") == batch) & (F.col("n_received") == n_received)
+        row_hash = F.xxhash64(F.to_json(F.struct(*sorted(raw.columns)))).cast(_DIGEST)
+        measures = F.count("*"), F.sum(row_hash), cleaning.transaction_days()
+        n_received, digest, days = raw.agg(*measures).first()
+        is_this_batch = (F.col("batch") == batch) & F.col("digest").eqNullSafe(digest)
         logged = self.warehouse.read(LOAD_LOG).agg(F.bool_or(is_this_batch), F.sum("n_loaded"))
         is_loaded, n_facts = logged.first()
         if is_loaded:
@@ -66,11 +73,21 @@ class IncrementalLoader:
             return False
 
         load_id = self.warehouse.next_load_id()
-        fresh = materialize(self._unseen(raw, earliest))
+        seen = self.warehouse.read(SEEN_ROWS)
+        misshapen = cleaning.misshapen_records(raw)
+        fresh, n_misshapen = run_together(
+            self.warehouse.spark,
+            [
+                lambda: materialize(cleaning.unseen_rows(raw, days, seen, self.cut_off)),
+                lambda: self.warehouse.stage(load_id, MISSHAPEN, misshapen).count(),
+            ],
+        )
         totals = reconcile(self._stage(load_id, fresh, first_id=(n_facts or 0) + 1))
         entry = {
             "batch": batch,
             "n_received": n_received,
+            "digest": digest,
+            "n_misshapen": n_misshapen,
             "n_new_rows": totals["source"].n_rows,
             "n_loaded": totals["fact_transactions"].n_rows,
             "n_rejected": totals["rejected"].n_rows,
@@ -103,14 +120,6 @@ class IncrementalLoader:
         batches = self.warehouse.read(LOAD_LOG).selectExpr("load_id", "batch AS last_batch")
         return months.join(batches, "load_id").drop("load_id")
 
-    def _unseen(self, raw: DataFrame, earliest: date | None) -> DataFrame:
-        """The usable rows of a delivery that no earlier one has brought."""
-        distinct = cleaning.collapse_copies(raw).withColumn("fingerprint", cleaning.fingerprint())
-        usable = cleaning.standardise(distinct, self.cut_off).where(cleaning.is_usable())
-        # A copy has the date of its original, so history older than the delivery is not read.
-        seen = self.warehouse.read(SEEN_ROWS).where(F.col("transaction_date") >= earliest)
-        return usable.join(seen, "fingerprint", "left_anti")
-
     def _stage(self, load_id: int, fresh: DataFrame, first_id: int) -> DataFrame:
         """Write every table's part of a load, and return the control totals of what was written."""
         judged = star.judge_transactions(fresh)
@@ -126,7 +135,7 @@ class IncrementalLoader:
             [
                 lambda: stage("fact_transactions", star.build_fact_transactions(judged, first_id)),
                 lambda: stage(REJECTED, constraints.rejected(judged)),
-                lambda: stage(SEEN_ROWS, fresh),
+                lambda: stage(SEEN_ROWS, fresh.sortWithinPartitions("transaction_date")),
                 lambda: stage_new_members("amfi_code", star.build_dim_fund(accepted)),
                 lambda: stage_new_members("date_key", star.build_dim_date(accepted)),
             ],

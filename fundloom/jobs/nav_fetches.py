@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundloom.functions.dates import on_days
 from fundloom.operators import payloads
 from fundloom.operators.prices import daily_prices
 from fundloom.schemas import Columns
@@ -93,10 +94,12 @@ class PriceHistory:
     def merge(self, answers: DataFrame) -> None:
         """Insert the new days of ``answers`` and apply their corrections, writing only those."""
         quotes = extract_quotes(answers, self.skipped)
-        # Most answers cover the last few days, and then older prices are not shuffled.
-        recent = self.table.read().where(F.col("date") >= quotes.agg(F.min("date")).scalar())
+        # Only the stored prices of the quoted days and funds are shuffled, however old those are.
+        days = quotes.agg(F.collect_set("date")).first()[0]
+        funds = quotes.selectExpr("scheme_code AS amfi_code").distinct()
+        touched = self.table.read().where(on_days("date", days)).join(funds, "amfi_code", "semi")
         precedence = F.struct(*payloads.PRECEDENCE)
-        stored = recent.select("amfi_code", "date", "start_nav", precedence.alias("held"))
+        stored = touched.select("amfi_code", "date", "start_nav", precedence.alias("held"))
         self.table.upsert(
             payloads.winning_quotes(quotes)
             .withColumnRenamed("scheme_code", "amfi_code")

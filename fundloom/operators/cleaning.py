@@ -12,18 +12,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundloom.conventions import CUT_OFF, KYC_STATUSES, TRANSACTION_TYPES
+from fundloom.functions.dates import on_days
 from fundloom.functions.parsing import parse_decimal, parse_moment, parse_whole_number
 from fundloom.functions.text import capitalise, standardise_enum, strip
 from fundloom.operators.frames import with_columns_once
-from fundloom.schemas import CLEAN_COLUMNS, EXPORT_COLUMNS, TRANSACTION_COLUMNS
+from fundloom.schemas import CLEAN_COLUMNS, EXPORT_COLUMNS, MISSHAPEN_RECORD, TRANSACTION_COLUMNS
 
 # A row delivered more than this many days after its date is late.
 LATE_AFTER_DAYS = 7
 
 
+def _misshapen_text(raw: DataFrame) -> Column:
+    return F.col(MISSHAPEN_RECORD) if MISSHAPEN_RECORD in raw.columns else F.lit(None)
+
+
+def misshapen_records(raw: DataFrame) -> DataFrame:
+    """The CSV records with too few or too many fields, whose values may have shifted."""
+    record = _misshapen_text(raw).cast("string").alias("record")
+    return raw.select(record, F.lit("field_count").alias("reject_reason")).dropna()
+
+
 def collapse_copies(raw: DataFrame) -> DataFrame:
-    """One row for each distinct set of the 13 raw texts, with its number of ``copies``."""
-    return raw.groupBy(*EXPORT_COLUMNS).agg(F.count("*").alias("copies"))
+    """One row for each distinct set of the 13 raw texts, with its number of ``copies``.
+
+    ``misshapen_records`` are left out.
+    """
+    well_formed = raw.where(_misshapen_text(raw).isNull())
+    return well_formed.groupBy(*EXPORT_COLUMNS).agg(F.count("*").alias("copies"))
 
 
 def fingerprint() -> Column:
@@ -31,9 +46,20 @@ def fingerprint() -> Column:
     return F.unhex(F.sha2(F.to_json(F.array(*EXPORT_COLUMNS)), 256))
 
 
-def earliest_date() -> Column:
-    """Aggregate over raw rows: the earliest usable transaction date."""
-    return F.min(parse_moment(strip(F.col("transaction_date")))).cast("date")
+def transaction_days() -> Column:
+    """Aggregate over raw rows: the distinct usable transaction dates."""
+    return F.collect_set(parse_moment(strip(F.col("transaction_date"))).cast("date"))
+
+
+def unseen_rows(raw: DataFrame, days: Sequence[date], seen: DataFrame, cut_off: date) -> DataFrame:
+    """The distinct usable rows of a delivery, with their ``fingerprint``, that ``seen`` lacks.
+
+    A copy has the date of its original, so only the delivery's own ``transaction_days`` are read
+    from ``seen``, however far apart they are.
+    """
+    distinct = collapse_copies(raw).withColumn("fingerprint", fingerprint())
+    same_days = seen.where(on_days("transaction_date", days))
+    return standardise(distinct, cut_off).where(is_usable()).join(same_days, "fingerprint", "anti")
 
 
 def standardise(

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundloom.functions.parsing import parse_decimal, parse_digits, parse_moment
+from fundloom.functions.text import empty_to_null
 from fundloom.operators.constraints import REJECT_REASON, accepted, broken_rules, rejected
 from fundloom.schemas import EXPORT_COLUMNS, MISSHAPEN_RECORD, TRANSACTION_COLUMNS
 
@@ -37,10 +38,14 @@ def _typed(column: str) -> Column:
 def fit_to_columns(export: DataFrame) -> DataFrame:
     """Add the ``typed`` row, and a ``reject_reason`` naming each field that does not fit.
 
-    Nulls fit everywhere. Only the four typed fields lose their surrounding spaces.
+    Nulls fit everywhere, and so does a quoted empty field, which is null in a typed column. Only
+    the four typed fields lose their surrounding spaces.
     """
     typed = F.struct(*[_typed(name).alias(name) for name in TRANSACTION_COLUMNS])
-    rules = {name: F.isnull(name) | F.isnotnull(f"typed.{name}") for name in TRANSACTION_COLUMNS}
+    rules = {
+        name: empty_to_null(name).isNull() | F.isnotnull(f"typed.{name}")
+        for name in TRANSACTION_COLUMNS
+    }
     if MISSHAPEN_RECORD in export.columns:
         rules["field_count"] = F.isnull(MISSHAPEN_RECORD)
     return export.withColumn("typed", typed).withColumn(REJECT_REASON, broken_rules(rules))

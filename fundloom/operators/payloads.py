@@ -1,5 +1,7 @@
 """Answers of the price service: JSON bodies of the form ``{"data": [{"date", "nav"}, ...]}``."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ FAILED, MALFORMED, EMPTY, USABLE = OUTCOMES = ("failed", "malformed", "empty", "
 PRECEDENCE = ("fetched_at", "fetch_id", "nav")
 
 _HTTP_OK = 200
+_SEAL = f"seal_{uuid.uuid4().hex}"
 _ELEMENT = "struct<date: string, nav: string>"
 _QUOTED_PRICE = r"[0-9]+(\.[0-9]+)?"
 _STRICT_JSON = {
@@ -26,18 +29,18 @@ _STRICT_JSON = {
 def _read_body(element_type: str) -> Column:
     """The body as a struct with ``data``; null unless it is one complete object of that form.
 
-    ``from_json`` stops reading at the end of the first value. Inside an envelope that has to
-    close properly, trailing text and second values cannot go unnoticed.
+    ``from_json`` stops reading at the end of the first value. So the body is put in a list with a
+    last element that no body can imitate, and must end up as the only element before it.
     """
     envelope = F.from_json(
-        F.concat(F.lit('{"bodies":['), "body", F.lit('],"closed":true}')),
-        f"bodies array<struct<data: array<{element_type}>>>, closed boolean, corrupt string",
+        F.concat(F.lit(f'{{"{_SEAL}":['), "body", F.lit(f',{{"{_SEAL}":true}}]}}')),
+        f"{_SEAL} array<struct<data: array<{element_type}>, {_SEAL}: boolean>>, corrupt string",
         _STRICT_JSON,
     )
 
     def unwrap(read: Column) -> Column:
-        is_whole = read["closed"] & read["corrupt"].isNull() & (F.size(read["bodies"]) == 1)
-        return F.when(is_whole, F.get(read["bodies"], 0))
+        is_whole = F.get(read[_SEAL], 1)[_SEAL] & read["corrupt"].isNull()
+        return F.when(is_whole, F.get(read[_SEAL], 0))
 
     # Bound to a lambda variable, the envelope is parsed once rather than once per use.
     return F.get(F.transform(F.array(envelope), unwrap), 0)

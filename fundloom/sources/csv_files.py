@@ -4,33 +4,26 @@ A written "file" is a folder ``<name>.csv`` of parts, each with the header. Sort
 sorted when the parts are taken in name order, so nothing has to pass through a single task.
 """
 
-import logging
-from collections.abc import Callable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from fundloom.schemas import EXPORT_COLUMNS, INPUT_TABLES, MISSHAPEN_RECORD, Columns, ddl
-from fundloom.sources.csv_quotes import has_quoted_line_break
-
-log = logging.getLogger(__name__)
+from fundloom.errors import MalformedFileError
+from fundloom.functions.parsing import matches
+from fundloom.functions.text import empty_to_null
+from fundloom.operators.frames import from_records, union_all, with_columns_once
+from fundloom.schemas import EXPORT_COLUMNS, MISSHAPEN_RECORD, Columns, ddl
+from fundloom.sources.csv_quotes import has_more_fields
+from fundloom.sources.csv_records import DIALECT, parse_records, read_records, received_at
 
 REPORT_PLACES = 4
-
-# A file up to this size is a normal load for one task, and written parts stay about as small.
-SPLIT_ABOVE_BYTES = 256 * 2**20
 ROWS_PER_PART = 1_000_000
 
-# Quotes are doubled inside quoted fields, which may span lines, and padding is kept.
-READ_OPTIONS = {
-    "header": True,
-    "escape": '"',
-    "multiLine": True,
-    "enforceSchema": False,
-    "columnNameOfCorruptRecord": MISSHAPEN_RECORD,
-    # An empty field is always null. This impossible token keeps a quoted "" from being null too.
-    "nullValue": "\0null\0",
-}
+# Columns that the readers supply, so a file need not have them.
+_SUPPLIED = (MISSHAPEN_RECORD, "received_at")
+
 WRITE_OPTIONS = {
     "header": True,
     "escape": '"',
@@ -41,23 +34,54 @@ WRITE_OPTIONS = {
 
 
 def read_csv(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
-    """Read a CSV file, or a folder of them, with declared columns; an empty field is null.
+    """Read ``columns`` by name from a CSV file or a folder of them; an empty field is null.
 
-    A header that names other columns is an error, since fields are assigned by position.
+    Each file may have them in any order and among others. A record with too many fields stops the
+    read, since its values may have shifted, unless ``misshapen_record`` is among the columns.
     """
-    reader = spark.read.options(**READ_OPTIONS)
-    return reader.csv(path, schema=ddl(columns), multiLine=not _should_split(spark, path))
-
-
-def _should_split(spark: SparkSession, path: str) -> bool:
-    """Whether some file is too large for one task, and no quoted line break forbids splitting."""
-    lines = spark.read.text(path)
-    if lines.where(F.col("_metadata.file_size") > SPLIT_ABOVE_BYTES).isEmpty():
-        return False
-    if has_quoted_line_break(lines):
-        log.warning("%s has quoted line breaks, so each of its files is read by one task", path)
-        return False
-    return True
+    parts = []
+    for header, records in read_records(spark, path).items():
+        names = [name.strip().lower() for name in header]
+        fields = {name: f"field_{names.index(name)}" for name in names}
+        if missing := [name for name in columns if name not in (*names, *_SUPPLIED)]:
+            raise MalformedFileError(f"{path} has no column {', '.join(missing)}")
+        parsed = parse_records(records, [columns.get(name, "string") for name in names])
+        named = [F.col(fields.get(name, name)).alias(name) for name in columns]
+        parts.append(_refusing_overlong(parsed, columns, names).select(named))
+    return union_all(parts) if parts else from_records(spark, columns, [])
+
+
+def read_csv_stream(reader: DataStreamReader, inbox: str, columns: Columns) -> DataFrame:
+    """Like ``read_csv`` for arriving files, which must have just these columns, in this order.
+
+    Each file is one task's. All fields of a misshapen record are null.
+    """
+    names = [name for name in columns if name not in _SUPPLIED]
+    texts = ddl(dict.fromkeys([*names, MISSHAPEN_RECORD], "string"))
+    # Records end at LF; the CR of a CRLF is cut off below, or skipped here on a blank line.
+    read = reader.options(**DIALECT).csv(inbox, texts, multiLine=True, lineSep="\n", comment="\r")
+    last, misshapen = F.col(names[-1]), F.col(MISSHAPEN_RECORD)
+    trimmed = F.when(last.endswith("\r"), empty_to_null(F.rtrim(last, F.lit("\r")))).otherwise(last)
+    fields = F.array(*names[:-1], trimmed)
+    records = with_columns_once(read.select("*", received_at()), {"fields": fields})
+    is_header = F.col("fields") == F.lit(names)
+    is_other_header = F.size(F.array_intersect("fields", F.lit(names))) > 1
+    wrong_header = F.raise_error(f"A file in {inbox} lacks the header {','.join(names)}")
+    is_record = F.when(is_header, False).when(is_other_header, wrong_header)
+    records = records.where(is_record.otherwise(misshapen.isNull() | ~matches(misshapen, r"\s*")))
+    typed = {
+        name: F.when(misshapen.isNull(), F.col("fields")[place].try_cast(columns[name]))
+        for place, name in enumerate(names)
+    }
+    return _refusing_overlong(records, columns, names).withColumns(typed).select(*columns)
+
+
+def _refusing_overlong(records: DataFrame, columns: Columns, header: Sequence[str]) -> DataFrame:
+    if MISSHAPEN_RECORD in columns:
+        return records
+    misshapen = F.col(MISSHAPEN_RECORD)
+    error = F.raise_error(F.concat(F.lit("A record has more fields than its header: "), misshapen))
+    return records.where(F.when(has_more_fields(misshapen, len(header)), error).otherwise(True))
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
@@ -69,17 +93,6 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, {**EXPORT_COLUMNS, MISSHAPEN_RECORD: "string"})
 
 
-def read_input(table: str, read: Callable[[Columns], DataFrame]) -> DataFrame:
-    """Read an input table by way of ``read``, which reads CSV with the columns it is given.
-
-    Exports have no ``received_at`` field, so raw transactions get their file's modification time.
-    """
-    if table != "raw_transactions":
-        return read(INPUT_TABLES[table])
-    arrival = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
-    return read(EXPORT_COLUMNS).withColumn("received_at", arrival)
-
-
 def write_csv(rows: DataFrame, folder: str, name: str) -> str:
     """Store ``rows`` as ``<name>.csv`` in place of its earlier version, and return the path."""
     path = f"{folder}/{name}.csv"

@@ -10,22 +10,27 @@ from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundloom.functions.parsing import matches
+from fundloom.errors import MalformedFileError
+from fundloom.functions.parsing import NUMBER, matches, parse_moment
 from fundloom.functions.text import empty_to_null
-from fundloom.schemas import MISSHAPEN_RECORD, ddl
-from fundloom.session import run_together
-from fundloom.sources import csv_quotes, files
-
-# Only full ISO dates and moments count as such; a month like 2024-03 stays text.
-_INFERENCE = {
-    "header": True,
-    "inferSchema": True,
-    "ignoreTrailingWhiteSpace": True,
-    "preferDate": False,
-    "timestampFormat": "yyyy-MM-dd[ HH:mm:ss]",
+from fundloom.schemas import MISSHAPEN_RECORD
+from fundloom.session import materialize_columns, run_together, scratch_folder
+from fundloom.sources import files
+from fundloom.sources.csv_quotes import has_more_fields
+from fundloom.sources.csv_records import parse_records, read_records
+
+# Narrowest first. A type holds the cells of every type whose bits are among its own.
+_TYPE_BITS = {
+    "int": 0b1,
+    "bigint": 0b11,
+    "double": 0b111,
+    "boolean": 0b1000,
+    "date": 0b10000,
+    "timestamp_ntz": 0b110000,
+    "string": 0b1111111,
 }
 
 
@@ -45,10 +50,6 @@ class CsvFile:
         return dataset_name(self.file_name)
 
 
-class _BrokenFile(Exception):
-    """The file is not well-formed CSV."""
-
-
 def dataset_name(file_name: str) -> str:
     """A file's name without its number prefix, copy suffix and extension: ``03_aum (1).csv``."""
     return re.sub(r"^[0-9]+_|( \([0-9]+\))?\.csv\Z", "", file_name)
@@ -75,63 +76,57 @@ def load_csv_folder(spark: SparkSession, folder: str) -> list[CsvFile]:
 
 def load_csv_file(spark: SparkSession, folder: str, file_name: str) -> CsvFile:
     """Load one file. It fails without a header, with an open quote or with an overlong record."""
-    if file_name.startswith(("_", ".")):
-        return CsvFile(file_name, error="Spark reads no file whose name begins with _ or a dot")
+    path = f"{folder}/{file_name}"
     try:
-        return CsvFile(file_name, *_load(spark, files.literal(f"{folder}/{file_name}")))
-    except (_BrokenFile, PySparkException, Py4JJavaError) as error:
+        if file_name.startswith(("_", ".")) or ":" in file_name:
+            # Spark's readers skip or refuse such names.
+            path = files.working_copy(spark, path, scratch_folder(spark, "renamed"))
+        return CsvFile(file_name, *_load(spark, files.literal(path)))
+    except (MalformedFileError, PySparkException, Py4JJavaError) as error:
         return CsvFile(file_name, error=str(error))
 
 
 def _load(spark: SparkSession, path: str) -> tuple[DataFrame, int, tuple[str, ...]]:
-    lines = spark.read.text(path)
-    spans_lines = csv_quotes.has_quoted_line_break(lines)
-    if spans_lines and csv_quotes.ends_inside_quotes(lines):
-        raise _BrokenFile("a quote stays open")
-    dialect = {
-        "escape": '"',
-        # Records end at LF; the CR of a CRLF is cut off below, or skipped here on a blank line.
-        "lineSep": "\n",
-        "comment": "\r",
-        "columnNameOfCorruptRecord": MISSHAPEN_RECORD,
-        "multiLine": spans_lines,
+    by_header = read_records(spark, path)
+    if len(by_header) != 1:
+        raise MalformedFileError("its parts' headers differ" if by_header else "there is no header")
+    ((header, records),) = by_header.items()
+    texts = materialize_columns(parse_records(records, ["string"] * len(header)))
+    fields = texts.columns[: len(header)]
+    is_overlong = has_more_fields(F.col(MISSHAPEN_RECORD), len(header))
+    kinds = [F.bit_or(_bits_of_cell(F.col(field))) for field in fields]
+    n_rows, n_overlong, *bits = texts.agg(F.count("*"), F.count_if(is_overlong), *kinds).first()
+    if n_overlong:
+        raise MalformedFileError(f"{n_overlong} record(s) have more fields than the header")
+    typed = [F.col(field).try_cast(_narrowest(seen)) for field, seen in zip(fields, bits)]
+    return texts.select(typed).toDF(*_usable_names(header)), n_rows, header
+
+
+def _bits_of_cell(cell: Column) -> Column:
+    """Only full ISO dates and moments count as such; a month like 2024-03 stays text."""
+    is_whole, is_moment = matches(cell, r"[+-]?[0-9]{1,18}"), parse_moment(cell).isNotNull()
+    tests = {
+        "int": is_whole & cell.try_cast("bigint").between(-(2**31), 2**31 - 1),
+        "bigint": is_whole,
+        "double": matches(cell, rf"(?![+-]?[0-9]+\z){NUMBER}|NaN|[+-]?Inf(inity)?"),
+        "boolean": F.lower(cell).isin("true", "false"),
+        "date": (F.length(cell) == len("yyyy-MM-dd")) & is_moment,
+        "timestamp_ntz": is_moment,
     }
-    first_record = spark.read.options(**dialect).csv(path).first()
-    if first_record is None:
-        raise _BrokenFile("there is no header")
-    header = tuple((name or "").removesuffix("\r") for name in first_record)
-
-    fields = [f"field_{place}" for place in range(len(header))]
-    texts = ddl(dict.fromkeys([*fields, MISSHAPEN_RECORD], "string"))
-    line = F.col(MISSHAPEN_RECORD if len(fields) > 1 else fields[0])
-    records = (
-        spark.read.options(**dialect)
-        .csv(path, schema=texts, header=True)
-        .where(line.isNull() | ~matches(line, r"\s*"))
-        .withColumn(fields[-1], empty_to_null(F.rtrim(fields[-1], F.lit("\r"))))
-    )
-    n_rows, widths = _measure(records, fields)
-    inferred = spark.read.options(**dialect, **_INFERENCE).csv(path).dtypes
-    typed = [
-        F.col(field).try_cast(_narrowed(data_type, width)).alias(name)
-        for field, width, (name, data_type) in zip(fields, widths, inferred)
-    ]
-    return records.select(typed), n_rows, header
+    bits = F.when(empty_to_null(cell).isNull(), 0)
+    for data_type, holds in tests.items():
+        bits = bits.when(holds, _TYPE_BITS[data_type])
+    return bits.otherwise(_TYPE_BITS["string"])
 
 
-def _measure(records: DataFrame, fields: list[str]) -> tuple[int, list[int | None]]:
-    """The number of records and each field's greatest length. Raises for an overlong record."""
-    is_overlong = csv_quotes.has_more_fields(F.col(MISSHAPEN_RECORD), len(fields))
-    longest = [F.max(F.octet_length(field)) for field in fields]
-    measured = records.agg(F.count("*"), F.count_if(is_overlong), *longest)
-    n_rows, n_overlong, *widths = measured.first()
-    if n_overlong:
-        raise _BrokenFile(f"{n_overlong} record(s) have more fields than the header")
-    return n_rows, widths
+def _narrowest(seen: int | None) -> str:
+    return next((name for name, bits in _TYPE_BITS.items() if seen and not seen & ~bits), "string")
 
 
-def _narrowed(data_type: str, width: int | None) -> str:
-    """Moments have no time zone, and are dates if none of them has a time of day."""
-    if data_type != "timestamp":
-        return data_type
-    return "date" if width == len("yyyy-MM-dd") else "timestamp_ntz"
+def _usable_names(header: tuple[str, ...]) -> list[str]:
+    """The names, with its place added to one that is empty or occurs twice in any case."""
+    lower = [name.lower() for name in header]
+    return [
+        name if name and lower.count(name.lower()) == 1 else f"{name or '_c'}{place}"
+        for place, name in enumerate(header)
+    ]

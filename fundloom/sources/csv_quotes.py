@@ -1,10 +1,8 @@
-"""What the quotes in CSV files imply, found by reading the files as plain lines in parallel."""
+"""What the quotes in a line or record of a CSV file imply."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column
 
 from fundloom.functions.parsing import matches
-from fundloom.operators.frames import lookup
 
 # A quote opens a quoted field only at the field's start; inside one, a doubled quote is text.
 _REST_OF_QUOTED_FIELD = r'(?:[^"]++|"")*+"[^,]*+'
@@ -17,33 +15,11 @@ def has_more_fields(record: Column, n_fields: int) -> Column:
     return record.rlike(rf"\A(?:{_FIELD},){{{n_fields}}}+")
 
 
-def has_quoted_line_break(lines: DataFrame) -> bool:
-    """Whether any record spans lines. If none does, Spark can split the files over tasks."""
-    return not _quoted_lines(lines).where("opens").isEmpty()
+def opens_quotes(line: Column) -> Column:
+    """Whether a line that begins outside a quoted field ends inside one."""
+    return line.contains('"') & ~matches(line, _FIELD + _FURTHER_FIELDS)
 
 
-def ends_inside_quotes(lines: DataFrame) -> bool:
-    """Whether a quoted field is still open at the end of any file.
-
-    A line either ends the same way wherever it begins, which settles the state, or it keeps or
-    flips the state. A file ends as its last settling line does, flipped by the lines after that.
-    """
-    quoted = _quoted_lines(lines)
-    settled = quoted.where("opens = stays_open").groupBy("file").agg(F.max("place").alias("since"))
-    openings = lookup(quoted.where("opens"), settled, ["file"])
-    final_openings = openings.where("since IS NULL OR place >= since")
-    return not final_openings.groupBy("file").count().where("count % 2 = 1").isEmpty()
-
-
-def _quoted_lines(lines: DataFrame) -> DataFrame:
-    """Each line that has a quote, with whether it ends inside a quoted field.
-
-    ``opens`` answers that for a line that begins outside one, ``stays_open`` for one inside.
-    """
-    text = F.col("value")
-    return lines.where(text.contains('"')).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
-        (~matches(text, _FIELD + _FURTHER_FIELDS)).alias("opens"),
-        (~matches(text, _REST_OF_QUOTED_FIELD + _FURTHER_FIELDS)).alias("stays_open"),
-    )
+def closes_quotes(line: Column) -> Column:
+    """Whether a line that begins inside a quoted field ends outside one."""
+    return line.contains('"') & matches(line, _REST_OF_QUOTED_FIELD + _FURTHER_FIELDS)

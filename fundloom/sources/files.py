@@ -37,6 +37,18 @@ def discard_at_exit(spark: SparkSession, path: str) -> None:
     file_system.deleteOnExit(hadoop_path)
 
 
+def working_copy(spark: SparkSession, path: str, new_path: str) -> str:
+    """Copy a file or folder to an unused path, where it stays until the application ends."""
+    file_system, source = _locate(spark, path)
+    if file_system.getUri().getScheme() == "file":
+        # Its checksum layer cannot open a name with a colon.
+        file_system = file_system.getRawFileSystem()
+    copy = spark._jvm.org.apache.hadoop.fs.FileUtil.copy
+    copy(file_system, source, *_locate(spark, new_path), False, file_system.getConf())
+    discard_at_exit(spark, new_path)
+    return new_path
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of ``path``, with its scheme."""
     file_system, hadoop_path = _locate(spark, path)

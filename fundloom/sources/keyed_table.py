@@ -10,13 +10,13 @@ from fundloom.operators.frames import from_records
 from fundloom.schemas import Columns, ddl
 from fundloom.sources import files
 
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
+_SNAPSHOT, _CHANGES, _MERGED_CHANGES = "snapshot", "changes", "merged"
 _VERSION = "table_version"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Numbered folders under ``path``, each holding a full snapshot or the rows of one upsert.
+    """Numbered folders under ``path``, each holding a full snapshot or the rows of upserts.
 
     A folder counts only once Spark has marked it complete, and finished folders are never touched
     again. A stop in the middle of a write therefore loses nothing, and readers never see half an
@@ -35,7 +35,9 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The newest row of every key."""
-        folders = self._live_folders()
+        return self._newest_rows(self._live_folders())
+
+    def _newest_rows(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return from_records(self.spark, self.columns, [])
         rows = self._read_folders(folders[:1])
@@ -54,16 +56,24 @@ class KeyedTable:
         """Insert or update ``rows``, which hold each key once. Doing so again changes nothing."""
         self._write(rows, _CHANGES)
         if len(self._live_folders()) > self.compact_after:
+            self._compact()
+
+    def _compact(self) -> None:
+        """Merge the upserts into one folder. The base is rewritten only once they outgrow it."""
+        base, *upserts = self._live_folders()
+        if self._read_folders(upserts).count() < self._read_folders([base]).count():
+            self._write(self._newest_rows(upserts), _MERGED_CHANGES)
+        else:
             self.replace(self.read())
 
     def superseded_paths(self) -> list[str]:
-        """The folders that a later snapshot has made redundant, for a retention policy to drop."""
-        complete = files.list_complete(self.spark, self.path)
-        return [f"{self.path}/{name}" for name in complete[: _last_snapshot(complete)]]
+        """The folders that later ones have made redundant, for a retention policy to drop."""
+        complete, live = files.list_complete(self.spark, self.path), set(self._live_folders())
+        return [f"{self.path}/{name}" for name in complete if name not in live]
 
     def _live_folders(self) -> list[str]:
-        complete = files.list_complete(self.spark, self.path)
-        return complete[_last_snapshot(complete) :]
+        since_snapshot = _from_last(_SNAPSHOT, files.list_complete(self.spark, self.path))
+        return since_snapshot[:1] + _from_last(_MERGED_CHANGES, since_snapshot[1:])
 
     def _read_folders(self, names: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(ddl({**self.columns, _VERSION: "bigint"}))
@@ -75,5 +85,6 @@ class KeyedTable:
         versioned.write.mode("overwrite").parquet(f"{self.path}/{version:010d}-{kind}")
 
 
-def _last_snapshot(names: Sequence[str]) -> int:
-    return max((place for place, name in enumerate(names) if name.endswith(_SNAPSHOT)), default=0)
+def _from_last(kind: str, names: list[str]) -> list[str]:
+    """The names from the last one of this kind on; all if there is none."""
+    return names[max((at for at, name in enumerate(names) if name.endswith(kind)), default=0) :]

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from fundloom.schemas import Columns, ddl
 from fundloom.session import shuffle_partitions
-from fundloom.sources.csv_files import READ_OPTIONS, WRITE_OPTIONS
+from fundloom.sources.csv_files import WRITE_OPTIONS
+from fundloom.sources.csv_records import DIALECT
 
 SCHEME_FILES = "nav_by_scheme"
 SCHEME_FILE_COLUMNS: Columns = {
@@ -31,5 +32,5 @@ def write_nav_by_scheme(rows: DataFrame, folder: str) -> None:
 
 def read_nav_by_scheme(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of all schemes' files."""
-    reader = spark.read.options(**READ_OPTIONS).schema(ddl(SCHEME_FILE_COLUMNS))
+    reader = spark.read.options(**DIALECT, header=True, multiLine=True).schema(ddl(SCHEME_FILE_COLUMNS))
     return reader.csv(f"{folder}/{SCHEME_FILES}").drop("scheme")

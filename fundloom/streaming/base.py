@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fundloom.conventions import CUT_OFF
-from fundloom.schemas import INPUT_TABLES, Columns, ddl
-from fundloom.sources.csv_files import READ_OPTIONS, read_input
+from fundloom.schemas import INPUT_TABLES, MISSHAPEN_RECORD, Columns, ddl
+from fundloom.sources.csv_files import read_csv_stream
 from fundloom.sources.keyed_table import KeyedTable
 
 # Keeps a large backlog from becoming one enormous micro-batch.
@@ -37,10 +37,12 @@ class StreamJob(ABC):
     ) -> DataFrame:
         """The stream of the files that arrive in ``inbox``, with the source's declared schema."""
         reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-        if file_format == "csv":
-            reader = reader.options(**READ_OPTIONS)
-            return read_input(self.source, lambda columns: reader.csv(inbox, ddl(columns)))
-        return reader.load(inbox, file_format, ddl(INPUT_TABLES[self.source]))
+        columns = INPUT_TABLES[self.source]
+        if file_format != "csv":
+            return reader.load(inbox, file_format, ddl(columns))
+        if self.source == "raw_transactions":
+            columns = {**columns, MISSHAPEN_RECORD: "string"}
+        return read_csv_stream(reader, inbox, columns)
 
     def start(self, arrivals: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start processing: every ``interval`` for good, or else just the files at hand."""

@@ -1,50 +1,46 @@
 """Streaming jobs over arriving transaction files."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from fundloom.functions.numeric import MONEY_TOTAL
 from fundloom.operators import cleaning, flows
-from fundloom.schemas import CLEAN_COLUMNS, EXPORT_COLUMNS, ddl
+from fundloom.schemas import CLEAN_COLUMNS, MISSHAPEN_RECORD, ddl
+from fundloom.sources import files
+from fundloom.sources.csv_files import write_csv
 from fundloom.streaming.base import StreamJob, UpsertJob
 
 
 class CleanTransactions(StreamJob):
     """Cleans raw rows as they arrive and appends each distinct one exactly once.
 
-    A resent row must be recognised at any age, so the state keeps a 32-byte fingerprint of every
-    row that was appended, rather than its texts.
+    Each row is stored with a fingerprint of its raw texts, by which a copy is recognised at any
+    age. The table is thus the job's only state, and a replayed batch finds nothing new to add.
+    CSV records with the wrong number of fields are set aside under ``misshapen_records``.
     """
 
     name = "clean_transactions"
     source = "raw_transactions"
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(ddl(CLEAN_COLUMNS)).parquet(self.path)
+        return self._stored(files.list_complete(self.spark, self.path)).drop("fingerprint")
 
     def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        marked = _thin_out_copies(arrivals).withColumn("fingerprint", cleaning.fingerprint())
-        usable = cleaning.standardise(marked, self.cut_off).where(cleaning.is_usable())
-        first_seen = usable.dropDuplicates(["fingerprint"]).select(*CLEAN_COLUMNS)
-        return first_seen.writeStream.format("parquet").option("path", self.path)
-
-
-def _thin_out_copies(raw: DataFrame) -> DataFrame:
-    """Drop the copies that lie close together in a file, before anything is shuffled.
-
-    Unlike its batch form, streaming ``dropDuplicates`` has no map-side step, so a mass of copies
-    of one row would otherwise all go to one task.
-    """
-
-    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
-
-    return raw.select(*EXPORT_COLUMNS).mapInArrow(distinct_rows, ddl(EXPORT_COLUMNS))
+        return arrivals.writeStream.foreachBatch(self._append)
+
+    def _append(self, raw: DataFrame, batch_id: int) -> None:
+        if MISSHAPEN_RECORD in raw.columns:
+            folder = f"{self.output}/misshapen_records"
+            write_csv(cleaning.misshapen_records(raw), folder, f"batch_{batch_id}")
+        parts = files.list_complete(self.spark, self.path)
+        stored, days = self._stored(parts), raw.agg(cleaning.transaction_days()).first()[0]
+        fresh = cleaning.unseen_rows(raw, days, stored, self.cut_off).select(*stored.columns)
+        writer = fresh.sortWithinPartitions("transaction_date").write.mode("overwrite")
+        writer.parquet(f"{self.path}/part={len(parts)}")
+
+    def _stored(self, parts: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(ddl({**CLEAN_COLUMNS, "fingerprint": "binary"}))
+        return reader.parquet(*[files.literal(f"{self.path}/{part}") for part in parts])
 
 
 class DeliveryQuality(UpsertJob):

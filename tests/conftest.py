@@ -39,9 +39,18 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def tables() -> str:
+def data_dir() -> str:
+    """The folder that holds the generated tables at each scale."""
+    folder = os.environ.get("TEST_DATA_DIR")
+    if not folder:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return folder
+
+
+@pytest.fixture(scope="session")
+def tables(data_dir: str) -> str:
     """A folder with all input tables at a small scale."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return os.path.join(data_dir, "sf0.01")
 
 
 @pytest.fixture

@@ -136,6 +136,12 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return _sorted(map(tuple, result.select(*columns or ["*"]).collect()))
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan with its scans' filters in full."""
+    explain = result.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(result._jdf.queryExecution(), "formatted")
+
+
 def assert_rows(actual: Sequence[tuple], expected: Iterable[tuple], tolerance: float = 1e-9):
     """Compare rows in any order, floats within ``tolerance``."""
     expected = _sorted(expected)

@@ -24,6 +24,10 @@ FILES = {
     "quote_inside_field": ('a,b\n5" pipe,2\n', (1, "a,b")),
     "quote_on_own_line": ('a,b\n1,"\n"\n', (1, "a,b")),
     "wild[card]": ("a\n1\n", (1, "a")),
+    "_underscore": ("a\n1\n", (1, "a")),
+    ".dot": ("a\n1\n", (1, "a")),
+    "t 10:30": ("a\n1\n", (1, "a")),
+    "quoted_blank": ('a\n" "\n \n', (1, "a")),
     "empty": ("", None),
     "only_blank": ("\N{BYTE ORDER MARK}\n\r\n", None),
     "long_record": ("a,b\n1,2,3\n", None),

@@ -11,8 +11,8 @@ from tests.helpers import rows_of, sql_rows
 
 
 @pytest.fixture(scope="module")
-def folder() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+def folder(data_dir) -> str:
+    return os.path.join(data_dir, "sf0.1")
 
 
 def test_clusters_are_settled_and_tighter_than_volatility_bands(spark, folder):

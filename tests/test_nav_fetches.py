@@ -20,6 +20,7 @@ BODIES = {
         f'{{"data": [{GOOD}]}} trailing',
         f'{{"data": [{GOOD}]}}]}}',
         f'[{{"data": [{GOOD}]}}]',
+        f'{{"data": [{GOOD}]}}],"x":[1',
         "{},{}",
         "{'data': []}",
         '{"data": {}}',

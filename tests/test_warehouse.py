@@ -10,7 +10,7 @@ from fundloom.errors import ConstraintError, ReconciliationError
 from fundloom.jobs import export_to_reports as chain
 from fundloom.jobs import star_load
 from fundloom.jobs.incremental_load import IncrementalLoader
-from fundloom.operators import constraints, fund_reports, star
+from fundloom.operators import cleaning, constraints, fund_reports, star
 from fundloom.operators.cleaning import clean_transactions
 from fundloom.operators.reconciliation import star_summary
 from fundloom.schemas import ddl
@@ -22,6 +22,7 @@ from tests.helpers import (
     day,
     frame,
     history,
+    plan_of,
     raw_table,
     read_parts,
     rows_of,
@@ -223,3 +224,18 @@ def test_the_chain_stops_at_a_failed_stage_and_resumes_there(spark, tmp_path, mo
     write_export(tmp_path / "export.csv", next_year)
     with pytest.raises(AssertionError, match="cleaned again"):
         chain.export_to_reports(warehouse, export, str(output))
+
+
+def test_a_batch_of_the_same_name_and_size_with_other_rows_is_loaded(spark):
+    loader = IncrementalLoader(AppendOnlyDatabase.scratch(spark))
+    batches = [raw_table(spark, *[{"amount_inr": a} for a in pair]) for pair in ("12", "34", "43")]
+    assert [loader.load("2024", batch) for batch in batches] == [True, True, False]
+    assert rows_of(loader.monthly_summary(), "txn_count", "total_amount") == [(4, 10)]
+
+
+def test_one_old_row_reads_only_its_own_day_of_the_history(spark, tmp_path):
+    frame(spark, "fingerprint binary, transaction_date date", []).write.parquet(f"{tmp_path}/seen")
+    raw = raw_table(spark, {}, {"transaction_date": "2020-05-05"})
+    days = raw.agg(cleaning.transaction_days()).first()[0]
+    fresh = cleaning.unseen_rows(raw, days, spark.read.parquet(f"{tmp_path}/seen"), day(99))
+    assert "In(transaction_date, [2020-05-05,2024-01-15])" in plan_of(fresh)
