@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fundloom.functions.numeric import comparable, magnitude_band
 from fundloom.operators.frames import lookup, skewed_lookup
-from fundloom.session import materialize, shuffle_partitions
+from fundloom.session import materialize, materialize_columns, shuffle_partitions
 
 # monotonically_increasing_id keeps the partition number above this many bits of row number.
 _ROW_BITS = 33
@@ -144,7 +144,7 @@ def assign_surrogate_key(
     The sorted rows are stored with their place in their partition, so that the ids stay the same
     however often the result is read. The broadcast holds one row per partition.
     """
-    placed = materialize(
+    placed = materialize_columns(
         sort_evenly(rows, *order).withColumn("_place", F.monotonically_increasing_id())
     ).withColumn("_partition", F.shiftright("_place", _ROW_BITS))
     shifts = materialize(

@@ -5,6 +5,7 @@ from typing import Self
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fundloom.operators.frames import from_records
 from fundloom.schemas import ddl
@@ -13,13 +14,17 @@ from fundloom.sources import files
 from fundloom.star_schema import Table
 
 LOAD_LOG = "load_log"
+YEAR = "date_year"
+_VERSION_MARKER = "_version_"
 
 
 class Database:
     """A catalog database whose tables are replaced as a whole.
 
     The tables are external, so a new session without a lasting metastore finds the stored rows
-    again as soon as it has called ``create_tables``.
+    again as soon as it has called ``create_tables``. Each has two folders that take turns: new
+    content is written to the idle one and counts once its marker exists, so a stop at any moment
+    leaves the old rows readable.
     """
 
     def __init__(self, spark: SparkSession, location: str, name: str):
@@ -28,6 +33,7 @@ class Database:
         self.spark = spark
         self.location = files.qualified(spark, location)
         self.name = name
+        self._tables: dict[str, Table] = {}
         if not self._fits(files.list_names(spark, self.location)):
             raise ValueError(f"Full and incremental loads cannot share the folder {location}")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_quoted(self.location)}")
@@ -43,16 +49,14 @@ class Database:
 
     def create_tables(self, tables: Mapping[str, Table]) -> None:
         """Create those of the tables that do not exist yet."""
-        for name, table in tables.items():
-            files.make_folder(self.spark, self._path(name))
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.name}.{name} {self._layout(table)} "
-                f"LOCATION {_quoted(self._path(name))}"
-            )
+        self._tables.update(tables)
+        for name in tables:
+            self._create_table(name)
 
-    def read(self, table: str) -> DataFrame:
-        """The stored rows of a table."""
-        return self.spark.table(f"{self.name}.{table}")
+    def read(self, table: str, years: Iterable[int] | None = None) -> DataFrame:
+        """The stored rows of a table; of one that is stored by year, only ``years`` if given."""
+        rows = self.spark.table(f"{self.name}.{table}")
+        return (rows if years is None else rows.where(F.col(YEAR).isin(*years))).drop(YEAR)
 
     def read_all(self, tables: Iterable[str]) -> dict[str, DataFrame]:
         """The stored rows of several tables, keyed by name."""
@@ -60,8 +64,47 @@ class Database:
 
     def replace(self, table: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of a table, matching columns by name."""
-        in_table_order = rows.select(*self.read(table).columns)
-        in_table_order.write.insertInto(f"{self.name}.{table}", overwrite=True)
+        declared, version = self._tables[table], self._version(table) + 1
+        folder = self._version_path(table, version)
+        rows = rows.select([F.col(name).cast(kind) for name, kind in declared.columns.items()])
+        writer = rows.write
+        if declared.by_year:
+            by_year = rows.withColumn(YEAR, F.year("date_key")).hint("rebalance", YEAR)
+            in_order = by_year.sortWithinPartitions(YEAR, "amfi_code", "date_key")
+            writer = in_order.write.partitionBy(YEAR).option("partitionOverwriteMode", "static")
+        writer.mode("overwrite").parquet(folder)
+        files.write_text(self.spark, f"{folder}/{_VERSION_MARKER}{version}", "")
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}.{table}")
+        self._create_table(table)
+
+    def _create_table(self, table: str) -> None:
+        by_year, version = self._tables[table].by_year, self._version(table)
+        self._declare(table, self._version_path(table, version), YEAR if by_year else None)
+        if by_year and version:
+            self.spark.catalog.recoverPartitions(f"{self.name}.{table}")
+
+    def _declare(self, name: str, folder: str, partition: str | None) -> None:
+        table = self._tables[name]
+        columns = ddl({**table.columns, **({table.flag: "int DEFAULT 0"} if table.flag else {})})
+        partitioning = f"PARTITIONED BY ({partition} int)" if partition else ""
+        files.make_folder(self.spark, folder)
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.name}.{name} ({columns}) USING parquet "
+            f"{partitioning} LOCATION {_quoted(folder)}"
+        )
+
+    def _version(self, table: str) -> int:
+        """How often the table has been replaced."""
+        markers = [
+            int(name.removeprefix(_VERSION_MARKER))
+            for turn in (0, 1)
+            for name in files.list_names(self.spark, self._version_path(table, turn))
+            if name.startswith(_VERSION_MARKER)
+        ]
+        return max(markers, default=0)
+
+    def _version_path(self, table: str, version: int) -> str:
+        return f"{self._path(table)}/{'odd' if version % 2 else 'even'}"
 
     def _fits(self, stored_tables: list[str]) -> bool:
         return LOAD_LOG not in stored_tables
@@ -69,10 +112,6 @@ class Database:
     def _path(self, table: str) -> str:
         return f"{self.location}/{table}"
 
-    def _layout(self, table: Table) -> str:
-        defaults = {table.flag: "int DEFAULT 0"} if table.flag else {}
-        return f"({ddl({**table.columns, **defaults})}) USING parquet"
-
 
 class AppendOnlyDatabase(Database):
     """A database that grows by numbered loads, each a ``load_id`` partition of every table.
@@ -85,13 +124,11 @@ class AppendOnlyDatabase(Database):
 
     def __init__(self, spark: SparkSession, location: str, name: str):
         super().__init__(spark, location, name)
-        self._tables: dict[str, Table] = {}
         files.make_folder(spark, self._path(LOAD_LOG))
 
     def create_tables(self, tables: Mapping[str, Table]) -> None:
         """Create the missing tables and make sure that every committed load is registered."""
         super().create_tables(tables)
-        self._tables.update(tables)
         self._register(self._committed_loads())
 
     def next_load_id(self) -> int:
@@ -124,8 +161,8 @@ class AppendOnlyDatabase(Database):
         for table in self._tables:
             self.spark.sql(f"ALTER TABLE {self.name}.{table} ADD IF NOT EXISTS {partitions}")
 
-    def _layout(self, table: Table) -> str:
-        return f"{super()._layout(table)} PARTITIONED BY (load_id int)"
+    def _create_table(self, table: str) -> None:
+        self._declare(table, self._path(table), "load_id")
 
 
 def is_append_only(spark: SparkSession, location: str) -> bool:

@@ -12,7 +12,8 @@ class Table:
     """A warehouse table.
 
     ``checks`` are SQL conditions by name, ``references`` maps a foreign key to its dimension, and
-    ``flag`` is the table's 0/1 marker column, which defaults to 0.
+    ``flag`` is the table's 0/1 marker column, which defaults to 0. A table that is ``by_year`` is
+    stored in one partition for each year of its ``date_key``.
     """
 
     columns: Columns
@@ -21,6 +22,7 @@ class Table:
     unique: tuple[tuple[str, ...], ...] = ()
     references: Mapping[str, str] = field(default_factory=dict)
     flag: str | None = None
+    by_year: bool = False
 
 
 def _one_of(column: str, values: Iterable[str]) -> str:
@@ -102,6 +104,7 @@ FACTS = {
         unique=(("transaction_id",),),
         references=DIMENSION_OF_KEY,
         flag="date_anomaly_flag",
+        by_year=True,
     ),
     "fact_nav": Table(
         columns={
@@ -116,6 +119,7 @@ FACTS = {
         unique=(("nav_id",), ("amfi_code", "date_key")),
         references=DIMENSION_OF_KEY,
         flag="was_forward_filled",
+        by_year=True,
     ),
     "fact_performance": Table(
         columns={

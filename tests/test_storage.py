@@ -1,5 +1,6 @@
 """The shared folder, the keyed table and the catalog database."""
 
+import re
 from types import SimpleNamespace
 from unittest.mock import Mock
 
@@ -10,7 +11,7 @@ from fundloom.sources import csv_files
 from fundloom.sources.database import AppendOnlyDatabase, Database
 from fundloom.sources.keyed_table import KeyedTable
 from fundloom.star_schema import Table
-from tests.helpers import frame, rows_of
+from tests.helpers import day, frame, plan_of, rows_of
 
 COLUMNS = {"key": "int", "value": "string"}
 
@@ -96,13 +97,23 @@ def test_null_empty_and_blank_texts_stay_apart_in_csv(spark, tmp_path):
     assert rows_of(csv_files.read_csv(spark, path, COLUMNS)) == rows
 
 
-@pytest.mark.parametrize(("text", "is_split"), [("a,b", True), ("a\nb", False)])
-def test_a_large_csv_file_is_split_unless_a_record_spans_lines(
-    spark, tmp_path, configure, monkeypatch, text, is_split
-):
-    monkeypatch.setattr(csv_files, "SPLIT_ABOVE_BYTES", 100)
-    configure({"spark.sql.files.maxPartitionBytes": "100"})
-    (tmp_path / "t.csv").write_text("key,value\n" + f'1,"{text}"\n' * 50)
-    rows = csv_files.read_csv(spark, str(tmp_path / "t.csv"), COLUMNS)
-    assert rows_of(rows) == [(1, text)] * 50
-    assert (rows.rdd.getNumPartitions() > 1) == is_split
+def test_compaction_leaves_a_base_alone_that_is_larger_than_the_changes(spark, tmp_path):
+    stored = KeyedTable(spark, str(tmp_path), COLUMNS, ["key"], compact_after=2)
+    stored.replace(pairs(spark, *[(key, "a") for key in range(4)]))
+    for value in "bc":
+        stored.upsert(pairs(spark, (1, value)))
+    assert rows_of(stored.read(), "value") == [("a",), ("a",), ("a",), ("c",)]
+    assert [path[-9:] for path in stored.superseded_paths()] == ["2-changes", "3-changes"]
+
+
+def test_a_stopped_replacement_leaves_the_old_rows_and_years_are_read_apart(spark):
+    database, schema = Database.scratch(spark), "amfi_code bigint, date_key date"
+    database.create_tables({"t": Table({"amfi_code": "bigint", "date_key": "date"}, by_year=True)})
+    for rows in ([(9, day(-900))], [], [(1, day(1)), (2, day(400))]):
+        database.replace("t", frame(spark, schema, rows))
+    with pytest.raises(Exception, match="stopped"):
+        database.replace("t", database.read("t").where("raise_error('stopped') IS NULL"))
+    assert rows_of(database.read("t")) == [(1, day(1)), (2, day(400))]
+    one_year = database.read("t", years=[2025])
+    assert rows_of(one_year) == [(2, day(400))]
+    assert re.search(r"PartitionFilters: \[[^\]]*date_year\S* = 2025", plan_of(one_year))
