@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,17 +11,17 @@ from pyspark.sql import functions as F
 from fundloom.conventions import HEADLINE_INDICES
 from fundloom.errors import ConstraintError
 from fundloom.jobs.ingest import log_coverage
-from fundloom.operators import benchmarks, profiling, scorecard
+from fundloom.operators import benchmarks, profiling, risk, scorecard
 from fundloom.operators.frames import labelled_union
-from fundloom.operators.growth import rebased_growth
-from fundloom.operators.prices import FUNDS, INDICES
+from fundloom.operators.growth import cagr_table, rebased_growth, trading_days
+from fundloom.operators.prices import FUNDS, INDICES, daily_prices, with_corrected_decimals
 from fundloom.session import materialize, materialize_columns, run_together
-from fundloom.sources.csv_files import write_report
+from fundloom.sources.csv_files import write_csv, write_report
 from fundloom.sources.tables import read_csv_dataset
 
 log = logging.getLogger(__name__)
 
-INPUTS = ("nav_history", "fund_master", "benchmark_indices", "benchmark_map")
+INPUTS = ("nav_history", "fund_master", "benchmark_indices")
 
 
 def analyse_performance(
@@ -29,28 +30,50 @@ def analyse_performance(
     output: str,
     strict: bool = False,
     headline_indices: Sequence[str] = HEADLINE_INDICES,
+    mapping: DataFrame | None = None,
+    repair: bool = False,
+    metric_reports: bool = True,
 ) -> DataFrame:
     """Score all funds from the CSV ``INPUTS`` in ``folder`` and return the unrounded scorecard.
 
-    ``output`` receives the scorecard, the regressions, and the tracking error and growth of the
-    five best funds, with what was found wrong in the inputs under ``validation``. Findings do not
-    stop the run, except that ``strict`` demands the same fund codes in master and prices.
+    ``output`` receives the scorecard, the regressions, the tracking error and growth of the five
+    best funds and, if ``metric_reports``, the growth, ratio and drawdown tables. What was found
+    wrong in the inputs is under ``validation``. Findings do not stop the run, except that
+    ``strict`` demands the same fund codes in master and prices.
+
+    ``mapping`` gives each benchmark's index, by default from the folder's ``benchmark_map``.
+    With ``repair``, misplaced decimal points are corrected first, listed in ``repairs.csv`` and
+    counted in the scorecard's ``n_repaired``. The input files are never changed.
     """
 
     def parse(name: str) -> DataFrame:
+        if name == "benchmark_map" and mapping is not None:
+            return mapping
         return materialize_columns(read_csv_dataset(spark, folder, name))
 
-    nav, master, indices, mapping = run_together(spark, [partial(parse, name) for name in INPUTS])
-    funds = benchmarks.map_benchmarks(master, mapping)
-    _compare_codes(master, nav, f"{output}/validation", strict)
-    ranked, _ = run_together(
+    reads = [partial(parse, name) for name in (*INPUTS, "benchmark_map")]
+    nav, master, indices, benchmark_map = run_together(spark, reads)
+    funds = benchmarks.map_benchmarks(master, benchmark_map)
+    prices, repairs = _repair(nav, output) if repair else (nav, None)
+    calendar, _ = run_together(
         spark,
         [
-            lambda: _score(nav, funds, indices, headline_indices, output),
-            lambda: _validate(nav, master, funds, indices, f"{output}/validation"),
+            lambda: trading_days(prices),
+            lambda: _compare_codes(master, nav, f"{output}/validation", strict),
         ],
     )
-    return ranked
+    steps = [
+        lambda: _score(prices, calendar, funds, indices, headline_indices, output),
+        lambda: _validate(nav, master, funds, indices, f"{output}/validation"),
+    ]
+    if metric_reports:
+        steps.append(lambda: _write_metric_reports(prices, calendar, master, output))
+    ranked, *_ = run_together(spark, steps)
+    if repairs is None:
+        return ranked
+    counted = ranked.join(repairs.groupBy("amfi_code").count(), "amfi_code", "left")
+    n_repaired = F.zeroifnull("count").alias("n_repaired")
+    return counted.select(*ranked.columns[:3], n_repaired, *ranked.columns[3:])
 
 
 def write_alpha_beta(report: DataFrame, output: str) -> DataFrame:
@@ -59,10 +82,14 @@ def write_alpha_beta(report: DataFrame, output: str) -> DataFrame:
 
 
 def write_tracking_error(
-    nav: DataFrame, best_funds: DataFrame, indices: DataFrame, output: str
+    nav: DataFrame,
+    best_funds: DataFrame,
+    indices: DataFrame,
+    output: str,
+    calendar: Sequence[date] = (),
 ) -> DataFrame:
     """Write ``tracking_error_top5.csv``, and return its rows unrounded."""
-    errors = materialize(scorecard.top_tracking_error(nav, best_funds, indices))
+    errors = materialize(scorecard.top_tracking_error(nav, best_funds, indices, calendar))
     write_report(errors, output, "tracking_error_top5")
     return errors
 
@@ -73,13 +100,39 @@ def _write_in_rank_order(rows: DataFrame, rank: str, output: str, name: str) ->
     return stored
 
 
+def _repair(nav: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
+    """The repaired prices, and the repairs, which are also written."""
+    checked = materialize_columns(with_corrected_decimals(daily_prices(nav)))
+    repairs = checked.withColumnsRenamed({"nav": "old_nav", "corrected_nav": "new_nav"}).dropna()
+    write_csv(repairs.orderBy("amfi_code", "date"), output, "repairs")
+    return checked.selectExpr("amfi_code", "date", "coalesce(corrected_nav, nav) AS nav"), repairs
+
+
+def _write_metric_reports(
+    nav: DataFrame, calendar: Sequence[date], master: DataFrame, output: str
+) -> None:
+    prices = daily_prices(nav)
+    reports = {
+        "cagr_table": cagr_table(nav, master, calendar=calendar),
+        "sharpe_sortino_ranking": risk.risk_ratio_ranking(prices, master),
+        "max_drawdown": risk.max_drawdown(prices, master),
+    }
+    for name, report in reports.items():
+        write_report(report.orderBy("amfi_code"), output, name)
+
+
 def _score(
-    nav: DataFrame, funds: DataFrame, indices: DataFrame, headline: Sequence[str], output: str
+    nav: DataFrame,
+    calendar: Sequence[date],
+    funds: DataFrame,
+    indices: DataFrame,
+    headline: Sequence[str],
+    output: str,
 ) -> DataFrame:
-    metrics = scorecard.fund_metrics(nav, funds, indices)
+    metrics = scorecard.fund_metrics(nav, funds, indices, calendar)
     scored = materialize(scorecard.score_funds(metrics))
     best = scorecard.top_funds(scored)
-    growth = rebased_growth(nav, indices, best, headline).orderBy("kind", "series", "date")
+    growth = rebased_growth(nav, indices, best, headline, calendar=calendar)
     ranked, *_ = run_together(
         nav.sparkSession,
         [
@@ -87,8 +140,8 @@ def _score(
                 scorecard.fund_scorecard(scored), "overall_rank", output, "fund_scorecard"
             ),
             lambda: write_alpha_beta(benchmarks.regression_report(metrics), output),
-            lambda: write_tracking_error(nav, best, indices, output),
-            lambda: write_report(growth, output, "growth_top5"),
+            lambda: write_tracking_error(nav, best, indices, output, calendar),
+            lambda: write_report(growth.orderBy("kind", "series", "date"), output, "growth_top5"),
         ],
     )
     return ranked

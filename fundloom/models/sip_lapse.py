@@ -18,7 +18,7 @@ from fundloom.session import materialize
 # An account has lapsed when this many months pass without a payment.
 LAPSE_MONTHS = 3
 
-# Lapse rates drift, so only this many of the latest months with a known outcome are learned from.
+# Lapse rates drift, so by default only this many months with a known outcome are learned from.
 TRAINING_MONTHS = 24
 
 ATTRIBUTE_VALUES = {
@@ -33,15 +33,19 @@ TENURE_STEPS = (1, 3, 6, 12, 24, 36)
 _PRIOR_STRENGTH = 5.0
 
 
-def lapse_scores(payments: DataFrame, month: date) -> DataFrame:
+def lapse_scores(
+    payments: DataFrame, month: date, training_months: int | None = TRAINING_MONTHS
+) -> DataFrame:
     """The ``lapse_probability`` of each account that paid in ``month``, and whether it ``lapsed``.
 
     ``month`` is the first day of a month. Features look back from a payment, and the model learns
     only from months whose outcome was known by the end of ``month``, so later payments affect the
-    outcome column alone.
+    outcome column alone. Of those months it takes the latest ``training_months``, or all if None.
     """
     months_back = months_apart(F.lit(month), "month")
-    is_example = months_back.between(LAPSE_MONTHS, LAPSE_MONTHS + TRAINING_MONTHS - 1)
+    is_example = months_back >= LAPSE_MONTHS
+    if training_months is not None:
+        is_example &= months_back < LAPSE_MONTHS + training_months
     history = materialize(_account_history(payments).where(is_example | (months_back == 0)))
     log_odds = _fit_log_odds(history.where(is_example))
     return history.where(months_back == 0).select(

@@ -1,7 +1,6 @@
 """Returns-based style analysis: the blend of indices that tracks a fund most closely."""
 
-from collections.abc import Callable, Sequence
-from itertools import combinations_with_replacement
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -14,9 +13,6 @@ from fundloom.models import simplex
 from fundloom.operators.benchmarks import index_returns
 from fundloom.session import materialize
 
-# The work per price grows with the square of the indices, and a wider blend says little anyway.
-MAX_INDICES = 100
-
 # The solver travels with the UDF, so executors need no installed copy of the library.
 cloudpickle.register_pickle_by_value(simplex)
 
@@ -28,51 +24,36 @@ def style_weights(
 
     Weights are non-negative, add up to 1, and are fitted on the dates when the fund and all
     indices have a return. The tracking residual is then the same blend of the fund's differences
-    to each index, so Spark only has to average the products of those differences. What reaches
-    Python is one small matrix per fund.
+    to each index. Those differences travel as one array per fund and day, so there may be any
+    number of indices, and the calendar bounds what one fund brings to the solver.
     """
     stored = materialize(index_returns(index_history))
-    names = _index_names(stored)
-    differences = [F.col("daily_return") - F.col("indices")[place] for place in range(len(names))]
-    products = [F.avg(a * b) for a, b in combinations_with_replacement(differences, 2)]
-    moments = (
-        returns.join(F.broadcast(_complete_days(stored, names)), "date")
+    names = sorted(name for (name,) in stored.select("index_name").distinct().collect())
+    in_name_order = F.sort_array(F.collect_list(F.struct("index_name", "index_return")))
+    days = stored.groupBy("date").agg(in_name_order["index_return"].alias("indices"))
+    differences = F.transform("indices", lambda index: F.col("daily_return") - index)
+    histories = (
+        returns.join(days.where(F.size("indices") == len(names)), "date")
         .groupBy("amfi_code")
-        .agg(F.count("*").alias("n_obs"), F.array(*products).cast("array<double>").alias("gram"))
+        .agg(F.count("*").alias("n_obs"), F.flatten(F.collect_list(differences)).alias("gaps"))
         .where(F.col("n_obs") >= min_observations)
     )
     by_index = F.map_from_arrays(F.lit(names).cast("array<string>"), "fit.weights")
-    return moments.withColumn("fit", _blend_fitter(len(names))("gram")).select(
+    return histories.withColumn("fit", _blend_fitter(len(names))("gaps")).select(
         "amfi_code", F.explode(by_index).alias("index_name", "weight"), "n_obs", "fit.rms_error"
     )
 
 
-def _index_names(returns: DataFrame) -> list[str]:
-    found = returns.select("index_name").distinct().take(MAX_INDICES + 1)
-    if len(found) > MAX_INDICES:
-        raise ValueError(f"Choose at most {MAX_INDICES} indices to blend")
-    return sorted(row.index_name for row in found)
-
-
-def _complete_days(returns: DataFrame, names: Sequence[str]) -> DataFrame:
-    """One row per date on which every index has a return, with those returns in name order."""
-    ordered = [F.max(F.when(F.col("index_name") == name, F.col("index_return"))) for name in names]
-    days = returns.groupBy("date").agg(F.count("*").alias("n"), F.array(*ordered).alias("indices"))
-    return days.where(F.col("n") == len(names))
-
-
 def _blend_fitter(n_indices: int) -> Callable[[str], Column]:
-    """A UDF from the upper triangle of a fund's mean products to its weights and error."""
-    rows, columns = np.triu_indices(n_indices)
+    """A UDF from a fund's differences to the indices, day after day, to its weights and error."""
 
-    def fit(triangle: np.ndarray) -> tuple[np.ndarray, float]:
-        gram = np.zeros((n_indices, n_indices))
-        gram[rows, columns] = gram[columns, rows] = triangle
-        weights = simplex.min_norm_weights(gram)
-        return weights, max(weights @ gram @ weights, 0.0) ** 0.5
+    def fit(gaps: np.ndarray) -> tuple[np.ndarray, float]:
+        by_day = gaps.reshape(-1, n_indices)
+        weights = simplex.min_norm_weights(by_day.T @ by_day / len(by_day))
+        return weights, np.mean((by_day @ weights) ** 2) ** 0.5
 
     @F.pandas_udf("weights array<double>, rms_error double")
-    def fit_all(triangles: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(fit, triangles), columns=["weights", "rms_error"])
+    def fit_all(histories: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(map(fit, histories), columns=["weights", "rms_error"])
 
     return fit_all

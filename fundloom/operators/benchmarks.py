@@ -4,6 +4,8 @@ Joins to the master and to the index returns carry no hints. Spark broadcasts th
 small, which keeps the fund returns in the partitioning that their window already made.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -99,7 +101,7 @@ def tracking_error(
     returns: DataFrame,
     funds: DataFrame,
     index_history: DataFrame,
-    calendar: DataFrame,
+    calendar: list[date],
     years: int = 3,
 ) -> DataFrame:
     """Add to ``funds`` how their returns differed from their index's over the trailing years.

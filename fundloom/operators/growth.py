@@ -1,12 +1,15 @@
 """Compound growth over trailing horizons whose dates are common to all funds."""
 
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections.abc import Iterable, Sequence
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundloom.conventions import DAYS_PER_YEAR
-from fundloom.functions.dates import month_start, years_before
+from fundloom.functions.dates import on_days, years_before
+from fundloom.operators.frames import from_records
 from fundloom.operators.prices import (
     FUNDS,
     INDICES,
@@ -19,29 +22,37 @@ from fundloom.operators.prices import (
 HORIZONS = (1, 3, 5)
 
 
-def horizon_anchors(calendar: DataFrame, as_of_dates: DataFrame, years: Sequence[int]) -> DataFrame:
+def trading_days(nav_history: DataFrame) -> list[date]:
+    """The price calendar in ascending order. Read it once and pass it to whatever needs it."""
+    return sorted(day for (day,) in price_calendar(nav_history).collect())
+
+
+def horizon_anchors(
+    calendar: Sequence[date], as_of_dates: Iterable[date], years: Sequence[int]
+) -> list[dict]:
     """For each ``as_of_date`` and horizon in ``years``, the calendar ``date`` it starts on.
 
     That is the first date on or after the same day so many years earlier. A horizon that reaches
-    back before the calendar gives no row. All inputs have at most one row per day.
+    back before the calendar has no entry.
     """
-    day_after_previous = F.date_add(F.lag("date").over(Window.orderBy("date")), 1)
-    stands_in_for = calendar.withColumn("since", F.coalesce(day_after_previous, "date")).select(
-        "date", F.explode(F.sequence(F.unix_date("since"), F.unix_date("date"))).alias("target")
-    )
-    return (
-        as_of_dates.withColumn("years", F.explode(F.lit(list(years))))
-        .withColumn("target", F.unix_date(years_before("as_of_date", F.col("years"))))
-        .join(F.broadcast(stands_in_for), "target")
-        .select("as_of_date", "years", "date")
-    )
+    return [
+        {"as_of_date": as_of, "years": horizon, "date": calendar[bisect_left(calendar, target)]}
+        for as_of in as_of_dates
+        for horizon in years
+        if (target := years_before(as_of, horizon)) >= calendar[0]
+    ]
 
 
 def _trailing_cagr(
-    nav_history: DataFrame, calendar: DataFrame, as_of_dates: DataFrame, years: Sequence[int]
+    nav_history: DataFrame,
+    calendar: Sequence[date],
+    as_of_dates: Iterable[date],
+    years: Sequence[int],
 ) -> DataFrame:
-    """Growth per fund and as-of date. Only the rows on an anchor date are ever shuffled."""
-    anchors = horizon_anchors(calendar, as_of_dates, [0, *years])
+    """Growth per fund and as-of date. Only the rows on an anchor date leave the scan."""
+    entries = horizon_anchors(calendar, as_of_dates, [0, *years])
+    columns = {"as_of_date": "date", "years": "int", "date": "date"}
+    anchors = from_records(nav_history.sparkSession, columns, entries)
 
     def years_back(horizon: int, column: str) -> Column:
         return F.max(F.when(F.col("years") == horizon, F.col(column)))
@@ -53,6 +64,7 @@ def _trailing_cagr(
 
     return (
         usable_rows(nav_history)
+        .where(on_days("date", [entry["date"] for entry in entries]))
         .join(F.broadcast(anchors), "date")
         .groupBy("amfi_code", "as_of_date")
         .agg(years_back(0, "nav").alias("end_nav"), *map(growth, years))
@@ -61,42 +73,45 @@ def _trailing_cagr(
     )
 
 
-def cagr(nav_history: DataFrame, years: Sequence[int] = HORIZONS) -> DataFrame:
+def cagr(
+    nav_history: DataFrame, years: Sequence[int] = HORIZONS, calendar: Sequence[date] = ()
+) -> DataFrame:
     """Compound annual growth ``cagr_<n>y`` of the funds priced on the calendar's last date.
 
     It is null if the history is too short or the fund has no price on the horizon's first date.
     """
-    calendar = price_calendar(nav_history)
-    last_date = calendar.agg(F.max("date").alias("as_of_date"))
-    return _trailing_cagr(nav_history, calendar, last_date, years).drop("as_of_date")
+    calendar = calendar or trading_days(nav_history)
+    return _trailing_cagr(nav_history, calendar, calendar[-1:], years).drop("as_of_date")
 
 
 def monthly_trailing_returns(nav_history: DataFrame, years: Sequence[int] = HORIZONS) -> DataFrame:
     """``cagr`` as it stood on the last price date of every month."""
-    calendar = price_calendar(nav_history)
-    month_ends = calendar.groupBy(month_start("date")).agg(F.max("date").alias("as_of_date"))
-    return _trailing_cagr(nav_history, calendar, month_ends.select("as_of_date"), years)
+    calendar = trading_days(nav_history)
+    month_ends = {(day.year, day.month): day for day in calendar}
+    return _trailing_cagr(nav_history, calendar, month_ends.values(), years)
 
 
 def cagr_table(
-    nav_history: DataFrame, master: DataFrame, years: Sequence[int] = HORIZONS
+    nav_history: DataFrame,
+    master: DataFrame,
+    years: Sequence[int] = HORIZONS,
+    calendar: Sequence[date] = (),
 ) -> DataFrame:
     """Growth over each horizon for every registered fund that has ever been priced."""
     priced = usable_rows(nav_history).select("amfi_code").distinct()
     return (
         master.select("amfi_code", "scheme_name", "category")
         .join(priced, "amfi_code")
-        .join(cagr(nav_history, years), "amfi_code", "left")
+        .join(cagr(nav_history, years, calendar), "amfi_code", "left")
     )
 
 
-def in_last_years(calendar: DataFrame, years: int) -> Column:
+def in_last_years(calendar: Sequence[date], years: int) -> Column:
     """Whether ``date`` lies in the trailing horizon of the price calendar, both ends included."""
-    with_last = calendar.withColumn("last", F.max("date").over(Window.partitionBy()))
-    horizon = with_last.where(F.col("date") >= years_before("last", years))
-    return F.col("date").between(
-        horizon.agg(F.min("date")).scalar(), horizon.agg(F.max("date")).scalar()
-    )
+    if not calendar:
+        return F.lit(False)
+    start = calendar[bisect_left(calendar, years_before(calendar[-1], years))]
+    return F.col("date").between(start, calendar[-1])
 
 
 def rebased_growth(
@@ -105,9 +120,10 @@ def rebased_growth(
     funds: DataFrame,
     indices: Sequence[str],
     years: int = 3,
+    calendar: Sequence[date] = (),
 ) -> DataFrame:
     """What 100 grew to in the chosen ``funds`` and ``indices`` over the trailing years."""
-    in_horizon = in_last_years(price_calendar(nav_history), years)
+    in_horizon = in_last_years(calendar or trading_days(nav_history), years)
 
     def rebase(history: DataFrame, series: Series) -> DataFrame:
         growth = 100 * F.col(series.value) / F.first(series.value).over(series.up_to_date())

@@ -89,23 +89,41 @@ def extreme_returns(returns: DataFrame, limit: float = EXTREME_RETURN) -> DataFr
     )
 
 
-def misplaced_decimals(prices: DataFrame, limit: float = EXTREME_RETURN) -> DataFrame:
-    """Single prices that are off by a power of ten, each with its ``corrected_nav``.
+def with_corrected_decimals(prices: DataFrame, limit: float = EXTREME_RETURN) -> DataFrame:
+    """Add ``corrected_nav`` where a price is off by a power of ten; null elsewhere.
 
-    A price qualifies if, once shifted, the moves into and out of it are both within ``limit``. A
-    split of units does not qualify, because there the price stays at its new level.
+    A price is judged against its level: the median of five consecutive prices around it, or of the
+    nearest five at either end. It is off if another power of ten brings it within ``limit`` of
+    that. A split of units is not, because the level moves with it. Two prices have no level.
     """
-    corrected = F.col("corrected_nav")
-    is_plausible = (F.abs(corrected / F.col("previous_nav") - 1) <= limit) & (
-        F.abs(F.col("next_nav") / corrected - 1) <= limit
+    nav, n_nearest = F.col("nav"), F.size("nearest")
+    around = F.array(*[F.lag(nav, back).over(FUNDS.in_date_order()) for back in range(4, -5, -1)])
+    n_before = F.size(F.array_compact(F.slice("around", 1, 4)))
+    first = F.greatest(F.least(n_before - 1, F.size(F.array_compact("around")) - 4), F.lit(1))
+    low, high = (F.get("nearest", F.shiftright(n_nearest - less, 1)) for less in (1, 0))
+    level, places_off = F.col("level"), F.rint(F.log10(nav) - F.log10("level"))
+    factor = F.pow(10, F.abs(places_off))
+    shifted = F.when(places_off > 0, nav / factor).when(places_off < 0, nav * factor)
+    is_near_level = shifted.between((1 - limit) * level, (1 + limit) * level)
+    return (
+        prices.withColumn("around", around)
+        .withColumn("nearest", F.sort_array(F.slice(F.array_compact("around"), first, 5)))
+        .withColumn("level", F.when(n_nearest >= 3, low / 2 + high / 2))
+        .select(*prices.columns, F.when(is_near_level, shifted).alias("corrected_nav"))
     )
+
+
+def misplaced_decimals(prices: DataFrame, limit: float = EXTREME_RETURN) -> DataFrame:
+    """The prices that ``with_corrected_decimals`` corrects, with their neighbours.
+
+    A fund's first or last price is not ``is_confirmed``: a split of units would look the same.
+    """
     return (
-        with_returns(prices)
+        with_corrected_decimals(with_returns(prices), limit)
         .withColumn("next_nav", F.lead("nav").over(FUNDS.in_date_order()))
-        .withColumn("places_off", F.rint(F.log10("nav") - F.log10("previous_nav")).cast("int"))
-        .withColumn("corrected_nav", F.col("nav") / F.pow(10, "places_off"))
-        .where((F.col("places_off") != 0) & is_plausible)
+        .where(F.isnotnull("corrected_nav"))
         .select("amfi_code", "date", "previous_nav", "nav", "next_nav", "corrected_nav")
+        .withColumn("is_confirmed", F.isnotnull("previous_nav") & F.isnotnull("next_nav"))
     )
 
 

@@ -4,6 +4,7 @@
 """
 
 from collections.abc import Sequence
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -13,9 +14,9 @@ from fundloom.functions.numeric import comparable
 from fundloom.functions.statistics import sharpe_ratio
 from fundloom.operators.benchmarks import align_with_benchmark, regression, tracking_error
 from fundloom.operators.frames import labelled_union, lookup
-from fundloom.operators.growth import cagr
+from fundloom.operators.growth import cagr, trading_days
 from fundloom.operators.ordering import leaderboard, percentile_scores, rank_by_metric
-from fundloom.operators.prices import daily_prices, daily_returns, price_calendar, with_returns
+from fundloom.operators.prices import daily_prices, daily_returns, with_returns
 from fundloom.operators.risk import with_drawdown
 from fundloom.session import materialize
 
@@ -57,7 +58,12 @@ BOARDS = {
 }
 
 
-def fund_metrics(nav_history: DataFrame, funds: DataFrame, index_history: DataFrame) -> DataFrame:
+def fund_metrics(
+    nav_history: DataFrame,
+    funds: DataFrame,
+    index_history: DataFrame,
+    calendar: Sequence[date] = (),
+) -> DataFrame:
     """Add three-year growth, Sharpe ratio, regression and deepest drawdown to ``funds``.
 
     The last three share one window and one aggregation over the prices. The result is stored,
@@ -73,7 +79,7 @@ def fund_metrics(nav_history: DataFrame, funds: DataFrame, index_history: DataFr
             *regression(),
         )
     )
-    with_growth = funds.join(cagr(nav_history, [3]), "amfi_code", "left")
+    with_growth = funds.join(cagr(nav_history, [3], calendar), "amfi_code", "left")
     return materialize(with_growth.join(whole_history, "amfi_code", "left"))
 
 
@@ -136,9 +142,14 @@ def top_funds(scored: DataFrame, count: int = 5) -> DataFrame:
 
 
 def top_tracking_error(
-    nav_history: DataFrame, best_funds: DataFrame, index_history: DataFrame
+    nav_history: DataFrame,
+    best_funds: DataFrame,
+    index_history: DataFrame,
+    calendar: Sequence[date] = (),
 ) -> DataFrame:
     """The three-year tracking error of ``top_funds`` against their own benchmarks."""
-    returns = daily_returns(nav_history.join(best_funds, "amfi_code", "left_semi"))
-    errors = tracking_error(returns, best_funds, index_history, price_calendar(nav_history))
+    calendar = calendar or trading_days(nav_history)
+    codes = [fund.amfi_code for fund in best_funds.collect()]
+    returns = daily_returns(nav_history.where(F.col("amfi_code").isin(codes)))
+    errors = tracking_error(returns, best_funds, index_history, calendar)
     return errors.select("amfi_code", "scheme_name", "benchmark", "tracking_error_3y")

@@ -5,6 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fundloom.conventions import CUT_OFF
 from fundloom.models import anomalies, risk_classes, sip_forecast, sip_lapse, style
 from fundloom.operators.flows import valid_transactions
 from fundloom.operators.prices import daily_returns
@@ -14,17 +15,19 @@ from fundloom.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
-# The last month that the SIP models may learn from. Three full months follow it before the
-# reporting day, so their predictions can be compared with what happened.
-BACKTEST_MONTH = date(2026, 3, 1)
+
+def _backtest_month(cut_off: date) -> date:
+    """The last month that the SIP models learn from; three full months follow to test them on."""
+    year, month = divmod(12 * cut_off.year + cut_off.month - 5, 12)
+    return date(year, month + 1, 1)
 
 
 def _returns(spark: SparkSession, folder: str) -> DataFrame:
     return daily_returns(read_table(spark, folder, "nav_history"))
 
 
-def _valid(spark: SparkSession, folder: str) -> DataFrame:
-    return valid_transactions(read_table(spark, folder, "investor_transactions"))
+def _valid(spark: SparkSession, folder: str, cut_off: date) -> DataFrame:
+    return valid_transactions(read_table(spark, folder, "investor_transactions"), cut_off)
 
 
 def fund_style_weights(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,22 +49,29 @@ def predict_risk_category(spark: SparkSession, folder: str) -> DataFrame:
     return predictions
 
 
-def sip_lapse_scores(spark: SparkSession, folder: str) -> DataFrame:
+def sip_lapse_scores(
+    spark: SparkSession,
+    folder: str,
+    cut_off: date = CUT_OFF,
+    training_months: int | None = sip_lapse.TRAINING_MONTHS,
+) -> DataFrame:
     """The chance that each paying SIP account stops within the next three months."""
-    scores = sip_lapse.lapse_scores(sip_payments(_valid(spark, folder)), BACKTEST_MONTH)
+    payments = sip_payments(_valid(spark, folder, cut_off))
+    scores = sip_lapse.lapse_scores(payments, _backtest_month(cut_off), training_months)
     log.info("Area under the ROC curve of the lapse scores: %s", sip_lapse.area_under_roc(scores))
     return scores
 
 
-def sip_inflow_forecast(spark: SparkSession, folder: str) -> DataFrame:
+def sip_inflow_forecast(spark: SparkSession, folder: str, cut_off: date = CUT_OFF) -> DataFrame:
     """Three months of SIP inflow per fund sub-category, as forecast and as it came."""
-    payments, master = sip_payments(_valid(spark, folder)), read_table(spark, folder, "fund_master")
-    forecasts = materialize(sip_forecast.inflow_forecast(payments, master, BACKTEST_MONTH))
+    payments = sip_payments(_valid(spark, folder, cut_off))
+    master, month = read_table(spark, folder, "fund_master"), _backtest_month(cut_off)
+    forecasts = materialize(sip_forecast.inflow_forecast(payments, master, month))
     log.info("SIP inflow in rupees: %s", sip_forecast.forecast_error(forecasts))
     return forecasts.drop("baseline")
 
 
-def unusual_transactions(spark: SparkSession, folder: str) -> DataFrame:
+def unusual_transactions(spark: SparkSession, folder: str, cut_off: date = CUT_OFF) -> DataFrame:
     """Valid transactions scored by how unusual they are for their investor and fund."""
     master = read_table(spark, folder, "fund_master")
-    return anomalies.score_transactions(_valid(spark, folder), master)
+    return anomalies.score_transactions(_valid(spark, folder, cut_off), master)

@@ -1,11 +1,13 @@
 """Return and risk of every fund, and the scorecard that blends them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fundloom.conventions import HEADLINE_INDICES
 from fundloom.jobs.performance_analysis import write_alpha_beta, write_tracking_error
 from fundloom.operators import benchmarks, growth, risk, scorecard
-from fundloom.operators.prices import daily_prices, daily_returns, price_calendar
+from fundloom.operators.prices import daily_prices, daily_returns
 from fundloom.session import scratch_folder
 from fundloom.sources.tables import read_table
 
@@ -90,11 +92,13 @@ def category_peer_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scorecard.peer_scores(scorecard.fund_metrics(*_market(spark, folder)))
 
 
-def rebased_growth(spark: SparkSession, folder: str) -> DataFrame:
-    """Growth of 100 over three years for the five best funds and the two headline indices."""
-    nav, _, indices = _market(spark, folder)
+def rebased_growth(
+    spark: SparkSession, folder: str, indices: Sequence[str] = HEADLINE_INDICES
+) -> DataFrame:
+    """Growth of 100 over three years for the five best funds and the headline indices."""
+    nav, _, closes = _market(spark, folder)
     best = scorecard.top_funds(_scored(spark, folder))
-    return growth.rebased_growth(nav, indices, best, HEADLINE_INDICES)
+    return growth.rebased_growth(nav, closes, best, indices)
 
 
 def tracking_error_top5(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -107,7 +111,7 @@ def tracking_error_top5(spark: SparkSession, folder: str, output: str | None = N
 def tracking_error_all_funds(spark: SparkSession, folder: str) -> DataFrame:
     """Three-year tracking error and excess return of every fund against its own benchmark."""
     nav, funds, indices = _market(spark, folder)
-    errors = benchmarks.tracking_error(daily_returns(nav), funds, indices, price_calendar(nav))
+    errors = benchmarks.tracking_error(daily_returns(nav), funds, indices, growth.trading_days(nav))
     return errors.select("amfi_code", "n_obs", "excess_return_3y", "tracking_error_3y")
 
 

@@ -1,6 +1,7 @@
 """Price histories: keeping them current, exporting them, and their daily returns."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,11 +46,13 @@ def _report_repeated_keys(history: DataFrame, series: Series) -> None:
         )
 
 
-def index_panel(spark: SparkSession, folder: str) -> DataFrame:
+def index_panel(
+    spark: SparkSession, folder: str, indices: Sequence[str] = MARKET_INDICES
+) -> DataFrame:
     """Index closes as a wide table with one column per index."""
     closes = read_table(spark, folder, "benchmark_indices")
     _report_repeated_keys(closes, INDICES)
-    return prices.pivot_series(closes, INDICES, MARKET_INDICES)
+    return prices.pivot_series(closes, INDICES, indices)
 
 
 def nav_panel_by_house(spark: SparkSession, folder: str) -> DataFrame:

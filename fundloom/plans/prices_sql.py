@@ -83,12 +83,23 @@ SELECT * FROM returns WHERE abs(daily_return) > 0.15
 MISPLACED_DECIMALS = f"""
 WITH {PRICES},
 neighbours AS (
-    SELECT amfi_code, date, lag(nav) OVER w AS previous_nav, nav, lead(nav) OVER w AS next_nav
+    SELECT amfi_code, date, lag(nav) OVER w AS previous_nav, nav, lead(nav) OVER w AS next_nav,
+           row_number() OVER w AS place, count(*) OVER (PARTITION BY amfi_code) AS n_prices
     FROM prices WINDOW w AS (PARTITION BY amfi_code ORDER BY date)
-)
-SELECT * FROM (SELECT *, nav / pow(10, unnest(range(-20, 21))) AS corrected_nav FROM neighbours)
-WHERE corrected_nav <> nav
-  AND abs(corrected_nav / previous_nav - 1) <= 0.15 AND abs(next_nav / corrected_nav - 1) <= 0.15
+),
+nearest AS (
+    SELECT amfi_code, date, greatest(1, least(place - 2, n_prices - 4)) + unnest(range(5)) AS place
+    FROM neighbours WHERE n_prices >= 3
+),
+levels AS (
+    SELECT amfi_code, nearest.date, median(nav) AS level
+    FROM nearest JOIN neighbours USING (amfi_code, place) GROUP BY ALL
+),
+shifted AS (SELECT *, nav / pow(10, unnest(range(-20, 21))) AS corrected_nav FROM neighbours)
+SELECT amfi_code, date, previous_nav, nav, next_nav, corrected_nav,
+       place NOT IN (1, n_prices) AS is_confirmed
+FROM shifted JOIN levels USING (amfi_code, date)
+WHERE corrected_nav <> nav AND corrected_nav BETWEEN 0.85 * level AND 1.15 * level
 """
 
 NAV_GAPS = f"""

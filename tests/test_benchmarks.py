@@ -9,7 +9,8 @@ import pytest
 from fundloom.errors import ConstraintError
 from fundloom.jobs.performance_analysis import analyse_performance
 from fundloom.operators import benchmarks
-from fundloom.operators.prices import daily_returns, price_calendar
+from fundloom.operators.growth import trading_days
+from fundloom.operators.prices import daily_returns
 from fundloom.sources.csv_files import write_csv, write_report
 from tests.helpers import assert_rows, compounded, frame, history, read_parts, rows_of, table
 
@@ -47,7 +48,7 @@ def test_regression_recovers_known_coefficients_and_is_null_where_undefined(spar
 def test_tracking_error_is_zero_for_a_fund_that_equals_its_index(spark, indices):
     nav = history(spark, {1: compounded(MARKET), 2: compounded(OTHER)})
     funds = funds_on(spark, "M", "M", "M")
-    errors = benchmarks.tracking_error(daily_returns(nav), funds, indices, price_calendar(nav))
+    errors = benchmarks.tracking_error(daily_returns(nav), funds, indices, trading_days(nav))
     apart = OTHER - MARKET
     assert_rows(
         rows_of(errors, "amfi_code", "n_obs", "excess_return_3y", "tracking_error_3y"),

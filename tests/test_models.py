@@ -69,6 +69,15 @@ def test_style_weights_recover_a_known_blend(spark):
     assert_rows(rows_of(fitted), expected)
 
 
+def test_a_blend_is_found_among_more_than_a_hundred_indices(spark):
+    moves = np.random.default_rng(8).normal(0, 0.01, (101, 150))
+    closes = {f"I{number}": compounded(own) for number, own in enumerate(moves)}
+    returns = daily_returns(history(spark, {1: compounded(0.4 * moves[3] + 0.6 * moves[100])}))
+    fitted = style.style_weights(returns, history(spark, closes, "benchmark_indices"))
+    expected = dict.fromkeys(closes, 0.0) | {"I3": 0.4, "I100": 0.6}
+    assert_rows(rows_of(fitted, "index_name", "weight"), expected.items())
+
+
 def test_there_are_no_style_weights_without_indices(spark):
     returns = daily_returns(history(spark, {1: range(1, 99)}))
     assert rows_of(style.style_weights(returns, history(spark, {}, "benchmark_indices"))) == []

@@ -1,13 +1,15 @@
 """Returns, gaps, panels, growth and risk on series small enough to work out by hand."""
 
 import math
+import re
 from datetime import date
 
 import numpy as np
 import pytest
 
 from fundloom.operators import growth, prices, risk
-from tests.helpers import assert_rows, compounded, day, history, rows_of, table
+from fundloom.plans import performance
+from tests.helpers import assert_rows, compounded, day, history, plan_of, rows_of, table
 
 
 def master(spark, *codes):
@@ -48,7 +50,8 @@ def test_a_slipped_decimal_point_is_told_from_a_split_and_from_a_crash(spark):
     slipping, split, crash = [10, 1010, 10.2, 10.3, 1.04, 10.5], [100, 10, 10.1], [10, 5, 10]
     nav = history(spark, {1: slipping, 2: split, 3: crash})
     found = prices.misplaced_decimals(nav)
-    assert_rows(rows_of(found, "date", "corrected_nav"), [(day(2), 10.1), (day(5), 10.4)])
+    expected = [(day(1), 10.0, False), (day(2), 10.1, True), (day(5), 10.4, True)]
+    assert_rows(rows_of(found, "date", "corrected_nav", "is_confirmed"), expected)
 
 
 def test_the_distribution_of_no_returns_has_counts_of_zero(spark):
@@ -140,3 +143,27 @@ def test_an_episode_ends_when_the_peak_is_reached_again(spark):
         rows_of(risk.drawdown_episodes(nav)),
         [(1, day(2), day(3), -0.2, day(6), 4), (1, day(6), day(7), -0.5, None, 2)],
     )
+
+
+def test_prices_are_judged_against_the_median_of_their_neighbours(spark):
+    series = {1: [100, 101, 102, 1030], 2: [100, 1000, 100, 1000, 100], 3: [10, 1000]}
+    found = prices.misplaced_decimals(history(spark, series))
+    assert rows_of(found, "amfi_code", "date", "corrected_nav", "is_confirmed") == [
+        (1, day(4), 103, False),
+        (2, day(2), 100, True),
+        (2, day(4), 100, True),
+    ]
+
+
+def test_growth_reads_the_prices_twice_and_pushes_its_dates_into_the_scan(spark, tables):
+    plan = plan_of(performance.cagr_table(spark, tables))
+    assert plan.count("nav_history.parquet") == 2
+    assert re.search(r"PushedFilters: .*In\(date, ", plan)
+
+
+def test_trailing_growth_is_measured_from_each_months_last_price(spark):
+    points = [(date(2023, 1, 31), 100.0), (date(2024, 1, 5), 1.0), (date(2024, 1, 31), 120.0)]
+    nav = table(spark, "nav_history", [(1, *point) for point in points] + [(2, points[2][0], 5.0)])
+    expected = [(1, points[0][0], None), (1, points[2][0], 1.2 ** (365.25 / 365) - 1)]
+    found = growth.monthly_trailing_returns(nav, [1])
+    assert_rows(rows_of(found), [*expected, (2, points[2][0], None)])
