@@ -18,6 +18,8 @@ from fundloom.jobs.incremental_load import IncrementalLoader
 from fundloom.jobs.ingest import ingest_folder
 from fundloom.jobs.nav_fetches import PriceHistory, land_payloads
 from fundloom.jobs.performance_analysis import analyse_performance
+from fundloom.jobs.vendor_sheets import load_vendor_sheet
+from fundloom.operators.frames import from_records
 from fundloom.plans import (
     holdings,
     investors,
@@ -28,6 +30,7 @@ from fundloom.plans import (
     transactions,
     warehouse,
 )
+from fundloom.schemas import INPUT_TABLES
 from fundloom.session import build_session
 from fundloom.sources.csv_files import read_export, write_report
 from fundloom.sources.database import AppendOnlyDatabase, Database, is_append_only
@@ -61,6 +64,8 @@ _ARGUMENTS = {
     "warehouse": {"help": "folder that holds the warehouse's tables"},
     "output": {"help": "folder for the results"},
     "batch": {"help": "name of this delivery in the load log"},
+    "sheet": {"help": "one of the vendor's performance sheets, as CSV"},
+    "as_of": {"type": date.fromisoformat, "help": "the date that the sheet reports on"},
     "stream": {"choices": sorted(STREAMS)},
     "plan": {"choices": sorted(PLANS), "metavar": "plan", "help": "see the plans command"},
     "--output": {"help": "folder to write to; without it the first rows are shown"},
@@ -72,7 +77,14 @@ _ARGUMENTS = {
     },
     "--date-formats": {"nargs": "+", "default": (), "help": "besides ISO, such as dd/MM/yyyy"},
     "--strict": {"action": "store_true", "help": "stop if master and prices differ in their funds"},
-    "--indices": {"nargs": "+", "default": HEADLINE_INDICES, "help": "indices to compare with"},
+    "--indices": {"nargs": "+", "help": "indices to show, in place of the usual ones"},
+    "--benchmark": {
+        "nargs": 2,
+        "action": "append",
+        "metavar": ("NAME", "INDEX"),
+        "help": "a benchmark's index, in place of a benchmark_map file; may be repeated",
+    },
+    "--repair": {"action": "store_true", "help": "correct misplaced decimal points first"},
     "--format": {"choices": ["parquet", "csv"], "default": "parquet"},
     "--interval": {"help": "keep running at a pace such as '5 minutes'; else catch up and stop"},
 }
@@ -119,6 +131,11 @@ def _load_batch(spark: SparkSession, args: argparse.Namespace) -> None:
     loader.load(args.batch, read_export(spark, args.export))
 
 
+def _load_sheet(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add one undated vendor sheet to the warehouse, and bring its funds' attributes up to date."""
+    load_vendor_sheet(_warehouse(spark, args), args.sheet, args.as_of)
+
+
 def _reports(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the standard reports from a warehouse; a growing one has only those on transactions."""
     if is_append_only(spark, args.warehouse):
@@ -150,7 +167,15 @@ def _merge_answers(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _scorecard(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score all funds from price, master and index files, and write the reports."""
-    analyse_performance(spark, args.folder, args.output, args.strict, args.indices)
+    pairs = [{"benchmark": name, "index_name": index} for name, index in args.benchmark or ()]
+    mapping = from_records(spark, INPUT_TABLES["benchmark_map"], pairs) if pairs else None
+    indices = args.indices or HEADLINE_INDICES
+    analyse_performance(spark, args.folder, args.output, args.strict, indices, mapping, args.repair)
+
+
+def _statements(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write every investor's monthly statements up to the cut-off date."""
+    investors.investor_statements(spark, args.tables, args.output, args.cut_off)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -161,7 +186,10 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _run_plan(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one of the ready-made plans over the input tables."""
-    result = PLANS[args.plan](spark, args.tables)
+    plan = PLANS[args.plan]
+    offered = {"cut_off": args.cut_off, "indices": args.indices}
+    taken = [name for name in inspect.signature(plan).parameters if offered.get(name)]
+    result = plan(spark, args.tables, **{name: offered[name] for name in taken})
     if args.output is None:
         result.show(truncate=False)
     elif args.format == "csv":
@@ -177,6 +205,7 @@ _COMMANDS = {
     "load-star": (_load_star, ["clean_file", "warehouse", "--database"]),
     "load-full": (_load_full, ["tables", "warehouse", "--database", "--cut-off"]),
     "load-batch": (_load_batch, ["batch", "export", "warehouse", "--database", "--cut-off"]),
+    "load-sheet": (_load_sheet, ["sheet", "as_of", "warehouse", "--database"]),
     "reports": (_reports, ["warehouse", "output", "--database"]),
     "export-to-reports": (
         _export_to_reports,
@@ -184,9 +213,13 @@ _COMMANDS = {
     ),
     "land-answers": (_land_answers, ["tables", "output"]),
     "merge-answers": (_merge_answers, ["tables", "output"]),
-    "scorecard": (_scorecard, ["folder", "output", "--strict", "--indices"]),
+    "scorecard": (
+        _scorecard,
+        ["folder", "output", "--strict", "--indices", "--benchmark", "--repair"],
+    ),
+    "statements": (_statements, ["tables", "output", "--cut-off"]),
     "stream": (_stream, ["stream", "inbox", "output", "--format", "--interval", "--cut-off"]),
-    "run": (_run_plan, ["plan", "tables", "--output", "--format"]),
+    "run": (_run_plan, ["plan", "tables", "--output", "--format", "--cut-off", "--indices"]),
 }
 
 

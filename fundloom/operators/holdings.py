@@ -5,7 +5,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from fundloom.functions.numeric import is_finite_positive
+from fundloom.functions.numeric import is_finite_positive, zero_below
 from fundloom.operators import overlap_tile
 from fundloom.operators.components import label_components
 from fundloom.operators.frames import lookup
@@ -38,13 +38,47 @@ def sector_exposure(portfolios: DataFrame) -> DataFrame:
     return sectors.withColumn("share", F.col("weight_pct") / fund_total)
 
 
+def fund_stock_weights(lots: DataFrame, *groups: str) -> DataFrame:
+    """Each fund's ``weight`` in each stock, its lots added up, within any further ``groups``."""
+    named = lots.where(F.col("stock_symbol").isNotNull())
+    stocks = named.groupBy("amfi_code", *groups, "stock_symbol")
+    return stocks.agg(F.sum("weight_pct").alias("weight"))
+
+
 def stock_weights(portfolios: DataFrame, master: DataFrame) -> DataFrame:
-    """Each registered fund's ``weight`` in each stock, its lots added up, with the fund's house."""
+    """The ``fund_stock_weights`` of the registered funds, with each fund's house."""
+    houses = master.select("amfi_code", "fund_house")
+    return fund_stock_weights(portfolios).join(houses, "amfi_code")
+
+
+def portfolio_turnover(holdings: DataFrame) -> DataFrame:
+    """From each of a fund's portfolios to its next: stocks entered, exited and kept, and turnover.
+
+    ``turnover_pct`` is half the sum of all changes in weight, also those that prices caused.
+    """
+    portfolio = ["amfi_code", "portfolio_date"]
+    lots = holdings.where(is_finite_positive(F.col("weight_pct"))).distinct()
+    stocks = F.map_from_entries(F.collect_list(F.struct("stock_symbol", "weight"))).alias("newer")
+    in_order = Window.partitionBy("amfi_code").orderBy("portfolio_date")
+    changes = F.map_zip_with("newer", "older", lambda _, a, b: F.zeroifnull(a) - F.zeroifnull(b))
+    moved = F.aggregate("changes", F.lit(0.0), lambda total, change: total + F.abs(change))
+    n_newer, n_older, n_either = (F.size(of).cast("bigint") for of in ("newer", "older", "changes"))
     return (
-        portfolios.where(F.col("stock_symbol").isNotNull())
-        .groupBy("amfi_code", "stock_symbol")
-        .agg(F.sum("weight_pct").alias("weight"))
-        .join(master.select("amfi_code", "fund_house"), "amfi_code")
+        fund_stock_weights(lots, "portfolio_date")
+        .groupBy(*portfolio)
+        .agg(stocks)
+        .withColumn("previous_date", F.lag("portfolio_date").over(in_order))
+        .withColumn("older", F.lag("newer").over(in_order))
+        .where(F.isnotnull("older"))
+        .withColumn("changes", F.map_values(changes))
+        .select(
+            *portfolio,
+            "previous_date",
+            (n_either - n_older).alias("n_entered"),
+            (n_either - n_newer).alias("n_exited"),
+            (n_newer + n_older - n_either).alias("n_kept"),
+            zero_below(moved / 2, 1e-9).alias("turnover_pct"),
+        )
     )
 
 
@@ -90,8 +124,9 @@ def lookalike_groups(
     """Group the funds of a house that chains of heavily overlapping portfolios connect.
 
     ``group_code`` is the lowest code of a fund's group. Funds with identical portfolios are
-    compared through one stand-in, and funds too light to reach the overlap are not compared. A
-    tile hands back one link per fund at most, however many of its funds are alike.
+    compared through one stand-in. A fund is not compared at all if the stocks that it shares within
+    its house cannot reach the overlap. A tile hands back one link per fund at most, however many
+    of its funds are alike.
     """
 
     def links_in_tile(key: tuple, tile: pd.DataFrame) -> pd.DataFrame:
@@ -111,7 +146,7 @@ def lookalike_groups(
         funds.where("can_link").groupBy(*portfolio).agg(F.min("amfi_code").alias("stand_in"))
     )
     compared = stored.join(stand_ins, F.col("amfi_code") == F.col("stand_in"), "left_semi")
-    tiles = _tiles(compared, funds_per_block)
+    tiles = _tiles(_able_to_overlap(compared, min_overlap), funds_per_block)
     links = tiles.applyInPandas(links_in_tile, "code_a bigint, code_b bigint")
     nodes = lookup(funds, stand_ins, portfolio).select(
         "amfi_code", F.coalesce("stand_in", "amfi_code").alias("group")
@@ -121,3 +156,13 @@ def lookalike_groups(
         F.min("amfi_code").alias("group_code"), F.count("*").alias("group_size")
     )
     return lookup(members, groups, ["group"]).drop("group")
+
+
+def _able_to_overlap(weights: DataFrame, min_overlap: float) -> DataFrame:
+    """The holdings shared within a house, of the funds for which they could add up to a link."""
+    stock = ["fund_house", "stock_symbol"]
+    holders = weights.groupBy(*stock).count()
+    shared = materialize(lookup(weights, holders, stock).where("count > 1"))
+    bounds = shared.groupBy("amfi_code").agg(F.sum("weight").alias("bound"))
+    able = bounds.where(F.col("bound") >= min_overlap - 10**-OVERLAP_PLACES)
+    return shared.join(able, "amfi_code", "left_semi").select(*weights.columns)

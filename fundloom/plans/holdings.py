@@ -34,3 +34,8 @@ def portfolio_overlap(spark: SparkSession, folder: str) -> DataFrame:
 def lookalike_fund_groups(spark: SparkSession, folder: str) -> DataFrame:
     """A house's funds grouped by chains of heavily overlapping portfolios."""
     return holdings.lookalike_groups(_stock_weights(spark, folder))
+
+
+def portfolio_turnover(spark: SparkSession, folder: str) -> DataFrame:
+    """How each fund's portfolio changed from one disclosure to the next."""
+    return holdings.portfolio_turnover(read_table(spark, folder, "portfolio_holdings"))

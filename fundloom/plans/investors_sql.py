@@ -82,12 +82,21 @@ starts AS (
     SELECT investor_id, amfi_code, month_start AS cohort,
            count(*) OVER (PARTITION BY month_start) AS cohort_size
     FROM sip_months WHERE previous_month IS NULL
+),
+paying AS (
+    SELECT cohort, date_diff('month', cohort, month_start) AS months_later, count(*) AS n
+    FROM sip_months JOIN starts USING (investor_id, amfi_code) GROUP BY ALL
+),
+cohorts AS (
+    SELECT DISTINCT cohort, cohort_size,
+           date_diff('month', cohort, (SELECT max(month_start) FROM sip_months)) AS age
+    FROM starts
 )
-SELECT strftime(cohort, '%Y-%m') AS first_month,
-       date_diff('month', cohort, month_start)::INT AS months_later, count(*) AS active_accounts,
-       {percent("count(*)", "cohort_size")} AS retention_pct
-FROM sip_months JOIN starts USING (investor_id, amfi_code)
-GROUP BY cohort, cohort_size, month_start
+SELECT strftime(cohort, '%Y-%m') AS first_month, months_later::INT AS months_later,
+       coalesce(n, 0) AS active_accounts,
+       {percent("coalesce(n, 0)", "cohort_size")} AS retention_pct
+FROM (SELECT *, unnest(range(age + 1)) AS months_later FROM cohorts)
+LEFT JOIN paying USING (cohort, months_later)
 """
 
 SIP_STREAKS = f"""

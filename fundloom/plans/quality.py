@@ -1,7 +1,10 @@
 """How far the input tables can be trusted."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from fundloom.conventions import CUT_OFF
 from fundloom.functions.dates import month_start
 from fundloom.jobs.ingest import log_coverage
 from fundloom.operators import cleaning, constraints, payloads, profiling
@@ -29,9 +32,10 @@ _TABLES_WITH_CODES = (
 )
 
 
-def cleaning_audit(spark: SparkSession, folder: str) -> DataFrame:
+def cleaning_audit(spark: SparkSession, folder: str, cut_off: date = CUT_OFF) -> DataFrame:
     """Account for every raw transaction: loaded, dropped at each step, flagged and kept."""
-    return cleaning.cleaning_audit(cleaning.assess(read_table(spark, folder, "raw_transactions")))
+    raw = read_table(spark, folder, "raw_transactions")
+    return cleaning.cleaning_audit(cleaning.assess(raw, cut_off))
 
 
 def enum_value_counts(spark: SparkSession, folder: str) -> DataFrame:

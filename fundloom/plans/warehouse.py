@@ -1,8 +1,11 @@
 """The star schema, table by table or as a whole, and the fund reports over its facts."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundloom.conventions import CUT_OFF
 from fundloom.jobs.incremental_load import IncrementalLoader
 from fundloom.jobs.star_load import FULL_LOAD_INPUTS, load_all_tables
 from fundloom.operators import fund_reports, star
@@ -44,10 +47,10 @@ def build_dim_fund(
 
 
 def build_fact_transactions(
-    spark: SparkSession, folder: str, warehouse: Database | None = None
+    spark: SparkSession, folder: str, warehouse: Database | None = None, cut_off: date = CUT_OFF
 ) -> DataFrame:
     """Store the clean transactions that meet the table's rules, with consecutive ids."""
-    clean = clean_transactions(read_table(spark, folder, "raw_transactions"))
+    clean = clean_transactions(read_table(spark, folder, "raw_transactions"), cut_off)
     facts = star.build_fact_transactions(materialize(star.judge_transactions(clean)))
     return _store("fact_transactions", facts, warehouse)
 
@@ -69,33 +72,36 @@ def build_fact_performance(
 
 
 def build_fact_aum(
-    spark: SparkSession, folder: str, warehouse: Database | None = None
+    spark: SparkSession, folder: str, warehouse: Database | None = None, cut_off: date = CUT_OFF
 ) -> DataFrame:
     """Store each fund's monthly assets, with cumulative net inflow as the proxy."""
-    valid = valid_transactions(read_table(spark, folder, "investor_transactions"))
+    valid = valid_transactions(read_table(spark, folder, "investor_transactions"), cut_off)
     return _store("fact_aum", star.build_fact_aum(valid), warehouse)
 
 
 def load_full_warehouse(
-    spark: SparkSession, folder: str, warehouse: Database | None = None
+    spark: SparkSession, folder: str, warehouse: Database | None = None, cut_off: date = CUT_OFF
 ) -> DataFrame:
     """Fill all six warehouse tables, with every key holding, and summarise them."""
     inputs = read_tables(spark, folder, FULL_LOAD_INPUTS)
-    return load_all_tables(warehouse or Database.scratch(spark), inputs)
+    return load_all_tables(warehouse or Database.scratch(spark), inputs, cut_off)
 
 
 def incremental_star_load(
-    spark: SparkSession, folder: str, warehouse: AppendOnlyDatabase | None = None
+    spark: SparkSession,
+    folder: str,
+    warehouse: AppendOnlyDatabase | None = None,
+    cut_off: date = CUT_OFF,
 ) -> DataFrame:
     """Backfill a growing warehouse year by year, and summarise it per fund and month."""
-    loader = IncrementalLoader(warehouse or AppendOnlyDatabase.scratch(spark))
+    loader = IncrementalLoader(warehouse or AppendOnlyDatabase.scratch(spark), cut_off)
     loader.load_by_year(read_table(spark, folder, "raw_transactions"))
     return loader.monthly_summary().withColumn("last_batch", F.col("last_batch").try_cast("int"))
 
 
-def top_funds_by_aum(spark: SparkSession, folder: str) -> DataFrame:
+def top_funds_by_aum(spark: SparkSession, folder: str, cut_off: date = CUT_OFF) -> DataFrame:
     """The five funds with the largest derived assets in the latest month."""
-    valid = valid_transactions(read_table(spark, folder, "investor_transactions"))
+    valid = valid_transactions(read_table(spark, folder, "investor_transactions"), cut_off)
     return fund_reports.top_funds_by_aum(latest_assets(valid))
 
 

@@ -4,8 +4,9 @@ from unittest.mock import Mock
 
 from fundloom import cli
 from fundloom.errors import ReconciliationError
+from fundloom.sources.csv_files import write_csv
 from fundloom.streaming.prices import FundDrawdown
-from tests.helpers import read_parts, rows_of, write_export
+from tests.helpers import history, read_parts, rows_of, table, write_export
 
 PRICES = "amfi_code,date,nav\n1,2024-01-01,3\n1,2024-01-02,2\n"
 
@@ -48,3 +49,30 @@ def test_every_plan_is_listed_with_its_purpose(capsys):
     lines = capsys.readouterr().out.splitlines()
     assert [line.split()[0] for line in lines] == list(cli.PLANS)
     assert all(line.endswith(".") for line in lines)
+
+
+def test_a_plan_takes_another_cut_off_and_other_indices(spark, tmp_path):
+    folder = str(tmp_path)
+    write_export(tmp_path / "raw_transactions.csv", {})
+    closes = "date,close_value,index_name\n2024-01-01,5,Own\n2024-01-01,7,Own\n2024-01-02,9,X\n"
+    (tmp_path / "benchmark_indices.csv").write_text(closes)
+    as_csv = [folder, "--output", folder, "--format", "csv"]
+    cli.main(["run", "cleaning_audit", *as_csv, "--cut-off", "2020-01-01"])
+    cli.main(["run", "index_panel", *as_csv, "--indices", "Own", "Absent"])
+    assert read_parts(tmp_path / "cleaning_audit.csv")[0]["future_dated"] == "1"
+    panel = read_parts(tmp_path / "index_panel.csv")
+    assert panel == [{"date": "2024-01-01", "own": "7.0", "absent": ""}]
+
+
+def test_a_repaired_scorecard_from_three_files(spark, tmp_path):
+    folder, output = str(tmp_path), tmp_path / "out"
+    write_csv(history(spark, {1: [100, 101, 102, 1030]}), folder, "nav_history")
+    write_csv(history(spark, {"M": [5, 6, 4, 7]}, "benchmark_indices"), folder, "benchmark_indices")
+    master = table(spark, "fund_master", [{"amfi_code": 1, "benchmark": "Market"}])
+    write_csv(master, folder, "fund_master")
+    cli.main(["scorecard", folder, str(output), "--benchmark", "Market", "M", "--repair"])
+    assert read_parts(output / "repairs.csv") == [
+        {"amfi_code": "1", "date": "2024-01-04", "old_nav": "1030.0", "new_nav": "103.0"}
+    ]
+    for report in ("alpha_beta", "cagr_table", "sharpe_sortino_ranking", "max_drawdown"):
+        assert len(read_parts(output / f"{report}.csv")) == 1

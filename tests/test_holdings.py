@@ -88,3 +88,18 @@ def test_groups_follow_chains_and_stay_inside_a_house(spark):
     linked = [(code, 2, 4) for code in (2, 3, 4, 5)]
     alone = [(code, code, 1) for code in (1, 6, 7, 8, 9)]
     assert_rows(rows_of(holdings.lookalike_groups(weights_of(spark, portfolios))), linked + alone)
+
+
+def test_funds_that_share_too_little_are_never_compared(spark, monkeypatch):
+    tiles, compared = holdings._tiles, []
+
+    def recording(weights, funds_per_block):
+        compared.extend(rows_of(weights.select("amfi_code").distinct()))
+        return tiles(weights, funds_per_block)
+
+    monkeypatch.setattr(holdings, "_tiles", recording)
+    portfolios = {("H", code): {"common": 20, f"own{code}": 80} for code in range(50)}
+    portfolios["H", 50] = {"common": 25, "own1": 20}
+    groups = holdings.lookalike_groups(weights_of(spark, portfolios))
+    assert rows_of(groups.where("group_size > 1")) == [(1, 1, 2), (50, 1, 2)]
+    assert compared == [(1,), (50,)]
