@@ -8,11 +8,13 @@ nodes of a bucket end up connected if they are linked, yet a bucket's pairs are
 2. In a large bucket that still spans several components, a member drops out if too few of its
    shingles occur outside its component for any link. That settles documents that merely share a
    passage, and copies that were edited too much.
-3. The rest is compared across components, by sketch, in tiles of bounded size.
+3. The rest is dealt into blocks of bounded size. Two blocks that share a bucket are compared in
+   one task, which hands back only the links that join components.
 
 Odd sketches screen every candidate, and each link is confirmed on the full shingle sets.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -20,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundloom.llm.arrays import combine, offsets_of, segment_sums
+from fundloom.llm.arrays import combine, offsets_of, ranges, segment_sums
 from fundloom.llm.batches import Columns, chunked_udf, map_chunks, map_rows
 from fundloom.llm.documents import (
     ROW_KEY,
@@ -36,8 +38,10 @@ from fundloom.llm.tally import stage_blocks, totals_for, with_totals
 from fundloom.operators.components import label_components
 from fundloom.operators.frames import lookup, skewed_lookup
 
-# The members on each side of a tile. A bucket with more members counts as large.
+# The places in a block, which is one side of a tile. A bucket with more members counts as large.
 TILE_SIDE = 256
+# A long text takes one place in its block for every so many shingles.
+_SHINGLES_PER_PLACE = 2_048
 
 
 def near_duplicate_groups(
@@ -139,8 +143,9 @@ class _LinkSearch:
         rest = self._unsettled(spokes.where("count > 2").join(labels, "node"))
         if not rest.where(F.col("size") > self._tile_side).isEmpty():
             rest = self._unsettled(self._able_to_link(rest))
-        links = self._confirmed(self._tile_candidates(rest)).select("label_a", "label_b")
-        return label_components(labels, "label", links)
+        if rest.isEmpty():
+            return labels
+        return label_components(labels, "label", self._tile_links(rest))
 
     def _screened(self, pairs: DataFrame) -> DataFrame:
         """The pairs of nodes ``a`` and ``b`` that their odd sketches do not rule out."""
@@ -153,12 +158,16 @@ class _LinkSearch:
 
     def _confirmed(self, pairs: DataFrame) -> DataFrame:
         """The pairs of nodes ``a`` and ``b`` whose full shingle sets reach the threshold."""
-        compared = pairs = self._work.stage(pairs)
+        compared = self._at_both_ends(pairs, self._nodes.select("node", "text"))
+        are_linked = chunked_udf(self._similarity.are_linked, "boolean")("of_a", "of_b")
+        return self._work.stage(compared.where(are_linked).select("a", "b"))
+
+    def _at_both_ends(self, pairs: DataFrame, values: DataFrame) -> DataFrame:
+        """Add ``of_a`` and ``of_b`` from a table of keys and values, however popular a key is."""
+        pairs = self._work.stage(pairs)
         for end, other in ("ba", "ab"):
-            texts = self._nodes.selectExpr(f"node AS {end}", f"text AS text_{end}")
-            compared = salted_lookup(compared, texts, end, other)
-        are_linked = chunked_udf(self._similarity.are_linked, "boolean")("text_a", "text_b")
-        return self._work.stage(compared.where(are_linked).select(*pairs.columns))
+            pairs = salted_lookup(pairs, values.toDF(end, f"of_{end}"), end, other)
+        return pairs
 
     def _unsettled(self, members: DataFrame) -> DataFrame:
         """The members of buckets with several labels, with the bucket's size and largest label."""
@@ -198,35 +207,38 @@ class _LinkSearch:
         tallied = with_totals(blocks, _shingle_keys, n_keys, self._work)
         return map_rows(tallied, _outside_counts, "node long, n_shingles long, n_outside long")
 
-    def _tile_candidates(self, members: DataFrame) -> DataFrame:
-        """Pairs with different labels that share a bucket and pass the sketches.
-
-        A tile's rows come from outside the bucket's largest component, its columns from anywhere.
-        """
-        n_rows = F.ceil((F.col("size") - F.col("largest.count")) / self._tile_side)
-        n_columns = F.ceil(F.col("size") / self._tile_side)
-        described = members.join(self._nodes.select("node", "n_shingles", "sketch"), "node")
-        rows = described.where("label <> largest.label").withColumns(
-            {
-                "row": F.pmod(F.xxhash64("node"), n_rows),
-                "column": F.explode(F.sequence(F.lit(0), n_columns - 1)),
-                "is_row": F.lit(True),
-            }
+    def _tile_links(self, members: DataFrame) -> DataFrame:
+        """Pairs of labels that connect all that is linked among ``members``."""
+        members = members.withColumn("is_outsider", F.col("label") != F.col("largest.label"))
+        placed = self._deal_into_blocks(members)
+        present = (
+            members.join(placed.select("node", "block"), "node")
+            .groupBy("bucket", "block")
+            .agg(F.bool_or("is_outsider").alias("has_outsider"))
         )
-        columns = described.withColumns(
-            {
-                "row": F.explode(F.sequence(F.lit(0), n_rows - 1)),
-                "column": F.pmod(F.xxhash64("node"), n_columns),
-                "is_row": F.lit(False),
-            }
+        # Two blocks need not meet if their bucket has only its largest component in both.
+        tiles = (
+            present.where("has_outsider")
+            .selectExpr("bucket", "block AS other")
+            .join(present, "bucket")
+            .selectExpr("least(block, other) AS a", "greatest(block, other) AS b")
         )
-        member = F.struct("is_row", "node", "label", "n_shingles", "sketch")
-        tiles = rows.union(columns).groupBy("bucket", "row", "column")
-        return map_chunks(
-            tiles.agg(F.collect_list(member).alias("members")).select("members"),
-            partial(_screen_tiles, self._similarity),
-            "a long, b long, label_a long, label_b long",
-        ).distinct()
+        content = F.collect_list(F.struct("label", "sketch", "text"))
+        blocks = placed.join(self._nodes, "node").groupBy("block").agg(content)
+        filled = self._at_both_ends(tiles.distinct(), blocks).select("of_a", "of_b")
+        compare = partial(_compare_tiles, self._similarity)
+        return self._work.stage(map_chunks(filled, compare, "a long, b long"))
+
+    def _deal_into_blocks(self, members: DataFrame) -> DataFrame:
+        """Give each node one ``block``, among the nodes that have the same largest bucket."""
+        home = F.xxhash64(F.max(F.struct("size", "bucket", "is_outsider"))).alias("home")
+        places = F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE).alias("places")
+        housed = members.groupBy("node", "label").agg(home)
+        housed = self._work.stage(housed.join(self._nodes.select("node", places), "node"))
+        homes = housed.groupBy("home").agg(F.sum("places").alias("total"))
+        block = F.pmod(F.xxhash64("node"), F.ceil(F.col("total") / self._tile_side))
+        dealt = skewed_lookup(housed, homes, ["home"], "total")
+        return self._work.stage(dealt.withColumn("block", F.xxhash64("home", block)))
 
 
 def _pack_shingles(similarity: Similarity, chunk: pa.RecordBatch) -> Columns:
@@ -253,18 +265,33 @@ def _outside_counts(block: dict) -> Columns:
     return {"node": block["nodes"], "n_shingles": block["sizes"], "n_outside": n_outside}
 
 
-def _screen_tiles(similarity: Similarity, chunk: pa.RecordBatch) -> Columns:
-    *fields, sketches = chunk["members"].flatten().flatten()
-    is_row, nodes, labels, sizes = (field.to_numpy(zero_copy_only=False) for field in fields)
-    sketches = sketches.flatten().to_numpy().view(np.uint64).reshape(len(nodes), -1)
-    offsets = offsets_of(chunk["members"].value_lengths().to_numpy())
-    limit, found = similarity.max_differing_bits, []
-    for tile in np.split(np.arange(len(nodes)), offsets[1:-1]):
-        rows, columns = tile[is_row[tile]], tile[~is_row[tile]]
-        differing = np.bitwise_count(sketches[rows, None] ^ sketches[columns]).sum(axis=2)
-        row, column = np.nonzero((differing <= limit) & (labels[rows, None] != labels[columns]))
-        found.append([rows[row], columns[column]])
-    pairs = np.concatenate(found, axis=1)
-    pairs = pairs[:, similarity.is_reached(sizes[pairs].min(axis=0), *sizes[pairs])]
-    a, b = np.where(nodes[pairs[0]] < nodes[pairs[1]], pairs, pairs[::-1])
-    return {"a": nodes[a], "b": nodes[b], "label_a": labels[a], "label_b": labels[b]}
+def _compare_tiles(similarity: Similarity, chunk: pa.RecordBatch) -> Columns:
+    tiles = zip(chunk["of_a"], chunk["of_b"])
+    links = [link for a, b in tiles for link in _joining_links(similarity, a.values, b.values)]
+    return {"a": [a for a, _ in links], "b": [b for _, b in links]}
+
+
+def _joining_links(
+    similarity: Similarity, rows: pa.Array, columns: pa.Array
+) -> Iterator[tuple[int, int]]:
+    """The pairs of labels that links between two blocks join, each join once."""
+    labels, sketches, texts = pa.concat_arrays([rows, columns]).flatten()
+    labels, n_rows = labels.to_numpy().copy(), len(rows)
+    sketches = sketches.flatten().to_numpy().view(np.uint64).reshape(len(labels), -1)
+    differing = np.bitwise_count(sketches[:n_rows, None] ^ sketches[n_rows:]).sum(axis=2)
+    passes = differing <= similarity.max_differing_bits
+    passes &= labels[:n_rows, None] != labels[n_rows:]
+    if not passes.any():
+        return
+    shingles, offsets = similarity.shingle_sets(texts)
+    distinct, ids = np.unique(shingles, return_inverse=True)
+    sizes, holder = np.diff(offsets), np.full(len(distinct), -1)
+    for row in np.flatnonzero(passes.any(axis=1)):
+        others = n_rows + np.flatnonzero(passes[row] & (labels[n_rows:] != labels[row]))
+        holder[ids[offsets[row] : offsets[row + 1]]] = row
+        is_common = holder[ids[ranges(offsets[others], sizes[others])]] == row
+        common = segment_sums(is_common, offsets_of(sizes[others]))
+        linked = others[similarity.is_reached(common, sizes[row], sizes[others])]
+        for label in set(labels[linked].tolist()):
+            yield int(labels[row]), label
+            labels[labels == label] = labels[row]

@@ -84,13 +84,13 @@ def test_chains_families_and_shared_passages_in_small_tiles(spark):
 
 
 def test_large_groups_need_only_a_few_comparisons_a_document(spark, monkeypatch):
-    confirm, n_compared = near_duplicates._LinkSearch._confirmed, []
+    fill, n_compared = near_duplicates._LinkSearch._at_both_ends, []
 
-    def counting(search, pairs):
+    def counting(search, pairs, values):
         n_compared.append(pairs.count())
-        return confirm(search, pairs)
+        return fill(search, pairs, values)
 
-    monkeypatch.setattr(near_duplicates._LinkSearch, "_confirmed", counting)
+    monkeypatch.setattr(near_duplicates._LinkSearch, "_at_both_ends", counting)
     family, passage = words("family", 150), words("passage", 100)
     texts = [edited(family, n, 3) for n in range(1500)] + [" ".join(family)]
     texts += [" ".join([*passage, f"own{n}", *words(n, 15)]) for n in range(1500)]
