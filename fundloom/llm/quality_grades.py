@@ -26,6 +26,7 @@ from fundloom.llm.arrays import (
 from fundloom.llm.batches import Columns, broadcast, chunked_udf
 from fundloom.llm.documents import rated_sample, text_of, with_fields
 from fundloom.llm.solvers import minimise
+from fundloom.llm.staging import Workspace
 from fundloom.llm.words import Words, in_repeated_window, split_words
 
 TOXIC, POOR, GOOD = range(3)
@@ -82,11 +83,17 @@ def fit_grade_model(docs: DataFrame, ratings: DataFrame, max_examples: int = 12_
     """
     featurise = chunked_udf(lambda texts: to_lists(*text_features(texts)), "array<int>")
     sample = rated_sample(docs, ratings, max_examples)
-    examples = sample.select("doc_id", "grade", featurise("text").alias("features")).toArrow()
+    with Workspace(docs.sparkSession) as work:
+        described = work.stage(sample.withColumn("features", featurise("text")).drop("text"))
+        uses = described.select("doc_id", "grade", F.explode("features").alias("feature"))
+        chosen = _associated_features(uses, dict(described.groupBy("grade").count().collect()))
+        kept = uses.join(F.broadcast(chosen), "feature").groupBy("doc_id")
+        features = kept.agg(F.sort_array(F.collect_list("feature")).alias("features"))
+        examples = work.stage(described.drop("features").join(features, "doc_id", "left")).toArrow()
     examples = examples.sort_by("doc_id")
     return fit_cumulative_link(
         pc.list_flatten(examples["features"]).to_numpy(),
-        offsets_of(pc.list_value_length(examples["features"]).to_numpy()),
+        offsets_of(pc.list_value_length(examples["features"]).fill_null(0).to_numpy()),
         examples["grade"].to_numpy(),
     )
 
@@ -157,10 +164,8 @@ def fit_cumulative_link(features: np.ndarray, offsets: np.ndarray, rated: np.nda
     n_cuts = len(grades) - 1
     if n_cuts < 1:
         return GradeModel(grades, np.zeros(0), all_weights)
-    chosen = _associated_features(features, offsets, rank)
-    is_chosen = np.isin(features, chosen, kind="table")
-    rows = owners_of(offsets_of(segment_sums(is_chosen, offsets)))
-    columns = np.searchsorted(chosen, features[is_chosen])
+    chosen, columns = np.unique(features, return_inverse=True)
+    rows = owners_of(offsets)
 
     def thresholds_of(point: np.ndarray) -> np.ndarray:
         # The first threshold and the logarithms of the gaps, which keeps them in order.
@@ -184,19 +189,18 @@ def fit_cumulative_link(features: np.ndarray, offsets: np.ndarray, rated: np.nda
     return GradeModel(grades, thresholds_of(best), all_weights)
 
 
-def _associated_features(features: np.ndarray, offsets: np.ndarray, rank: np.ndarray) -> np.ndarray:
+def _associated_features(uses: DataFrame, n_rated: dict[int, int]) -> DataFrame:
     """The features whose documents are spread over the grades unlike all documents.
 
     Without this step, the chance weights of a long text's many rare words would swamp the rest.
     """
-    distinct, totals = np.unique(features, return_counts=True)
-    statistic = np.zeros(len(distinct))
-    for grade, n_rated in enumerate(np.bincount(rank)):
-        of_grade = features[np.repeat(rank == grade, np.diff(offsets))]
-        present, seen = np.unique(of_grade, return_counts=True)
-        at = np.searchsorted(distinct, present)
-        statistic[at] += 2 * seen * np.log(seen * len(rank) / (totals[at] * n_rated))
-    return distinct[statistic >= np.maximum(MIN_ASSOCIATION, MIN_ASSOCIATION_PER_USE * totals)]
+    total, statistic = F.count("*"), F.lit(0.0)
+    for grade, n in n_rated.items():
+        seen, expected = F.count_if(F.col("grade") == grade), total * (n / sum(n_rated.values()))
+        statistic += F.zeroifnull(2 * seen * F.log(seen / expected))
+    needed = F.greatest(F.lit(MIN_ASSOCIATION), MIN_ASSOCIATION_PER_USE * total)
+    judged = uses.groupBy("feature").agg((statistic >= needed).alias("is_associated"))
+    return judged.where("is_associated").select("feature")
 
 
 def _with_ends(thresholds: np.ndarray) -> np.ndarray:
