@@ -32,5 +32,5 @@ def write_nav_by_scheme(rows: DataFrame, folder: str) -> None:
 
 def read_nav_by_scheme(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of all schemes' files."""
-    reader = spark.read.options(**DIALECT, header=True, multiLine=True).schema(ddl(SCHEME_FILE_COLUMNS))
-    return reader.csv(f"{folder}/{SCHEME_FILES}").drop("scheme")
+    reader = spark.read.options(**DIALECT, header=True, multiLine=True)
+    return reader.csv(f"{folder}/{SCHEME_FILES}", ddl(SCHEME_FILE_COLUMNS)).drop("scheme")

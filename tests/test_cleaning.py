@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pytest
 
+from fundloom.errors import MalformedFileError
 from fundloom.jobs.clean_export import clean_export
 from fundloom.jobs.flat_load import MISFITS, load_flat_table
 from fundloom.operators import cleaning
@@ -113,11 +114,14 @@ def test_awkward_texts_survive_the_way_through_both_csv_files(spark, tmp_path):
     assert_rows(rows_of(clean, "investor_id", "city", "kyc_status"), expected)
 
 
-def test_an_export_with_other_columns_is_refused(spark, tmp_path):
+def test_an_export_may_reorder_its_columns_but_not_lack_one(spark, tmp_path):
     export = tmp_path / "export.csv"
     write_export(export, {})
     export.write_text(export.read_text().replace("state,city,", "city,state,"))
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+    clean = clean_export(spark, str(export), str(tmp_path))
+    assert rows_of(clean, "city", "state") == [("North", "Northtown")]
+    export.write_text(export.read_text().replace("city,state,", "town,state,"))
+    with pytest.raises(MalformedFileError, match="no column city"):
         clean_export(spark, str(export), str(tmp_path))
 
 
