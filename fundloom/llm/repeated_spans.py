@@ -28,7 +28,7 @@ from xxhash import xxh3_64_intdigest
 from fundloom.llm.anchors import MAX_WINDOW, cut_excerpts
 from fundloom.llm.arrays import flat_bytes, ranges
 from fundloom.llm.batches import Columns, chunked_udf, map_chunks, map_shards
-from fundloom.llm.documents import ROW_KEY, keyed_rows, row_key, text_of, with_fields
+from fundloom.llm.documents import ROW_KEY, beside_texts, keyed_rows, row_key, text_of, with_fields
 from fundloom.llm.staging import Workspace, stage
 from fundloom.llm.suffix_array import permuted_common_prefixes, suffix_array
 from fundloom.operators.frames import skewed_lookup, union_all
@@ -71,13 +71,13 @@ def find_repeated_spans(
             is_crowded = F.isnull("home")
             sizes = dict(stretches.groupBy(is_crowded).agg(F.sum("size")).collect())
             in_shards = _search_shards(stretches.where(~is_crowded), sizes.get(False, 0), window)
-            found += [further_copies, in_shards]
+            found += [further_copies, work.stage(in_shards)]
             if True not in sizes:
                 break
             sources = stretches.where(is_crowded).select(*_SOURCE, "data")
         spans = stage(_merge_per_row(union_all(found)))
     empty = F.array().cast(spans.schema["spans"].dataType)
-    joined = keyed_rows(docs.drop("spans")).join(spans, ROW_KEY, "left")
+    joined = keyed_rows(docs.drop("spans")).join(beside_texts(spans), ROW_KEY, "left")
     return joined.select("row.*", F.coalesce("spans", empty).alias("spans"))
 
 
@@ -194,7 +194,8 @@ def _cut_out(sources: DataFrame, routes: DataFrame, window: int) -> DataFrame:
         return dict(zip(names, map(list, zip(*rows))))
 
     places = F.sort_array(F.collect_list(F.struct("start", "stop", "home"))).alias("places")
-    wanted = sources.join(routes.groupBy(*_SOURCE).agg(places), _SOURCE).dropDuplicates(_SOURCE)
+    routed = beside_texts(routes.groupBy(*_SOURCE).agg(places))
+    wanted = sources.join(routed, _SOURCE).dropDuplicates(_SOURCE)
     schema = "id long, tag long, origin long, home long, size long, data binary"
     return map_chunks(wanted, cut, schema)
 
