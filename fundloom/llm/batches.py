@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
+from fundloom.llm.worker_memory import release_freed_memory
+
 CHUNK_BYTES = 1 << 20
 ARROW_BATCH_BYTES = 8 << 20
 _ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -62,6 +64,7 @@ def chunked_udf(
     def evaluate(*columns: pa.Array) -> pa.Array:
         batch = pa.record_batch(list(columns), [str(number) for number in range(len(columns))])
         parts = [_array(compute(*part.columns), arrow_type) for part in chunks(batch, chunk_bytes)]
+        release_freed_memory()
         return pa.chunked_array(parts, arrow_type).combine_chunks()
 
     # Marked so that the optimizer does not copy the call into each later filter on its result.
@@ -80,7 +83,8 @@ def map_partitions(
 
     def evaluate(batches):
         parts = (part for batch in batches for part in chunks(batch, chunk_bytes))
-        return (_batch(columns, arrow_schema) for columns in compute(parts))
+        yield from (_batch(columns, arrow_schema) for columns in compute(parts))
+        release_freed_memory()
 
     return rows.mapInArrow(evaluate, schema)
 
@@ -109,7 +113,9 @@ def map_shards(rows: DataFrame, compute: Callable[[pa.Table], Columns], schema:
     arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
 
     def evaluate(shard):
-        return pa.table(_batch(compute(shard), arrow_schema))
+        result = pa.table(_batch(compute(shard), arrow_schema))
+        release_freed_memory()
+        return result
 
     return rows.groupBy("shard").applyInArrow(evaluate, schema)
 

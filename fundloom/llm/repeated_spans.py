@@ -33,7 +33,8 @@ from fundloom.llm.staging import Workspace, stage
 from fundloom.llm.suffix_array import permuted_common_prefixes, suffix_array
 from fundloom.operators.frames import skewed_lookup, union_all
 
-SHARD_BYTES = 2_000_000
+# Sorting a shard takes about 60 times its size in memory. The size changes no result.
+SHARD_BYTES = 1_000_000
 # An anchor with more different excerpts than this is split up.
 CROWDED_ANCHOR = 2_000
 # An anchor with at most this many follows the stretch of text in which it first occurs.
