@@ -5,7 +5,7 @@ single task. The operators here cut the order into ranges, work inside each rang
 and add the totals of the earlier ranges.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,15 +25,20 @@ def sum_before(weight: str, order: Column | str, within: Sequence[str] = ()) ->
 
 
 def with_weight_before(
-    steps: DataFrame, key: str, weight: str, within: Sequence[str] = ()
+    steps: DataFrame,
+    key: str,
+    weight: str,
+    within: Sequence[str] = (),
+    band_of: Callable[[Column], Column] = magnitude_band,
 ) -> DataFrame:
     """Add ``weight_before``, the weight of all lower keys, and the group's ``weight_total``.
 
     ``steps`` holds each value of the numeric ``key`` once per ``within`` group; null comes last.
-    One task sees either the keys of one magnitude band or one total for each band.
+    One task sees either the keys of one band or one total for each band. ``band_of`` gives a
+    key's band, which must not fall as the key rises.
     """
     band = [*within, "_band"]
-    banded = steps.withColumn("_band", magnitude_band(F.col(key)))
+    banded = steps.withColumn("_band", band_of(F.col(key)))
     band_offsets = (
         banded.groupBy(*band)
         .agg(F.sum(weight).alias("_weight"))

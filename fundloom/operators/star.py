@@ -98,6 +98,11 @@ def as_transactions(fact_transactions: DataFrame) -> DataFrame:
     return fact_transactions.withColumnRenamed("date_key", "transaction_date")
 
 
+def _code_band(amfi_code: Column) -> Column:
+    """Runs of 256 codes. Codes are issued in sequence, so they all have about one magnitude."""
+    return F.shiftright(amfi_code, 8)
+
+
 def build_fact_nav(nav_history: DataFrame) -> DataFrame:
     """A price for every fund and calendar day of its life, numbered by fund, then date.
 
@@ -112,7 +117,7 @@ def build_fact_nav(nav_history: DataFrame) -> DataFrame:
             (F.datediff(F.max("date"), F.min("date")) + 1).alias("n_days"),
         )
     )
-    offsets = with_weight_before(lives, "amfi_code", "n_days")
+    offsets = with_weight_before(lives, "amfi_code", "n_days", band_of=_code_band)
     nav_id = F.col("weight_before") + F.datediff("date_key", "first_date") + 1
     filled = forward_fill(daily_prices(nav_history).join(offsets, "amfi_code"))
     return filled.withColumn("nav_id", nav_id).select(*FACTS["fact_nav"].columns)

@@ -68,6 +68,13 @@ def test_prices_are_carried_only_inside_a_funds_life(spark):
     ]
 
 
+def test_price_ids_run_on_across_bands_of_fund_codes(spark):
+    codes = [-257, -256, -1, 0, 255, 256, *range(7_000_000, 7_001_000, 100)]
+    facts = star.build_fact_nav(history(spark, {code: [1, 2] for code in codes}))
+    expected = enumerate((code for code in codes for _ in range(2)), start=1)
+    assert rows_of(facts, "nav_id", "amfi_code") == list(expected)
+
+
 def test_performance_keeps_the_highest_plausible_figure_and_flags_the_rest(spark):
     sheets = [
         {"amfi_code": 1, "return_1yr_pct": "\t5e1 ", "expense_ratio_pct": "2.5"},
