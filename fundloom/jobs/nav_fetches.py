@@ -1,6 +1,8 @@
 """Store what the price service answered: as files per scheme, or merged into the price history."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +11,7 @@ from fundloom.functions.dates import on_days
 from fundloom.operators import payloads
 from fundloom.operators.prices import daily_prices
 from fundloom.schemas import Columns
-from fundloom.session import materialize, run_together
+from fundloom.session import materialize, run_together, working_table
 from fundloom.sources.csv_files import write_csv
 from fundloom.sources.keyed_table import KeyedTable
 from fundloom.sources.scheme_files import read_nav_by_scheme, write_nav_by_scheme
@@ -61,12 +63,16 @@ def skipped_answers(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, f"{folder}/skipped_answers", _SKIPPED_COLUMNS, ["fetch_id"])
 
 
-def extract_quotes(answers: DataFrame, skipped: KeyedTable) -> DataFrame:
-    """The quotes in ``answers``. Whatever else they hold is recorded in ``skipped``."""
-    elements = materialize(payloads.typed_elements(payloads.parse_fetches(answers)))
-    skipped.upsert(payloads.skipped_content(elements))
-    log.info("Skipped answers and elements are recorded in %s", skipped.path)
-    return payloads.quotes(elements)
+@contextmanager
+def extracted_quotes(answers: DataFrame, skipped: KeyedTable) -> Iterator[DataFrame]:
+    """The quotes in ``answers``, parsed once and readable until the ``with`` block ends.
+
+    Whatever else the answers hold is recorded in ``skipped``.
+    """
+    with working_table(payloads.typed_elements(payloads.parse_fetches(answers))) as elements:
+        skipped.upsert(payloads.skipped_content(elements))
+        log.info("Skipped answers and elements are recorded in %s", skipped.path)
+        yield payloads.quotes(elements)
 
 
 class PriceHistory:
@@ -93,14 +99,17 @@ class PriceHistory:
 
     def merge(self, answers: DataFrame) -> None:
         """Insert the new days of ``answers`` and apply their corrections, writing only those."""
-        quotes = extract_quotes(answers, self.skipped)
+        with extracted_quotes(answers, self.skipped) as quotes:
+            self.table.upsert(self._changes(quotes))
+
+    def _changes(self, quotes: DataFrame) -> DataFrame:
         # Only the stored prices of the quoted days and funds are shuffled, however old those are.
         days = quotes.agg(F.collect_set("date")).first()[0]
         funds = quotes.selectExpr("scheme_code AS amfi_code").distinct()
         touched = self.table.read().where(on_days("date", days)).join(funds, "amfi_code", "semi")
         precedence = F.struct(*payloads.PRECEDENCE)
         stored = touched.select("amfi_code", "date", "start_nav", precedence.alias("held"))
-        self.table.upsert(
+        return (
             payloads.winning_quotes(quotes)
             .withColumnRenamed("scheme_code", "amfi_code")
             .join(stored, ["amfi_code", "date"], "left")

@@ -19,6 +19,8 @@ _HTTP_OK = 200
 _SEAL = f"seal_{uuid.uuid4().hex}"
 _ELEMENT = "struct<date: string, nav: string>"
 _QUOTED_PRICE = r"[0-9]+(\.[0-9]+)?"
+_JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+_UNQUOTED_FIELD = rf'("(?:date|nav)"\s*:\s*)({_JSON_NUMBER})(?=\s*[,}}])'
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -31,9 +33,11 @@ def _read_body(element_type: str) -> Column:
 
     ``from_json`` stops reading at the end of the first value. So the body is put in a list with a
     last element that no body can imitate, and must end up as the only element before it.
+    It also respells numbers, ``12.50`` as ``12.5``, so a bare date or price is quoted first.
     """
+    body = F.regexp_replace("body", _UNQUOTED_FIELD, '$1"$2"')
     envelope = F.from_json(
-        F.concat(F.lit(f'{{"{_SEAL}":['), "body", F.lit(f',{{"{_SEAL}":true}}]}}')),
+        F.concat(F.lit(f'{{"{_SEAL}":['), body, F.lit(f',{{"{_SEAL}":true}}]}}')),
         f"{_SEAL} array<struct<data: array<{element_type}>, {_SEAL}: boolean>>, corrupt string",
         _STRICT_JSON,
     )

@@ -3,8 +3,9 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -62,8 +63,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave it unset, and then gets a temporary folder. On a cluster such
-    a folder would be a different one on every machine and would be lost with its executor.
+    Only a local session may leave it unset, and then gets a temporary folder until it exits. On a
+    cluster that would be a different folder on every machine and would be lost with its executor.
     """
     context = spark.sparkContext
     with _folder_lock:
@@ -72,6 +73,7 @@ def shared_folder(spark: SparkSession) -> str:
             if not _is_local(spark):
                 raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
             folder = tempfile.mkdtemp(prefix="fundloom-")
+            files.discard_at_exit(spark, folder)
         if context.getCheckpointDir() is None:
             context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -97,6 +99,18 @@ def materialize_columns(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def working_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize_columns``, for one ``with`` block: a stream's batches must not pile up."""
+    spark = rows.sparkSession
+    path = scratch_folder(spark, "batch")
+    try:
+        rows.write.parquet(path)
+        yield spark.read.schema(rows.schema).parquet(files.literal(path))
+    finally:
+        files.discard(spark, path)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side and return their results in order.
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from fundloom.jobs.nav_fetches import extract_quotes, skipped_answers
+from fundloom.jobs.nav_fetches import extracted_quotes, skipped_answers
 from fundloom.operators.payloads import latest_nav
 from fundloom.operators.prices import usable_rows
 from fundloom.operators.risk import current_drawdown
@@ -56,7 +56,8 @@ class LatestNav(UpsertJob):
         return arrivals.writeStream.foreachBatch(lambda answers, _batch_id: self._merge(answers))
 
     def _merge(self, answers: DataFrame) -> None:
-        offered = extract_quotes(answers, skipped_answers(self.spark, self.output))
-        affected = self.table.read().join(offered.select("scheme_code").distinct(), "scheme_code")
-        on_record = affected.select("scheme_code", F.inline("last_quotes"))
-        self.table.upsert(latest_nav(on_record.unionByName(offered)))
+        with extracted_quotes(answers, skipped_answers(self.spark, self.output)) as offered:
+            schemes = offered.select("scheme_code").distinct()
+            affected = self.table.read().join(schemes, "scheme_code")
+            on_record = affected.select("scheme_code", F.inline("last_quotes"))
+            self.table.upsert(latest_nav(on_record.unionByName(offered)))

@@ -1,9 +1,13 @@
 """Price-service answers. The bodies, also the corrupted ones, are made up for these tests."""
 
+from pathlib import Path
+
 import pytest
 
 from fundloom.jobs.nav_fetches import PriceHistory, land_payloads
 from fundloom.operators import payloads
+from fundloom.session import shared_folder, working_table
+from fundloom.sources import files
 from tests.helpers import day, fetch, history, read_parts, rows_of, table
 
 GOOD = '{"date": "01-01-2024", "nav": "10.5"}'
@@ -27,6 +31,8 @@ BODIES = {
         '{"data": "none"}',
         '{"data": [1]}',
         '{"data": [{}, null]}',
+        '{"data": [{"nav": 012}]}',
+        '{"data": [{"nav": 1.}]}',
     ],
 }
 
@@ -102,3 +108,37 @@ def test_merging_gives_the_same_history_in_any_order(spark, tmp_path, order):
         (7, day(4), 40.0, "inserted", 9),
     ]
     assert rows_of(stored.skipped.read(), "fetch_id", "outcome") == [(8, "malformed")]
+
+
+def test_bare_numbers_land_as_they_were_written(spark, tmp_path):
+    elements = r'{"nav": 12.50}, {"nav" : 1e2 , "date": 1.10}, {"nav": "\"nav\": 1.0,"}'
+    landed = land_payloads(answers(spark, fetch(1, f'{{"data": [{elements}]}}')), str(tmp_path))
+    assert rows_of(landed, "nav", "date") == [
+        ('"nav": 1.0,', None),
+        ("12.50", None),
+        ("1e2", "1.10"),
+    ]
+
+
+def test_a_bare_price_counts_like_a_quoted_one_at_any_magnitude(spark):
+    body = '{"data": [{"date": "01-01-2024", "nav": %s}]}'
+    prices = ["0.0005", "12345678.5", "1e2", '"1e2"']
+    given = answers(spark, *[fetch(number, body % price) for number, price in enumerate(prices)])
+    quotes = payloads.quotes(payloads.typed_elements(payloads.parse_fetches(given)))
+    assert rows_of(quotes, "nav") == [(0.0005,), (12345678.5,)]
+
+
+def test_a_merge_leaves_no_working_files(spark, tmp_path):
+    prices = PriceHistory(spark, str(tmp_path))
+    before = set(Path(shared_folder(spark)).rglob("*"))
+    prices.merge(answers(spark, fetch(1, {"01-01-2024": "5"})))
+    assert set(Path(shared_folder(spark)).rglob("*")) <= before
+    assert rows_of(prices.read(), "date", "nav") == [(day(1), 5.0)]
+
+
+def test_a_failed_batch_leaves_no_working_files(spark):
+    before = files.list_names(spark, shared_folder(spark))
+    with pytest.raises(InterruptedError), working_table(spark.range(3)) as rows:
+        assert rows.count() == 3
+        raise InterruptedError
+    assert files.list_names(spark, shared_folder(spark)) == before
