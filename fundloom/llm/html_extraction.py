@@ -47,7 +47,8 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     that the template fixes, slots of links or stock phrases, and anything that is marked up as a
     menu, advert, comment or the like is left out. ``templates`` are deduced from ``pages`` unless
     given. ``by_template`` is false for a page that had to be judged by its own structure: its
-    ``url`` is null, its host has too few pages, or it does not fit.
+    ``url`` is null, its host has too few pages, or it does not fit, as when the template would
+    keep little of its article. An article that many pages share is kept on each of them.
 
     Null html, or a page without prose, gives an empty text. Every row stays, repeated or not;
     columns with the two names are replaced, and an empty table stays empty.
@@ -175,7 +176,7 @@ def _place_classes(chunk: pa.RecordBatch) -> Columns:
 
 
 def _build_templates(per_host: pa.Array, n_chars: pa.Array) -> list[list[int]]:
-    """Each host's template as triples: a step, its slot, and 1 if that holds content."""
+    """Each host's template as triples: a step, its slot, and its ``content`` value or else -1."""
     templates = []
     for rows, n in zip(per_host.to_pylist(), n_chars.to_pylist()):
         placements = {
@@ -183,7 +184,7 @@ def _build_templates(per_host: pa.Array, n_chars: pa.Array) -> list[list[int]]:
             for class_id, parent, keys, marks, sums in map(dict.values, rows)
         }
         steps, content = build_template(placements, n)
-        triples = ((step, slot, int(slot in content)) for step, slot in steps.items())
+        triples = ((step, slot, int(content.get(slot, -1))) for step, slot in steps.items())
         templates.append([value for triple in triples for value in triple])
     return templates
 
@@ -193,5 +194,6 @@ def _load_classes(entries: list[int]) -> dict[int, int]:
 
 
 def _load_template(entries: list[int]) -> Template:
-    steps, slots, is_content = entries[::3], entries[1::3], entries[2::3]
-    return Template(dict(zip(steps, slots)), {slot for slot, yes in zip(slots, is_content) if yes})
+    steps, slots, values = entries[::3], entries[1::3], entries[2::3]
+    content = {slot: bool(value) for slot, value in zip(slots, values) if value >= 0}
+    return Template(dict(zip(steps, slots)), content)

@@ -6,7 +6,7 @@ are its slots, which hold other classes and the page's own text. A slot is named
 template tokens that lead to it, so the same class in two places has two sets of slots.
 """
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
@@ -17,6 +17,10 @@ WHOLE_PAGE = 0
 MAIN_SHARE = 0.85
 # A slot is no content if links or stock texts make up this share of what it holds.
 NON_CONTENT_SHARE = 0.9
+# A template does not fit a page if it keeps less than this share of the page's evident article.
+MIN_KEPT_SHARE = 0.25
+_N_SUMS = 4
+_PROSE, _LINKS, _STOCK, _COPIED = range(_N_SUMS)
 
 
 class Placement(NamedTuple):
@@ -29,10 +33,13 @@ class Placement(NamedTuple):
 
 
 class Template(NamedTuple):
-    """The slot to which each step leads, and the slots that hold the main text."""
+    """The slot to which each step leads, and the slots that hold the main text.
+
+    A content slot maps to true if the text that leads to it is part of a copied article.
+    """
 
     steps: dict[int, int]
-    content: set[int]
+    content: dict[int, bool]
 
 
 def step(slot: int, key: int) -> int:
@@ -41,9 +48,10 @@ def step(slot: int, key: int) -> int:
 
 
 def place_classes(tokens: list[Token], class_of: Mapping[int, int]) -> dict[Placement, list[int]]:
-    """The classes that are valid on one page, with three sums for the slot after each token.
+    """The classes that are valid on one page, with four sums for the slot after each token.
 
-    The sums are the characters of prose, of links, and of stock texts, fixed ones included.
+    The sums are the characters of prose, of links, of stock texts, fixed ones included, and of
+    texts that may recur only because the page's article does.
     """
     members = defaultdict(list)
     for token in tokens:
@@ -56,20 +64,47 @@ def place_classes(tokens: list[Token], class_of: Mapping[int, int]) -> dict[Plac
         marks = {token.key: token.mark for token in sequence}
         if [token.key for token in sequence] == list(marks) * (len(sequence) // len(marks)):
             orders[class_id] = tuple(marks), tuple(marks.values())
+    copied = _copied_texts(tokens, class_of)
     while True:
-        placements, crossing = _nest(tokens, orders, class_of)
+        placements, crossing = _nest(tokens, orders, class_of, copied)
         if not crossing:
             return placements
         del orders[min(crossing, key=lambda class_id: (len(orders[class_id][0]), class_id))]
 
 
-def _nest(tokens: list[Token], orders: dict, class_of: Mapping[int, int]) -> tuple[dict, tuple]:
+def _copied_texts(tokens: list[Token], class_of: Mapping[int, int]) -> set[int]:
+    """The keys of the recurring texts of a page that shares its article, but not its layout's.
+
+    A recurring text is loose if every element around it also comes without it. A page shares its
+    article if its loose texts outweigh its own prose.
+    """
+    recurring = [token for token in tokens if token.prose and token.key in class_of]
+    n_recurring = sum(token.prose for token in recurring)
+    n_own = sum(token.prose for token in tokens) - n_recurring
+    if n_recurring <= n_own:
+        return set()
+    around, layout, n_loose, longest = Counter(), set(), 0, 0
+    for key, mark, element, _, prose, _ in tokens:
+        if mark != TEXT:
+            around[class_of.get(element)] += -1 if mark == CLOSING else 1
+        elif key in class_of and not around[class_of[key]]:
+            n_loose += prose
+            if prose > longest:
+                longest, layout = prose, set(+around)
+    if n_loose <= n_own:
+        return set()
+    return {token.key for token in recurring if class_of[token.key] not in layout}
+
+
+def _nest(
+    tokens: list[Token], orders: dict, class_of: Mapping[int, int], copied: set[int]
+) -> tuple[dict, tuple]:
     """The placements of ordered classes, or else the first two classes that cross."""
     roles = {
         key: (class_id, at) for class_id, (keys, _) in orders.items() for at, key in enumerate(keys)
     }
     placements, enclosing = {}, []
-    current, slot, sums, column = None, WHOLE_PAGE, [0, 0, 0], 0
+    current, slot, sums, column = None, WHOLE_PAGE, [0] * _N_SUMS, 0
     for key, _, _, text, prose, links in tokens:
         if key in roles:
             class_id, at = roles[key]
@@ -77,15 +112,16 @@ def _nest(tokens: list[Token], orders: dict, class_of: Mapping[int, int]) -> tup
                 enclosing.append((current, slot, sums, column))
                 placement = Placement(class_id, slot, *orders[class_id])
                 current = class_id
-                sums = placements.setdefault(placement, [0, 0, 0] * (len(placement.keys) - 1))
+                sums = placements.setdefault(placement, [0] * _N_SUMS * (len(placement.keys) - 1))
             elif class_id != current:
                 return {}, (class_id, current)
-            slot, column = step(slot, key), 3 * at
+            slot, column = step(slot, key), _N_SUMS * at
             if column == len(sums):
                 current, slot, sums, column = enclosing.pop()
         if text:
-            sums[column + (2 if key in class_of else 0)] += prose
-            sums[column + 1] += links
+            kind = _COPIED if key in copied else _STOCK if key in class_of else _PROSE
+            sums[column + kind] += prose
+            sums[column + _LINKS] += links
     return placements, ()
 
 
@@ -93,7 +129,8 @@ def build_template(placements: Mapping[Placement, list[int]], n_chars: int) -> T
     """Nest a host's usual placements, and find the slots of its main text.
 
     A class with more than one order is left out. If the remaining slots miss much of the host's
-    ``n_chars`` characters, the template has no content.
+    ``n_chars`` characters, the template has no content. Copies of an article have no say in what
+    is stock: their texts count as stock in the same share as the other texts of their slot.
     """
     orders, children = defaultdict(set), defaultdict(list)
     for placement in placements:
@@ -102,7 +139,7 @@ def build_template(placements: Mapping[Placement, list[int]], n_chars: int) -> T
         if len(orders[placement.class_id]) == 1:
             children[placement.parent].append(placement)
 
-    steps, skeleton, n_covered = {}, [], 0
+    steps, skeleton, after_copied, n_covered = {}, [], set(), 0
     # The skeleton reads like a page, with one block for each slot that holds mostly own prose.
     pending: list[Placement | Token] = children[WHOLE_PAGE][::-1]
     while pending:
@@ -115,7 +152,11 @@ def build_template(placements: Mapping[Placement, list[int]], n_chars: int) -> T
         for at, (key, mark) in enumerate(zip(item.keys[:-1], item.marks)):
             slot = step(slot, key)
             steps[slot] = slot
-            prose, links, stock = placements[item][3 * at : 3 * at + 3]
+            prose, links, stock, copied = placements[item][_N_SUMS * at : _N_SUMS * (at + 1)]
+            if mark == TEXT and copied and not stock:
+                after_copied.add(slot)
+            copied_stock = copied * stock // max(1, prose + stock)
+            prose, stock = prose + copied - copied_stock, stock + copied_stock
             parts.append(Token(key, mark))
             if mark == "h1" or links + stock <= NON_CONTENT_SHARE * (prose + links + stock):
                 parts.append(Token(slot, TEXT, prose=prose))
@@ -123,22 +164,42 @@ def build_template(placements: Mapping[Placement, list[int]], n_chars: int) -> T
         steps[step(slot, item.keys[-1])] = item.parent
         pending += [Token(item.keys[-1], item.marks[-1]), *reversed(parts)]
     if n_covered < MAIN_SHARE * n_chars:
-        return Template({}, set())
-    return Template(steps, {token.key for token in main_element(skeleton) if token.key in steps})
+        return Template({}, {})
+    content = [token.key for token in main_element(skeleton) if token.key in steps]
+    return Template(steps, {slot: slot in after_copied for slot in content})
 
 
 def read_slots(tokens: list[Token], template: Template) -> list[str] | None:
     """The blocks in the template's content slots; None if the page does not fit the template."""
     steps, content = template
-    slot, blocks, has_content = WHOLE_PAGE, [], False
+    slot, kept, fixed, has_content = WHOLE_PAGE, [], [], False
     for token in tokens:
         following = steps.get(step(slot, token.key))
         if following is not None:
             slot = following
             has_content |= slot in content
+            if token.text:
+                (kept if content.get(slot) else fixed).append(token)
         elif token.text and slot in content:
-            blocks.append(token.text)
-    return blocks if has_content and slot == WHOLE_PAGE else None
+            kept.append(token)
+    if not has_content or slot != WHOLE_PAGE or _misses_article(tokens, set(kept), set(fixed)):
+        return None
+    return [token.text for token in kept]
+
+
+def _misses_article(tokens: list[Token], kept: set[Token], fixed: set[Token]) -> bool:
+    """Whether little is kept of a main element that is an ``article`` or has a headline.
+
+    Outside an ``article``, fixed texts do not count: long terms may stand beside a short story.
+    """
+    main = main_element(tokens)
+    if not main or main[0].mark != "article":
+        if not any(token.mark == "h1" for token in main):
+            return False
+        main = [token for token in main if token not in fixed]
+    blocks = [token for token in main if token.prose]
+    n_kept = sum(token.prose for token in blocks if token in kept)
+    return n_kept < MIN_KEPT_SHARE * sum(token.prose for token in blocks)
 
 
 def read_lone_page(tokens: list[Token]) -> list[str]:

@@ -91,6 +91,46 @@ def test_templates_remove_what_no_single_page_gives_away(spark, monkeypatch, bro
     assert " ".join(read_lone_page(tokenise(made[0][1]))) != made[0][2]
 
 
+def story_page(n: int, story: object, n_blocks: int, edited: bool = False) -> tuple[str, str]:
+    """A page with a headline of its own, and its article. Only long stories have a subheading."""
+    blocks = [prose((story, at), 50) for at in range(n_blocks)]
+    if edited:
+        blocks[n % n_blocks] += f" Edit {n}."
+    ending = ["In short", "All is well."] * (n_blocks > 10)
+    html = (
+        f"<div>Day {n}</div><article><h1>Title {n}</h1><div>Please subscribe today.</div>"
+        f"<p>{'<p>'.join(blocks)}{'<h2>{}</h2><p>{}'.format(*ending) if ending else ''}</article>"
+        f"<div><p>{prose('terms', 200)}<p>{prose('privacy', 200)}</div>"
+    )
+    return html, " ".join([f"Title {n}", *blocks, *ending])
+
+
+def test_copies_of_an_article_cost_no_page_its_text(spark):
+    own = [story_page(n, n, 6) for n in range(100, 115)]
+    sites = {
+        "mostly": [story_page(n, "wire", 12) for n in range(57)] + own[:3],
+        "long": [story_page(n, "wire", 400) for n in range(5)] + own,
+        "edited": [story_page(n, "wire", 30, edited=True) for n in range(37)] + own[:3],
+        "groups": [story_page(n, n % 3, 6) for n in range(18)],
+        "only": [story_page(n, "wire", 12) for n in range(12)],
+    }
+    made = [(f"http://{site}.example/", *page) for site in sites for page in sites[site]]
+    pages = frame(spark, SCHEMA, [(n, url, html) for n, (url, html, _) in enumerate(made)])
+    found = sorted(extract_main_text(pages.repartition(3)).collect())
+    # Where a host has one story only, nothing tells the plea from the story.
+    texts = [row.text for row in found[:-12]]
+    texts += [row.text.replace(" Please subscribe today.", "") for row in found[-12:]]
+    assert sum(text == article for text, (*_, article) in zip(texts, made)) == 150
+    assert [row.by_template for row in found] == [True] * 138 + [False] * 12
+
+
+def test_copies_let_no_stock_text_in(spark):
+    made = [unnamed_page(n) for n in range(30)] + [unnamed_page(0)] * 150
+    pages = frame(spark, SCHEMA, [(n, "http://a.example", page[0]) for n, page in enumerate(made)])
+    found = sorted(extract_main_text(pages).collect())
+    assert [row.text for row in found] == [text for _, text in made]
+
+
 def test_odd_rows(spark):
     long_text = prose("long", 100_000)
     copy = (5, "http://copies.example/", "<article><h1>Same</h1><p>story</p></article>")
