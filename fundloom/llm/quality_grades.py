@@ -18,7 +18,6 @@ from fundloom.llm.arrays import (
     flat_bytes,
     hash_strings,
     offsets_of,
-    owners_of,
     segment_sums,
     sorted_sets,
     to_lists,
@@ -35,11 +34,14 @@ FEATURE_BITS = 22
 STEM_CHARACTERS = 4
 # A word shape is a feature once for each of these shares of a text's words that it exceeds.
 SHAPE_SHARES = (0.1, 0.2, 0.4)
-# A feature gets a weight if the likelihood-ratio statistic of its link to the grades reaches the
-# first figure in all, and the second for each document that has it.
-MIN_ASSOCIATION = 20.0
-MIN_ASSOCIATION_PER_USE = 0.4
+# Penalties on the size and on the square of a weight. The first leaves most weights at zero, lest
+# the chance weights of a long text's many rare words swamp the rest.
+LASSO = 0.3
 RIDGE = 0.1
+# So many features join the fit at a time, until a pass no longer improves it.
+_FEATURES_PER_PASS = 150
+_STEPS_PER_PASS = 60
+_NEGLIGIBLE = 1e-4
 
 # Each byte's class: every letter is "a" or "A", every digit "0", and a mark is itself.
 _BYTE_CLASS = np.array(
@@ -78,26 +80,40 @@ def ratings_from_labels(labels: DataFrame) -> DataFrame:
 def fit_grade_model(docs: DataFrame, ratings: DataFrame, max_examples: int = 12_000) -> GradeModel:
     """Fit on the whole texts of at most ``max_examples`` documents with an integer ``grade``.
 
-    See ``rated_sample`` for odd ratings. With one grade the model always predicts it, and with
-    none it predicts nothing.
+    The grades share the sample evenly, so a rare one is taken whole, and each example is weighted
+    by the ratings that it stands for. See ``rated_sample`` for odd ratings. With one grade the
+    model always predicts it, and with none it predicts nothing.
     """
     featurise = chunked_udf(lambda texts: to_lists(*text_features(texts)), "array<int>")
-    sample = rated_sample(docs, ratings, max_examples)
     with Workspace(docs.sparkSession) as work:
+        chosen, stands_for = _stratified(ratings, max_examples, work)
+        sample = rated_sample(docs, chosen, max_examples)
         described = work.stage(sample.withColumn("features", featurise("text")).drop("text"))
-        uses = described.select("doc_id", "grade", F.explode("features").alias("feature"))
-        chosen = _associated_features(uses, dict(described.groupBy("grade").count().collect()))
-        kept = uses.join(F.broadcast(chosen), "feature").groupBy("doc_id")
-        features = kept.agg(F.sort_array(F.collect_list("feature")).alias("features"))
-        examples = work.stage(described.drop("features").join(features, "doc_id", "left")).toArrow()
-    examples = examples.sort_by("doc_id")
+        examples = described.toArrow().sort_by("doc_id")
     return fit_cumulative_link(
         pc.list_flatten(examples["features"]).to_numpy(),
-        offsets_of(pc.list_value_length(examples["features"]).fill_null(0).to_numpy()),
+        offsets_of(pc.list_value_length(examples["features"]).to_numpy()),
         examples["grade"].to_numpy(),
+        np.array([stands_for[grade] for grade in examples["grade"].to_pylist()]),
     )
 
 
+def _stratified(
+    ratings: DataFrame, max_examples: int, work: Workspace
+) -> tuple[DataFrame, dict[int, float]]:
+    """At most ``max_examples`` ratings by id hash, and how many one of each grade stands for."""
+    rated = ratings.select("doc_id", "grade").dropna()
+    lowest = work.stage(rated.groupBy("doc_id").agg(F.min("grade").alias("grade")))
+    counts = sorted((n, grade) for grade, n in lowest.groupBy("grade").count().collect())
+    chosen, stands_for, room = lowest.limit(0), {}, max_examples
+    for at, (n, grade) in enumerate(counts):
+        quota = min(n, room // (len(counts) - at))
+        of_grade = lowest.where(F.col("grade") == grade)
+        chosen = chosen.union(of_grade.orderBy(F.xxhash64("doc_id")).limit(quota))
+        stands_for[grade], room = n / max(1, quota), room - quota
+    return chosen, stands_for
+
+
 def grade_documents(
     docs: DataFrame, model: GradeModel, min_grade: int = GOOD, min_probability: float = 0.5
 ) -> DataFrame:
@@ -157,50 +173,69 @@ def _shape_features(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return owners[cell], combine(cells[cell] & _REPEATED_SHAPE, level)
 
 
-def fit_cumulative_link(features: np.ndarray, offsets: np.ndarray, rated: np.ndarray) -> GradeModel:
-    """Maximise the ridge-penalised likelihood of the grades ``rated`` given binary features."""
+def fit_cumulative_link(
+    features: np.ndarray, offsets: np.ndarray, rated: np.ndarray, counts: np.ndarray | float = 1.0
+) -> GradeModel:
+    """Maximise the penalised likelihood of the grades ``rated``, each seen ``counts`` times.
+
+    Every binary feature is a candidate. It joins the fit once the likelihood pulls harder at its
+    weight than ``LASSO`` holds it back, so one example that nothing else explains is enough.
+    """
     grades, rank = np.unique(rated, return_inverse=True)
-    all_weights = np.zeros(1 << FEATURE_BITS, np.float32)
     n_cuts = len(grades) - 1
     if n_cuts < 1:
-        return GradeModel(grades, np.zeros(0), all_weights)
-    chosen, columns = np.unique(features, return_inverse=True)
-    rows = owners_of(offsets)
+        return GradeModel(grades, np.zeros(0), np.zeros(1 << FEATURE_BITS, np.float32))
 
     def thresholds_of(point: np.ndarray) -> np.ndarray:
         # The first threshold and the logarithms of the gaps, which keeps them in order.
         return np.cumsum(np.append(point[0], np.exp(point[1:n_cuts])))
 
-    def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
-        weights, cuts = point[n_cuts:], _with_ends(thresholds_of(point))
+    def misfit(point: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        # A weight is a fixed sign times a square, which makes the penalty on its size smooth.
+        weights, cuts = signs * point[n_cuts:] ** 2, _with_ends(thresholds_of(point))
         merit = np.bincount(rows, weights[columns], len(rank))
         upper, lower = cuts[rank + 1] - merit, cuts[rank] - merit
         spread = -np.expm1(lower - upper)
         surprise = np.logaddexp(0, -upper) + np.logaddexp(0, lower) - np.log(spread)
-        by_upper = _sigmoid(upper) - 1 / spread
-        by_lower = 1 / spread - _sigmoid(-lower)
+        by_upper = counts * (_sigmoid(upper) - 1 / spread)
+        by_lower = counts * (1 / spread - _sigmoid(-lower))
         by_cut = np.bincount(rank, by_upper)[:-1] + np.bincount(rank, by_lower)[1:]
         by_gap = np.cumsum(by_cut[::-1])[::-1] * np.append(1, np.exp(point[1:n_cuts]))
-        by_weight = RIDGE * weights - np.bincount(columns, (by_upper + by_lower)[rows], len(chosen))
-        return surprise.sum() + RIDGE / 2 * weights @ weights, np.append(by_gap, by_weight)
+        return np.sum(counts * surprise), by_gap, by_upper + by_lower
 
-    best = minimise(loss, np.zeros(n_cuts + len(chosen)))
-    all_weights[chosen] = best[n_cuts:]
-    return GradeModel(grades, thresholds_of(best), all_weights)
-
-
-def _associated_features(uses: DataFrame, n_rated: dict[int, int]) -> DataFrame:
-    """The features whose documents are spread over the grades unlike all documents.
-
-    Without this step, the chance weights of a long text's many rare words would swamp the rest.
-    """
-    total, statistic = F.count("*"), F.lit(0.0)
-    for grade, n in n_rated.items():
-        seen, expected = F.count_if(F.col("grade") == grade), total * (n / sum(n_rated.values()))
-        statistic += F.zeroifnull(2 * seen * F.log(seen / expected))
-    needed = F.greatest(F.lit(MIN_ASSOCIATION), MIN_ASSOCIATION_PER_USE * total)
-    judged = uses.groupBy("feature").agg((statistic >= needed).alias("is_associated"))
-    return judged.where("is_associated").select("feature")
+    def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
+        surprise, by_gap, pulls = misfit(point)
+        sizes = point[n_cuts:] ** 2
+        by_size = LASSO + RIDGE * sizes - signs * np.bincount(columns, pulls[rows], len(chosen))
+        penalty = np.sum(LASSO * sizes + RIDGE / 2 * sizes**2)
+        return surprise + penalty, np.append(by_gap, 2 * point[n_cuts:] * by_size)
+
+    chosen = signs = rows = columns = np.zeros(0, np.int64)
+    best, lowest = np.zeros(n_cuts), np.inf
+    candidates, n_uses = np.unique(features, return_counts=True)
+    while True:
+        # A trial step that overflows is refused by the solver.
+        with np.errstate(all="ignore"):
+            best = minimise(loss, best, _STEPS_PER_PASS)
+        before, lowest = lowest, loss(best)[0]
+        if before - lowest <= _NEGLIGIBLE * lowest:
+            break
+        pull = np.bincount(features, np.repeat(misfit(best)[2], np.diff(offsets)))
+        stays = best[n_cuts:] ** 2 > _NEGLIGIBLE
+        pull[chosen[stays]] = 0
+        promise = (np.abs(pull[candidates]) - LASSO) / np.sqrt(n_uses)
+        wanted = np.flatnonzero(promise > 0)
+        wanted = wanted[np.argsort(-promise[wanted], kind="stable")]
+        new = np.sort(candidates[wanted[:_FEATURES_PER_PASS]])
+        uses, held = np.flatnonzero(np.isin(features, new, kind="table")), stays[columns]
+        rows = np.append(rows[held], np.searchsorted(offsets, uses, side="right") - 1)
+        new_columns = stays.sum() + np.searchsorted(new, features[uses])
+        columns = np.append((np.cumsum(stays) - 1)[columns[held]], new_columns)
+        chosen, signs = np.append(chosen[stays], new), np.append(signs[stays], np.sign(pull[new]))
+        # A square has no slope at zero, so a new weight starts a little away from it.
+        best = np.concatenate([best[:n_cuts], best[n_cuts:][stays], np.full(len(new), 0.1)])
+    weights = np.bincount(chosen, signs * best[n_cuts:] ** 2, 1 << FEATURE_BITS)
+    return GradeModel(grades, thresholds_of(best), weights.astype(np.float32))
 
 
 def _with_ends(thresholds: np.ndarray) -> np.ndarray:

@@ -68,3 +68,23 @@ def test_accuracy_on_held_out_documents(spark, tables):
     held_out = grade_documents(docs.join(ratings.where("doc_id % 4 = 0"), "doc_id"), model)
     assert held_out.selectExpr(f"avg(int(kept = (grade = {GOOD})))").first()[0] >= 0.95
     assert plans.quality_grades(spark, tables).where("kept IS NOT NULL").count() == docs.count()
+
+
+def test_toxic_documents_are_dropped_in_every_language(spark, tables):
+    docs = spark.read.parquet(f"{tables}/documents.parquet")
+    ratings = ratings_from_labels(spark.read.parquet(f"{tables}/labels.parquet"))
+    judged = grade_documents(docs.join(ratings, "doc_id"), fit_grade_model(docs, ratings))
+    verdicts = judged.select("lang", "grade", "kept").collect()
+    for lang in ("de", "en", "es", "fr"):
+        own = [row for row in verdicts if row.lang == lang]
+        assert {row.kept for row in own if row.grade == TOXIC} == {False}
+        assert {row.kept for row in own if row.grade == GOOD} == {True}
+
+
+def test_a_rare_insult_is_learned_from_a_small_sample_and_found_in_new_texts(spark):
+    # "zorkish" stands in for an insult; it is made up for this test.
+    docs = documents(spark, [(n, prose(n, 20) + " zorkish" * (n < 4)) for n in range(1000)])
+    ratings = frame(spark, RATINGS, [(n, TOXIC if n < 4 else GOOD) for n in range(1000)])
+    model = fit_grade_model(docs, ratings, max_examples=100)
+    unseen = documents(spark, [(n, prose(("new", n), 20) + " zorkish" * (n % 2)) for n in range(8)])
+    assert [row.kept for row in sorted(grade_documents(unseen, model).collect())] == [1, 0] * 4
