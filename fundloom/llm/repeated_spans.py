@@ -94,14 +94,16 @@ def with_kept_bytes(docs: DataFrame) -> DataFrame:
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = 200, min_words: int = 50, min_bytes: int = 400
+    docs: DataFrame, min_words: int = 50, min_bytes: int = 400
 ) -> DataFrame:
     """Cut every repeated span of at least ``min_words`` words or ``min_bytes`` bytes from ``text``.
 
     Shorter spans, such as a shared notice, stay. A character that a cut splits goes as a whole,
     and a row goes if cuts leave it only white space. Other texts, null ones too, are unchanged,
     and so are other columns but ``spans``. See ``find_repeated_spans`` for what is repeated.
+    The window is the shortest passage there can be: words of one byte, with one byte between them.
     """
+    window = min(2 * min_words - 1, min_bytes, MAX_WINDOW)
 
     def cut(data: bytes, spans: list[dict]) -> str | None:
         passages = [

@@ -115,6 +115,17 @@ def test_long_passages_are_cut_and_short_notices_stay(spark):
     assert sorted_rows(remove_repeated_passages(documents(spark, rows))) == expected
 
 
+def test_a_passage_of_the_shortest_words_is_cut(spark):
+    draw = random.Random(0)
+    digits, too_few = (" ".join(draw.choices("0123456789", k=n)) for n in (50, 49))
+    numbers = " ".join(map(str, range(10, 70)))
+    rows = [(1, digits), (2, f"one {digits} end"), (3, f"a\n{numbers}"), (4, f"{numbers}\nb")]
+    rows += [(5, too_few), (6, f"two {too_few} fin")]
+    assert (len(digits), len(numbers)) == (99, 179)
+    expected = [(2, "one  end"), (3, "a\n"), (4, "\nb"), *rows[4:]]
+    assert sorted_rows(remove_repeated_passages(documents(spark, rows))) == expected
+
+
 def test_the_report_on_generated_documents(spark, tables, corpus):
     expected = []
     for (doc_id, text), spans in zip(corpus.items(), brute_force_spans(corpus.values(), 400)):
