@@ -8,6 +8,8 @@ copies match, down to very sparse ones, which texts that share a part still matc
 """
 
 import math
+import uuid
+from collections.abc import Mapping
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -24,11 +26,13 @@ from fundloom.llm.arrays import (
     rows_to_lists,
     segment_sums,
     sorted_sets,
+    to_lists,
 )
 from fundloom.llm.batches import ARROW_BATCH_BYTES, Columns, broadcast, chunked_udf, map_chunks
 from fundloom.llm.documents import text_of
-from fundloom.llm.staging import Workspace
+from fundloom.llm.staging import Workspace, stage
 from fundloom.llm.words import split_words
+from fundloom.operators.frames import skewed_lookup
 
 # The share of the lexicon that each subset keeps.
 SUBSET_SHARES = tuple(np.geomspace(1, 1 / 256, 48).tolist())
@@ -36,16 +40,20 @@ SUBSET_SHARES = tuple(np.geomspace(1, 1 / 256, 48).tolist())
 MIN_TERMS = 5
 NO_TERMS = 0
 _SIGNING_CHUNK_BYTES = 4 << 20
+_NEEDS_JOIN = "A part of this lexicon is a table; sign with Fingerprinter.with_signatures"
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The sorted hashes of the terms in the band."""
+    """The sorted hashes of the terms in the band, and a table of those that memory cannot hold."""
 
     terms: np.ndarray
+    overflow: DataFrame | None = None
 
     def signatures(self, texts: pa.Array) -> np.ndarray:
         """For each text and subset, the hash of its terms there, or ``NO_TERMS``."""
+        if self.overflow is not None:
+            raise ValueError(_NEEDS_JOIN)
         vocabulary, terms, offsets = _distinct_terms(texts)
         in_band = np.isin(vocabulary, self.terms, assume_unique=True)[terms]
         has_few = segment_sums(in_band, offsets) < MIN_TERMS
@@ -73,8 +81,8 @@ def fit_lexicon(
     A term is a word in lower case without surrounding punctuation. Frequencies are exact over all
     whole texts; repeated rows and null texts count as rows. The band holds at most
     ``exp(max_idf)`` times the terms of an average text, whatever the number of texts. Should that
-    exceed ``max_terms``, the bound on the broadcast, the band ends at the last frequency that
-    fits as a whole. An empty table gives an empty lexicon.
+    exceed ``max_terms``, the bound on the broadcast, its rarer terms stay in a table that is looked
+    up by a join, so the bound changes no fingerprint. An empty table gives an empty lexicon.
     """
 
     def count_texts(chunk: pa.RecordBatch) -> Columns:
@@ -88,17 +96,21 @@ def fit_lexicon(
     frequencies = partial_counts.groupBy("term").agg(F.sum("n").alias("n"))
     with Workspace(docs.sparkSession) as work:
         band = work.stage(frequencies.where(F.col("n").between(fewest, most)))
+        overflow = None
         if band.count() > max_terms:
             commonest = band.orderBy(F.desc("n")).limit(max_terms + 1)
-            band = band.where(F.col("n") > commonest.agg(F.min("n")).first()[0])
-        return Lexicon(np.sort(band.select("term").toArrow()["term"].to_numpy().view(np.uint64)))
+            fits = F.col("n") > commonest.agg(F.min("n")).first()[0]
+            band, overflow = band.where(fits), stage(band.where(~fits))
+        terms = band.select("term").toArrow()["term"].to_numpy()
+        return Lexicon(np.sort(terms.view(np.uint64)), overflow)
 
 
 class Fingerprinter:
     """Makes columns of signatures with one broadcast lexicon."""
 
     def __init__(self, spark: SparkSession, lexicon: Lexicon) -> None:
-        shared = broadcast(spark, lexicon)
+        self._shared = shared = broadcast(spark, Lexicon(lexicon.terms))
+        self._overflow = lexicon.overflow
         self._sign = chunked_udf(
             lambda texts: rows_to_lists(shared.value.signatures(texts)),
             "array<long>",
@@ -109,10 +121,54 @@ class Fingerprinter:
         """The fingerprint of a whole text: one signature per subset, the whole lexicon's first.
 
         It depends on the set of terms alone, so equal texts and repeated rows have equal ones. A
-        null or empty text has ``NO_TERMS`` throughout. No other column is read.
+        null or empty text has ``NO_TERMS`` throughout. No other column is read. A column cannot
+        join, so a lexicon with an overflow is refused; ``with_signatures`` takes any lexicon.
         """
+        if self._overflow is not None:
+            raise ValueError(_NEEDS_JOIN)
         return self._sign(text_of(text))
 
+    def with_signatures(self, rows: DataFrame, texts: Mapping[str, str | Column]) -> DataFrame:
+        """Add the fingerprint of each of ``texts`` under its name, whatever the lexicon's size.
+
+        Every row stays, and columns with these names are replaced. See ``signatures`` for the rest.
+        """
+        if self._overflow is None:
+            return rows.withColumns({name: self.signatures(text) for name, text in texts.items()})
+        shared = self._shared
+
+        def sign(chunk: pa.Array, found: pa.Array) -> pa.Array:
+            further = np.unique(found.flatten().to_numpy().view(np.uint64))
+            terms = shared.value.terms
+            lexicon = Lexicon(np.insert(terms, np.searchsorted(terms, further), further))
+            return rows_to_lists(lexicon.signatures(chunk))
+
+        signer = chunked_udf(sign, "array<long>", _SIGNING_CHUNK_BYTES)
+        joined, signed, helpers = rows, {}, []
+        for name, text in texts.items():
+            digest, copies, terms = names = [f"lookup_{uuid.uuid4().hex}" for _ in range(3)]
+            found = self._overflow_terms(rows.select(text_of(text).alias("text"))).toDF(*names)
+            keyed = joined.withColumn(digest, F.sha2(text_of(text), 256))
+            joined = skewed_lookup(keyed, found, [digest], copies)
+            signed[name] = signer(text_of(text), terms)
+            helpers += names
+        return joined.withColumns(signed).drop(*helpers)
+
+    def _overflow_terms(self, texts: DataFrame) -> DataFrame:
+        """The digest, number of copies and overflow terms of each distinct text that has any."""
+
+        def list_terms(chunk: pa.Array) -> pa.Array:
+            vocabulary, terms, offsets = _distinct_terms(chunk)
+            return to_lists(vocabulary[terms].view(np.int64), offsets)
+
+        distinct = texts.groupBy(F.sha2("text", 256).alias("digest")).agg(
+            F.count("*").alias("copies"), F.first("text").alias("text")
+        )
+        listed = distinct.withColumn("terms", chunked_udf(list_terms, "array<long>")("text"))
+        uses = listed.select("digest", "copies", F.explode("terms").alias("term"))
+        found = skewed_lookup(uses, self._overflow, ["term"], "n").where(F.isnotnull("n"))
+        return stage(found.groupBy("digest", "copies").agg(F.collect_list("term").alias("terms")))
+
 
 def likeness(one: str | Column, other: str | Column) -> Column:
     """The share of equal signatures among the subsets where either text has a term; else 1."""

@@ -10,7 +10,7 @@ from xxhash import xxh3_64_intdigest
 
 from fundloom.llm.imatch import SUBSET_SHARES, Fingerprinter, Lexicon, fit_lexicon, likeness
 from tests.helpers import frame
-from tests.llm.texts import ODD_ROWS, documents, words
+from tests.llm.texts import ODD_ROWS, documents, sorted_rows, words
 
 TERMS = [f"term{n}" for n in range(2000)]
 
@@ -32,6 +32,20 @@ def test_the_lexicon_is_the_terms_in_the_band(spark):
     assert len(fit_lexicon(documents(spark, [])).terms) == 0
 
 
+@pytest.mark.parametrize("max_terms", [0, 100])
+def test_the_bound_on_the_broadcast_changes_no_fingerprint(spark, max_terms):
+    rows = [*ODD_ROWS, *[(n, " ".join(words(n, 60))) for n in range(200)]]
+    docs = documents(spark, rows, "term", "n", "digest", "own")
+    texts = {"own": "text", "start": docs.text.substr(1, 200)}
+    whole, split = (
+        Fingerprinter(spark, fit_lexicon(docs, 2.8, 4, bound)) for bound in (10**6, max_terms)
+    )
+    with pytest.raises(ValueError, match="with_signatures"):
+        split.signatures()
+    expected = docs.withColumns({name: whole.signatures(text) for name, text in texts.items()})
+    assert sorted_rows(split.with_signatures(docs, texts)) == sorted_rows(expected)
+
+
 def test_the_first_signature_hashes_the_sorted_distinct_lexicon_terms():
     texts = [" ".join(TERMS[:9]), "Term8, noise TERM0! " + " ".join(reversed(TERMS[:9]))]
     one, other = Lexicon(hashes(TERMS)).signatures(pa.array(texts)).view(np.uint64)
