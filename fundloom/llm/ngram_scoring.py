@@ -30,9 +30,10 @@ from fundloom.llm.arrays import (
 )
 from fundloom.llm.batches import Columns, map_chunks, map_rows
 from fundloom.llm.documents import text_of
-from fundloom.llm.staging import Workspace, releasing_shuffles, stage
+from fundloom.llm.staging import Workspace, stage
 from fundloom.llm.tally import stage_blocks, totals_for, with_totals
 from fundloom.llm.words import split_words
+from fundloom.session import releasing_shuffles
 
 MAX_ORDER = 4
 # Context frequencies are bucketed by powers of two, and held-out estimates by powers of four.

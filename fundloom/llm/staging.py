@@ -1,15 +1,12 @@
 """Intermediate tables in the shared folder, where they survive the loss of any executor."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundloom.session import scratch_folder
+from fundloom.session import releasing_shuffles, scratch_folder
 from fundloom.sources import files
 
-_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Rows may be megabytes long, so the writer has to look at its buffers' size early.
 _PARQUET_OPTIONS = {
     "compression": "zstd",
@@ -19,17 +16,6 @@ _PARQUET_OPTIONS = {
 }
 
 
-@contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have each action inside free its shuffle files when it ends, not at some later time."""
-    earlier = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, True)
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, earlier)
-
-
 def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and keep them as Parquet until the application ends."""
     path = scratch_folder(rows.sparkSession, "staged")
