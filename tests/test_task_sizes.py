@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundloom.operators import accounts, sizing
-from tests.helpers import rows_of
+from tests.helpers import assert_rows, rows_of
 
 
 @pytest.fixture
@@ -69,3 +69,19 @@ def test_statements_shuffle_trades_and_not_months(spark, configure, monkeypatch,
         for investor in range(50)
         for month in range(60)
     )
+
+
+@pytest.mark.parametrize("is_broadcast", [True, False])
+def test_exposure_shuffles_positions_and_not_stocks(spark, configure, monkeypatch, is_broadcast):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    if not is_broadcast:
+        monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", 0)
+    held = spark.range(100).selectExpr(
+        "string(id div 2) AS investor_id", "id % 2 AS amfi_code", "100D AS market_value"
+    )
+    weights = spark.range(80).selectExpr(
+        "id div 40 AS amfi_code", "string(2 + id % 60) AS stock_symbol", "1D AS weight"
+    )
+    exposure = accounts.stock_exposure(held, weights)
+    assert rows_shuffled(exposure) <= (100 if is_broadcast else 500)
+    assert_rows(rows_of(exposure), [(str(n), 200, 80, 60, 20, "10", 0.01, 0.1) for n in range(50)])
