@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fundloom.conventions import CUT_OFF
 from fundloom.operators import cleaning
 from fundloom.operators.ordering import sort_evenly
+from fundloom.operators.sizing import task_count
 from fundloom.schemas import CLEAN_COLUMNS
 from fundloom.session import materialize_columns, run_together
 from fundloom.sources import files
@@ -62,7 +63,9 @@ def clean_export(
             lambda: materialize_columns(cleaning.misshapen_records(export)),
         ],
     )
-    ordered = sort_evenly(cleaning.clean_rows(assessed), "amfi_code", "transaction_date")
+    clean = cleaning.clean_rows(assessed)
+    n_tasks = task_count(spark, clean.count() * cleaning.ROW_WEIGHT)
+    ordered = sort_evenly(clean, "amfi_code", "transaction_date", n_tasks=n_tasks)
     clean_path, _, audit, _, n_misshapen = run_together(
         spark,
         [

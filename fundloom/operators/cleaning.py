@@ -16,11 +16,15 @@ from fundloom.functions.dates import on_days
 from fundloom.functions.parsing import parse_decimal, parse_moment, parse_whole_number
 from fundloom.functions.text import capitalise, standardise_enum, strip
 from fundloom.operators.frames import with_columns_once
+from fundloom.operators.sizing import even_out
 from fundloom.schemas import CLEAN_COLUMNS, EXPORT_COLUMNS, MISSHAPEN_RECORD, TRANSACTION_COLUMNS
 
 # A row delivered more than this many days after its date is late.
 LATE_AFTER_DAYS = 7
 
+# A row of the export takes the memory of so many narrow rows.
+ROW_WEIGHT = 3
+
 
 def _misshapen_text(raw: DataFrame) -> Column:
     return F.col(MISSHAPEN_RECORD) if MISSHAPEN_RECORD in raw.columns else F.lit(None)
@@ -37,8 +41,14 @@ def collapse_copies(raw: DataFrame) -> DataFrame:
 
     ``misshapen_records`` are left out.
     """
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*EXPORT_COLUMNS).agg(F.sum("copies").alias("copies"))
+
     well_formed = raw.where(_misshapen_text(raw).isNull())
-    return well_formed.groupBy(*EXPORT_COLUMNS).agg(F.count("*").alias("copies"))
+    singles = well_formed.select(*EXPORT_COLUMNS, F.lit(1).alias("copies"))
+    rows, n_tasks = even_out(singles, list(EXPORT_COLUMNS), add_up, ROW_WEIGHT)
+    return add_up(rows.repartition(n_tasks, *EXPORT_COLUMNS))
 
 
 def fingerprint() -> Column:

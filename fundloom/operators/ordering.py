@@ -123,7 +123,9 @@ def leaderboard(
     return leaders.withColumn("position", F.row_number().over(Window.orderBy(*order)))
 
 
-def sort_evenly(rows: DataFrame, *order: Column | str, has_copies: bool = False) -> DataFrame:
+def sort_evenly(
+    rows: DataFrame, *order: Column | str, has_copies: bool = False, n_tasks: int | None = None
+) -> DataFrame:
     """Sort the table so that even a very common sort key is spread over many tasks.
 
     Ties are broken by the input partition. Unlike a hash, that also separates identical rows, and
@@ -131,8 +133,11 @@ def sort_evenly(rows: DataFrame, *order: Column | str, has_copies: bool = False)
 
     Spark merges ranges that are small in bytes. Identical rows compress so well that this would
     put them back together, so the number of ranges is fixed for a table that ``has_copies``.
+    A caller that knows the table's size can set that number as ``n_tasks``.
     """
-    n_ranges = [shuffle_partitions(rows.sparkSession)] if has_copies else []
+    if has_copies and not n_tasks:
+        n_tasks = shuffle_partitions(rows.sparkSession)
+    n_ranges = [n_tasks] if n_tasks else []
     return (
         rows.withColumn("_origin", F.spark_partition_id())
         .repartitionByRange(*n_ranges, *order, "_origin")

@@ -2,13 +2,17 @@
 
 from collections.abc import Iterator
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundloom.operators import accounts, sizing
-from tests.helpers import assert_rows, rows_of
+from fundloom.jobs.clean_export import CLEAN_FILE, clean_export
+from fundloom.operators import accounts, cleaning, sizing
+from fundloom.sources import csv_records
+from fundloom.sources.csv_files import read_csv
+from tests.helpers import assert_rows, plan_of, raw_table, read_parts, rows_of, write_export
 
 
 @pytest.fixture
@@ -85,3 +89,31 @@ def test_exposure_shuffles_positions_and_not_stocks(spark, configure, monkeypatc
     exposure = accounts.stock_exposure(held, weights)
     assert rows_shuffled(exposure) <= (100 if is_broadcast else 500)
     assert_rows(rows_of(exposure), [(str(n), 200, 80, 60, 20, "10", 0.01, 0.1) for n in range(50)])
+
+
+def test_copies_are_collapsed_in_more_tasks_when_there_are_more_rows(spark, small_tasks):
+    raw = raw_table(spark, *[{"amount_inr": str(min(n // 2, 1_000))} for n in range(4_000)])
+    collapsed = cleaning.collapse_copies(raw)
+    assert collapsed.rdd.getNumPartitions() == 12
+    assert rows_shuffled(collapsed) < 2_100
+    assert rows_of(collapsed, "copies") == [(2,)] * 1_000 + [(2_000,)]
+
+
+def test_a_larger_clean_file_is_sorted_in_more_tasks(spark, tmp_path, small_tasks):
+    codes = [{"amfi_code": str(n * 7 % 3_000)} for n in range(3_000)]
+    clean_export(spark, write_export(tmp_path / "export.csv", *codes), str(tmp_path))
+    folder = tmp_path / f"{CLEAN_FILE}.csv"
+    assert len(list(folder.glob("part-*"))) == 9
+    assert [int(row["amfi_code"]) for row in read_parts(folder)] == list(range(3_000))
+
+
+def test_quotes_are_followed_without_shuffling_the_text(spark, tmp_path, monkeypatch):
+    store = Mock(wraps=csv_records.materialize_columns)
+    monkeypatch.setattr(csv_records, "materialize_columns", store)
+    records = [(str(n), "x" + "\ny" * n) for n in range(9)]
+    text = "\n" * 4 + "a,b\n" + "".join(f'{a},"{b}"\n' for a, b in records)
+    for name in range(9):
+        (tmp_path / f"{name}.csv").write_text(text)
+    rows = read_csv(spark, str(tmp_path), {"a": "string", "b": "string"})
+    assert rows_of(rows) == sorted(records * 9)
+    assert "Exchange" not in plan_of(store.call_args_list[0].args[0])
