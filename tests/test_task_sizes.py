@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundloom.jobs.clean_export import CLEAN_FILE, clean_export
-from fundloom.operators import accounts, cleaning, sizing
+from fundloom.operators import accounts, cleaning, prices, risk, sizing
 from fundloom.sources import csv_records
 from fundloom.sources.csv_files import read_csv
 from tests.helpers import assert_rows, plan_of, raw_table, read_parts, rows_of, write_export
@@ -117,3 +117,13 @@ def test_quotes_are_followed_without_shuffling_the_text(spark, tmp_path, monkeyp
     rows = read_csv(spark, str(tmp_path), {"a": "string", "b": "string"})
     assert rows_of(rows) == sorted(records * 9)
     assert "Exchange" not in plan_of(store.call_args_list[0].args[0])
+
+
+@pytest.mark.parametrize("n_funds", [20, 40])
+def test_rolling_risk_of_more_funds_runs_in_more_tasks(spark, small_tasks, n_funds):
+    nav = spark.range(300 * n_funds).selectExpr(
+        "id div 300 AS amfi_code", "DATE'2020-01-01' + int(id % 300) AS date", "9D + id % 7 AS nav"
+    )
+    rolling = risk.rolling_risk(prices.daily_returns(nav))
+    assert shuffles(rolling) == [(300 * n_funds, 300 * n_funds // 1_000)] * 2
+    assert rolling.count() == (300 - 252) * n_funds
