@@ -6,7 +6,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundloom.session import shuffle_partitions
+from fundloom.operators.sizing import even_out
 
 _WORD_BITS = 64
 _SHARDS_PER_TASK = 8
@@ -21,6 +21,7 @@ def cube_with_distinct(
     null. With ``cube`` and ``count_distinct`` Spark would shuffle each member once per group that
     it is in. Here members are dealt into shards and packed 64 to a word of bits. A shard counts
     the bits of each group on its own, and since shards share no member their counts add up.
+    More rows make more shards, not larger ones.
 
     ``home`` is a dimension that a member rarely changes. Packing members of one home together
     makes the words denser; it does not affect the result.
@@ -28,12 +29,17 @@ def cube_with_distinct(
     totals = [F.sum(name).alias(name) for name in sums]
     word = ["_shard", "_word"]
 
+    def per_member(cells: DataFrame, *groups: str) -> DataFrame:
+        return cells.groupBy(*groups, member, *dimensions).agg(*totals)
+
     def rolled_up(subset: Sequence[str]) -> Column:
         kept = [(F.col(name) if name in subset else F.lit(None)).alias(name) for name in dimensions]
         return F.struct(F.lit(",".join(subset) or "all").alias("grouped_by"), *kept)
 
     subsets = [s for size in range(len(dimensions) + 1) for s in combinations(dimensions, size)]
-    member_cells = rows.groupBy(member, *dimensions).agg(*totals)
+    rows, n_tasks = even_out(rows.select(member, *dimensions, *sums), [member], per_member)
+    sharded = rows.withColumn("_shard", F.pmod(F.xxhash64(member), _SHARDS_PER_TASK * n_tasks))
+    member_cells = per_member(sharded.repartition(n_tasks, "_shard"), "_shard")
     return (
         _with_bits(member_cells, member, home)
         .groupBy(*word, *dimensions)
@@ -47,13 +53,10 @@ def cube_with_distinct(
 
 
 def _with_bits(member_cells: DataFrame, member: str, home: str) -> DataFrame:
-    """Give each member a ``_shard``, a ``_word`` in that shard, and ``_bits`` with its own bit."""
-    n_shards = _SHARDS_PER_TASK * shuffle_partitions(member_cells.sparkSession)
+    """Give each member a ``_word`` in its ``_shard``, and ``_bits`` with its own bit."""
     home_by_home = Window.partitionBy("_shard").orderBy("_home", member)
     return (
-        member_cells.withColumn("_shard", F.pmod(F.xxhash64(member), n_shards))
-        .repartition("_shard")
-        .withColumn("_home", F.min(home).over(Window.partitionBy("_shard", member)))
+        member_cells.withColumn("_home", F.min(home).over(Window.partitionBy("_shard", member)))
         .withColumn("_number", F.dense_rank().over(home_by_home))
         .withColumn("_word", F.expr(f"_number div {_WORD_BITS}"))
         .withColumn("_bits", F.expr(f"shiftleft(1L, _number % {_WORD_BITS})"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundloom.jobs.clean_export import CLEAN_FILE, clean_export
-from fundloom.operators import accounts, cleaning, prices, risk, sizing
+from fundloom.operators import accounts, cleaning, flows, prices, risk, sizing
 from fundloom.sources import csv_records
 from fundloom.sources.csv_files import read_csv
 from tests.helpers import assert_rows, plan_of, raw_table, read_parts, rows_of, write_export
@@ -127,3 +127,23 @@ def test_rolling_risk_of_more_funds_runs_in_more_tasks(spark, small_tasks, n_fun
     rolling = risk.rolling_risk(prices.daily_returns(nav))
     assert shuffles(rolling) == [(300 * n_funds, 300 * n_funds // 1_000)] * 2
     assert rolling.count() == (300 - 252) * n_funds
+
+
+def test_dashboard_totals_of_more_rows_run_in_more_tasks(spark, small_tasks):
+    valid = spark.range(9_000).selectExpr(
+        "string(least(id, 6000)) AS investor_id",
+        "id % 2 AS amfi_code",
+        "DATE'2024-01-01' AS transaction_date",
+        "'SIP' AS transaction_type",
+        "CAST(2 AS decimal(15,2)) AS amount_inr",
+        "'North' AS state",
+    )
+    master = spark.range(1).selectExpr("id AS amfi_code", "'Debt' AS category")
+    totals = flows.dashboard_totals(valid, master)
+    assert max(shuffles(totals)) == (6_002, 9)
+    by_category = totals.where("grouped_by IN ('all', 'category')")
+    assert rows_of(by_category.drop("year", "state", "transaction_type")) == [
+        ("all", None, 9_000, 18_000, 6_001),
+        ("category", None, 4_500, 9_000, 3_001),
+        ("category", "Debt", 4_500, 9_000, 3_001),
+    ]
