@@ -31,9 +31,11 @@ def export_to_reports(
     """
     spark, progress = warehouse.spark, f"{output}/{PROGRESS_FILE}"
     clean_folder, report_folder = f"{output}/clean", f"{output}/reports"
+    clean_path, results = f"{clean_folder}/{CLEAN_FILE}.csv", {}
     stages = {
         "clean": partial(clean_export, spark, export_path, clean_folder, cut_off),
-        "load": partial(load_transactions, warehouse, f"{clean_folder}/{CLEAN_FILE}.csv"),
+        # Cleaning ends by reading its file back, so only a restart has to open it anew.
+        "load": lambda: load_transactions(warehouse, results.get("clean", clean_path)),
         "report": partial(write_transaction_reports, warehouse, report_folder),
     }
     run = f"export {_digest(spark, export_path)} into {warehouse.location} as of {cut_off}"
@@ -48,7 +50,7 @@ def export_to_reports(
             log.info("Stage %s has already finished", name)
             continue
         log.info("Stage %s starts", name)
-        run_stage()
+        results[name] = run_stage()
         notes.append(name)
         files.write_text(spark, progress, "\n".join(notes))
     return read_overview(warehouse, report_folder)

@@ -34,15 +34,18 @@ FULL_LOAD_INPUTS = (
 )
 
 
-def load_transactions(warehouse: Database, clean_path: str) -> DataFrame:
+def load_transactions(warehouse: Database, clean: str | DataFrame) -> DataFrame:
     """Load the clean file into ``fact_transactions`` and the two dimensions.
 
+    ``clean`` is the file's path, or its rows if they have already been read from it.
+
     Returns the row count of each of the six tables, of the ``source`` and of the ``rejected``
     rows, with the amounts of those that hold transactions.
     """
     spark = warehouse.spark
     warehouse.create_tables(WAREHOUSE_TABLES)
-    clean = read_csv(spark, clean_path, CLEAN_COLUMNS)
+    if isinstance(clean, str):
+        clean = read_csv(spark, clean, CLEAN_COLUMNS)
     judged = materialize_columns(star.judge_transactions(clean))
     accepted = [constraints.accepted(judged)]
     dim_fund, dim_date, facts = run_together(

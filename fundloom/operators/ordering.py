@@ -147,16 +147,16 @@ def sort_evenly(
 
 
 def assign_surrogate_key(
-    rows: DataFrame, name: str, order: Sequence[str], start: int = 1
+    rows: DataFrame, name: str, order: Sequence[str], start: int = 1, n_tasks: int | None = None
 ) -> DataFrame:
     """Put consecutive ids from ``start`` in front, ascending by ``order``; ties in any order.
 
     The sorted rows are stored with their place in their partition, so that the ids stay the same
     however often the result is read. The broadcast holds one row per partition.
     """
-    placed = materialize(
-        sort_evenly(rows, *order).withColumn("_place", F.monotonically_increasing_id())
-    ).withColumn("_partition", F.shiftright("_place", _ROW_BITS))
+    ordered = sort_evenly(rows, *order, n_tasks=n_tasks)
+    placed = materialize(ordered.withColumn("_place", F.monotonically_increasing_id()))
+    placed = placed.withColumn("_partition", F.shiftright("_place", _ROW_BITS))
     shifts = materialize(
         placed.groupBy("_partition")
         .agg(F.count("*").alias("_rows"), F.min("_place").alias("_first"))

@@ -10,11 +10,13 @@ from fundloom.functions.dates import is_weekend
 from fundloom.functions.numeric import within
 from fundloom.functions.parsing import parse_double
 from fundloom.functions.text import strip
+from fundloom.operators.cleaning import ROW_WEIGHT
 from fundloom.operators.constraints import REJECT_REASON, accepted, broken_rules, row_rules
 from fundloom.operators.flows import monthly_assets
 from fundloom.operators.frames import union_all
 from fundloom.operators.ordering import assign_surrogate_key, with_weight_before
 from fundloom.operators.prices import daily_prices, forward_fill, usable_rows
+from fundloom.operators.sizing import task_count
 from fundloom.star_schema import DIMENSIONS, FACTS, TRANSACTION_FACT_VALUES
 
 # Each performance figure with the vendor's column and the range in which it is plausible.
@@ -89,8 +91,9 @@ def judge_transactions(clean: DataFrame) -> DataFrame:
 
 def build_fact_transactions(judged: DataFrame, first_id: int = 1) -> DataFrame:
     """The accepted transactions, numbered and sorted by fund, then date."""
-    order = ["amfi_code", "date_key"]
-    return assign_surrogate_key(accepted(judged), "transaction_id", order, first_id)
+    rows, order = accepted(judged), ["amfi_code", "date_key"]
+    n_tasks = task_count(rows.sparkSession, rows.count() * ROW_WEIGHT)
+    return assign_surrogate_key(rows, "transaction_id", order, first_id, n_tasks)
 
 
 def as_transactions(fact_transactions: DataFrame) -> DataFrame:

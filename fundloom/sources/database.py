@@ -63,13 +63,16 @@ class Database:
         return {table: self.read(table) for table in tables}
 
     def replace(self, table: str, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of a table, matching columns by name."""
+        """Make ``rows`` the whole content of a table, matching columns by name.
+
+        The rows are not shuffled: for a table stored by year, each task writes a file per year.
+        """
         declared, version = self._tables[table], self._version(table) + 1
         folder = self._version_path(table, version)
         rows = rows.select([F.col(name).cast(kind) for name, kind in declared.columns.items()])
         writer = rows.write
         if declared.by_year:
-            by_year = rows.withColumn(YEAR, F.year("date_key")).hint("rebalance", YEAR)
+            by_year = rows.withColumn(YEAR, F.year("date_key"))
             in_order = by_year.sortWithinPartitions(YEAR, "amfi_code", "date_key")
             writer = in_order.write.partitionBy(YEAR).option("partitionOverwriteMode", "static")
         writer.mode("overwrite").parquet(folder)

@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundloom.jobs.clean_export import CLEAN_FILE, clean_export
+from fundloom.jobs.export_to_reports import export_to_reports
 from fundloom.operators import accounts, cleaning, flows, prices, risk, sizing
-from fundloom.sources import csv_records
+from fundloom.sources import csv_files, csv_records
 from fundloom.sources.csv_files import read_csv
+from fundloom.sources.database import Database
 from tests.helpers import assert_rows, plan_of, raw_table, read_parts, rows_of, write_export
 
 
@@ -147,3 +149,14 @@ def test_dashboard_totals_of_more_rows_run_in_more_tasks(spark, small_tasks):
         ("category", None, 4_500, 9_000, 3_001),
         ("category", "Debt", 4_500, 9_000, 3_001),
     ]
+
+
+def test_the_chain_reads_and_sorts_its_clean_file_once(spark, tmp_path, monkeypatch, small_tasks):
+    read = Mock(wraps=csv_files.read_records)
+    monkeypatch.setattr(csv_files, "read_records", read)
+    export = write_export(tmp_path / "export.csv", *[{"amfi_code": str(n)} for n in range(3_000)])
+    warehouse = Database.scratch(spark)
+    overview = export_to_reports(warehouse, export, str(tmp_path / "out"))
+    assert rows_of(overview.where("report = 'states'")) == [("states", "North", None, 3000, 300000)]
+    assert sum(CLEAN_FILE in call.args[1] for call in read.call_args_list) == 1
+    assert warehouse.read("fact_transactions").select(F.input_file_name()).distinct().count() == 9
