@@ -23,7 +23,7 @@ from fundloom.llm.quality_grades import (
     grade_documents,
     ratings_from_labels,
 )
-from fundloom.llm.repeated_spans import find_repeated_spans, with_kept_bytes
+from fundloom.llm.repeated_spans import find_repeated_spans, text_outside, with_kept_bytes
 from fundloom.llm.sentence_pieces import decode_documents, encode_documents, load_piece_model
 from fundloom.llm.token_pieces import cut_into_pieces
 
@@ -81,8 +81,13 @@ def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_span_report(spark: SparkSession, folder: str) -> DataFrame:
-    """What every document loses to repeats of 400 bytes, and a digest of what it keeps."""
-    docs = with_kept_bytes(find_repeated_spans(_texts(spark, folder), window=400))
+    """What every document loses to repeats of 400 bytes, and a digest of what it keeps.
+
+    Fifty words often take fewer bytes than that. ``n_passage_bytes`` counts the bytes in repeated
+    passages of 50 words or more, and ``text`` is what is left without either kind of repeat.
+    """
+    found = find_repeated_spans(_texts(spark, folder), window=400, passage_words=50)
+    docs = with_kept_bytes(found)
     n_bytes = F.octet_length(text_of()).cast("long")
     return docs.select(
         "doc_id",
@@ -90,6 +95,8 @@ def repeated_span_report(spark: SparkSession, folder: str) -> DataFrame:
         (n_bytes - F.octet_length("kept_bytes")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        F.expr("aggregate(passages, 0L, (n, p) -> n + p.stop - p.start)").alias("n_passage_bytes"),
+        text_outside(F.concat("spans", "passages")).alias("text"),
     )
 
 

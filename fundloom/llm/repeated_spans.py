@@ -12,25 +12,28 @@ suffix array of a whole corpus fits no task, so the shards are made such that eq
    at last with the whole window, where nothing is left to differ.
 4. Each shard's suffix array is built by induced sorting. A window is repeated if it is a common
    prefix of neighbouring suffixes.
+
+Windows of words take the same steps, with words as the symbols (see ``symbols``).
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from fundloom.llm.anchors import MAX_WINDOW, cut_excerpts
-from fundloom.llm.arrays import flat_bytes, ranges
+from fundloom.llm.arrays import ranges
 from fundloom.llm.batches import Columns, chunked_udf, map_chunks, map_shards
-from fundloom.llm.documents import ROW_KEY, beside_texts, keyed_rows, row_key, text_of, with_fields
+from fundloom.llm.documents import ROW_KEY, beside_texts, keyed_rows, row_key, text_of
 from fundloom.llm.staging import Workspace, stage
 from fundloom.llm.suffix_array import permuted_common_prefixes, suffix_array
+from fundloom.llm.symbols import ByteSymbols, Unit, WordSymbols
 from fundloom.operators.frames import skewed_lookup, union_all
 
 # Sorting a shard takes about 60 times its size in memory. The size changes no result.
@@ -48,7 +51,10 @@ _SPAN = [*ROW_KEY, "start", "stop"]
 
 
 def find_repeated_spans(
-    docs: DataFrame, window: int = 400, crowded_anchor: int = CROWDED_ANCHOR
+    docs: DataFrame,
+    window: int = 400,
+    crowded_anchor: int = CROWDED_ANCHOR,
+    passage_words: int | None = None,
 ) -> DataFrame:
     """Add ``spans``: the maximal runs of repeated bytes in ``text``, as ascending start and stop.
 
@@ -57,40 +63,32 @@ def find_repeated_spans(
     wins a tie, and a repeated row is a repeat of itself. A null text is empty, and one shorter
     than the window has no spans. doc_id may be null or repeated. Every row stays, a column
     ``spans`` is replaced, and an empty table stays empty. ``crowded_anchor`` changes no result.
+
+    With ``passage_words``, also add ``passages``: in the same form, the bytes of every run of that
+    many words that also starts anywhere else, however short and however spaced the words are.
     """
     if not 1 <= window <= MAX_WINDOW:
         raise ValueError(f"The window must have from 1 to {MAX_WINDOW} bytes")
-    data = text_of().cast("binary").alias("data")
-    sources = docs.select(*row_key(), F.lit(0).cast("long").alias("origin"), data)
-    found = []
-    with Workspace(docs.sparkSession) as work:
-        for anchor_bytes in (math.ceil(window / 4), window - window // 12, window):
-            excerpts = _shared_excerpts(sources, window, anchor_bytes, work)
-            limit = crowded_anchor if anchor_bytes < window else math.inf
-            routes, further_copies = _route(excerpts, limit, work)
-            stretches = work.stage(_cut_out(sources, routes, window))
-            is_crowded = F.isnull("home")
-            sizes = dict(stretches.groupBy(is_crowded).agg(F.sum("size")).collect())
-            in_shards = _search_shards(stretches.where(~is_crowded), sizes.get(False, 0), window)
-            found += [further_copies, work.stage(in_shards)]
-            if True not in sizes:
-                break
-            sources = stretches.where(is_crowded).select(*_SOURCE, "data")
-        spans = stage(_merge_per_row(union_all(found)))
-    empty = F.array().cast(spans.schema["spans"].dataType)
-    joined = keyed_rows(docs.drop("spans")).join(beside_texts(spans), ROW_KEY, "left")
-    return joined.select("row.*", F.coalesce("spans", empty).alias("spans"))
+    if passage_words is not None and not 2 <= passage_words <= MAX_WINDOW:
+        raise ValueError(f"A passage must have from 2 to {MAX_WINDOW} words")
+    found = {"spans": _search(docs, ByteSymbols, window, crowded_anchor)}
+    if passage_words is not None:
+        found["passages"] = _search(docs, WordSymbols, passage_words, crowded_anchor)
+    joined = keyed_rows(docs.drop(*found))
+    for name, spans in found.items():
+        joined = joined.join(beside_texts(spans.withColumnRenamed("spans", name)), ROW_KEY, "left")
+    empty = F.array().cast(joined.schema["spans"].dataType)
+    return joined.select("row.*", *[F.coalesce(name, empty).alias(name) for name in found])
 
 
 def with_kept_bytes(docs: DataFrame) -> DataFrame:
     """Add ``kept_bytes``: the bytes of ``text`` outside ``spans``, which may split characters."""
+    return docs.withColumn("kept_bytes", _join_gaps(F.col("spans"), _bytes_between).cast("binary"))
 
-    def keep(texts: pa.Array, spans: pa.Array) -> Columns:
-        rows = zip(texts.to_pylist(), spans.to_pylist())
-        return {"kept_bytes": [b"".join(_outside(data, cuts)) for data, cuts in rows]}
 
-    kept = chunked_udf(keep, "kept_bytes binary")(text_of().cast("binary"), "spans")
-    return with_fields(docs, kept)
+def text_outside(spans: Column) -> Column:
+    """The whole characters of ``text`` outside ``spans``, which may overlap and be in any order."""
+    return _join_gaps(spans, _characters_between)
 
 
 def remove_repeated_passages(
@@ -129,17 +127,41 @@ def remove_repeated_passages(
     )
 
 
+def _search(docs: DataFrame, unit: Unit, window: int, crowded_anchor: int) -> DataFrame:
+    """The key and the ``spans`` of each row in which ``window`` symbols are repeated."""
+    data = text_of().cast("binary").alias("data")
+    sources = docs.select(*row_key(), F.lit(0).cast("long").alias("origin"), data)
+    found = []
+    with Workspace(docs.sparkSession) as work:
+        for anchor_size in (math.ceil(window / 4), window - window // 12, window):
+            excerpts = _shared_excerpts(sources, unit, window, anchor_size, work)
+            limit = crowded_anchor if anchor_size < window else math.inf
+            routes, further_copies = _route(excerpts, limit, work)
+            stretches = work.stage(_cut_out(sources, routes, unit, window))
+            is_crowded = F.isnull("home")
+            sizes = dict(stretches.groupBy(is_crowded).agg(F.sum("size")).collect())
+            housed = stretches.where(~is_crowded)
+            in_shards = _search_shards(housed, sizes.get(False, 0), unit, window)
+            found += [further_copies, work.stage(in_shards)]
+            if True not in sizes:
+                break
+            sources = stretches.where(is_crowded).select(*_SOURCE, "data")
+        return stage(_merge_per_row(union_all(found)))
+
+
 def _shared_excerpts(
-    sources: DataFrame, window: int, anchor_bytes: int, work: Workspace
+    sources: DataFrame, unit: Unit, window: int, anchor_size: int, work: Workspace
 ) -> DataFrame:
     """The place, anchor and digest of each excerpt whose anchor occurs more than once."""
 
     def describe(chunk: pa.RecordBatch) -> Columns:
-        data, offsets = flat_bytes(chunk["data"])
-        owners, starts, stops, anchors, recurs = cut_excerpts(data, offsets, window, anchor_bytes)
-        view = memoryview(data)
+        symbols = unit(chunk["data"])
+        values, offsets = symbols.values(), symbols.offsets
+        owners, starts, stops, anchors, recurs = cut_excerpts(values, offsets, window, anchor_size)
+        view = memoryview(values)
         digests = [xxh3_64_intdigest(view[a:b]) for a, b in zip(starts.tolist(), stops.tolist())]
-        shift = chunk["origin"].to_numpy()[owners] - offsets[owners]
+        starts, stops = symbols.byte_ranges(owners, starts, stops)
+        shift = chunk["origin"].to_numpy()[owners]
         return {name: chunk[name].take(owners) for name in _SOURCE} | {
             "start": starts + shift,
             "stop": stops + shift,
@@ -178,19 +200,20 @@ def _route(excerpts: DataFrame, limit: float, work: Workspace) -> tuple[DataFram
     return routes, copies.where(F.isnotnull("copies")).select(*_SPAN)
 
 
-def _cut_out(sources: DataFrame, routes: DataFrame, window: int) -> DataFrame:
+def _cut_out(sources: DataFrame, routes: DataFrame, unit: Unit, window: int) -> DataFrame:
     """The routed bytes as sources with a ``home``. No window is in two of them."""
     names = [*_SOURCE, "home", "size", "data"]
 
     def stretches(row: dict) -> Iterator[tuple]:
-        joined = []
+        joined, data, origin = [], row["data"], row["origin"]
         for start, stop, home in map(dict.values, row["places"]):
-            if joined and joined[-1][1:] == (start + window - 1, home):
+            start, stop = start - origin, stop - origin
+            shares_home = joined and joined[-1][2] == home
+            if shares_home and unit.count(data, start, joined[-1][1]) == window - 1:
                 start = joined.pop()[0]
             joined.append((start, stop, home))
         for start, stop, home in joined:
-            data = row["data"][start - row["origin"] : stop - row["origin"]]
-            yield row["id"], row["tag"], start, home, len(data), data
+            yield row["id"], row["tag"], origin + start, home, stop - start, data[start:stop]
 
     def cut(chunk: pa.RecordBatch) -> Columns:
         rows = [stretch for row in chunk.to_pylist() for stretch in stretches(row)]
@@ -203,19 +226,20 @@ def _cut_out(sources: DataFrame, routes: DataFrame, window: int) -> DataFrame:
     return map_chunks(wanted, cut, schema)
 
 
-def _search_shards(stretches: DataFrame, n_bytes: int, window: int) -> DataFrame:
+def _search_shards(stretches: DataFrame, n_bytes: int, unit: Unit, window: int) -> DataFrame:
     shard = F.pmod("home", F.lit(max(1, math.ceil(n_bytes / SHARD_BYTES))))
     return map_shards(
         stretches.select(shard.alias("shard"), *_SOURCE, "data"),
-        partial(_search_shard, window),
+        partial(_search_shard, unit, window),
         "id long, tag long, start long, stop long",
     )
 
 
-def _search_shard(window: int, shard: pa.Table) -> Columns:
-    data, offsets = flat_bytes(shard["data"].combine_chunks())
-    # Bytes make way for a 1 after each stretch, which no window contains, and for the final 0.
-    text = np.append(np.insert(data + np.uint16(2), offsets[1:], 1), np.uint16(0))
+def _search_shard(unit: Unit, window: int, shard: pa.Table) -> Columns:
+    symbols = unit(shard["data"].combine_chunks())
+    codes, offsets = symbols.codes(), symbols.offsets
+    # Codes make way for a 1 after each stretch, which no window contains, and for the final 0.
+    text = np.append(np.insert(codes + 2, offsets[1:], 1), codes.dtype.type(0))
     firsts = offsets[:-1] + np.arange(len(shard))
     previous, common = permuted_common_prefixes(text, suffix_array(text))
     windows = ranges(firsts, np.diff(offsets) - window + 1)
@@ -224,8 +248,9 @@ def _search_shard(window: int, shard: pa.Table) -> Columns:
     is_repeated[matched] = is_repeated[previous[matched]] = True
     starts, ends = np.flatnonzero(np.diff(is_repeated, prepend=False)).reshape(-1, 2).T
     owners = np.searchsorted(firsts, starts, side="right") - 1
-    shift = shard["origin"].to_numpy()[owners] - firsts[owners]
-    spans = {"start": starts + shift, "stop": ends + window - 1 + shift}
+    starts, stops = symbols.byte_ranges(owners, starts - owners, ends - owners + window - 1)
+    shift = shard["origin"].to_numpy()[owners]
+    spans = {"start": starts + shift, "stop": stops + shift}
     return {name: shard[name].take(owners) for name in ROW_KEY} | spans
 
 
@@ -247,3 +272,29 @@ def _merge_per_row(spans: DataFrame) -> DataFrame:
 def _outside(data: bytes, spans: list[dict]) -> Iterator[bytes]:
     bounds = [{"stop": 0}, *spans, {"start": len(data)}]
     return (data[before["stop"] : after["start"]] for before, after in pairwise(bounds))
+
+
+def _join_gaps(spans: Column, take: Callable[[Column, Column, Column], Column]) -> Column:
+    """What ``take`` gives for each range of the bytes of ``text`` that no span covers, joined."""
+
+    def join(data: Column) -> Column:
+        # With starts and stops sorted apart, a gap lies between a stop and the following start.
+        starts = F.array_prepend(F.sort_array(spans["stop"]), 0)
+        stops = F.array_append(F.sort_array(spans["start"]), F.length(data))
+        parts = F.zip_with(starts, stops, lambda a, b: take(data, a, b).cast("string"))
+        return F.array_join(parts, "")
+
+    # As the element of an array, the text is encoded once per row and not once per span.
+    return F.transform(F.array(text_of().cast("binary")), join)[0]
+
+
+def _bytes_between(data: Column, start: Column, stop: Column) -> Column:
+    return F.substring(data, start + 1, stop - start)
+
+
+def _characters_between(data: Column, start: Column, stop: Column) -> Column:
+    def border(at: Column, step: int) -> Column:
+        near = F.sequence(at, at + 3 * step)
+        return F.filter(near, lambda n: ~F.substring(data, n + 1, 1).between(b"\x80", b"\xbf"))[0]
+
+    return _bytes_between(data, border(start, 1), border(stop, -1))

@@ -5,6 +5,7 @@ import os
 import random
 import re
 from collections import Counter
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -31,6 +32,20 @@ def brute_force_spans(texts, window):
         yield [run.span() for run in re.finditer(b"x+", covered)]
 
 
+def brute_force_passages(texts, width):
+    encoded = [(text or "").encode() for text in texts]
+    split = [data.split() for data in encoded]
+    runs = [[hash(tuple(w[at : at + width])) for at in range(len(w) - width + 1)] for w in split]
+    counts = Counter(found for own in runs for found in own)
+    for data, own in zip(encoded, runs):
+        covered, words = bytearray(len(data)), list(re.finditer(rb"\S+", data))
+        for at, found in enumerate(own):
+            if counts[found] > 1:
+                start, stop = words[at].start(), words[at + width - 1].end()
+                covered[start:stop] = b"x" * (stop - start)
+        yield [run.span() for run in re.finditer(b"x+", covered)]
+
+
 def assert_equals_brute_force(spark, rows, window, **options):
     docs = documents(spark, rows, "spans", "id", "tag", "row", "start", "data")
     found = find_repeated_spans(docs, window, **options)
@@ -126,12 +141,73 @@ def test_a_passage_of_the_shortest_words_is_cut(spark):
     assert sorted_rows(remove_repeated_passages(documents(spark, rows))) == expected
 
 
+@pytest.mark.parametrize("crowded_anchor", [3, 2_000])
+def test_passages_of_words_equal_brute_force(spark, monkeypatch, crowded_anchor):
+    monkeypatch.setattr(repeated_spans, "SHARD_BYTES", 3000)
+    draw, passage = random.Random(2), prose("common", 60).split()
+
+    def text(n):
+        before, after = (draw.choices(["a", "ab", "é\xa0é"], k=k) for k in (n % 40, 20))
+        words = before + passage[: draw.randint(5, 60)] + after
+        return "".join(word + draw.choice([" ", "\t", "\r\n", "\v\f"]) for word in words).strip()
+
+    rows = [(n, text(n)) for n in range(200)] + [(None, prose("twice", 30))] * 2
+    rows += [(200, None), (201, ""), (202, " \n "), (203, "x " * 24), (204, "y " * 25)]
+    halves = prose("first", 15), prose("second", 15)
+    rows += [(205, halves[0]), (206, halves[1]), (207, " ".join(halves)), (208, "spam " * 40_000)]
+    docs = documents(spark, rows, "passages")
+    found = find_repeated_spans(docs, crowded_anchor=crowded_anchor, passage_words=24)
+    assert found.columns == [*docs.drop("passages").columns, "spans", "passages"]
+    actual = [(row.doc_id, list(map(tuple, row.passages))) for row in found.collect()]
+    ids, texts = zip(*rows)
+    assert sorted_rows(actual) == sorted_rows(zip(ids, brute_force_passages(texts, 24)))
+
+
+def test_every_pair_of_cuts_through_characters_of_each_size(spark):
+    text = "é€a😀"
+    cuts = list(combinations(range(len(text.encode()) + 1), 2))
+    rows = [(text, list(pair)) for pair in product(cuts, cuts)]
+    docs = spark.createDataFrame(rows, "text string, spans array<struct<start long, stop long>>")
+    outside = repeated_spans.text_outside(docs["spans"])
+    found = repeated_spans.with_kept_bytes(docs).select("spans", "kept_bytes", outside).collect()
+    assert len(found) == len(rows)
+    for spans, kept_bytes, kept_text in found:
+        masked = bytearray(text.encode())
+        for start, stop in spans:
+            masked[start:stop] = b"\xff" * (stop - start)
+        assert kept_bytes == masked.replace(b"\xff", b"")
+        assert kept_text == masked.decode(errors="ignore")
+
+
+def test_the_report_cuts_passages_of_many_words_and_few_bytes(spark, tmp_path):
+    passage, notice = (" ".join(f"{c}{n:02}" for n in range(k)) for c, k in [("p", 50), ("n", 49)])
+    word = "".join(map(str, range(100, 240)))
+    rows = [(1, f"one {passage} end"), (2, f"two {passage} fin"), (3, f"a {notice}")]
+    rows += [(4, f"b {notice}"), (5, f"<é{word}>"), (6, f"[©{word}]"), (7, None)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    report = plans.repeated_span_report(spark, str(tmp_path))
+    assert sorted_rows(report.select("doc_id", "n_removed", "n_passage_bytes", "text")) == [
+        (1, 0, 199, "one  end"),
+        (2, 0, 199, "two  fin"),
+        (3, 0, 0, f"a {notice}"),
+        (4, 0, 0, f"b {notice}"),
+        (5, 421, 0, "<>"),
+        (6, 421, 0, "[]"),
+        (7, 0, 0, ""),
+    ]
+
+
 def test_the_report_on_generated_documents(spark, tables, corpus):
-    expected = []
-    for (doc_id, text), spans in zip(corpus.items(), brute_force_spans(corpus.values(), 400)):
+    expected, texts = [], corpus.values()
+    repeats = zip(brute_force_spans(texts, 400), brute_force_passages(texts, 50))
+    for (doc_id, text), (spans, passages) in zip(corpus.items(), repeats):
         kept = bytearray(text.encode())
         for start, stop in reversed(spans):
             del kept[start:stop]
         size, digest = len(text.encode()), hashlib.sha256(kept).hexdigest()
-        expected.append((doc_id, size, size - len(kept), len(spans), digest))
+        masked = bytearray(text.encode())
+        for start, stop in spans + passages:
+            masked[start:stop] = b"\xff" * (stop - start)
+        by_words = sum(stop - start for start, stop in passages), masked.decode(errors="ignore")
+        expected.append((doc_id, size, size - len(kept), len(spans), digest, *by_words))
     assert sorted_rows(plans.repeated_span_report(spark, tables)) == sorted_rows(expected)
